@@ -31,13 +31,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
-def with_retries(write: Callable[[], Result], retries: int = WRITE_RETRIES) -> Result:
-    """Run an idempotent write, trying up to ``retries`` more times with growing pauses."""
-    for attempt in range(retries):
+def with_retries(write: Callable[[], Result], after: type[Exception] = Exception) -> Result:
+    """Run an idempotent write. After a failure it is tried up to five more times, with growing pauses."""
+    for attempt in range(WRITE_RETRIES):
         try:
             return write()
-        except Exception as error:
-            log.warning("Write failed, retry %d of %d follows: %s", attempt + 1, retries, describe(error))
+        except after as error:
+            log.warning("Write failed, retry %d of %d follows: %s", attempt + 1, WRITE_RETRIES, describe(error))
             time.sleep(FIRST_PAUSE_SECONDS * 2**attempt)
     return write()
 

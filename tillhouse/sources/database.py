@@ -6,14 +6,16 @@ The statements are standard SQL with double-quoted column names; upserts need ``
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillhouse.actions import with_retries
 from tillhouse.folders import Scratch
 from tillhouse.functions.keys import hash_key
 from tillhouse.model import Table
@@ -25,6 +27,10 @@ _KEY_DIGEST = "key_digest"
 _DERBY_DROPPED = "08006"
 
 
+class StagingMismatch(Exception):
+    """A staging table doesn't hold as many rows as were sent to it."""
+
+
 def _quoted(columns: Iterable[str], alias: str = "") -> str:
     return ", ".join(f'{alias}"{column}"' for column in columns)
 
@@ -52,21 +58,19 @@ class Database:
         """Fill a table that is missing or empty."""
         if self._prepare(table.name, rows):
             raise ValueError(f"Table {table.name} already holds rows.")
-        self.append(table.name, rows)
+        self._insert(table.name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add all of the rows or none, creating the table from their types if it is missing."""
         self._save(rows.limit(0), name)
-        with self._staged(rows) as stage:
-            columns = _quoted(rows.columns)
-            self._execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage}")
+        self._insert(name, rows)
 
-    def create_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Create a table for ``upsert`` that is unique on the key's exact text, and fill it."""
+    def start_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Set up a table for ``upsert``, unique on the key's exact text. One that holds rows is left alone."""
         keyed = rows.withColumn(_KEY_DIGEST, hash_key(key))
-        self._save(keyed.limit(0), name, mode="errorifexists")
-        self._execute(f'CREATE UNIQUE INDEX {name.replace(".", "_")}_key ON {name} ("{_KEY_DIGEST}")')
-        self.append(name, keyed)
+        if not self._prepare(name, keyed):
+            self._execute(f'CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {name} ("{_KEY_DIGEST}")')
+            self._insert(name, keyed)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str) -> None:
         """Insert rows, one per key, or let them replace stored rows whose ``version`` is lower or null.
@@ -75,34 +79,37 @@ class Database:
         """
         keyed = rows.withColumn(_KEY_DIGEST, hash_key(key))
         updates = ", ".join(f'"{column}" = s."{column}"' for column in rows.columns if column not in key)
-        with self._staged(keyed) as stage:
-            self._execute(
-                f'MERGE INTO {name} t USING {stage} s ON t."{_KEY_DIGEST}" = s."{_KEY_DIGEST}" '
-                f'WHEN MATCHED AND (t."{version}" IS NULL OR t."{version}" < s."{version}") '
-                f"THEN UPDATE SET {updates} "
-                f"WHEN NOT MATCHED THEN INSERT ({_quoted(keyed.columns)}) "
-                f"VALUES ({_quoted(keyed.columns, 's.')})"
-            )
-
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Load rows in parallel into a new table that lasts for the ``with`` block.
-
-        Each task commits on its own, so an executor lost just after its commit leaves rows that the retry
-        writes again. Counting before the rows go any further catches that.
+        self._through_stage(
+            keyed,
+            lambda stage: f'MERGE INTO {name} t USING {stage} s ON t."{_KEY_DIGEST}" = s."{_KEY_DIGEST}" '
+            f'WHEN MATCHED AND (t."{version}" IS NULL OR t."{version}" < s."{version}") THEN UPDATE SET {updates} '
+            f"WHEN NOT MATCHED THEN INSERT ({_quoted(keyed.columns)}) VALUES ({_quoted(keyed.columns, 's.')})",
+        )
+
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        columns = _quoted(rows.columns)
+        self._through_stage(rows, lambda stage: f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage}")
+
+    def _through_stage(self, rows: DataFrame, statement: Callable[[str], str]) -> None:
+        """Load rows in parallel into a table of their own, move them on with one statement, and drop it.
+
+        Each task commits separately, so an executor lost just after its commit leaves rows that the task's
+        retry writes again. A count catches that, and the rows are then staged anew.
         """
-        stage = f"stage_{uuid.uuid4().hex}"
-        self._save(rows.limit(0), stage, mode="errorifexists")
-        try:
-            with Scratch(self.spark) as scratch:
-                settled = scratch.table(rows)
+
+        def attempt(settled: DataFrame) -> None:
+            stage = f"stage_{uuid.uuid4().hex}"
+            self._save(settled.limit(0), stage, mode="errorifexists")
+            try:
                 self._save(settled, stage)
-                sent, arrived = settled.count(), self._count(stage)
-            if sent != arrived:
-                raise RuntimeError(f"{sent} rows were sent to the database but {arrived} arrived.")
-            yield stage
-        finally:
-            self._execute(f"DROP TABLE {stage}")
+                if (sent := settled.count()) != (arrived := self._count(stage)):
+                    raise StagingMismatch(f"{sent} rows were sent to the database but {arrived} arrived.")
+                self._execute(statement(stage))
+            finally:
+                self._execute(f"DROP TABLE {stage}")
+
+        with Scratch(self.spark) as scratch:
+            with_retries(partial(attempt, scratch.table(rows)), after=StagingMismatch)
 
     def _prepare(self, name: str, rows: DataFrame) -> int:
         """Create the table if it is missing, and count its rows."""
