@@ -1,88 +1,121 @@
-"""Reading sale fields from JSON payloads, and writing CSV cells as JSON."""
+"""Reading sale fields from JSON payloads, and writing CSV cells as JSON.
+
+A payload is parsed once, into texts. That loses two things: whether a value was a string, and the digits of
+a fraction that a double can't hold. Both are looked up in the payload again, but only for the few values
+whose text leaves room for doubt.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillhouse.functions.binding import let
 from tillhouse.functions.csv_text import PLAIN_NUMERAL
 from tillhouse.functions.dates import message_date
-from tillhouse.model import Field
+from tillhouse.model import DATE, TEXT
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DIGITS = r"\A[+-]?\d++\z"
 _WITH_EXPONENT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++ *+\z"
+_JSON_NUMERAL = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?\z"
+
+# How the parser prints a number that has passed through a double, or has lost the sign of -0.
+_REPRINTED = r"(?:-?\d++\.\d++(?:E-?\d++)?|\"?-?Infinity\"?|0)\z"
+_NESTED = r"[\[{]"
 
 # In valid JSON a quote after a word character always closes a string, so this finds only real numbers.
-_KEY_THEN_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)'
+_KEY_THEN_NUMBER = r'"(?<=\w")\s*+:\s*+(-?\d[\d.eE+-]*+)'
 
 
-def document(payload: Column) -> Column:
-    """The payload parsed as the first element of a two-element array; see ``fault``.
+def read_object(payload: Column, names: Sequence[str]) -> Column:
+    """A struct of ``fault`` and ``texts``.
 
-    Spark's parser stops after the first value and ignores what follows. With the payload's own hash as
-    second element, anything that trails the value spoils the array or displaces the hash.
+    The fault says why the payload isn't exactly one JSON object without repeated keys, and is null if it is
+    one. The texts are the named values in order, null where one is absent or JSON null.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload), F.lit("]")))
+    # The parser stops after the first value and ignores what follows. With the payload's own hash as second
+    # element of an array, anything that trails the payload spoils the array or displaces the hash.
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+
+    def describe(parsed: Column) -> Column:
+        values = F.get(parsed, 0)
+        is_object = values.isNotNull() & F.get(parsed, 1)["seal"].eqNullSafe(seal)
+        repeats_key = F.size(F.array_distinct(F.map_keys(values))) < F.size(values)
+        fault = F.when(~is_object, _why_no_object(payload)).when(repeats_key, "repeated key")
+        texts = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: values[name])
+        return F.struct(fault.alias("fault"), texts.alias("texts"))
+
+    return let(F.from_json(sealed, "array<map<string, string>>", _STANDARD_JSON), describe)
 
 
-def fault(payload: Column, parsed: Column) -> Column:
-    """Why a payload isn't exactly one JSON object without repeated keys; null if it is one."""
-    one_value = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(payload))
-    keys = F.json_object_keys(payload)
+def _why_no_object(payload: Column) -> Column:
     return (
-        F.when(one_value, F.when(~payload.rlike(r"\A\s*+\{"), "not a JSON object"))
-        .when(payload.isNull(), "no payload")
+        F.when(payload.isNull(), "no payload")
         .when(F.trim(payload) == "", "empty payload")
-        .when(F.size(F.array_distinct(keys)) < F.size(keys), "repeated key")
+        .when(~payload.rlike(r"\A\s*+\{") & F.try_parse_json(payload).isNotNull(), "not a JSON object")
         .otherwise("not valid JSON")
     )
 
 
-def field_texts(payload: Column, names: Iterable[str]) -> Column:
-    """A struct with each named value as text, null where it is absent or JSON null.
+def as_written(payload: Column, name: Column) -> Column:
+    """A value's text, with a number spelled exactly as the payload has it. This parses the payload anew."""
+    numbers_quoted = F.regexp_replace(payload, _KEY_THEN_NUMBER, '":"$1"')
+    return F.from_json(numbers_quoted, "map<string, string>")[name]
 
-    Numbers are put in quotes first. That keeps their digits as written instead of passing through a double.
-    """
-    spelled = F.regexp_replace(payload, _KEY_THEN_NUMBER, '$1"$2"')
-    return F.from_json(spelled, ", ".join(f"{name} string" for name in names))
+
+def _is_string(payload: Column, name: Column) -> Column:
+    value = F.try_variant_get(F.try_parse_json(payload), F.concat(F.lit("$."), name), "variant")
+    return F.schema_of_variant(value) == "STRING"
 
 
-def typed_value(text: Column, parsed: Column, field: Field) -> Column:
-    """A value's text as the field's type; null if it can't be read as one.
+def typed_value(text: Column, dtype: T.DataType, payload: Column, name: Column) -> Column:
+    """The text of the named value as the given type; null if it can't be read as one.
 
-    The parsed document is consulted only where the text leaves the JSON type open: 12.7 is the integer 12
-    but "12.7" is none, and "[1]" is text but [1] is not.
+    12.7 is the integer 12 but "12.7" is none, and "[1]" is text but [1] is not.
     """
-    if field.is_date:
+    if dtype == DATE:
         return message_date(text)
-    if not (field.is_text or field.is_integer):
-        plain = F.when(text.rlike(PLAIN_NUMERAL), text.try_cast(field.dtype))
-        return plain.when(text.rlike(_WITH_EXPONENT), text.try_cast("double").try_cast(field.dtype))
+    if dtype == TEXT:
+        beyond_doubt = ~text.rlike(rf"\A(?:{_NESTED}|{_REPRINTED})")
+        return F.when(text.isNull() | beyond_doubt | _is_string(payload, name), text).when(
+            ~text.rlike(rf"\A{_NESTED}"), as_written(payload, name)
+        )
+    if isinstance(dtype, T.DecimalType):
+        needs_no_rounding = text.rlike(rf"\A-?\d++(?:\.\d{{1,{dtype.scale}}})?\z")
+        return F.when(needs_no_rounding, text.try_cast(dtype)).when(
+            text != "", let(as_written(payload, name), lambda numeral: _number(numeral, dtype))
+        )
+    is_fraction = text.isNotNull() & text.rlike(rf"\A{_REPRINTED}") & ~_is_string(payload, name)
+    return F.when(text.rlike(_DIGITS), text.try_cast(dtype)).when(
+        is_fraction, let(as_written(payload, name), lambda numeral: _number(numeral, dtype))
+    )
 
-    is_string = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{field.name}", "variant")) == "STRING"
-    if field.is_text:
-        return F.when(~F.substring(text, 1, 1).isin("{", "[") | is_string, text)
-    return (
-        F.when(text.rlike(_DIGITS), text.try_cast(field.dtype))
-        .when(is_string, None)
-        .when(text.rlike(_WITH_EXPONENT), text.try_cast("double").try_cast(field.dtype))
-        .otherwise(F.substring_index(text, ".", 1).try_cast(field.dtype))
+
+def _number(numeral: Column, dtype: T.DataType) -> Column:
+    """A numeral as a decimal, rounded half up, or as an integer, cut toward zero."""
+    plain = numeral if isinstance(dtype, T.DecimalType) else F.substring_index(numeral, ".", 1)
+    return F.when(numeral.rlike(PLAIN_NUMERAL), plain.try_cast(dtype)).when(
+        numeral.rlike(_WITH_EXPONENT), numeral.try_cast("double").try_cast(dtype)
     )
 
 
-def number_literal(numeral: Column) -> Column:
+def _number_literal(numeral: Column) -> Column:
     """A plain numeral as JSON spells it: no spaces, plus sign or leading zeros, and digits around a point."""
     bare = F.regexp_replace(F.trim(numeral), r"\A\+?(-?)0*+", "$1")
     with_whole_part = F.regexp_replace(bare, r"\A(-?+)(?!\d)", r"$1\0")
-    return F.regexp_replace(with_whole_part, r"\.\z", ".0")
+    return F.when(numeral.rlike(_JSON_NUMERAL), numeral).otherwise(F.regexp_replace(with_whole_part, r"\.\z", ".0"))
 
 
 def json_object(texts: Column, numerals: Column) -> Column:
     """One JSON object from a map of strings and a map of plain numerals whose keys need no escaping."""
     numbers = F.transform_values(
-        numerals, lambda name, numeral: F.concat(F.lit('"'), name, F.lit('":'), number_literal(numeral))
+        numerals, lambda name, numeral: F.concat(F.lit('"'), name, F.lit('":'), _number_literal(numeral))
     )
     strings = F.when(F.size(texts) > 0, F.btrim(F.to_json(texts), F.lit("{}")))
     return F.concat(F.lit("{"), F.concat_ws(",", F.map_values(numbers), strings), F.lit("}"))

@@ -1,16 +1,20 @@
 """From CSV records (``file_name``, ``record_no``, ``record_text``) to staged sales or to messages.
 
 A batch load binds fields by position and is strict. Publishing binds them by header name and is lenient.
+A file's header is the record with its least number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions import csv_text, json_text
-from tillhouse.functions.measures import MONEY, money_total
+from tillhouse.functions.binding import let
+from tillhouse.functions.measures import MONEY, or_zero
 from tillhouse.model import SALE_COLUMNS, SALE_FIELDS
+from tillhouse.operators.fields import with_typed_fields
 from tillhouse.operators.frames import named, with_costly_columns
 
 # The fields whose numerals are published as JSON numbers; all others are published as strings.
@@ -26,73 +30,73 @@ NUMBER_FIELDS = (
     "product_reviews",
 )
 
-_RECORDS_PER_STRETCH = 10_000
-
 
 def in_sales_file() -> Column:
     return csv_text.is_sales_file(F.col("file_name"))
 
 
-def with_header(records: DataFrame) -> DataFrame:
-    """Add ``is_header``, and the file's header as ``positions``: a map from field name to position.
-
-    The header is joined to stretches of a file rather than to the file, so a huge file stays spread over
-    many tasks. Of two equal names the later one counts.
-    """
-    stretches = records.withColumn("_stretch", F.floor(F.col("record_no") / _RECORDS_PER_STRETCH))
-    names = F.transform(csv_text.cells(F.col("_header")), lambda name: F.coalesce(name, F.lit("")))
-    last_positions = F.transform(
-        F.array_distinct("_names"),
-        lambda name: F.struct(name, (F.size("_names") - F.array_position(F.reverse("_names"), name)).cast("int")),
-    )
-    whole_file = Window.partitionBy("file_name")
-    headers = (
-        stretches.groupBy("file_name", "_stretch")
-        .agg(*named(_no=F.min("record_no"), _text=F.min_by("record_text", "record_no")))
-        .withColumn("_header_no", F.min("_no").over(whole_file))
-        .withColumn("_header", F.min_by("_text", "_no").over(whole_file))
-        .withColumn("_names", names)
-        .select("file_name", "_stretch", "_header_no", F.map_from_entries(last_positions).alias("positions"))
-    )
-    return (
-        stretches.join(headers, ["file_name", "_stretch"])
-        .withColumn("is_header", F.col("record_no") == F.col("_header_no"))
-        .drop("_stretch", "_header_no")
-    )
+def with_cells(records: DataFrame) -> DataFrame:
+    """Add ``is_sound``, which says whether the quoting is intact, and the fields as ``cells``."""
+    text = F.col("record_text")
+    judged = with_costly_columns(records, is_sound=csv_text.is_sound(text))
+    return with_costly_columns(judged, cells=csv_text.cells(text, F.col("is_sound")))
 
 
 def check_records(records: DataFrame) -> DataFrame:
     """Add the 50 typed fields, bound by position, and for an invalid record its ``reason``.
 
-    The reason is 'shape' for broken quoting or a wrong number of fields. Otherwise it is 'value', and
-    ``column_name`` is the first field that doesn't fit. Records marked ``is_header`` are never invalid.
+    The reason is 'shape' for broken quoting, broken UTF-8 or a wrong number of fields. Otherwise it is
+    'value', and ``column_name`` is the first field that doesn't fit. Headers are checked like any record,
+    so that nothing has to be looked up here; the steps that follow leave them out.
     """
-    text, cells = F.col("record_text"), F.col("_cells")
-    split = with_costly_columns(records, _cells=F.when(csv_text.is_sound(text), csv_text.cells(text)))
-    cell = {name: F.get(cells, position) for position, name in enumerate(SALE_COLUMNS)}
-    typed = split.withColumns({field.name: csv_text.typed_cell(cell[field.name], field) for field in SALE_FIELDS})
+    lengths = F.lit([field.length for field in SALE_FIELDS])
 
-    in_shape = F.size(cells).eqNullSafe(len(SALE_FIELDS))
-    first_unfit = F.coalesce(*[F.when(F.isnull(name) & cell[name].isNotNull(), name) for name in SALE_COLUMNS])
-    reason = F.when(F.col("is_header"), None).when(~in_shape, "shape").when(F.isnotnull("column_name"), "value")
-    judged = with_costly_columns(typed, column_name=F.when(in_shape, first_unfit))
-    return judged.withColumn("reason", reason).drop("_cells")
+    def read(cell: Column, dtype: T.DataType, position: Column) -> Column:
+        return csv_text.typed_cell(cell, dtype, lengths[position])
+
+    in_shape = F.col("is_sound") & (F.size("cells") == len(SALE_FIELDS)) & F.is_valid_utf8("record_text")
+    nulls = F.array(*map(F.isnull, SALE_COLUMNS))
+    unfit = F.zip_with(nulls, "cells", lambda is_null, cell: is_null & cell.isNotNull())
+    first_unfit = F.get(F.lit(list(SALE_COLUMNS)), F.array_position(unfit, True).cast("int") - 1)
+
+    typed = with_typed_fields(with_cells(records), "cells", SALE_COLUMNS, read)
+    judged = with_costly_columns(typed, in_shape=in_shape, first_unfit=first_unfit)
+    verdict = {
+        "reason": F.when(~F.col("in_shape"), "shape").when(F.isnotnull("first_unfit"), "value"),
+        "column_name": F.when(F.col("in_shape"), F.col("first_unfit")),
+    }
+    return judged.withColumns(verdict).drop("in_shape", "first_unfit")
 
 
 def rejects(checked: DataFrame) -> DataFrame:
-    """Every invalid record, with what someone needs to repair it."""
-    invalid = checked.where(F.col("reason").isNotNull())
-    return invalid.select("file_name", "record_no", "reason", "column_name", "record_text")
+    """Every invalid data record, with what someone needs to repair it."""
+    headers = checked.groupBy("file_name").agg(*named(record_no=F.min("record_no"), is_header=F.lit(True)))
+    return (
+        checked.where(F.col("reason").isNotNull())
+        .join(headers, ["file_name", "record_no"], "left")
+        .where(F.col("is_header").isNull())
+        .select("file_name", "record_no", "reason", "column_name", "record_text")
+    )
+
+
+def sum_after_header(value: Column) -> Column:
+    """The sum over a file's data records, with true counting as 1 and null as 0."""
+    number = or_zero(value)
+    return F.sum(number) - F.min_by(number, "record_no")
+
+
+def count_after_header(condition: Column) -> Column:
+    """How many of a file's data records meet the condition."""
+    return sum_after_header(condition.cast("bigint"))
 
 
 def file_report(checked: DataFrame) -> DataFrame:
     """One row per file: whether it is ignored, rejected or loaded, and its control totals."""
-    is_data = ~F.col("is_header")
     counts = checked.groupBy("file_name").agg(
         *named(
-            data_records=F.count_if(is_data),
-            bad=F.count("reason"),
-            revenue=money_total(F.when(is_data, F.col("sale_total_price"))),
+            data_records=F.count("*") - 1,
+            bad=count_after_header(F.isnotnull("reason")),
+            revenue=sum_after_header(F.col("sale_total_price")),
         )
     )
     loaded = in_sales_file() & (F.col("bad") == 0)
@@ -108,41 +112,61 @@ def file_report(checked: DataFrame) -> DataFrame:
     )
 
 
-def accepted_sales(checked: DataFrame, report: DataFrame) -> DataFrame:
-    """The typed data records of the files that the report calls loaded."""
-    refused = report.where(F.col("status") != "loaded")
-    sales = checked.where(~F.col("is_header")).select("file_name", *SALE_COLUMNS)
-    return sales.join(refused, "file_name", "left_anti")
+def headers(records: DataFrame) -> DataFrame:
+    """Per file, its ``header_no`` and ``positions``, a map from field name to position.
+
+    Of two equal names the later one counts.
+    """
+
+    def last_positions(names: Column) -> Column:
+        def entry(name: Column) -> Column:
+            return F.struct(name, (F.size(names) - F.array_position(F.reverse(names), name)).cast("int"))
 
+        return F.map_from_entries(F.transform(F.array_distinct(names), entry))
 
-def bind_by_name(headed: DataFrame) -> DataFrame:
-    """Add ``by_name``, a map from header name to text: empty for an empty field, null for a missing one."""
-    cells = F.col("_fields")
-    by_name = F.transform_values(
-        "positions", lambda _, at: F.when(at < F.size(cells), F.coalesce(F.get(cells, at), F.lit("")))
+    names = F.transform(csv_text.cells(F.col("header")), lambda name: F.coalesce(name, F.lit("")))
+    return (
+        records.groupBy("file_name")
+        .agg(*named(header_no=F.min("record_no"), header=F.min_by("record_text", "record_no")))
+        .select("file_name", "header_no", let(names, last_positions).alias("positions"))
     )
-    split = with_costly_columns(headed, _fields=csv_text.cells(F.col("record_text")))
-    return with_costly_columns(split, by_name=by_name).drop("_fields", "positions")
 
 
-def to_messages(records: DataFrame) -> DataFrame:
-    """A JSON ``payload`` for every non-empty data record, with counts of its numbers and empty strings."""
+def text_at(position: Column) -> Column:
+    """One of the ``cells`` as a message has it: empty for an empty field, null for a missing one."""
+    return F.when(position < F.size("cells"), F.coalesce(F.get("cells", position), F.lit("")))
+
+
+def to_messages(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a JSON ``payload`` to every non-empty data record, with counts of its numbers and empty strings.
 
-    def is_number(name: Column, text: Column) -> Column:
-        return name.isin(*NUMBER_FIELDS) & text.isNotNull() & text.rlike(csv_text.PLAIN_NUMERAL)
+    ``files`` holds the ``headers``. It should be a stored table, so that Spark can broadcast it or else
+    split the records of a huge file over many tasks.
+    """
+
+    def bound(positions: str) -> Column:
+        return F.transform_values(positions, lambda _, position: text_at(position))
 
-    data = with_header(records).where(~F.col("is_header") & (F.col("record_text") != ""))
+    def is_numeral(_name: Column, text: Column) -> Column:
+        return text.isNotNull() & text.rlike(csv_text.PLAIN_NUMERAL)
+
+    kinds = {
+        "number_positions": F.map_filter("positions", lambda name, _: name.isin(*NUMBER_FIELDS)),
+        "text_positions": F.map_filter("positions", lambda name, _: ~name.isin(*NUMBER_FIELDS)),
+    }
+    data = records.join(files.withColumns(kinds), "file_name").where(
+        (F.col("record_no") != F.col("header_no")) & (F.col("record_text") != "")
+    )
+    no_numerals = F.map_filter("numbers", lambda name, text: ~is_numeral(name, text))
     sorted_by_kind = with_costly_columns(
-        bind_by_name(data),
-        numerals=F.map_filter("by_name", is_number),
-        texts=F.map_filter("by_name", lambda name, text: ~is_number(name, text)),
+        with_costly_columns(with_cells(data), numbers=bound("number_positions")),
+        numerals=F.map_filter("numbers", is_numeral),
+        texts=F.map_concat(bound("text_positions"), no_numerals),
     )
-    return sorted_by_kind.select(
-        "file_name",
-        "record_no",
-        *named(
-            payload=json_text.json_object(F.col("texts"), F.col("numerals")),
-            number_fields=F.size("numerals"),
-            empty_fields=F.size(F.filter(F.map_values("texts"), lambda text: text == "")),
-        ),
+    return sorted_by_kind.withColumns(
+        {
+            "payload": json_text.json_object(F.col("texts"), F.col("numerals")),
+            "number_fields": F.size("numerals"),
+            "empty_fields": F.size(F.filter(F.map_values("texts"), lambda text: text == "")),
+        }
     )

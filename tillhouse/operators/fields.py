@@ -1,0 +1,36 @@
+"""Typed sale fields from an array of texts, for CSV records and JSON messages alike."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillhouse.functions.binding import let
+from tillhouse.model import FIELDS
+from tillhouse.operators.frames import with_costly_columns
+
+# Given a field's text, its type and its position, the field's value.
+Reader = Callable[[Column, T.DataType, Column], Column]
+
+
+def with_typed_fields(rows: DataFrame, texts: str, names: Sequence[str], read: Reader) -> DataFrame:
+    """Add the named fields, whose texts the array column ``texts`` holds in the same order.
+
+    All fields of one type are read in one loop. An expression per field would make a generated method too
+    long for the JVM to compile, which halves the throughput.
+    """
+
+    def loop(dtype: T.DataType, positions: list[int]) -> Column:
+        return F.transform(F.lit(positions), lambda at: let(F.get(texts, at), lambda text: read(text, dtype, at)))
+
+    loops, picks = {}, {}
+    for number, dtype in enumerate(dict.fromkeys(FIELDS[name].dtype for name in names)):
+        positions = [at for at, name in enumerate(names) if FIELDS[name].dtype == dtype]
+        loops[f"_values_{number}"] = loop(dtype, positions)
+        picks |= {names[at]: f"_values_{number}[{turn}]" for turn, at in enumerate(positions)}
+    if not loops:
+        return rows
+    return with_costly_columns(rows, **loops).selectExpr("*", *[f"{picks[name]} AS {name}" for name in names]).drop(*loops)

@@ -33,10 +33,15 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that must be computed only once per row.
+def with_costly_struct(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct that must be computed only once per row.
 
     A filter that is pushed through a projection gets its own copy of every expression it uses. It can't
-    be pushed through a generator, so the columns come from a generator of one row.
+    be pushed through a generator, so the fields come from a generator of one row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+    return rows.select("*", F.inline(F.array(struct)))
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that must be computed only once per row."""
+    return with_costly_struct(rows, F.struct(*named(**columns)))

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions import json_text
+from tillhouse.functions.binding import let
 from tillhouse.functions.keys import is_complete
-from tillhouse.model import FIELDS, SALE_COLUMNS, STREAM_KEY_FIELDS
-from tillhouse.operators.frames import named, with_costly_columns
+from tillhouse.model import SALE_COLUMNS, SALE_FIELDS, STREAM_KEY_FIELDS
+from tillhouse.operators.fields import with_typed_fields
+from tillhouse.operators.frames import with_costly_struct
 
 # The fields that a message may lack and still pass the strict check.
 OPTIONAL_FIELDS = (
@@ -29,21 +32,18 @@ FACT_KEY_FIELDS = (*STREAM_KEY_FIELDS, "sale_date")
 
 
 def read_fields(messages: DataFrame, names: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """Add ``fault`` (null for a well-formed message), the named fields, and their text as ``written``.
+    """Add ``fault`` (null for a well-formed message), the named fields, and their ``texts`` in the same order.
 
     Reading is lenient: a field that is missing or unusable is null. Naming only the fields a job needs
     saves converting the others.
     """
-    payload, parsed, written = F.col("payload"), F.col("_parsed"), F.col("written")
-    columns = {"_parsed": json_text.document(payload)}
-    if names:
-        columns["written"] = json_text.field_texts(payload, names)
-    values = {name: json_text.typed_value(written[name], parsed, FIELDS[name]) for name in names}
-    return (
-        with_costly_columns(messages, **columns)
-        .select("*", *named(fault=json_text.fault(payload, parsed), **values))
-        .drop("_parsed")
-    )
+    payload, all_names = F.col("payload"), F.lit(list(names))
+
+    def read(text: Column, dtype: T.DataType, position: Column) -> Column:
+        return json_text.typed_value(text, dtype, payload, all_names[position])
+
+    parsed = with_costly_struct(messages, json_text.read_object(payload, names))
+    return with_typed_fields(parsed, "texts", names, read)
 
 
 def well_formed(read: DataFrame) -> DataFrame:
@@ -67,11 +67,17 @@ def is_loadable() -> Column:
 
 
 def faulty_fields() -> Column:
-    """The needed fields that are null, or integers written with a point, in the order of the sale record."""
+    """The needed fields that are null, or integers written with a point, in the order of the sale record.
+
+    For messages of which ``read_fields`` has read the whole record.
+    """
+    integers = [field.name for field in SALE_FIELDS if field.is_integer]
+
+    def among(nulls: Column) -> Column:
+        def is_faulty(name: Column, position: Column) -> Column:
+            has_point = F.get("texts", position).contains(".") & json_text.as_written(F.col("payload"), name).contains(".")
+            return ~name.isin(*OPTIONAL_FIELDS) & (nulls[position] | (name.isin(integers) & has_point))
 
-    def is_faulty(name: str) -> Column:
-        missing = F.isnull(name)
-        return missing | F.col(f"written.{name}").contains(".") if FIELDS[name].is_integer else missing
+        return F.filter(F.lit(list(SALE_COLUMNS)), is_faulty)
 
-    needed = [name for name in SALE_COLUMNS if name not in OPTIONAL_FIELDS]
-    return F.array_compact(F.array(*[F.when(is_faulty(name), name) for name in needed]))
+    return let(F.array(*map(F.isnull, SALE_COLUMNS)), among)

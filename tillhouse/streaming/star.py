@@ -163,7 +163,7 @@ class StrictDimensionStream(DimensionStream):
         faulty = F.col("faulty_fields")
         refusal = F.when(F.size(faulty) > 0, F.concat(F.lit("faulty fields: "), F.array_join(faulty, ", ")))
         return (
-            read_fields(batch, self.fields)
+            read_fields(batch)
             .withColumn("faulty_fields", F.when(F.col("fault").isNull(), faulty_fields()))
             .withColumn("fault", F.coalesce("fault", refusal))
             .withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload")))
