@@ -1,6 +1,7 @@
 """CSV records to typed sales and to messages. The broken records here are made up for the tests."""
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import pytest
 from tests.support import HEADER, csv_record, evaluate, frame, values
 from tillhouse.functions import csv_text
 from tillhouse.model import CSV_RECORDS, FIELDS
-from tillhouse.operators.csv_records import check_records, file_report, rejects, to_messages, with_header
+from tillhouse.operators.csv_records import check_records, file_report, headers, rejects, to_messages, with_cells
 from tillhouse.quality.audits import reconcile_paths
 
 
@@ -23,6 +24,11 @@ def records(spark, files):
     return frame(spark, CSV_RECORDS, reversed(rows))
 
 
+def messages_of(spark, files):
+    given = records(spark, files)
+    return to_messages(given, headers(given)).orderBy("file_name", "record_no").collect()
+
+
 def test_cells_keep_null_and_empty_apart(spark):
     cases = {
         "": [None],
@@ -34,6 +40,23 @@ def test_cells_keep_null_and_empty_apart(spark):
     assert all(evaluate(spark, csv_text.is_sound, cases).values())
 
 
+def test_any_cells_come_back_exactly_as_they_were_written(spark):
+    chance = random.Random(5)
+
+    def cell():
+        text = "".join(chance.choices('a,""\\ \t\n\r#\0é🐈' + chr(0xFEFF), k=chance.randrange(5)))
+        return text or chance.choice([None, ""])
+
+    def written(text):
+        plain = text is None or (text and set(text).isdisjoint(',"\n\r') and chance.random() < 0.7)
+        return (text or "") if plain else '"' + text.replace('"', '""') + '"'
+
+    rows = [[cell() for _ in range(width)] for width in [1, 49, 51, 30_000] + [50] * 3000]
+    given = records(spark, {"a": [",".join(map(written, row)) for row in rows]})
+    found = with_cells(given).where("is_sound").orderBy("record_no").collect()
+    assert [row.cells for row in found] == rows
+
+
 def test_broken_quoting_is_not_sound(spark):
     broken = ['a"b', '"a', '"a"b', ' "a"', '"a" ,b', '"a"",b', "a\nb", "a\n", '"']
     assert not any(evaluate(spark, csv_text.is_sound, broken).values())
@@ -83,8 +106,8 @@ def test_every_invalid_record_is_listed_and_spoils_only_its_file(spark):
         "bare mock_data.csv": ['"'],
         "notes.txt": ["x", "y"],
     }
-    checked = check_records(with_header(records(spark, files)))
-    listed = rejects(checked).where("file_name != 'notes.txt'").collect()
+    checked = check_records(records(spark, files))
+    listed = rejects(checked, records(spark, files)).where("file_name != 'notes.txt'").collect()
     assert {row.record_text: (row.reason, row.column_name) for row in listed} == invalid
     assert set(values(file_report(checked))) == {
         ("bad mock_data.csv", "rejected", 7, 6, 0, 0),
@@ -100,7 +123,7 @@ def test_messages_follow_each_files_own_header(spark):
         "b": ["note,id,note", "first,5,second"],
         "c": ["id", "6"],
     }
-    messages = to_messages(records(spark, files)).orderBy("file_name", "record_no").collect()
+    messages = messages_of(spark, files)
     assert [(json.loads(row.payload), row.number_fields, row.empty_fields) for row in messages] == [
         ({"id": 7, 'odd "name"': "{\\\n🐈}", "sale_customer_id": "12", "product_price": "n/a"}, 1, 0),
         ({"id": "", 'odd "name"': "", "sale_customer_id": None, "product_price": None}, 0, 2),
@@ -112,11 +135,11 @@ def test_messages_follow_each_files_own_header(spark):
 
 def test_numerals_are_published_with_their_exact_value(spark):
     numerals = ["0", "000", "-0", "+5", " -007.50 ", ".5", "-.5", "5.", "100", "0.001", "1" * 45 + "." + "3" * 45]
-    messages = to_messages(records(spark, {"a": ["id", *numerals]})).orderBy("record_no").collect()
+    messages = messages_of(spark, {"a": ["id", *numerals]})
     assert [json.loads(row.payload, parse_float=Decimal)["id"] for row in messages] == list(map(Decimal, numerals))
 
 
-def test_the_two_paths_keep_different_records(spark):
+def test_the_two_paths_keep_different_records(spark, scratch):
     both, batch_only, stream_only = csv_record(), csv_record(sale_date="2024-03-04"), csv_record(customer_email="")
     files = {
         "valid mock_data.csv": [HEADER, both, both, batch_only, stream_only, csv_record(sale_date="", store_city="")],
@@ -124,7 +147,7 @@ def test_the_two_paths_keep_different_records(spark):
         "bare mock_data.csv": [HEADER],
         "other.csv": [HEADER, both],
     }
-    assert set(values(reconcile_paths(records(spark, files)))) == {
+    assert set(values(reconcile_paths(records(spark, files), scratch))) == {
         ("valid mock_data.csv", 5, 2, 1, 1, 1),
         ("invalid mock_data.csv", 4, 0, 0, 2, 2),
         ("bare mock_data.csv", 0, 0, 0, 0, 0),

@@ -9,5 +9,9 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    """``use(value)``, with the value computed once however often ``use`` refers to it.
+
+    A projection with a lambda in it is also compiled as many small methods. Fused into one, the conversions
+    of fifty fields would be too long for the JVM to optimise.
+    """
     return F.get(F.transform(F.array(value), use), 0)

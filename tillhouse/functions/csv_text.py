@@ -1,95 +1,90 @@
-"""Reading CSV records as RFC 4180 defines them.
+"""Reading CSV text as RFC 4180 defines it.
 
-Spark's CSV parser forgives broken quoting, so it can't tell which records a strict load must refuse.
-These expressions can, and they take linear time on text of any length.
+Spark's CSV parser forgives broken quoting, so it can't tell which records a strict load must refuse. The
+patterns here can. None of them backtracks, so they take linear time on text of any length.
 """
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.binding import let
 from tillhouse.functions.dates import file_date
-from tillhouse.model import DATE, SALES_FILE_MARKERS, SALES_FILE_SUFFIX, TEXT
+from tillhouse.model import SALES_FILE_MARKERS, SALES_FILE_SUFFIX, Field
 
 # A plain numeral: optional sign, digits with an optional point, and outer spaces.
 PLAIN_NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
 _PLAIN_INTEGER = r"\A *+[+-]?\d++ *+\z"
 
-_ANY_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_INSIDE_QUOTES = r'(?>[^"]+|"")*+'
+_SOUND_RECORD = rf'\A(?>[^"\r\n]+|(?<![^,])"{_INSIDE_QUOTES}"(?![^,]))*+\z'
+_ENDS_IN_QUOTES = rf'\A(?>[^"]+|(?<=[^,])"|"{_INSIDE_QUOTES}")*+"'
+_ANY_FIELD = rf'\G("{_INSIDE_QUOTES}"|(?>[^,]*)),'
 
-# While a record is split at its commas, these stand in for its quotes and for the commas within quotes.
-_QUOTE_CODE, _COMMA_CODE = '"q', '"c'
+# The parser takes "" for null unless told of another null text, so it is given a Unicode noncharacter.
+_PARSER_OPTIONS = {"escape": '"', "nullValue": chr(0xFFFF) + "null", "columnNameOfCorruptRecord": "misshapen"}
+# The parser fails on a record of more fields than this. It also drops NULs and a leading byte order mark.
+_PARSER_MAX_FIELDS = 20_480
+_BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def is_sales_file(name: Column) -> Column:
-    marked = reduce(lambda a, b: a | b, map(name.contains, SALES_FILE_MARKERS))
-    return marked & name.endswith(SALES_FILE_SUFFIX)
+    return reduce(operator.or_, map(name.contains, SALES_FILE_MARKERS)) & name.endswith(SALES_FILE_SUFFIX)
 
 
 def is_sound(record: Column) -> Column:
-    """True if quotes only enclose whole fields and line breaks only occur within them.
+    """True if quotes only enclose whole fields and line breaks only occur within them."""
+    return record.rlike(_SOUND_RECORD)
 
-    Cut at its quotes, a record alternates between text outside and inside them. What is outside must reach
-    from comma to comma, or be the nothing between the two halves of a doubled quote.
-    """
-
-    def lies_between_fields(text: Column) -> Column:
-        return (text == "") | (text.startswith(",") & text.endswith(",") & ~text.contains("\n") & ~text.contains("\r"))
-
-    def alternates(pieces: Column) -> Column:
-        outside = F.filter(pieces, lambda _, position: position % 2 == 0)
-        return (F.size(pieces) % 2 == 1) & F.forall(outside, lies_between_fields)
-
-    return let(F.split(F.concat(F.lit(","), record, F.lit(",")), '"'), alternates)
 
+def cells(record: Column) -> Column:
+    """The fields of any record, without their quoting. An unquoted empty field is null, a quoted one empty text.
 
-def cells(record: Column, sound: Column | None = None) -> Column:
-    """A record's fields without their quoting. An unquoted empty field is null, a quoted one empty text.
-
-    A quote that doesn't enclose a whole field is ordinary text. ``sound`` saves working out ``is_sound`` again.
+    A quote that doesn't enclose a whole field is ordinary text.
     """
-    return F.when(is_sound(record) if sound is None else sound, _sound_cells(record)).otherwise(_any_cells(record))
-
 
-def _sound_cells(record: Column) -> Column:
-    """Plain splitting, which is several times as fast as matching field by field."""
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).when(field != "", field)
 
-    def hide_commas(piece: Column, position: Column) -> Column:
-        return F.when(position % 2 == 1, _replace(piece, ",", _COMMA_CODE)).otherwise(piece)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_ANY_FIELD)), unquote)
 
-    def unquote(field: Column) -> Column:
-        inside = _inside(_replace(field, _COMMA_CODE, ","), _QUOTE_CODE)
-        return F.when(field.startswith('"'), inside).when(field != "", field)
 
-    coded = F.array_join(F.transform(F.split(record, '"'), hide_commas), _QUOTE_CODE)
-    return F.transform(F.split(coded, ","), unquote)
+def regular_cells(record: Column, width: int) -> Column:
+    """The ``cells`` of a sound record of ``width`` fields, in half the time; null where that isn't possible."""
+    names = [f"cell_{position}" for position in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
 
+    def listed(parsed: Column) -> Column:
+        return F.when(parsed["misshapen"].isNull(), F.array(*[parsed[name] for name in names]))
 
-def _any_cells(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        return F.when(field.startswith('"') & field.endswith('"'), _inside(field, '"')).when(field != "", field)
+    suits_parser = F.octet_length(record).between(1, _PARSER_MAX_FIELDS - 1)
+    suits_parser &= ~record.startswith(_BYTE_ORDER_MARK) & ~record.contains("\0")
+    return F.when(suits_parser, let(F.from_csv(record, schema, _PARSER_OPTIONS), listed))
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_ANY_FIELD)), unquote)
 
+def typed_cell(cell: Column, field: Field) -> Column:
+    """A cell as a value of the field's type; null if it doesn't fit."""
+    if field.is_text:
+        return cell if field.length is None else F.when(F.length(cell) <= field.length, cell)
+    if field.is_date:
+        return file_date(cell)
+    return F.when(cell.rlike(_PLAIN_INTEGER if field.is_integer else PLAIN_NUMERAL), cell.try_cast(field.dtype))
 
-def _inside(field: Column, quote: str) -> Column:
-    return _replace(F.substring(field, len(quote) + 1, F.length(field) - 2 * len(quote)), 2 * quote, '"')
 
+def ends_in_quotes(line: Column) -> Column:
+    """True if a record that starts with this line leaves a quoted field open at the line's end."""
+    return line.rlike(_ENDS_IN_QUOTES)
 
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
 
+def closes_quotes(line: Column) -> Column:
+    """What a line does to a quoted field left open before it.
 
-def typed_cell(cell: Column, dtype: T.DataType, length: Column) -> Column:
-    """A cell as a value of the type; null if it doesn't fit. Text may be as long as ``length``, if that is set."""
-    if dtype == TEXT:
-        return F.when(length.isNull() | (F.length(cell) <= length), cell)
-    if dtype == DATE:
-        return file_date(cell)
-    numeral = PLAIN_NUMERAL if isinstance(dtype, T.DecimalType) else _PLAIN_INTEGER
-    return F.when(cell.rlike(numeral), cell.try_cast(dtype))
+    Null if it only adds text, true if it closes the field soundly, false if it can't belong to the field.
+    """
+    only_text = line.rlike(rf"\A{_INSIDE_QUOTES}\z")
+    return F.when(~only_text, line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)'))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.binding import let
+
 # The accepted date formats: M/d/yyyy and yyyy-MM-dd, from year 1 on.
 _SLASH_DATE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
@@ -12,25 +17,24 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _SECONDS_PER_DAY = 86_400
 
 
-def _slash_parts(text: Column) -> tuple[Column, Column, Column]:
-    """The year, month and day of M/d/yyyy text, as text."""
-    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    return F.substring_index(text, "/", -1), F.substring_index(text, "/", 1), day
+def _slash_date(text: Column, build: Callable[[Column, Column, Column], Column]) -> Column:
+    """For M/d/yyyy text, what ``build`` makes of its year, month and day."""
+    return F.when(text.rlike(_SLASH_DATE), let(F.split(text, "/"), lambda parts: build(parts[2], parts[0], parts[1])))
 
 
 def file_date(text: Column) -> Column:
     """A real day written as M/d/yyyy or yyyy-MM-dd; anything else is null."""
-    iso = F.when(text.rlike(_SLASH_DATE), F.concat_ws("-", *_slash_parts(text)))
-    return iso.when(text.rlike(_ISO_DATE), text).try_cast("date")
+    return _slash_date(text, partial(F.concat_ws, "-")).when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 
 def message_date(text: Column) -> Column:
     """A date written as M/d/yyyy, where a day of 29 to 31 beyond the month's end means its last day."""
-    year, month, day_text = _slash_parts(text)
-    first = F.concat_ws("-", year, month).try_cast("date")
-    day = day_text.try_cast("int")
-    readable = text.rlike(_SLASH_DATE) & day.between(1, 31)
-    return F.when(readable, F.least(F.date_add(first, day - 1), F.last_day(first)))
+
+    def within_month(year: Column, month: Column, day_text: Column) -> Column:
+        first, day = F.concat_ws("-", year, month).try_cast("date"), day_text.cast("int")
+        return F.when(day.between(1, 31), F.least(F.date_add(first, day - 1), F.last_day(first)))
+
+    return _slash_date(text, within_month)
 
 
 def month_number(date: Column | str) -> Column:

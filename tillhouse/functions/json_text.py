@@ -1,8 +1,7 @@
 """Reading sale fields from JSON payloads, and writing CSV cells as JSON.
 
-A payload is parsed once, into texts. That loses two things: whether a value was a string, and the digits of
-a fraction that a double can't hold. Both are looked up in the payload again, but only for the few values
-whose text leaves room for doubt.
+A payload is parsed once, into texts. That loses whether a value was a string, and the digits of a fraction
+that a double can't hold. Only a payload in which this could matter is parsed a second time.
 """
 
 from __future__ import annotations
@@ -11,44 +10,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.binding import let
 from tillhouse.functions.csv_text import PLAIN_NUMERAL
 from tillhouse.functions.dates import message_date
-from tillhouse.model import DATE, TEXT
+from tillhouse.model import Field
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_DIGITS = r"\A[+-]?\d++\z"
+_NO_INTEGER = r"[^\d+-]"
+_WHOLE_PART_FIRST = r"\A[+-]?\d++(?:\.\d++)?\z"
 _WITH_EXPONENT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++ *+\z"
 _JSON_NUMERAL = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?\z"
 
-# How the parser prints a number that has passed through a double, or has lost the sign of -0.
-_REPRINTED = r"(?:-?\d++\.\d++(?:E-?\d++)?|\"?-?Infinity\"?|0)\z"
-_NESTED = r"[\[{]"
+# How the parser prints an array, an object or a number that has passed through a double.
+_REPRINTED = r'(?:[\[{]|-?\d++\.|"?-?Infinity)'
 
-# In valid JSON a quote after a word character always closes a string, so this finds only real numbers.
-_KEY_THEN_NUMBER = r'"(?<=\w")\s*+:\s*+(-?\d[\d.eE+-]*+)'
+# In valid JSON a quote after a word character always closes a string, so this finds only the ends of keys.
+_KEY_END_AND_TOKEN = r'"(?<=\w")\s*+:\s*+(-?\d[\d.eE+-]*+|[\[{]|)'
 
 
-def read_object(payload: Column, names: Sequence[str]) -> Column:
+def read_object(payload: Column, fields: Sequence[Field]) -> Column:
     """A struct of ``fault`` and ``texts``.
 
     The fault says why the payload isn't exactly one JSON object without repeated keys, and is null if it is
-    one. The texts are the named values in order, null where one is absent or JSON null.
+    one. The texts are those of the fields in order, null where one is absent or JSON null.
     """
     # The parser stops after the first value and ignores what follows. With the payload's own hash as second
     # element of an array, anything that trails the payload spoils the array or displaces the hash.
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    names = F.lit([field.name for field in fields]).cast("array<string>")
+
+    def settle(texts: Column) -> Column:
+        return F.when(_in_doubt(texts, fields), _as_written(payload, names, texts, fields)).otherwise(texts)
 
     def describe(parsed: Column) -> Column:
         values = F.get(parsed, 0)
         is_object = values.isNotNull() & F.get(parsed, 1)["seal"].eqNullSafe(seal)
         repeats_key = F.size(F.array_distinct(F.map_keys(values))) < F.size(values)
         fault = F.when(~is_object, _why_no_object(payload)).when(repeats_key, "repeated key")
-        texts = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: values[name])
+        texts = let(F.transform(names, lambda name: values[name]), settle)
         return F.struct(fault.alias("fault"), texts.alias("texts"))
 
     return let(F.from_json(sealed, "array<map<string, string>>", _STANDARD_JSON), describe)
@@ -63,46 +65,64 @@ def _why_no_object(payload: Column) -> Column:
     )
 
 
-def as_written(payload: Column, name: Column) -> Column:
-    """A value's text, with a number spelled exactly as the payload has it. This parses the payload anew."""
-    numbers_quoted = F.regexp_replace(payload, _KEY_THEN_NUMBER, '":"$1"')
-    return F.from_json(numbers_quoted, "map<string, string>")[name]
+def _in_doubt(texts: Column, fields: Sequence[Field]) -> Column:
+    """Whether some field's value could depend on more than the parser's text of it."""
+    positions: dict[str, list[int]] = {}
+    for position, field in enumerate(fields):
+        if not field.is_date:
+            positions.setdefault(_doubtful_text(field), []).append(position)
+    doubt = F.lit(False)
+    for pattern, alike in positions.items():
+        doubt |= F.exists(F.lit(alike), lambda position: texts[position].rlike(pattern))
+    return doubt
 
 
-def _is_string(payload: Column, name: Column) -> Column:
-    value = F.try_variant_get(F.try_parse_json(payload), F.concat(F.lit("$."), name), "variant")
-    return F.schema_of_variant(value) == "STRING"
+def _doubtful_text(field: Field) -> str:
+    if field.is_integer:
+        return _NO_INTEGER
+    if field.is_text:
+        # The parser prints -0 as 0.
+        return rf"\A(?:{_REPRINTED}|0\z)"
+    needs_no_rounding = rf"-?\d++\.\d{{1,{field.dtype.scale}}}\z"
+    return rf"\A(?!{needs_no_rounding}){_REPRINTED}"
 
 
-def typed_value(text: Column, dtype: T.DataType, payload: Column, name: Column) -> Column:
-    """The text of the named value as the given type; null if it can't be read as one.
+def _as_written(payload: Column, names: Column, texts: Column, fields: Sequence[Field]) -> Column:
+    """The texts with numbers spelled as in the payload, and with what no field can use told apart.
 
-    12.7 is the integer 12 but "12.7" is none, and "[1]" is text but [1] is not.
+    The number 12.7 is an integer but the string "12.7" is none, so the string gets its quotes back. The
+    string "[1]" is text but the array [1] is not, so the array becomes null.
     """
-    if dtype == DATE:
-        return message_date(text)
-    if dtype == TEXT:
-        beyond_doubt = ~text.rlike(rf"\A(?:{_NESTED}|{_REPRINTED})")
-        return F.when(text.isNull() | beyond_doubt | _is_string(payload, name), text).when(
-            ~text.rlike(rf"\A{_NESTED}"), as_written(payload, name)
-        )
-    if isinstance(dtype, T.DecimalType):
-        needs_no_rounding = text.rlike(rf"\A-?\d++(?:\.\d{{1,{dtype.scale}}})?\z")
-        return F.when(needs_no_rounding, text.try_cast(dtype)).when(
-            text != "", let(as_written(payload, name), lambda numeral: _number(numeral, dtype))
+    # Turns {"a": 1.50, "b": "x"} into {"a": "1.50", "": 1.50, "b": "", "": "x"}.
+    tokens = F.from_json(F.regexp_replace(payload, _KEY_END_AND_TOKEN, '":"$1","":$1'), "map<string, string>")
+
+    def respell(name: Column, text: Column, token: Column) -> Column:
+        wants_text = name.isin([field.name for field in fields if field.is_text])
+        wants_integer = name.isin([field.name for field in fields if field.is_integer])
+        return (
+            F.when(token.isin("[", "{"), F.when(~wants_text, text))
+            .when(token != "", token)
+            .when(wants_integer & text.rlike(_NO_INTEGER), F.concat(F.lit('"'), text, F.lit('"')))
+            .otherwise(text)
         )
-    is_fraction = text.isNotNull() & text.rlike(rf"\A{_REPRINTED}") & ~_is_string(payload, name)
-    return F.when(text.rlike(_DIGITS), text.try_cast(dtype)).when(
-        is_fraction, let(as_written(payload, name), lambda numeral: _number(numeral, dtype))
-    )
 
+    return let(tokens, lambda found: F.zip_with(names, texts, lambda name, text: respell(name, text, found[name])))
 
-def _number(numeral: Column, dtype: T.DataType) -> Column:
-    """A numeral as a decimal, rounded half up, or as an integer, cut toward zero."""
-    plain = numeral if isinstance(dtype, T.DecimalType) else F.substring_index(numeral, ".", 1)
-    return F.when(numeral.rlike(PLAIN_NUMERAL), plain.try_cast(dtype)).when(
-        numeral.rlike(_WITH_EXPONENT), numeral.try_cast("double").try_cast(dtype)
-    )
+
+def typed_value(text: Column, field: Field) -> Column:
+    """One of the texts from ``read_object`` as its field's type; null if it can't be read as one.
+
+    Decimals are rounded half up, integers cut toward zero.
+    """
+    if field.is_text:
+        return text
+    if field.is_date:
+        return message_date(text)
+    if field.is_integer:
+        plain = F.when(text.rlike(_WHOLE_PART_FIRST), F.substring_index(text, ".", 1).try_cast(field.dtype))
+    else:
+        plain = F.when(text.rlike(PLAIN_NUMERAL), text.try_cast(field.dtype))
+    return plain.when(text.rlike(_WITH_EXPONENT), text.try_cast("double").try_cast(field.dtype))
 
 
 def _number_literal(numeral: Column) -> Column:

@@ -6,15 +6,15 @@ A file's header is the record with its least number.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions import csv_text, json_text
 from tillhouse.functions.binding import let
 from tillhouse.functions.measures import MONEY, or_zero
 from tillhouse.model import SALE_COLUMNS, SALE_FIELDS
-from tillhouse.operators.fields import with_typed_fields
 from tillhouse.operators.frames import named, with_costly_columns
 
 # The fields whose numerals are published as JSON numbers; all others are published as strings.
@@ -37,9 +37,14 @@ def in_sales_file() -> Column:
 
 def with_cells(records: DataFrame) -> DataFrame:
     """Add ``is_sound``, which says whether the quoting is intact, and the fields as ``cells``."""
+    judged = records.withColumn("is_sound", csv_text.is_sound(F.col("record_text")))
+    return with_costly_columns(judged, cells=_cells())
+
+
+@cache
+def _cells() -> Column:
     text = F.col("record_text")
-    judged = with_costly_columns(records, is_sound=csv_text.is_sound(text))
-    return with_costly_columns(judged, cells=csv_text.cells(text, F.col("is_sound")))
+    return F.coalesce(F.when(F.col("is_sound"), csv_text.regular_cells(text, len(SALE_FIELDS))), csv_text.cells(text))
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -49,18 +54,9 @@ def check_records(records: DataFrame) -> DataFrame:
     'value', and ``column_name`` is the first field that doesn't fit. Headers are checked like any record,
     so that nothing has to be looked up here; the steps that follow leave them out.
     """
-    lengths = F.lit([field.length for field in SALE_FIELDS])
-
-    def read(cell: Column, dtype: T.DataType, position: Column) -> Column:
-        return csv_text.typed_cell(cell, dtype, lengths[position])
-
     in_shape = F.col("is_sound") & (F.size("cells") == len(SALE_FIELDS)) & F.is_valid_utf8("record_text")
-    nulls = F.array(*map(F.isnull, SALE_COLUMNS))
-    unfit = F.zip_with(nulls, "cells", lambda is_null, cell: is_null & cell.isNotNull())
-    first_unfit = F.get(F.lit(list(SALE_COLUMNS)), F.array_position(unfit, True).cast("int") - 1)
-
-    typed = with_typed_fields(with_cells(records), "cells", SALE_COLUMNS, read)
-    judged = with_costly_columns(typed, in_shape=in_shape, first_unfit=first_unfit)
+    values, first_unfit = _readers()
+    judged = with_costly_columns(with_cells(records).withColumns(values), in_shape=in_shape, first_unfit=first_unfit)
     verdict = {
         "reason": F.when(~F.col("in_shape"), "shape").when(F.isnotnull("first_unfit"), "value"),
         "column_name": F.when(F.col("in_shape"), F.col("first_unfit")),
@@ -68,19 +64,32 @@ def check_records(records: DataFrame) -> DataFrame:
     return judged.withColumns(verdict).drop("in_shape", "first_unfit")
 
 
-def rejects(checked: DataFrame) -> DataFrame:
-    """Every invalid data record, with what someone needs to repair it."""
-    headers = checked.groupBy("file_name").agg(*named(record_no=F.min("record_no"), is_header=F.lit(True)))
+@cache
+def _readers() -> tuple[dict[str, Column], Column]:
+    """Each field's value, and the name of the first field that has a cell but no value."""
+    cells = F.col("cells")
+    values = {field.name: csv_text.typed_cell(F.get(cells, at), field) for at, field in enumerate(SALE_FIELDS)}
+    unfit = F.zip_with(F.array(*map(F.isnull, SALE_COLUMNS)), cells, lambda is_null, cell: is_null & cell.isNotNull())
+    return values, F.get(F.lit(list(SALE_COLUMNS)), F.array_position(unfit, True).cast("int") - 1)
+
+
+def rejects(checked: DataFrame, records: DataFrame) -> DataFrame:
+    """Every invalid data record, with what someone needs to repair it.
+
+    The headers are found among the unchecked ``records``, so that nothing is parsed twice.
+    """
+    firsts = records.groupBy("file_name").agg(*named(record_no=F.min("record_no"), is_header=F.lit(True)))
+    # Spark would push an anti join below the filter, and then shuffle the valid records as well.
     return (
         checked.where(F.col("reason").isNotNull())
-        .join(headers, ["file_name", "record_no"], "left")
+        .join(firsts, ["file_name", "record_no"], "left")
         .where(F.col("is_header").isNull())
         .select("file_name", "record_no", "reason", "column_name", "record_text")
     )
 
 
 def sum_after_header(value: Column) -> Column:
-    """The sum over a file's data records, with true counting as 1 and null as 0."""
+    """The sum over a file's data records, with null counting as 0."""
     number = or_zero(value)
     return F.sum(number) - F.min_by(number, "record_no")
 

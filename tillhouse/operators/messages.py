@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions import json_text
-from tillhouse.functions.binding import let
 from tillhouse.functions.keys import is_complete
-from tillhouse.model import SALE_COLUMNS, SALE_FIELDS, STREAM_KEY_FIELDS
-from tillhouse.operators.fields import with_typed_fields
+from tillhouse.model import FIELDS, SALE_COLUMNS, STREAM_KEY_FIELDS
 from tillhouse.operators.frames import with_costly_struct
 
 # The fields that a message may lack and still pass the strict check.
@@ -37,13 +35,16 @@ def read_fields(messages: DataFrame, names: Sequence[str] = SALE_COLUMNS) -> Dat
     Reading is lenient: a field that is missing or unusable is null. Naming only the fields a job needs
     saves converting the others.
     """
-    payload, all_names = F.col("payload"), F.lit(list(names))
+    parsed, values = _readers(tuple(names))
+    return with_costly_struct(messages, parsed).withColumns(values)
 
-    def read(text: Column, dtype: T.DataType, position: Column) -> Column:
-        return json_text.typed_value(text, dtype, payload, all_names[position])
 
-    parsed = with_costly_struct(messages, json_text.read_object(payload, names))
-    return with_typed_fields(parsed, "texts", names, read)
+@cache
+def _readers(names: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
+    """The expressions are large, so a stream builds them once and not for every batch."""
+    fields, texts = [FIELDS[name] for name in names], F.col("texts")
+    values = {field.name: json_text.typed_value(texts[position], field) for position, field in enumerate(fields)}
+    return json_text.read_object(F.col("payload"), fields), values
 
 
 def well_formed(read: DataFrame) -> DataFrame:
@@ -71,13 +72,11 @@ def faulty_fields() -> Column:
 
     For messages of which ``read_fields`` has read the whole record.
     """
-    integers = [field.name for field in SALE_FIELDS if field.is_integer]
 
-    def among(nulls: Column) -> Column:
-        def is_faulty(name: Column, position: Column) -> Column:
-            has_point = F.get("texts", position).contains(".") & json_text.as_written(F.col("payload"), name).contains(".")
-            return ~name.isin(*OPTIONAL_FIELDS) & (nulls[position] | (name.isin(integers) & has_point))
+    def is_faulty(name: str) -> Column:
+        if not FIELDS[name].is_integer:
+            return F.isnull(name)
+        return F.isnull(name) | F.get("texts", SALE_COLUMNS.index(name)).contains(".")
 
-        return F.filter(F.lit(list(SALE_COLUMNS)), is_faulty)
-
-    return let(F.array(*map(F.isnull, SALE_COLUMNS)), among)
+    needed = [name for name in SALE_COLUMNS if name not in OPTIONAL_FIELDS]
+    return F.array_compact(F.array(*[F.when(is_faulty(name), name) for name in needed]))

@@ -52,17 +52,18 @@ def import_records(records: DataFrame, staging: ParquetStore, delivery: str, scr
     fate is known only after its last record. The report goes to ``imported_files`` last, and so marks
     the delivery as done. Importing a delivery again adds nothing.
     """
-    checked = csv_records.check_records(records.withColumn("is_header", F.col("record_no") == 0))
     text_if_invalid = F.when(F.col("reason").isNotNull(), F.col("record_text"))
-    checked = scratch.table(checked.withColumn("record_text", text_if_invalid))
+    checked = scratch.table(csv_records.check_records(records).drop("cells").withColumn("record_text", text_if_invalid))
     report = scratch.table(csv_records.file_report(checked))
+    refused = report.where(F.col("status") != "loaded")
+    accepted = checked.where(F.col("record_no") > 0).join(refused, "file_name", "left_anti")
 
     *_, rejected_files = concurrently(
         staging.spark,
         [
-            partial(staging.appended(IMPORTED_SALES).append, delivery, csv_records.accepted_sales(checked, report)),
-            partial(staging.appended(REJECTED_RECORDS).append, delivery, csv_records.rejects(checked)),
-            report.where(F.col("status") == "rejected").count,
+            partial(staging.appended(IMPORTED_SALES).append, delivery, accepted),
+            partial(staging.appended(REJECTED_RECORDS).append, delivery, csv_records.rejects(checked, checked)),
+            refused.count,
         ],
     )
     staging.appended(IMPORTED_FILES).append(delivery, report)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
-from tillhouse.operators.csv_records import to_messages
+from tillhouse.operators.csv_records import headers, to_messages
 from tillhouse.operators.numbering import number_densely
 from tillhouse.sources.drop_folder import read_sales_files
 from tillhouse.sources.topics import Topic
@@ -23,12 +24,13 @@ def publish_folder(spark: SparkSession, drop_folder: str, topic: Topic) -> int:
     """
     with Scratch(spark) as scratch:
         records = scratch.table(read_sales_files(spark, drop_folder, scratch))
-        messages, count = number_densely(
-            to_messages(records), "message_no", scratch, order_by=("file_name", "record_no")
-        )
+        is_header = F.col("record_no") == 0
+        data = records.where(~is_header & (F.col("record_text") != ""))
+        numbered, count = number_densely(data, "message_no", scratch, order_by=("file_name", "record_no"))
         if not count:
             log.warning("Nothing sent: no sales file with data records in %s.", drop_folder)
             return 0
-        topic.publish(messages)
+        messages = to_messages(numbered, scratch.table(headers(records.where(is_header))))
+        topic.publish(messages.select("message_no", "file_name", "payload", "number_fields", "empty_fields"))
     log.info("Sent %d messages from %s.", count, drop_folder)
     return count

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import is_sound
+from tillhouse.folders import Scratch
 from tillhouse.functions.dates import message_date
 from tillhouse.functions.keys import is_complete
 from tillhouse.functions.measures import MONEY, money_total, total
-from tillhouse.model import CUSTOMERS, FACT_DIMENSIONS, PRODUCTS, SALE_FIELDS, STREAM_KEY_FIELDS, Dimension
+from tillhouse.model import CUSTOMERS, FACT_DIMENSIONS, PRODUCTS, SALE_FIELDS, Dimension
 from tillhouse.operators import csv_records
 from tillhouse.operators.frames import named
-from tillhouse.operators.messages import parse_sales, read_fields, well_formed
+from tillhouse.operators.messages import FACT_KEY_FIELDS, parse_sales, read_fields, well_formed
 
 
 def _fanout(staged: DataFrame, dim: Dimension, row_identity: list[Column | str]) -> DataFrame:
@@ -53,28 +53,29 @@ def lost_sales(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*named(**flags)).agg(*measures)
 
 
-def reconcile_paths(records: DataFrame) -> DataFrame:
+def reconcile_paths(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Per sales file, its data records by whether the batch load, the stream, both or neither make them facts."""
-    headed = csv_records.with_header(records.where(csv_records.in_sales_file()))
-    both_readings = csv_records.bind_by_name(csv_records.check_records(headed))
+    records = records.where(csv_records.in_sales_file())
+    positions = [F.col("positions")[name].alias(f"{name}_at") for name in FACT_KEY_FIELDS]
+    files = scratch.table(csv_records.headers(records).select("file_name", "header_no", *positions))
 
-    is_data, by_name = ~F.col("is_header"), F.col("by_name")
+    by_name = {name: csv_records.text_at(F.col(f"{name}_at")) for name in FACT_KEY_FIELDS}
+    by_name["sale_date"] = message_date(by_name["sale_date"])
     batch_keys = [name for dim in FACT_DIMENSIONS for name in dim.staged(dim.match_key)]
-    stream_keys = [*[by_name[name] for name in STREAM_KEY_FIELDS], message_date(by_name["sale_date"])]
-    verdicts = both_readings.select(
+    is_data = F.col("record_no") != F.col("header_no")
+    verdicts = csv_records.check_records(records.join(files, "file_name")).select(
         "file_name",
-        "reason",
         *named(
-            is_data=is_data,
+            invalid=is_data & F.isnotnull("reason"),
             batch=is_data & is_complete(batch_keys),
-            stream=is_data & is_sound(F.col("record_text")) & is_complete(stream_keys),
+            stream=is_data & F.col("is_sound") & is_complete(by_name.values()),
         ),
     )
 
     def if_file_loads(kept: Column) -> Column:
-        return F.when(F.count("reason") == 0, F.count_if(kept)).otherwise(0)
+        return F.when(F.count_if("invalid") == 0, F.count_if(kept)).otherwise(0)
 
-    data, stream, batch = F.count_if("is_data"), F.count_if("stream"), if_file_loads(F.col("batch"))
+    data, stream, batch = F.count("*") - 1, F.count_if("stream"), if_file_loads(F.col("batch"))
     both = if_file_loads(F.col("batch") & F.col("stream"))
     return verdicts.groupBy("file_name").agg(
         *named(
@@ -92,7 +93,7 @@ def coercions(messages: DataFrame) -> DataFrame:
     names = [field.name for field in SALE_FIELDS if not field.is_text]
 
     def outcomes(name: str) -> Column:
-        written = F.col(f"written.{name}")
+        written = F.get("texts", names.index(name))
         present, empty, parsed = F.count(written), F.count_if(written == ""), F.count(name)
         return F.struct(
             *named(

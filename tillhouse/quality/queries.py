@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.folders import materialize, work_folder
+from tillhouse.folders import Scratch, materialize, work_folder
 from tillhouse.model import CSV_RECORDS, MESSAGES, STAGING
 from tillhouse.operators import csv_records
 from tillhouse.quality import audits, constraints, profiles
@@ -78,19 +78,21 @@ def check_decimal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every invalid record of the sales files to a quarantine table, with its reason."""
     records = ParquetStore(spark, data_dir).read(CSV_RECORDS).where(csv_records.in_sales_file())
-    checked = csv_records.check_records(csv_records.with_header(records))
-    return materialize(csv_records.rejects(checked), work_folder(spark, "rejected-records"))
+    rejects = csv_records.rejects(csv_records.check_records(records), records)
+    return materialize(rejects, work_folder(spark, "rejected-records"))
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file, whether an import ignores, rejects or loads it, with its control totals."""
     records = ParquetStore(spark, data_dir).read(CSV_RECORDS)
-    return csv_records.file_report(csv_records.check_records(csv_records.with_header(records)))
+    return csv_records.file_report(csv_records.check_records(records))
 
 
 def reconcile_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sales file, how many records become facts in the batch star, the streaming star or both."""
-    return audits.reconcile_paths(ParquetStore(spark, data_dir).read(CSV_RECORDS))
+    with Scratch(spark) as scratch:
+        report = audits.reconcile_paths(ParquetStore(spark, data_dir).read(CSV_RECORDS), scratch)
+        return materialize(report, work_folder(spark, "reconciliation"))
 
 
 def product_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

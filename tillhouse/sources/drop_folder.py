@@ -31,6 +31,8 @@ _SPLIT = ["path", "block"]
 _OPEN = {False: "open_if_outside", True: "open_if_inside"}
 # Per line: the records that have started in its split up to it, for the same two cases.
 _STARTED = {False: "started_if_outside", True: "started_if_inside"}
+# Per line: is it a whole record, in those two cases?
+_ALONE = {False: "alone_if_outside", True: "alone_if_inside"}
 
 
 def sales_file_pattern(folder: str) -> str:
@@ -53,13 +55,14 @@ def read_records(spark: SparkSession, patterns: Sequence[str], scratch: Scratch)
     text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
     lines = scratch.table(_count_starts(text))
     splits = scratch.table(_settle_splits(lines))
-    record_no = F.col("records_before") + _as_entered(_STARTED) - 1
+    numbered = lines.join(splits, _SPLIT).withColumn("record_no", F.col("records_before") + _as_entered(_STARTED) - 1)
+
+    # Only the lines of records that span several are shuffled again.
+    record, alone = ["file_name", "record_no"], _as_entered(_ALONE)
     joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split_no", "line", "value"))).value, "\n")
-    return (
-        lines.join(splits, _SPLIT)
-        .groupBy("file_name", record_no.alias("record_no"))
-        .agg(F.rtrim(joined_lines, F.lit("\r")).alias("record_text"))
-    )
+    spanning = numbered.where(~alone).groupBy(*record).agg(joined_lines.alias("value"))
+    records = numbered.where(alone).select(*record, "value").unionByName(spanning)
+    return records.select(*record, F.rtrim("value", F.lit("\r")).alias("record_text"))
 
 
 def file_name(uri: Column) -> Column:
@@ -94,7 +97,8 @@ def _count_starts(text: DataFrame) -> DataFrame:
         _STARTED[inside]: ~(F.lag(_OPEN[inside], default=inside).over(in_split) & continues) for inside in _OPEN
     }
     counts = {name: F.count_if(name).over(_running(in_split)) for name in starts}
-    return _chain_quoting(lines, in_split).withColumns(starts).withColumns(counts)
+    alone = {_ALONE[inside]: F.col(_STARTED[inside]) & ~F.col(_OPEN[inside]) for inside in _OPEN}
+    return _chain_quoting(lines, in_split).withColumns(starts).withColumns(alone).withColumns(counts)
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
