@@ -14,6 +14,7 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.functions.measures import money_total
 from tillhouse.operators.components import connected_components, relabel
 from tillhouse.operators.frames import named
+from tillhouse.operators.joins import Lookup, look_up
 
 _EMAIL = ("email",)
 _NAME_AND_PLACE = ("first_name", "last_name", "country", "postal_code")
@@ -26,22 +27,19 @@ def identity_groups(customers: DataFrame, sales: DataFrame, scratch: Scratch) ->
     with its name and place, so a placeholder email on a third of all rows costs one link per row.
     """
 
-    def first_holders(key: Sequence[str], name: str) -> DataFrame:
+    def first_holders(key: Sequence[str], name: str) -> Lookup:
         filled = customers.where(is_complete(F.nullif(part, F.lit("")) for part in key))
-        return scratch.table(filled.groupBy(*key).agg(F.min("customer_id").alias(name)))
+        return Lookup(scratch.table(filled.groupBy(*key).agg(F.min("customer_id").alias(name))), key, "left")
 
-    by_email, by_place = concurrently(
+    holders = concurrently(
         customers.sparkSession, [partial(first_holders, _EMAIL, "a"), partial(first_holders, _NAME_AND_PLACE, "b")]
     )
-    links = scratch.table(
-        customers.join(by_email, list(_EMAIL), "left")
-        .join(by_place, list(_NAME_AND_PLACE), "left")
-        .select("customer_id", F.coalesce("a", "customer_id").alias("a"), "b")
-    )
-    members = relabel(links, "a", connected_components(links, scratch))
-    members = members.select("customer_id", F.col("a").alias("component"))
+    pointing = look_up(customers.select("customer_id", *_EMAIL, *_NAME_AND_PLACE), *holders)
+    links = scratch.table(pointing.select("customer_id", F.coalesce("a", "customer_id").alias("a"), "b"))
+    starts = links.select("customer_id", F.col("a").alias("component"))
+    members = scratch.table(relabel(starts, connected_components(links, scratch), "component"))
 
     spend = sales.groupBy("customer_id").agg(F.sum("total_price").alias("spent"))
     measures = named(group_id=F.min("customer_id"), group_size=F.count("*"), group_spent=money_total("spent"))
     groups = scratch.table(members.join(spend, "customer_id", "left").groupBy("component").agg(*measures))
-    return members.join(groups, "component").drop("component")
+    return look_up(members, Lookup(groups, ["component"])).drop("component")

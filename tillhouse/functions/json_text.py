@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.binding import let
 from tillhouse.functions.csv_text import PLAIN_NUMERAL
 from tillhouse.functions.dates import message_date
-from tillhouse.model import Field
+from tillhouse.model import SALE_COLUMNS, Field
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,6 +41,7 @@ def read_object(payload: Column, fields: Sequence[Field]) -> Column:
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     names = F.lit([field.name for field in fields]).cast("array<string>")
+    positions = F.lit([SALE_COLUMNS.index(field.name) for field in fields]).cast("array<int>")
 
     def settle(texts: Column) -> Column:
         return F.when(_in_doubt(texts, fields), _as_written(payload, names, texts, fields)).otherwise(texts)
@@ -48,9 +49,12 @@ def read_object(payload: Column, fields: Sequence[Field]) -> Column:
     def describe(parsed: Column) -> Column:
         values = F.get(parsed, 0)
         is_object = values.isNotNull() & F.get(parsed, 1)["seal"].eqNullSafe(seal)
-        repeats_key = F.size(F.array_distinct(F.map_keys(values))) < F.size(values)
+        # Most messages hold just the sale's fields in their order, and then no key has to be searched for.
+        regular = F.map_keys(values) == F.lit(list(SALE_COLUMNS))
+        repeats_key = ~regular & (F.size(F.array_distinct(F.map_keys(values))) < F.size(values))
         fault = F.when(~is_object, _why_no_object(payload)).when(repeats_key, "repeated key")
-        texts = let(F.transform(names, lambda name: values[name]), settle)
+        by_position = F.transform(positions, lambda position: F.map_values(values)[position])
+        texts = let(F.when(regular, by_position).otherwise(F.transform(names, lambda name: values[name])), settle)
         return F.struct(fault.alias("fault"), texts.alias("texts"))
 
     return let(F.from_json(sealed, "array<map<string, string>>", _STANDARD_JSON), describe)

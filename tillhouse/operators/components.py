@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
 from tillhouse.operators.frames import named
+from tillhouse.operators.joins import Lookup, look_up
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -23,19 +24,20 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges, merges = scratch.table(_simplify(links)), []
     while not edges.isEmpty():
         merge = scratch.table(_choose_leaders(edges, seed=len(merges)))
-        edges = scratch.table(_simplify(relabel(relabel(edges, "a", merge), "b", merge)))
+        edges = scratch.table(_simplify(relabel(edges, merge, "a", "b")))
         merges.append(merge)
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = scratch.table(relabel(merge, "component", labels))
+        labels = scratch.table(relabel(merge, labels, "component"))
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components; a node without one stands for itself."""
-    labelled = rows.join(labels.select("node", "component").toDF(column, "_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the columns by their components; a node without one stands for itself."""
+    labels = labels.select("node", "component")
+    labelled = look_up(rows, *[Lookup(labels.toDF(name, f"_{name}_label"), [name], "left") for name in columns])
+    return labelled.withColumns({name: F.coalesce(f"_{name}_label", name) for name in columns}).select(*rows.columns)
 
 
 def _simplify(links: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.functions.binding import let
 from tillhouse.functions.measures import MONEY, or_zero
 from tillhouse.model import SALE_COLUMNS, SALE_FIELDS
 from tillhouse.operators.frames import named, with_costly_columns
+from tillhouse.operators.joins import Lookup, look_up
 
 # The fields whose numerals are published as JSON numbers; all others are published as strings.
 NUMBER_FIELDS = (
@@ -149,8 +150,7 @@ def text_at(position: Column) -> Column:
 def to_messages(records: DataFrame, files: DataFrame) -> DataFrame:
     """Add a JSON ``payload`` to every non-empty data record, with counts of its numbers and empty strings.
 
-    ``files`` holds the ``headers``. It should be a stored table, so that Spark can broadcast it or else
-    split the records of a huge file over many tasks.
+    ``files`` holds the ``headers``. It should be a stored table, whose size tells whether it can be broadcast.
     """
 
     def bound(positions: str) -> Column:
@@ -163,7 +163,7 @@ def to_messages(records: DataFrame, files: DataFrame) -> DataFrame:
         "number_positions": F.map_filter("positions", lambda name, _: name.isin(*NUMBER_FIELDS)),
         "text_positions": F.map_filter("positions", lambda name, _: ~name.isin(*NUMBER_FIELDS)),
     }
-    data = records.join(files.withColumns(kinds), "file_name").where(
+    data = look_up(records, Lookup(files.withColumns(kinds), ["file_name"])).where(
         (F.col("record_no") != F.col("header_no")) & (F.col("record_text") != "")
     )
     no_numerals = F.map_filter("numbers", lambda name, text: ~is_numeral(name, text))

@@ -7,31 +7,35 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Scratch
 from tillhouse.functions.keys import hash_key, is_complete
 from tillhouse.model import CUSTOMERS, PETS, Dimension
 from tillhouse.operators.frames import named
+from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.numbering import greatest_id, with_new_ids
 
 
 def attributes_of(staged: DataFrame, dim: Dimension, attributes: Iterable[str] | None = None) -> DataFrame:
     """A dimension's attributes, or some of them, for every staged row and under the dimension's names."""
-    return staged.select(*[F.col(dim.staged_names[name]).alias(name) for name in attributes or dim.attributes])
+    names = list(attributes or dim.attributes)
+    return staged.select(*dim.staged(names)).toDF(*names)
 
 
 def variants(staged: DataFrame, dim: Dimension) -> DataFrame:
-    """The distinct combinations of a dimension's attributes."""
-    return attributes_of(staged, dim).distinct()
+    """The distinct combinations of a dimension's attributes, each with the ``count`` of its rows."""
+    return attributes_of(staged, dim).groupBy(*dim.attributes).count()
 
 
 def one_per_key(candidates: DataFrame, dim: Dimension, nulls_equal: bool = False) -> DataFrame:
-    """Of distinct variants, keep the smallest for each natural key, so that reruns pick the same one.
+    """Keep the commonest variant of each natural key. Ties go to the smallest, so reruns pick the same one.
 
     As in SQL, a key with a null in it conflicts with nothing and keeps all its variants, unless
     ``nulls_equal`` is set.
     """
-    others = F.struct(*[name for name in dim.attributes if name not in dim.natural_key])
-    kept_apart = [] if nulls_equal else [F.when(~is_complete(dim.natural_key), others).alias("_variant")]
-    winners = candidates.groupBy(*dim.natural_key, *kept_apart).agg(F.min(others).alias("_winner"))
+    others = [name for name in dim.attributes if name not in dim.natural_key]
+    kept_apart = [] if nulls_equal else [F.when(~is_complete(dim.natural_key), F.struct(*others)).alias("_variant")]
+    winner = F.min(F.struct(-F.col("count"), *others)).alias("_winner")
+    winners = candidates.groupBy(*dim.natural_key, *kept_apart).agg(winner)
     return winners.select(*dim.natural_key, "_winner.*").select(*dim.attributes)
 
 
@@ -48,29 +52,22 @@ def insert_absent(stored: DataFrame, candidates: DataFrame, dim: Dimension) -> D
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def match(staged: DataFrame, rows: DataFrame, dim: Dimension) -> DataFrame:
-    """Replace a dimension's match key by the ids of all rows that have it. Null matches nothing."""
+def by_match_key(rows: DataFrame, dim: Dimension) -> Lookup:
+    """Gives a staged sale the ids of all rows that have its match key. Null matches nothing."""
     key = dim.staged(dim.match_key)
-    ids = rows.select(dim.id_column, *dim.match_key).toDF(dim.id_column, *key)
-    return staged.join(ids, key).drop(*key)
+    return Lookup(rows.select(dim.id_column, *dim.match_key).toDF(dim.id_column, *key), key)
 
 
-def match_exactly(staged: DataFrame, rows: DataFrame, dim: Dimension) -> DataFrame:
-    """Add the id of the row that has the whole natural key, where null equals null."""
-    ids = rows.select(dim.id_column, F.struct(*dim.natural_key).alias("_key"))
-    same = [F.col(dim.staged_names[name]).eqNullSafe(F.col(f"_key.{name}")) for name in dim.natural_key]
-    return staged.join(ids, same).drop("_key")
+def by_natural_key(rows: DataFrame, dim: Dimension) -> Lookup:
+    """Gives a staged sale the id of the row that has its whole natural key, where null equals null."""
+    key = dim.staged(dim.natural_key)
+    return Lookup(rows.select(dim.id_column, *dim.natural_key).toDF(dim.id_column, *key), key, nulls_match=True)
 
 
-def pet_sightings(staged: DataFrame) -> DataFrame:
-    """Each pet once with its owner's key, so that owners are looked up per pet and not per sale."""
+def owned_pets(staged: DataFrame, owners: Lookup, scratch: Scratch) -> DataFrame:
+    """The staged pets with their owners' ids. Owners are looked up once per pet and not per sale."""
     pet = [name for name in PETS.staged(PETS.attributes) if name != CUSTOMERS.id_column]
-    return staged.select(*CUSTOMERS.staged(CUSTOMERS.natural_key), *pet).distinct()
-
-
-def pet_variants(staged: DataFrame, customers: DataFrame) -> DataFrame:
-    """The distinct pets of the staged sales, once for every customer row that matches their owner."""
-    return attributes_of(match(pet_sightings(staged), customers, CUSTOMERS), PETS)
+    return look_up(scratch.table(staged.select(*owners.key, *pet).distinct()), owners)
 
 
 def hash_keys(staged: DataFrame, dim: Dimension) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.folders import Scratch
 from tillhouse.functions.measures import MONEY
 from tillhouse.model import BIGINT, SALE_COLUMNS, STAGING, TEXT, Table, sale_types, schema_of
 from tillhouse.operators import csv_records
+from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.sources.drop_folder import read_sales_files
 from tillhouse.sources.stores import ParquetStore
 
@@ -56,7 +57,8 @@ def import_records(records: DataFrame, staging: ParquetStore, delivery: str, scr
     checked = scratch.table(csv_records.check_records(records).drop("cells").withColumn("record_text", text_if_invalid))
     report = scratch.table(csv_records.file_report(checked))
     refused = report.where(F.col("status") != "loaded")
-    accepted = checked.where(F.col("record_no") > 0).join(refused, "file_name", "left_anti")
+    sales = checked.where(F.col("record_no") > 0).select(*IMPORTED_SALES.schema.names)
+    accepted = look_up(sales, Lookup(refused.select("file_name"), ["file_name"], "left_anti"))
 
     *_, rejected_files = concurrently(
         staging.spark,

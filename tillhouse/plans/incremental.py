@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.actions import concurrently
 from tillhouse.folders import Scratch
 from tillhouse.model import CUSTOMERS, DIMENSIONS, FACT_DIMENSIONS, PETS, SALES, Dimension, Table
-from tillhouse.operators.dimensions import match_exactly, number_dimension, one_per_key, pet_sightings, variants
+from tillhouse.operators.dimensions import by_natural_key, number_dimension, one_per_key, owned_pets, variants
 from tillhouse.operators.facts import number_facts, resolve_facts
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.numbering import greatest_id
@@ -34,12 +34,12 @@ def load_delivery(staged: DataFrame, warehouse: ParquetStore, delivery: str) ->
         ids = extend_dimensions(staged, warehouse, FACT_DIMENSIONS, delivery, scratch)
 
         def extend_pets() -> DataFrame:
-            owned = match_exactly(pet_sightings(staged), ids[CUSTOMERS], CUSTOMERS)
+            owned = owned_pets(staged, by_natural_key(ids[CUSTOMERS], CUSTOMERS), scratch)
             return _extend(owned, warehouse, PETS, delivery, scratch)
 
         def append_facts() -> None:
             last_id = greatest_id(warehouse.read(SALES), SALES.id_column)
-            facts = resolve_facts(staged, ids.get, match_exactly)
+            facts = resolve_facts(staged, ids.get, by_natural_key)
             warehouse.appended(SALES).append(delivery, number_facts(facts, above=last_id))
 
         ids[PETS], _ = concurrently(spark, [extend_pets, append_facts])

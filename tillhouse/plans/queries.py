@@ -24,7 +24,7 @@ from tillhouse.model import (
     SUPPLIERS,
     Dimension,
 )
-from tillhouse.operators.dimensions import hash_keys, insert_absent, pet_variants, variants
+from tillhouse.operators.dimensions import by_match_key, hash_keys, insert_absent, owned_pets, variants
 from tillhouse.operators.facts import describe_facts, resolve_facts
 from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.numbering import greatest_id, number_densely
@@ -52,10 +52,9 @@ def star_then_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets["primary"].read(CATEGORY_REVENUE).drop(CATEGORY_REVENUE.date_column, "load_month")
 
 
-def _merge_dimension(spark: SparkSession, data_dir: str, dim: Dimension) -> DataFrame:
+def _merge_dimension(spark: SparkSession, data_dir: str, dim: Dimension, staged: DataFrame | None = None) -> DataFrame:
     tables = ParquetStore(spark, data_dir)
-    staged = tables.read(STAGING)
-    candidates = pet_variants(staged, tables.read(CUSTOMERS)) if dim is PETS else variants(staged, dim)
+    candidates = variants(tables.read(STAGING) if staged is None else staged, dim)
     return materialize(insert_absent(tables.read(dim), candidates, dim), work_folder(spark, dim.name))
 
 
@@ -86,7 +85,10 @@ def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_pets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pet table, written anew with the staged pets it lacked; pets of unknown owners are skipped."""
-    return _merge_dimension(spark, data_dir, PETS)
+    tables = ParquetStore(spark, data_dir)
+    with Scratch(spark) as scratch:
+        pets = owned_pets(tables.read(STAGING), by_match_key(tables.read(CUSTOMERS), CUSTOMERS), scratch)
+        return _merge_dimension(spark, data_dir, PETS, pets)
 
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:

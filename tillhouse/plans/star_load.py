@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.actions import concurrently
+from tillhouse.folders import Scratch
 from tillhouse.marts.delivery import Delivery, refresh_marts
 from tillhouse.model import (
     CUSTOMERS,
@@ -24,7 +25,7 @@ from tillhouse.model import (
     sale_types,
     schema_of,
 )
-from tillhouse.operators.dimensions import number_dimension, one_per_key, pet_variants, variants
+from tillhouse.operators.dimensions import by_match_key, number_dimension, one_per_key, owned_pets, variants
 from tillhouse.operators.facts import number_facts, resolve_facts
 from tillhouse.plans.csv_import import import_folder
 from tillhouse.quality import constraints
@@ -52,12 +53,13 @@ def load_star(
 
     def write_dimension(dim: Dimension) -> None:
         rows = variants(staged, dim)
-        if dim is not CUSTOMERS or unique_customers:
-            rows = one_per_key(rows, dim)
-        write(dim, number_dimension(rows, dim))
+        unique = dim is not CUSTOMERS or unique_customers
+        write(dim, number_dimension(one_per_key(rows, dim) if unique else rows.drop("count"), dim))
 
     def write_pets() -> None:
-        write(PETS, number_dimension(one_per_key(pet_variants(staged, star.read(CUSTOMERS)), PETS), PETS))
+        with Scratch(star.spark) as scratch:
+            pets = owned_pets(staged, by_match_key(star.read(CUSTOMERS), CUSTOMERS), scratch)
+            write(PETS, number_dimension(one_per_key(variants(pets, PETS), PETS), PETS))
 
     def write_facts() -> None:
         write(SALES, number_facts(resolve_facts(staged, star.read)))

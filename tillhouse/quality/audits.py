@@ -15,6 +15,7 @@ from tillhouse.functions.measures import MONEY, money_total, total
 from tillhouse.model import CUSTOMERS, FACT_DIMENSIONS, PRODUCTS, SALE_FIELDS, Dimension
 from tillhouse.operators import csv_records
 from tillhouse.operators.frames import named
+from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.messages import FACT_KEY_FIELDS, parse_sales, read_fields, well_formed
 
 
@@ -63,7 +64,7 @@ def reconcile_paths(records: DataFrame, scratch: Scratch) -> DataFrame:
     by_name["sale_date"] = message_date(by_name["sale_date"])
     batch_keys = [name for dim in FACT_DIMENSIONS for name in dim.staged(dim.match_key)]
     is_data = F.col("record_no") != F.col("header_no")
-    verdicts = csv_records.check_records(records.join(files, "file_name")).select(
+    verdicts = csv_records.check_records(look_up(records, Lookup(files, ["file_name"]))).select(
         "file_name",
         *named(
             invalid=is_data & F.isnotnull("reason"),

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.folders import Scratch, materialize, work_folder
 from tillhouse.model import CSV_RECORDS, MESSAGES, STAGING
 from tillhouse.operators import csv_records
+from tillhouse.operators.sizes import spread_if_small
 from tillhouse.quality import audits, constraints, profiles
 from tillhouse.sinks.targets import HistoryTarget
 from tillhouse.sources.stores import ParquetStore
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(ParquetStore(spark, data_dir).read(CSV_RECORDS), "record_no")
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(ParquetStore(spark, data_dir).read(MESSAGES), "seq")
+
+
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five profile reports on the staging table, and read the one-row overview back."""
     target = HistoryTarget(spark, work_folder(spark, "profile"))
@@ -77,21 +86,20 @@ def check_decimal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every invalid record of the sales files to a quarantine table, with its reason."""
-    records = ParquetStore(spark, data_dir).read(CSV_RECORDS).where(csv_records.in_sales_file())
+    records = _records(spark, data_dir).where(csv_records.in_sales_file())
     rejects = csv_records.rejects(csv_records.check_records(records), records)
     return materialize(rejects, work_folder(spark, "rejected-records"))
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file, whether an import ignores, rejects or loads it, with its control totals."""
-    records = ParquetStore(spark, data_dir).read(CSV_RECORDS)
-    return csv_records.file_report(csv_records.check_records(records))
+    return csv_records.file_report(csv_records.check_records(_records(spark, data_dir)))
 
 
 def reconcile_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sales file, how many records become facts in the batch star, the streaming star or both."""
     with Scratch(spark) as scratch:
-        report = audits.reconcile_paths(ParquetStore(spark, data_dir).read(CSV_RECORDS), scratch)
+        report = audits.reconcile_paths(_records(spark, data_dir), scratch)
         return materialize(report, work_folder(spark, "reconciliation"))
 
 
@@ -112,9 +120,9 @@ def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each number and date field of the messages, how often lenient reading gives null, and why."""
-    return audits.coercions(ParquetStore(spark, data_dir).read(MESSAGES))
+    return audits.coercions(_messages(spark, data_dir))
 
 
 def stale_product_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose supplier changed in the stream, and the revenue credited to the first one."""
-    return audits.stale_suppliers(ParquetStore(spark, data_dir).read(MESSAGES))
+    return audits.stale_suppliers(_messages(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse import folders
 from tillhouse.model import MESSAGES
 from tillhouse.operators.numbering import greatest_id
+from tillhouse.operators.sizes import spread_if_small
 
 # Spark skips files a week older than the newest it has seen; a late delivery must not be skipped.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -36,12 +37,15 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self) -> DataFrame:
+        if not folders.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no topic at {self.path}.")
         reader = self.spark.readStream.schema(MESSAGES.schema).options(**ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream takes a single file only when it is named by a pattern, which the braces make of the path.
         parent, slash, name = folders.escape_glob(self.path.rstrip("/")).rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        return spread_if_small(messages, "seq", folders.stored_bytes(self.spark, self.path))
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages after those already there. Their other columns are stored along."""
@@ -64,7 +68,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
-        settings = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        # However few partitions the topic has, every core gets a range of offsets to parse.
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores, **self._connection()}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**settings).load())
 
     def publish(self, messages: DataFrame) -> None:

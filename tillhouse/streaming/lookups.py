@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.actions import concurrently
 from tillhouse.folders import Scratch, materialize, work_folder
+from tillhouse.functions.keys import is_complete
 from tillhouse.model import BIGINT, STREAM_KEYED, TEXT, Dimension, sale_types, schema_of
-from tillhouse.operators.messages import FACT_KEY_FIELDS, parse_sales, well_formed
-from tillhouse.operators.upsert import newest_per_stream_key
+from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.messages import FACT_KEY_FIELDS, well_formed
 from tillhouse.sinks.tables import AppendTable, numbered_part
 from tillhouse.sources.stores import Source
 from tillhouse.streaming.jobs import InboxJob
@@ -36,18 +37,18 @@ class KeyIndex:
     def __init__(self, warehouse: Source, write: Callable[[DataFrame], DataFrame] | None = None):
         spark = warehouse.spark
 
-        def index(dim: Dimension) -> DataFrame:
-            ids = newest_per_stream_key(warehouse.read(dim).select(*dim.stream_key, dim.id_column), dim)
-            ids = ids.toDF(*dim.staged(dim.stream_key), dim.id_column)
-            return write(ids) if write else materialize(ids, work_folder(spark, f"{dim.entity}-index"))
+        def index(dim: Dimension) -> Lookup:
+            key = dim.staged(dim.stream_key)
+            ids = warehouse.read(dim).where(is_complete(dim.stream_key)).groupBy(*dim.stream_key).max(dim.id_column)
+            ids = ids.toDF(*key, dim.id_column)
+            stored = write(ids) if write else materialize(ids, work_folder(spark, f"{dim.entity}-index"))
+            return Lookup(stored, key, "left")
 
-        self._ids = dict(zip(STREAM_KEYED, concurrently(spark, [partial(index, dim) for dim in STREAM_KEYED])))
+        self._lookups = concurrently(spark, [partial(index, dim) for dim in reversed(STREAM_KEYED)])
 
     def look_up(self, sales: DataFrame) -> DataFrame:
         """The dated sales with the ids found, and in ``missing`` the dimensions that lack their key."""
-        sales = sales.where(F.col("sale_date").isNotNull())
-        for dim in reversed(STREAM_KEYED):
-            sales = sales.join(self._ids[dim], dim.staged(dim.stream_key), "left")
+        sales = look_up(sales.where(F.col("sale_date").isNotNull()).select("seq", *_FIELDS), *self._lookups)
         lacking = [F.when(F.isnull(dim.id_column), dim.entity) for dim in STREAM_KEYED]
         return sales.withColumn("missing", F.concat_ws(",", *lacking))
 
@@ -56,18 +57,23 @@ def _resolved(looked_up: DataFrame) -> DataFrame:
     return looked_up.where(F.col("missing") == "").select(*_FACT.names)
 
 
-def resolved_facts(messages: DataFrame, warehouse: Source) -> DataFrame:
-    """A fact for every dated sale whose customer, seller, product and store the warehouse knows."""
-    return _resolved(KeyIndex(warehouse).look_up(parse_sales(messages, _FIELDS)))
-
-
-class PendingFactStream(InboxJob):
-    """Like ``resolved_facts``, but holds the other dated sales until ``retry`` finds their dimension rows."""
+class FactLookupStream(InboxJob):
+    """Appends a fact for every dated sale whose customer, seller, product and store the warehouse knows."""
 
     def __init__(self, messages: DataFrame, folder: str, warehouse: Source):
         super().__init__(messages, folder, _FIELDS)
         self.warehouse, self._index = warehouse, KeyIndex(warehouse)
         self.facts = AppendTable(self.spark, f"{folder}/fact_sales", _FACT)
+
+    def apply(self, load: int, messages: DataFrame) -> None:
+        self.facts.append(numbered_part(load), _resolved(self._index.look_up(well_formed(messages))))
+
+
+class PendingFactStream(FactLookupStream):
+    """Also holds the other dated sales, until ``retry`` finds their dimension rows."""
+
+    def __init__(self, messages: DataFrame, folder: str, warehouse: Source):
+        super().__init__(messages, folder, warehouse)
         self.held = AppendTable(self.spark, f"{folder}/held_sales", _HELD)
 
     def apply(self, load: int, messages: DataFrame) -> None:

@@ -18,7 +18,7 @@ from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import marts, star
 from tillhouse.streaming.handover import DatabaseHandover, TableHandover
 from tillhouse.streaming.jobs import AppendJob, RunningRanking, RunningTotal
-from tillhouse.streaming.lookups import PendingFactStream, resolved_facts
+from tillhouse.streaming.lookups import FactLookupStream, PendingFactStream
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +101,10 @@ def stream_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a fact for every streamed sale whose four dimension rows the warehouse already has."""
-    facts = resolved_facts(_messages(spark, data_dir), ParquetStore(spark, data_dir))
-    job = AppendJob(facts, work_folder(spark, "streamed-facts"))
+    warehouse = ParquetStore(spark, data_dir)
+    job = FactLookupStream(_messages(spark, data_dir), work_folder(spark, "streamed-facts"), warehouse)
     job.catch_up()
-    return job.read()
+    return job.facts.read()
 
 
 def stream_pending_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,15 @@ from tillhouse.functions.dates import calendar_columns
 from tillhouse.functions.measures import money_sum
 from tillhouse.model import BIGINT, INT, SALE_COLUMNS, TEXT, sale_types, schema_of
 from tillhouse.operators.frames import named
-from tillhouse.operators.messages import dead_letters, faulty_fields, read_fields, well_formed
+from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.messages import (
+    FACT_KEY_FIELDS,
+    dead_letters,
+    faulty_fields,
+    is_loadable,
+    read_fields,
+    well_formed,
+)
 from tillhouse.operators.upsert import as_changes, collapse
 from tillhouse.sinks.tables import AppendTable, KeyedTable, numbered_part
 from tillhouse.streaming.jobs import InboxJob
@@ -126,20 +134,22 @@ class StarStream(DimensionStream):
 
     def apply(self, load: int, messages: DataFrame) -> None:
         super().apply(load, messages)
-        facts = well_formed(messages)
         # The rows that this load wrote cover all its keys, so the joins don't grow with the dimensions.
-        for dim in reversed(STREAM_DIMENSIONS):
-            ids = self.tables[dim].changed_by(load).select(dim.id_column, *dim.key)
-            facts = facts.join(ids, list(dim.key))
-        self.facts.append(numbered_part(load), facts)
+        ids = [
+            Lookup(self.tables[dim].changed_by(load).select(dim.id_column, *dim.key), dim.key)
+            for dim in reversed(STREAM_DIMENSIONS)
+        ]
+        sales = well_formed(messages).where(is_loadable()).select("seq", *FACT_KEY_FIELDS, *MEASURES)
+        self.facts.append(numbered_part(load), look_up(sales, *ids))
 
     def describe_facts(self, *columns: str) -> DataFrame:
         """Each fact's ``seq`` and measures, with the named columns of the dimension rows it points to."""
-        facts = self.facts.read()
-        for dim in reversed(STREAM_DIMENSIONS):
-            if wanted := [name for name in columns if name in dim.schema.names]:
-                facts = facts.join(self.tables[dim].read().select(dim.id_column, *wanted), dim.id_column)
-        return facts.select("seq", *columns, *MEASURES)
+        attributes = [
+            Lookup(self.tables[dim].read().select(dim.id_column, *wanted), [dim.id_column])
+            for dim in reversed(STREAM_DIMENSIONS)
+            if (wanted := [name for name in columns if name in dim.schema.names and name != dim.id_column])
+        ]
+        return look_up(self.facts.read(), *attributes).select("seq", *columns, *MEASURES)
 
     def weekday_report(self) -> DataFrame:
         """Sales, customers, units and revenue by year, quarter and weekday."""
@@ -150,7 +160,7 @@ class StarStream(DimensionStream):
             total_quantity=F.sum("sale_quantity"),
             total_revenue=money_sum("sale_total_price"),
         )
-        return self.facts.read().join(self.tables[TIME].read(), TIME.id_column).groupBy(*periods).agg(*measures)
+        return self.describe_facts(CUSTOMER.id_column, *periods).groupBy(*periods).agg(*measures)
 
 
 class StrictDimensionStream(DimensionStream):
