@@ -48,6 +48,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
         table.put(3, pairs(spark, []))
 
 
+def test_folding_rewrites_a_row_once_per_level_and_not_once_per_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=2)
+    for version in range(11):
+        table.put(version, pairs(spark, [(str(version), version), ("every time", version)]))
+    assert set(values(table.read())) == {("every time", 10), *((str(version), version) for version in range(11))}
+    snapshots = spark.read.parquet(*map(str, tmp_path.glob("snapshots/*/*")))
+    assert snapshots.where("key = '0'").count() == 3
+
+
 def test_dense_numbers_have_no_gaps_and_follow_the_order(spark, scratch, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(0, 3000, 1, 12).where("id < 500 or id > 999").select((F.col("id") % 700).alias("value"))

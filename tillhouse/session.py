@@ -1,28 +1,27 @@
-"""A Spark session with the settings the jobs are designed for."""
+"""Starting a Spark session, and settings that hold for a while. The jobs run on any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Streaming state grows with the number of keys, so it lives on disk and is checkpointed as changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Anything given here or through ``spark-submit`` overrides the defaults.
+    """Start or join a session. Its web UI stays off unless the settings turn it on."""
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
 
-    The jobs run on any session that leaves adaptive execution on, as Spark does by default: it is what
-    splits the hot keys of a join and broadcasts a side once its measured size allows.
-    """
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in _STATE_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the ``with`` block, apply those of the settings that the session has no value of its own for."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -10,15 +10,17 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse import folders
-from tillhouse.operators.frames import empty, union_all
+from tillhouse.operators.frames import empty
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VERSION = "written_in_version"
 
 
 class AppendTable:
@@ -61,20 +63,30 @@ def numbered_part(number: int) -> str:
     return f"{number:010d}"
 
 
+class _Layer(NamedTuple):
+    """The rows of one version (level 0), or a snapshot of several layers of the level below."""
+
+    last_version: int
+    level: int
+
+    @property
+    def part(self) -> str:
+        return numbered_part(self.last_version) + (f"-{self.level}" if self.level else "")
+
+
 class KeyedTable:
     """A table with one row per key, changed by numbered versions that insert or replace rows.
 
-    A version stores only the rows it changes, so its cost follows the change and not the table. After
-    ``fold_every`` versions they are folded into a snapshot, which bounds what a reader has to combine.
-    Null is a key value like any other.
+    A version stores only the rows it changes, so its cost follows the change and not the table. Every
+    ``fold_every`` versions are folded into a snapshot, as many snapshots into a larger one, and so on. A
+    stream that runs for months thus rewrites each row only a few times. Null is a key value like any other.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], fold_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], fold_every: int = 8):
         self.key, self.fold_every = list(key), fold_every
-        self._changes = AppendTable(spark, f"{path}/changes", schema.toNullable())
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema.toNullable())
+        stored = schema.toNullable().add(_VERSION, T.LongType())
+        self._changes = AppendTable(spark, f"{path}/changes", stored)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
 
     def __contains__(self, version: int) -> bool:
         return numbered_part(version) in self._changes
@@ -87,41 +99,48 @@ class KeyedTable:
         """Insert or replace rows, at most one per key. Putting a stored version again changes nothing."""
         if version not in self and version < self.next_version:
             raise ValueError(f"Version {version} is older than the table, which expects {self.next_version}.")
-        self._changes.append(numbered_part(version), rows)
-        unfolded = self._unfolded()
-        if len(unfolded) >= self.fold_every:
-            self._snapshots.append(unfolded[-1], self.read())
+        self._changes.append(numbered_part(version), rows.withColumn(_VERSION, F.lit(version)))
+        while True:
+            layers = self._layers()
+            peers = [layer for layer in layers if layer.level == layers[-1].level]
+            if len(peers) < self.fold_every:
+                return
+            self._snapshots.append(_Layer(peers[-1].last_version, peers[-1].level + 1).part, self._combine(peers))
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows as one version wrote them."""
-        return self._changes.read([numbered_part(version)])
+        return self._changes.read([numbered_part(version)]).drop(_VERSION)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those equal to some row of ``matching`` in all of its columns.
 
-        Those columns must never change for a key. The oldest layer, which holds the bulk of the table, is
-        only filtered by the keys of the newer ones and never regrouped.
+        Those columns must never change for a key.
         """
-        base, *newer = self._layers()
-        if matching is not None:
-            base, *newer = (rows.join(matching, matching.columns, "left_semi") for rows in (base, *newer))
-        if not newer:
+        return self._combine(self._layers(), matching).drop(_VERSION)
+
+    def _combine(self, layers: Sequence[_Layer], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's latest row. The oldest layer holds the bulk, so it is only filtered and never regrouped."""
+
+        def scan(chosen: Sequence[_Layer]) -> DataFrame:
+            rows = self._changes.read(layer.part for layer in chosen if not layer.level)
+            if folded := [layer.part for layer in chosen if layer.level]:
+                rows = rows.union(self._snapshots.read(folded))
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        base = scan(layers[:1])
+        if len(layers) < 2:
             return base
         key = F.struct(*self.key).alias("_key")
-        changes = union_all(
-            rows.select(key, F.struct("*").alias("_row"), F.lit(age).alias("_age"))
-            for age, rows in enumerate(reversed(newer))
-        )
-        latest = changes.groupBy("_key").agg(F.min_by("_row", "_age").alias("_row")).select("_row.*")
-        untouched = base.select("*", key).join(changes.select("_key"), "_key", "left_anti").drop("_key")
+        newer = scan(layers[1:]).select(key, F.struct("*").alias("_row"), _VERSION)
+        latest = newer.groupBy("_key").agg(F.max_by("_row", _VERSION).alias("_row")).select("_row.*")
+        untouched = base.select("*", key).join(newer.select("_key"), "_key", "left_anti").drop("_key")
         return untouched.unionByName(latest)
 
-    def _unfolded(self) -> list[str]:
-        folded_to = max(self._snapshots.parts, default="")
-        return [part for part in self._changes.parts if part > folded_to]
-
-    def _layers(self) -> list[DataFrame]:
-        """The latest snapshot and the versions after it, oldest first; one empty layer for a new table."""
-        layers = [self._snapshots.read([part]) for part in self._snapshots.parts[-1:]]
-        layers += [self._changes.read([part]) for part in self._unfolded()]
-        return layers or [self._changes.read()]
+    def _layers(self) -> list[_Layer]:
+        """The layers that no snapshot has taken in, oldest first."""
+        stored = [_Layer(int(part), 0) for part in self._changes.parts]
+        stored += [_Layer(*map(int, part.split("-"))) for part in self._snapshots.parts]
+        current: list[_Layer] = []
+        for layer in sorted(stored):
+            current = [*(older for older in current if older.level >= layer.level), layer]
+        return current

@@ -19,8 +19,17 @@ from tillhouse import folders
 from tillhouse.actions import with_retries
 from tillhouse.model import BIGINT, TEXT, sale_types, schema_of
 from tillhouse.operators.messages import read_fields
+from tillhouse.session import default_settings
 from tillhouse.sinks.tables import AppendTable, KeyedTable, numbered_part
 
+# State that grows with the number of keys lives on the executors' disks and is checkpointed as changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder, and resumes from it."""
@@ -58,15 +67,28 @@ class AppendJob(StreamJob):
         return self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/table")
 
 
-class RunningTotal(StreamJob):
-    """Keeps a streaming aggregate in a keyed table. Each batch writes only the groups it changed."""
+class _AggregateJob(StreamJob):
+    """A job whose stream is an aggregate. Unless it has ``few_groups``, its state is kept off the heap."""
 
-    def __init__(self, aggregate: DataFrame, folder: str, key: Sequence[str]):
+    def __init__(self, aggregate: DataFrame, folder: str, few_groups: bool = False):
         super().__init__(aggregate, folder)
+        self._settings = {} if few_groups else _STATE_ON_DISK
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._require_checkpoint_for(f"{self.folder}/table")
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, self._settings):
+            return super().start(every)
+
+
+class RunningTotal(_AggregateJob):
+    """Keeps a streaming aggregate in a keyed table. Each batch writes only the groups it changed."""
+
+    def __init__(self, aggregate: DataFrame, folder: str, key: Sequence[str], few_groups: bool = False):
+        super().__init__(aggregate, folder, few_groups)
         self.table = KeyedTable(self.spark, f"{folder}/table", aggregate.schema, key)
 
     def _writer(self) -> DataStreamWriter:
-        self._require_checkpoint_for(f"{self.folder}/table")
         return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
@@ -78,7 +100,7 @@ class RunningTotal(StreamJob):
         return self.table.read()
 
 
-class RunningRanking(StreamJob):
+class RunningRanking(_AggregateJob):
     """Keeps the leaders of a streaming aggregate. Each batch writes the ranking as it then stands."""
 
     def __init__(self, ranking: DataFrame, folder: str):
@@ -86,7 +108,6 @@ class RunningRanking(StreamJob):
         self.history = AppendTable(self.spark, f"{folder}/table", ranking.schema)
 
     def _writer(self) -> DataStreamWriter:
-        self._require_checkpoint_for(self.history.path)
         return self.stream.writeStream.outputMode("complete").foreachBatch(self._store)
 
     def _store(self, ranking: DataFrame, batch_id: int) -> None:

@@ -140,7 +140,7 @@ def database_upsert(spark: SparkSession, data_dir: str, database: Database | Non
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's revenue, orders and mean order size current, however late a sale arrives."""
     trends = marts.monthly_trends(_messages(spark, data_dir))
-    job = RunningTotal(trends, work_folder(spark, "monthly-trends"), key=["year", "month"])
+    job = RunningTotal(trends, work_folder(spark, "monthly-trends"), key=["year", "month"], few_groups=True)
     job.catch_up()
     return job.read()
 
@@ -162,7 +162,7 @@ def stream_store_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counters of the messages received, malformed, loadable and incomplete."""
     counters = marts.daily_progress(_messages(spark, data_dir))
-    job = RunningTotal(counters, work_folder(spark, "progress"), key=["sent_day"])
+    job = RunningTotal(counters, work_folder(spark, "progress"), key=["sent_day"], few_groups=True)
     job.catch_up()
     return job.read()
 
