@@ -74,7 +74,8 @@ def test_sales_files_are_told_by_name(spark):
         ("id", {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "٣"]),
         (
             "product_price",
-            {" 1.005": Decimal("1.01"), "-.125": Decimal("-0.13"), "5.": 5, "0" * 60 + "1." + "4" * 60: Decimal("1.44")},
+            {" 1.005": Decimal("1.01"), "-.125": Decimal("-0.13"), "5.": 5}
+            | {"0" * 60 + "1." + "4" * 60: Decimal("1.44")},
             ["", ".", "1,5", "1.2.3", "1e2", "NaN", "99999999.995"],
         ),
         ("product_rating", {"99.94": Decimal("99.9")}, ["99.95"]),

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 import tillhouse
-from tests.support import assert_matches_definition
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_matches_definition, write_table
 from tillhouse.cli import QUERIES
+from tillhouse.model import DIMENSIONS, SALES, STAGING
 
 FULLY_STATED = sorted({path.stem for path in Path(tillhouse.__file__).parent.glob("*/sql/*.sql")} & set(QUERIES))
 
@@ -16,6 +18,25 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", FULLY_STATED)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
+    assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in FULLY_STATED if name.startswith("check_")])
+def test_checks_report_on_empty_tables(spark, tmp_path, name):
+    for table in (STAGING, SALES, *DIMENSIONS):
+        write_table(tmp_path, table, [])
+    assert_matches_definition(QUERIES[name](spark, str(tmp_path)), name, tmp_path)
+
+
 @pytest.mark.parametrize(
     ("name", "id_column", "definition", "ignoring"),
     [

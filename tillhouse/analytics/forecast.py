@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
 from tillhouse.functions.dates import month_number, year_month
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import money_sum, total
 from tillhouse.operators.frames import named
 
 _YEAR = 12
@@ -22,7 +22,7 @@ def forecast_store_revenue(sales: DataFrame, scratch: Scratch) -> DataFrame:
     revenue = scratch.table(
         sales.dropna(subset=["store_id", "sale_date"])
         .groupBy("store_id", month_number("sale_date").alias("month"))
-        .agg(F.sum("total_price").alias("revenue"))
+        .agg(money_sum("total_price").alias("revenue"))
     )
     first, last = (bound or 0 for bound in revenue.agg(F.min("month"), F.max("month")).first())
     months, middle = last - first + 1, (first + last) / 2

@@ -39,7 +39,7 @@ def identity_groups(customers: DataFrame, sales: DataFrame, scratch: Scratch) ->
     starts = links.select("customer_id", F.col("a").alias("component"))
     members = scratch.table(relabel(starts, connected_components(links, scratch), "component"))
 
-    spend = sales.groupBy("customer_id").agg(F.sum("total_price").alias("spent"))
+    spend = sales.groupBy("customer_id").agg(money_total("total_price").alias("spent"))
     measures = named(group_id=F.min("customer_id"), group_size=F.count("*"), group_spent=money_total("spent"))
     groups = scratch.table(members.join(spend, "customer_id", "left").groupBy("component").agg(*measures))
     return look_up(members, Lookup(groups, ["component"])).drop("component")

@@ -13,7 +13,7 @@ from tillhouse.functions.measures import total
 from tillhouse.marts import catalog
 from tillhouse.marts.delivery import refresh_customers, refresh_marts
 from tillhouse.model import CUSTOMERS, SALES
-from tillhouse.operators.frames import literal_rows, named, union_all
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sinks.targets import HistoryTarget, KeyedTarget
 from tillhouse.sources.stores import ParquetStore
 
@@ -141,12 +141,10 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = {name: HistoryTarget(spark, work_folder(spark, name)) for name in ("primary", "secondary")}
     deliveries = refresh_marts(ParquetStore(spark, data_dir), targets)
     attempts = [(delivery.mart, delivery.target, 0) for delivery in deliveries]
-    rows = [literal_rows(spark, attempts, "mart string, target string, found int")]
-    for mart, target, error in deliveries:
-        if error is None:
-            stored = targets[target].read(catalog.MARTS[mart])
-            rows.append(stored.select(*named(mart=F.lit(mart), target=F.lit(target), found=F.lit(1))))
-    return union_all(rows).groupBy("mart", "target").agg(total("found").alias("row_count"))
+    counts = [literal_rows(spark, attempts, "mart string, target string, row_count bigint")]
+    for name in {delivery.target for delivery in deliveries if delivery.succeeded}:
+        counts.append(targets[name].row_counts().withColumnRenamed("name", "mart").withColumn("target", F.lit(name)))
+    return union_all(counts).groupBy("mart", "target").agg(total("row_count").alias("row_count"))
 
 
 def mart_history_append(

@@ -40,5 +40,7 @@ SELECT table_name,
        count(*) FILTER (what = 'added') AS rows_added,
        rows_before + rows_added AS rows_after,
        count(*) FILTER (what = 'used') AS old_rows_used
-FROM events
+FROM events RIGHT JOIN unnest([
+    'wh_customers', 'wh_pets', 'wh_sellers', 'wh_products', 'wh_stores', 'wh_suppliers', 'wh_sales'
+]) AS reported(table_name) USING (table_name)
 GROUP BY table_name

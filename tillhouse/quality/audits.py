@@ -25,7 +25,7 @@ def _fanout(staged: DataFrame, dim: Dimension, row_identity: list[Column | str])
     return (
         staged.where(is_complete(key))
         .groupBy(*row_identity)
-        .agg(*named(sales=F.count("*"), revenue=F.sum("sale_total_price")))
+        .agg(*named(sales=F.count("*"), revenue=money_total("sale_total_price")))
         .groupBy(*key)
         .agg(F.count("*").alias(sharing), *named(staged_rows=F.sum("sales"), revenue=money_total("revenue")))
         .where(F.col(sharing) > 1)

@@ -24,10 +24,9 @@ from tillhouse.model import (
     SALES,
     STREAM_KEYED,
     Dimension,
-    Table,
 )
 from tillhouse.operators.dimensions import attributes_of
-from tillhouse.operators.frames import named, union_all
+from tillhouse.operators.frames import literal_rows, named, union_all
 from tillhouse.sources.stores import Source
 
 FOREIGN_KEYS = (*[(SALES, dim) for dim in FACT_DIMENSIONS], (PETS, CUSTOMERS))
@@ -38,31 +37,35 @@ class ConstraintViolation(Exception):
 
 
 def orphans(star: Source) -> DataFrame:
-    """Per foreign key, the rows that point to no dimension row. Ids are counted before they are looked up."""
-
-    def check(child: Table, parent: Dimension) -> DataFrame:
-        column, rows = parent.id_column, F.col("count")
-        known = star.read(parent).select(column, F.lit(True).alias("known"))
-        orphaned = F.isnotnull(column) & F.isnull("known")
-        return (
-            star.read(child)
-            .groupBy(column)
-            .count()
-            .join(known, column, "left")
-            .agg(
-                *named(
-                    child_table=F.lit(child.name),
-                    child_column=F.lit(column),
-                    child_rows=total(rows),
-                    null_rows=total(F.when(F.isnull(column), rows)),
-                    orphan_rows=total(F.when(orphaned, rows)),
-                    orphan_ids=F.count_if(orphaned),
-                )
-            )
-        )
-
-    checks = union_all(check(child, parent) for child, parent in FOREIGN_KEYS)
-    return checks.withColumn("passed", F.col("orphan_rows") == 0)
+    """Per foreign key, the rows that point to no dimension row.
+
+    The ids in use and the ids on offer meet in one aggregation, so all six keys take a single shuffle and
+    a hot id is counted within each task.
+    """
+
+    def tagged(ids: DataFrame, foreign_key: int, uses: int) -> DataFrame:
+        return ids.toDF("id").select(*named(foreign_key=F.lit(foreign_key), id=F.col("id"), uses=F.lit(uses)))
+
+    # A null id without uses gives every key its row, even if its tables are empty.
+    blanks = [(number, None, 0) for number in range(len(FOREIGN_KEYS))]
+    ids = [literal_rows(star.spark, blanks, "foreign_key int, id bigint, uses int")]
+    tables = {table: star.read(table) for table in (SALES, *DIMENSIONS)}
+    for number, (child, parent) in enumerate(FOREIGN_KEYS):
+        ids.append(tagged(tables[child].select(parent.id_column), number, uses=1))
+        ids.append(tagged(tables[parent].select(parent.id_column), number, uses=0))
+    per_id = union_all(ids).groupBy("foreign_key", "id").agg(*named(rows=F.sum("uses"), known=F.min("uses") == 0))
+
+    foreign_key, rows, orphaned = F.col("foreign_key"), F.col("rows"), F.isnotnull("id") & ~F.col("known")
+    findings = named(
+        child_table=F.lit([child.name for child, _ in FOREIGN_KEYS])[foreign_key],
+        child_column=F.lit([parent.id_column for _, parent in FOREIGN_KEYS])[foreign_key],
+        child_rows=total(rows),
+        null_rows=total(F.when(F.isnull("id"), rows)),
+        orphan_rows=total(F.when(orphaned, rows)),
+        orphan_ids=F.count_if(orphaned),
+        passed=F.count_if(orphaned) == 0,
+    )
+    return per_id.groupBy(foreign_key).agg(*findings).drop("foreign_key")
 
 
 def _uniqueness(star: Source, dim: Dimension, kind: str, key: Sequence[str]) -> DataFrame:

@@ -15,7 +15,12 @@ WITH stored_keys AS (
     UNION ALL SELECT 'wh_products', 'stream', [name, brand] FROM wh_products
     UNION ALL SELECT 'wh_stores', 'stream', [name, location] FROM wh_stores
 ), counted AS (
-    SELECT *, list_count(parts) = len(parts) AS complete, count(*) AS n FROM stored_keys GROUP BY ALL
+    SELECT table_name, key_kind, list_count(parts) = len(parts) AS complete, count(*) AS n
+    FROM stored_keys
+    GROUP BY table_name, key_kind, parts
+    UNION ALL SELECT unnest(['wh_customers', 'wh_sellers', 'wh_products', 'wh_stores']), 'stream', false, 0
+    UNION ALL SELECT unnest(['wh_customers', 'wh_pets', 'wh_sellers', 'wh_products', 'wh_stores', 'wh_suppliers']),
+                     'natural', false, 0
 )
 SELECT table_name, key_kind, sum(n)::BIGINT AS total_rows,
        sum(if(complete, 0, n))::BIGINT AS null_key_rows,

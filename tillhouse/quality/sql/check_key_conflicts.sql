@@ -8,5 +8,5 @@ FROM (
     SELECT dimension, list_count(parts) = len(parts) AS complete, count(DISTINCT rest) AS variants, count(*) AS n
     FROM staged_keys
     GROUP BY dimension, parts
-)
+) RIGHT JOIN unnest(['customer', 'seller', 'product', 'store', 'supplier']) AS reported(dimension) USING (dimension)
 GROUP BY dimension

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,13 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     date_column: str = "created_date"
 
-    @property
+    @cached_property
     def schema(self) -> T.StructType:
         return T.StructType.fromDDL(self.columns)
 
     @property
     def stored_schema(self) -> T.StructType:
-        return self.schema.add(self.date_column, T.DateType())
+        return T.StructType([*self.schema, T.StructField(self.date_column, T.DateType())])
 
     def stamp(self, rows: DataFrame, load_date: date | None = None) -> DataFrame:
         """The rows as they are stored: in the declared types, with the load date (today by default)."""
@@ -64,6 +65,12 @@ class HistoryTarget:
         schema = layout.stored_schema.add("load_month", T.IntegerType())
         return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder}/{layout.name}"))
 
+    def row_counts(self) -> DataFrame:
+        """``name`` and ``row_count`` of every table here that has rows, from one scan of them all."""
+        rows = self.spark.read.schema("load_month int").parquet(escape_glob(self.folder), recursiveFileLookup=True)
+        name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        return rows.groupBy(name.alias("name")).agg(F.count("*").alias("row_count"))
+
 
 @dataclass(frozen=True)
 class KeyedTarget:

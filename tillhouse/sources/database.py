@@ -13,7 +13,6 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tillhouse.actions import with_retries
 from tillhouse.folders import Scratch
