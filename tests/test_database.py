@@ -1,14 +1,17 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, payload, sale, send, values
-from tillhouse.model import SALES, SELLERS, STAGING
+from tillhouse.model import SALES, SELLERS, STAGING, Table
 from tillhouse.operators.facts import describe_facts
 from tillhouse.plans.star_load import load_star
 from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.topics import FolderTopic
+from tillhouse.streaming.database_star import DatabaseStarStream
 from tillhouse.streaming.handover import DatabaseHandover
 
 
@@ -49,6 +52,32 @@ def test_a_star_loads_from_and_into_a_database(spark, database):
     assert values(facts, "store_name", "unit_price") == {("store_name", 2.25): 2, ("other", 2.25): 1}
 
 
+def test_dense_ids_fit_an_existing_table_with_its_own_name_and_32_bit_ids(spark, database, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    ids = [name for name in SALES.schema.names if name.endswith("_id")]
+    database.append("fact_sales", frame(spark, SALES, []).withColumns({name: F.col(name).cast("int") for name in ids}))
+    star = replace(database, table_names={SALES.name: "fact_sales"})
+    load_star(frame(spark, STAGING, [sale(store_name=str(number)) for number in range(20)]), star, dense_ids=True)
+    facts = database.read(replace(SALES, name="fact_sales"))
+    assert values(facts, "sale_id") == values(facts, "store_id") == {(number,): 1 for number in range(1, 21)}
+
+
+def test_a_streaming_star_is_mirrored_in_a_database_across_restarts(spark, database, tmp_path):
+    deliveries = [
+        {5: payload(supplier_name="second", product_color="red"), 6: "{}"},
+        {1: payload(supplier_name="first", customer_email="new"), 9: payload(product_color=None)},
+    ]
+    for delivery in deliveries:
+        send(tmp_path / "topic", delivery)
+        job = DatabaseStarStream(FolderTopic(spark, str(tmp_path / "topic")).stream(), str(tmp_path / "job"), database)
+        job.catch_up()
+    for dim, table in job.tables.items():
+        assert values(database.read(Table(dim.name, dim.schema))) == values(table.read())
+    facts = job.facts.read()
+    assert values(database.read(Table("fact_sales", facts.schema))) == values(facts)
+    assert values(facts, "seq") == {(1,): 1, (5,): 1, (9,): 1}
+
+
 def test_upserts_compare_emails_exactly_and_tolerate_disorder_and_failures(spark, database, tmp_path, monkeypatch):
     def seller(email, name):
         return payload(seller_email=email, seller_last_name=name)

@@ -9,6 +9,7 @@ from tillhouse.marts import catalog
 from tillhouse.marts.delivery import fan_out, refresh_customers, refresh_marts, require_delivered
 from tillhouse.model import CUSTOMERS, SALES, STAGING
 from tillhouse.quality import profiles
+from tillhouse.quality.control_totals import BREAKDOWNS, reconcile_revenue
 from tillhouse.sinks.targets import ConnectorTarget, DatabaseTarget, HistoryTarget, KeyedTarget
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.stores import ParquetStore
@@ -25,6 +26,15 @@ def test_a_refresh_stores_every_mart_as_its_sql_states_it(spark, small_data_dir,
         assert_matches_definition(stored.to(mart.schema), mart.name, small_data_dir)
 
 
+def test_a_mart_appended_twice_no_longer_adds_up(spark, small_data_dir, tmp_path):
+    warehouse, target = ParquetStore(spark, small_data_dir), HistoryTarget(spark, str(tmp_path))
+    refresh_marts(warehouse, {"only": target}, LOAD_DATE, list(BREAKDOWNS))
+    refresh_marts(warehouse, {"only": target}, LOAD_DATE, [catalog.YEARLY_TRENDS])
+    refresh_marts(warehouse, {"only": target}, date(2025, 3, 10), [catalog.MONTHLY_TRENDS])
+    checks = reconcile_revenue(warehouse.read(SALES), target, LOAD_DATE).collect()
+    assert [check.mart for check in checks if not check.passed] == [catalog.YEARLY_TRENDS.name]
+
+
 def test_the_profile_job_delivers_its_side_reports(spark, small_data_dir, tmp_path):
     target = HistoryTarget(spark, str(tmp_path))
     profiles.deliver_profile(ParquetStore(spark, small_data_dir).read(STAGING), target)

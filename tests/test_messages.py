@@ -103,3 +103,10 @@ def test_kafka_records_get_unique_positions_in_partition_order(spark):
     received = from_kafka_records(records).collect()
     assert len({row.seq for row in received}) == 4 and received[0].seq < received[1].seq
     assert {row.payload for row in received} == {'{"é": 1}'}
+
+
+def test_published_order_survives_kafka_and_a_retried_send(spark):
+    published = literal_rows(spark, [(2, "later"), (1, "earlier"), (2, "later")], "message_no long, payload string")
+    as_stored = "*", "0 as partition", "monotonically_increasing_id() as offset", "current_timestamp() as timestamp"
+    received = from_kafka_records(to_kafka_records(published, after=10**18).selectExpr(*as_stored))
+    assert values(received, "seq", "payload") == {(10**18 + 1, "earlier"): 1, (10**18 + 2, "later"): 2}

@@ -11,6 +11,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,14 @@ from tillhouse.analytics import queries as analytics_queries
 from tillhouse.marts import queries as mart_queries
 from tillhouse.marts.catalog import MARTS, PUBLISHED
 from tillhouse.marts.delivery import refresh_marts, require_delivered
-from tillhouse.model import STAGING
+from tillhouse.model import SALES, STAGING
 from tillhouse.plans import queries as load_queries
 from tillhouse.plans.csv_import import import_folder
 from tillhouse.plans.incremental import load_delivery
 from tillhouse.plans.publishing import publish_folder
 from tillhouse.plans.star_load import load_star, load_star_and_marts, load_star_from_files
 from tillhouse.quality import queries as quality_queries
+from tillhouse.quality.control_totals import reconcile_revenue
 from tillhouse.quality.profiles import deliver_profile
 from tillhouse.session import build_session
 from tillhouse.sinks.targets import ConnectorTarget, DatabaseTarget, HistoryTarget, KeyedTarget, Target
@@ -34,6 +36,7 @@ from tillhouse.sources.stores import ParquetStore, Store
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillhouse.streaming import queries as stream_queries
 from tillhouse.streaming.csv_watch import DropFolderStream
+from tillhouse.streaming.database_star import DatabaseStarStream
 from tillhouse.streaming.star import StarStream, StrictDimensionStream
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -61,6 +64,8 @@ _OPTIONS = {
     "target": {"help": "NAME=PLACE to deliver to; may be repeated", "action": "append", "type": _pair},
     "mart": {"help": "deliver only this mart; may be repeated", "action": "append", "choices": sorted(MARTS)},
     "load_date": {"help": "date to stamp on the rows (default: today)", "type": date.fromisoformat},
+    "dense_ids": {"help": "number rows from 1 without gaps, for 32-bit id columns", "action": "store_true"},
+    "database": {"help": "jdbc: URL of a database to keep a copy of the star in"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 seconds'"},
     "name": {"help": "the query to run", "choices": sorted(QUERIES)},
     "data": {"help": "folder of the input tables"},
@@ -68,59 +73,111 @@ _OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Places:
+    """Turns the places named on the command line into stores, targets and topics."""
+
+    spark: SparkSession
+    jdbc_options: dict[str, str]
+    table_names: dict[str, str]
+    kafka_options: dict[str, str]
+
+    def folder(self, path: str) -> ParquetStore:
+        return ParquetStore(self.spark, path)
+
+    def database(self, url: str) -> Database:
+        return Database(self.spark, url, self.jdbc_options, table_names=self.table_names)
+
+    def store(self, place: str) -> Store:
+        return self.database(place) if place.startswith("jdbc:") else self.folder(place)
+
+    def targets(self, pairs: Sequence[tuple[str, str]]) -> dict[str, Target]:
+        return {name: self.target(place) for name, place in pairs}
+
+    def target(self, place: str) -> Target:
+        scheme, _, rest = place.partition(":")
+        if scheme == "jdbc":
+            return DatabaseTarget(self.database(place))
+        if scheme == "keyed":
+            return KeyedTarget(self.spark, rest)
+        if scheme == "cassandra":
+            options = {"keyspace": rest.strip("/"), "table": "{table}"}
+            return ConnectorTarget(self.spark, "org.apache.spark.sql.cassandra", options)
+        return HistoryTarget(self.spark, place)
+
+    def topic(self, place: str) -> Topic:
+        if place.startswith("kafka://"):
+            servers, _, name = place.removeprefix("kafka://").partition("/")
+            return KafkaTopic(self.spark, servers, name, self.kafka_options)
+        return FolderTopic(self.spark, place)
+
+
 class Jobs:
     """The commands. Each public method is one, and its parameters are its options."""
 
-    def __init__(self, spark: SparkSession, jdbc_options: dict[str, str]):
-        self._spark, self._jdbc_options = spark, jdbc_options
+    def __init__(self, places: Places):
+        self._spark, self._at = places.spark, places
 
     def import_csv(self, drop, staging, delivery="initial"):
         """Import the sales files of a folder, each wholly or not at all."""
-        report = import_folder(drop, ParquetStore(self._spark, staging), delivery)
+        report = import_folder(drop, self._at.folder(staging), delivery)
         report.groupBy("status").agg({"*": "count", "rows_loaded": "sum", "bad_records": "sum"}).show()
 
     def watch_csv(self, drop, staging, every=None):
         """Import sales files as they land, each exactly once."""
-        DropFolderStream(drop, ParquetStore(self._spark, staging)).start(every).awaitTermination()
+        DropFolderStream(drop, self._at.folder(staging)).start(every).awaitTermination()
 
-    def csv_to_star(self, drop, staging, star):
+    def csv_to_star(self, drop, staging, star, dense_ids=False):
         """Import a folder and load a new star whose constraints all hold."""
-        load_star_from_files(drop, ParquetStore(self._spark, staging), self._store(star))
+        load_star_from_files(drop, self._at.folder(staging), self._at.store(star), dense_ids)
 
     def profile(self, source, target, load_date=None):
         """Deliver the profile reports on a staging table."""
-        for place in self._targets(target).values():
-            deliver_profile(self._store(source).read(STAGING), place, load_date)
+        for place in self._at.targets(target).values():
+            deliver_profile(self._at.store(source).read(STAGING), place, load_date)
 
-    def load_star(self, source, star):
+    def load_star(self, source, star, dense_ids=False):
         """Load a new star from a staging table."""
-        load_star(self._store(source).read(STAGING), self._store(star))
+        load_star(self._at.store(source).read(STAGING), self._at.store(star), dense_ids=dense_ids)
 
     def load_delivery(self, source, star, delivery):
         """Add a staging table to an existing star in a folder, one fact per sale."""
-        load_delivery(self._store(source).read(STAGING), ParquetStore(self._spark, star), delivery).show()
+        load_delivery(self._at.store(source).read(STAGING), self._at.folder(star), delivery).show()
 
     def refresh_marts(self, star, target, mart=None, load_date=None):
         """Build the marts from a star and deliver them to every target."""
         marts = [MARTS[name] for name in mart] if mart else PUBLISHED
-        require_delivered(refresh_marts(self._store(star), self._targets(target), load_date, marts))
+        require_delivered(refresh_marts(self._at.store(star), self._at.targets(target), load_date, marts))
+
+    def reconcile_marts(self, star, target, load_date=None):
+        """Check that the marts delivered on a date add up to the star's revenue."""
+        sales = self._at.store(star).read(SALES)
+        for name, place in self._at.targets(target).items():
+            checks = reconcile_revenue(sales, place, load_date or date.today()).collect()
+            if failed := [check.mart for check in checks if not check.passed]:
+                raise SystemExit(f"These marts in target {name} don't add up: {', '.join(sorted(failed))}")
 
-    def star_then_marts(self, source, star, target, load_date=None):
+    def star_then_marts(self, source, star, target, load_date=None, dense_ids=False):
         """Load a new star and, if that succeeds, deliver its marts."""
-        stores = self._store(source), self._store(star)
-        require_delivered(load_star_and_marts(*stores, self._targets(target), load_date))
+        stores = self._at.store(source), self._at.store(star)
+        require_delivered(load_star_and_marts(*stores, self._at.targets(target), load_date, dense_ids))
 
     def publish(self, drop, topic):
         """Publish the records of a folder's sales files as JSON messages."""
-        publish_folder(self._spark, drop, self._topic(topic))
+        publish_folder(self._spark, drop, self._at.topic(topic))
 
-    def stream_star(self, topic, star, every=None):
-        """Keep a star in a folder current from a topic."""
-        StarStream(self._topic(topic).stream(), star).start(every).awaitTermination()
+    def stream_star(self, topic, star, database=None, every=None):
+        """Keep a star in a folder, and optionally in a database too, current from a topic."""
+        messages = self._at.topic(topic).stream()
+        if database:
+            job = DatabaseStarStream(messages, star, self._at.database(database))
+        else:
+            job = StarStream(messages, star)
+        job.start(every).awaitTermination()
 
     def stream_strict(self, topic, star, every=None):
         """Keep only the dimensions current, refusing incomplete messages."""
-        StrictDimensionStream(self._topic(topic).stream(), star).start(every).awaitTermination()
+        StrictDimensionStream(self._at.topic(topic).stream(), star).start(every).awaitTermination()
 
     def query(self, name, data, output=None):
         """Run one of the ready-made queries over a folder of tables."""
@@ -130,37 +187,14 @@ class Jobs:
         else:
             result.show(50)
 
-    def _store(self, place: str) -> Store:
-        if place.startswith("jdbc:"):
-            return Database(self._spark, place, self._jdbc_options)
-        return ParquetStore(self._spark, place)
-
-    def _targets(self, pairs: Sequence[tuple[str, str]]) -> dict[str, Target]:
-        return {name: self._target(place) for name, place in pairs}
-
-    def _target(self, place: str) -> Target:
-        scheme, _, rest = place.partition(":")
-        if scheme == "jdbc":
-            return DatabaseTarget(Database(self._spark, place, self._jdbc_options))
-        if scheme == "keyed":
-            return KeyedTarget(self._spark, rest)
-        if scheme == "cassandra":
-            options = {"keyspace": rest.strip("/"), "table": "{table}"}
-            return ConnectorTarget(self._spark, "org.apache.spark.sql.cassandra", options)
-        return HistoryTarget(self._spark, place)
-
-    def _topic(self, place: str) -> Topic:
-        if place.startswith("kafka://"):
-            servers, _, name = place.removeprefix("kafka://").partition("/")
-            return KafkaTopic(self._spark, servers, name)
-        return FolderTopic(self._spark, place)
-
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description=__doc__, fromfile_prefix_chars="@")
     pairs = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--conf", help="a Spark setting", **pairs)
     parser.add_argument("--jdbc-option", help="an option for JDBC connections, such as user", **pairs)
+    parser.add_argument("--table", help="a database's own name for a table, like wh_sales=fact_sales", **pairs)
+    parser.add_argument("--kafka-option", help="an option for Kafka, such as maxOffsetsPerTrigger", **pairs)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in vars(Jobs).items():
         if not name.startswith("_"):
@@ -178,4 +212,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     job = options.pop("job")
     spark = build_session(f"tillhouse {job.__name__}", dict(options.pop("conf")))
-    job(Jobs(spark, dict(options.pop("jdbc_option"))), **options)
+    places = Places(spark, *[dict(options.pop(name)) for name in ("jdbc_option", "table", "kafka_option")])
+    job(Jobs(places), **options)

@@ -27,6 +27,7 @@ from tillhouse.model import (
 )
 from tillhouse.operators.dimensions import by_match_key, number_dimension, one_per_key, owned_pets, variants
 from tillhouse.operators.facts import number_facts, resolve_facts
+from tillhouse.operators.numbering import number_densely
 from tillhouse.plans.csv_import import import_folder
 from tillhouse.quality import constraints
 from tillhouse.sinks.targets import Target
@@ -36,7 +37,11 @@ QUARANTINE = Table("quarantined_sales", schema_of(**sale_types(SALE_COLUMNS), vi
 
 
 def load_star(
-    staged: DataFrame, star: Store, unique_customers: bool = False, loaded_at: datetime | None = None
+    staged: DataFrame,
+    star: Store,
+    unique_customers: bool = False,
+    loaded_at: datetime | None = None,
+    dense_ids: bool = False,
 ) -> None:
     """Write six dimensions and then the fact, which takes its ids from the dimensions as stored.
 
@@ -45,11 +50,17 @@ def load_star(
     and ``tillhouse.plans.incremental`` loads without them.
 
     Customers get a row per postal code unless ``unique_customers`` is set. ``loaded_at`` is stamped on
-    every row as ``created_at``.
+    every row as ``created_at``. Ids have wide gaps; ``dense_ids`` counts from 1 instead, as 32-bit id columns
+    need, at the cost of writing each table twice.
     """
 
     def write(table: Table, rows: DataFrame) -> None:
-        star.create(table, rows.withColumn("created_at", F.lit(loaded_at)) if loaded_at else rows)
+        if loaded_at:
+            rows = rows.withColumn("created_at", F.lit(loaded_at))
+        with Scratch(star.spark) as scratch:
+            if dense_ids:
+                rows = number_densely(rows.drop(table.id_column), table.id_column, scratch).rows
+            star.create(table, rows)
 
     def write_dimension(dim: Dimension) -> None:
         rows = variants(staged, dim)
@@ -68,14 +79,14 @@ def load_star(
     concurrently(star.spark, [write_pets, write_facts])
 
 
-def load_constrained_star(staged: DataFrame, star: Store) -> None:
+def load_constrained_star(staged: DataFrame, star: Store, dense_ids: bool = False) -> None:
     """Load a star whose required columns, unique keys and foreign keys all hold, and verify that they do.
 
     Sales that would break a column constraint go to ``quarantined_sales`` instead of stopping the load.
     """
     judged = staged.withColumn("violated_column", constraints.first_violated_column())
     violates = F.col("violated_column").isNotNull()
-    load = partial(load_star, unique_customers=True, loaded_at=datetime.now(timezone.utc))
+    load = partial(load_star, unique_customers=True, loaded_at=datetime.now(timezone.utc), dense_ids=dense_ids)
     concurrently(
         star.spark,
         [partial(star.create, QUARANTINE, judged.where(violates)), partial(load, judged.where(~violates), star)],
@@ -83,15 +94,15 @@ def load_constrained_star(staged: DataFrame, star: Store) -> None:
     constraints.require_sound_keys(star)
 
 
-def load_star_from_files(drop_folder: str, staging: ParquetStore, star: Store) -> None:
+def load_star_from_files(drop_folder: str, staging: ParquetStore, star: Store, dense_ids: bool = False) -> None:
     """Import a drop folder and load a constrained star from the staging table."""
     import_folder(drop_folder, staging)
-    load_constrained_star(staging.read(STAGING), star)
+    load_constrained_star(staging.read(STAGING), star, dense_ids)
 
 
 def load_star_and_marts(
-    source: Source, star: Store, targets: Mapping[str, Target], load_date: date | None = None
+    source: Source, star: Store, targets: Mapping[str, Target], load_date: date | None = None, dense_ids: bool = False
 ) -> list[Delivery]:
     """Load a star and publish the marts from its written tables. If the load fails, no mart is touched."""
-    load_star(source.read(STAGING), star)
+    load_star(source.read(STAGING), star, dense_ids=dense_ids)
     return refresh_marts(star, targets, load_date)

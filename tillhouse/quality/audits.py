@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.folders import Scratch
 from tillhouse.functions.dates import message_date
 from tillhouse.functions.keys import is_complete
-from tillhouse.functions.measures import MONEY, money_total, total
-from tillhouse.model import CUSTOMERS, FACT_DIMENSIONS, PRODUCTS, SALE_FIELDS, Dimension
+from tillhouse.functions.measures import MONEY, money_total, or_zero, total
+from tillhouse.model import CUSTOMERS, FACT_DIMENSIONS, PRODUCTS, SALE_FIELDS, SALES, Dimension
 from tillhouse.operators import csv_records
 from tillhouse.operators.frames import named
 from tillhouse.operators.joins import Lookup, look_up
@@ -54,6 +54,18 @@ def lost_sales(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*named(**flags)).agg(*measures)
 
 
+def repeated_sales(sales: DataFrame) -> DataFrame:
+    """Facts that are equal in everything but their id, as a replayed load leaves them, and the revenue they add."""
+    copies = named(first_sale_id=F.min("sale_id"), last_sale_id=F.max("sale_id"), copies=F.count("*"))
+    excess = (or_zero("total_price") * (F.col("copies") - 1)).cast(MONEY)
+    return (
+        sales.groupBy(*[name for name in SALES.schema.names if name != SALES.id_column])
+        .agg(*copies)
+        .where(F.col("copies") > 1)
+        .select("first_sale_id", "last_sale_id", "store_id", "sale_date", "copies", excess.alias("excess_revenue"))
+    )
+
+
 def reconcile_paths(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Per sales file, its data records by whether the batch load, the stream, both or neither make them facts."""
     records = records.where(csv_records.in_sales_file())

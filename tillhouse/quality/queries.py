@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Scratch, materialize, work_folder
-from tillhouse.model import CSV_RECORDS, MESSAGES, STAGING
+from tillhouse.marts.delivery import refresh_marts, require_delivered
+from tillhouse.model import CSV_RECORDS, MESSAGES, SALES, STAGING
 from tillhouse.operators import csv_records
 from tillhouse.operators.sizes import spread_if_small
-from tillhouse.quality import audits, constraints, profiles
+from tillhouse.quality import audits, constraints, control_totals, profiles
 from tillhouse.sinks.targets import HistoryTarget
 from tillhouse.sources.stores import ParquetStore
 
@@ -118,6 +121,19 @@ def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lost_sales(ParquetStore(spark, data_dir).read(STAGING))
 
 
+def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the fact holds more than once under different ids, and the revenue counted too often."""
+    return audits.repeated_sales(ParquetStore(spark, data_dir).read(SALES))
+
+
+def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the marts that break revenue down, and check that each, as read back, adds up to the fact."""
+    warehouse, target = ParquetStore(spark, data_dir), HistoryTarget(spark, work_folder(spark, "marts"))
+    load_date = date.today()
+    require_delivered(refresh_marts(warehouse, {"checked": target}, load_date, list(control_totals.BREAKDOWNS)))
+    return control_totals.reconcile_revenue(warehouse.read(SALES), target, load_date)
+
+
 def message_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each number and date field of the messages, how often lenient reading gives null, and why."""
     return audits.coercions(_messages(spark, data_dir))

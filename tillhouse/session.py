@@ -14,6 +14,11 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the ``with`` block, apply those of the settings that the session has no value of its own for."""

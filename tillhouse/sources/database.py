@@ -13,11 +13,13 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tillhouse.actions import with_retries
 from tillhouse.folders import Scratch
 from tillhouse.functions.keys import hash_key
 from tillhouse.model import Table
+from tillhouse.session import is_local
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
@@ -34,41 +36,53 @@ def _quoted(columns: Iterable[str], alias: str = "") -> str:
     return ", ".join(f'{alias}"{column}"' for column in columns)
 
 
+def _comparable(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, str]:
+    """The rows and the one column that tells their keys apart: a numeric id as it is, else a digest."""
+    if len(key) == 1 and isinstance(rows.schema[key[0]].dataType, T.IntegralType):
+        return rows, key[0]
+    return rows.withColumn(_KEY_DIGEST, hash_key(key)), _KEY_DIGEST
+
+
 @dataclass(frozen=True)
 class Database:
-    """A connection. ``options`` are Spark's JDBC options; ``connections`` caps parallel readers and writers."""
+    """A connection. ``options`` are Spark's JDBC options; ``connections`` caps parallel readers and writers.
+
+    ``table_names`` gives the database's own name for any table that it calls otherwise.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         """The whole table. If it has an id column, several connections each read a range of it."""
-        ranges = {}
+        name, ranges = self._name(table.name), {}
         if table.id_column:
             column = f'"{table.id_column}"'
-            low, high = self._select(f"MIN({column}) AS lo, MAX({column}) AS hi", table.name)
+            low, high = self._select(f"MIN({column}) AS lo, MAX({column}) AS hi", name)
             if low != high:
                 ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
-        return self._load(dbtable=table.name, numPartitions=self.connections, **ranges).to(table.schema)
+        return self._load(dbtable=name, numPartitions=self.connections, **ranges).to(table.schema)
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Fill a table that is missing or empty."""
-        if self._prepare(table.name, rows):
-            raise ValueError(f"Table {table.name} already holds rows.")
-        self._insert(table.name, rows)
+        name = self._name(table.name)
+        if self._prepare(name, rows):
+            raise ValueError(f"Table {name} already holds rows.")
+        self._insert(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add all of the rows or none, creating the table from their types if it is missing."""
-        self._save(rows.limit(0), name)
-        self._insert(name, rows)
+        self._save(rows.limit(0), self._name(name))
+        self._insert(self._name(name), rows)
 
     def start_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Set up a table for ``upsert``, unique on the key's exact text. One that holds rows is left alone."""
-        keyed = rows.withColumn(_KEY_DIGEST, hash_key(key))
+        name, (keyed, identity) = self._name(name), _comparable(rows, key)
         if not self._prepare(name, keyed):
-            self._execute(f'CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {name} ("{_KEY_DIGEST}")')
+            self._execute(f'CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {name} ("{identity}")')
             self._insert(name, keyed)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str) -> None:
@@ -76,15 +90,18 @@ class Database:
 
         The version test makes upserts safe to repeat and to apply in any order.
         """
-        keyed = rows.withColumn(_KEY_DIGEST, hash_key(key))
+        name, (keyed, identity) = self._name(name), _comparable(rows, key)
         updates = ", ".join(f'"{column}" = s."{column}"' for column in rows.columns if column not in key)
         self._through_stage(
             keyed,
-            lambda stage: f'MERGE INTO {name} t USING {stage} s ON t."{_KEY_DIGEST}" = s."{_KEY_DIGEST}" '
+            lambda stage: f'MERGE INTO {name} t USING {stage} s ON t."{identity}" = s."{identity}" '
             f'WHEN MATCHED AND (t."{version}" IS NULL OR t."{version}" < s."{version}") THEN UPDATE SET {updates} '
             f"WHEN NOT MATCHED THEN INSERT ({_quoted(keyed.columns)}) VALUES ({_quoted(keyed.columns, 's.')})",
         )
 
+    def _name(self, name: str) -> str:
+        return self.table_names.get(name, name)
+
     def _insert(self, name: str, rows: DataFrame) -> None:
         columns = _quoted(rows.columns)
         self._through_stage(rows, lambda stage: f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage}")
@@ -146,6 +163,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Only this process sees it, so it serves local sessions and tests, not a cluster.
     """
+    if not is_local(spark):
+        raise RuntimeError(f"Executors can't reach an embedded database; set {URL_SETTING} to one they share.")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tillhouse_{uuid.uuid4().hex}"

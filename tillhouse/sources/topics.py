@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.model import MESSAGES
+from tillhouse.operators.frames import named
 from tillhouse.operators.numbering import greatest_id
 from tillhouse.operators.sizes import spread_if_small
 
@@ -18,6 +20,7 @@ from tillhouse.operators.sizes import spread_if_small
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _MAX_KAFKA_PARTITIONS = 2**16
+_SEQ_HEADER = "tillhouse-seq"
 
 
 class Topic(Protocol):
@@ -25,7 +28,7 @@ class Topic(Protocol):
         """All messages from the earliest on, as a streaming DataFrame."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send rows that have a ``payload`` and a ``message_no`` counting from 1."""
+        """Send rows that have a ``payload`` and a ``message_no`` counting from 1. One run publishes at a time."""
 
 
 @dataclass(frozen=True)
@@ -68,28 +71,44 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
-        # However few partitions the topic has, every core gets a range of offsets to parse.
-        cores = self.spark.sparkContext.defaultParallelism
-        settings = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores, **self._connection()}
+        settings = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "includeHeaders": True,
+            # However few partitions the topic has, every core gets a range of offsets to parse.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            **self._connection(),
+        }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**settings).load())
 
     def publish(self, messages: DataFrame) -> None:
+        """Positions go on from the clock's nanoseconds, and so follow those of any run that has ended."""
         settings = {"topic": self.name, "kafka.acks": "all", "kafka.retries": "3", **self._connection()}
-        to_kafka_records(messages).write.format("kafka").options(**settings).save()
+        to_kafka_records(messages, after=time.time_ns()).write.format("kafka").options(**settings).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. ``seq`` is unique in the topic and keeps each partition's order."""
-    return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("sent_at"),
-        F.col("value").cast("string").alias("payload"),
-    )
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Kafka records from messages. Tasks send side by side, so the order travels in the key."""
-    return messages.select(F.col("message_no").cast("string").alias("key"), F.col("payload").alias("value"))
+    """Messages from Kafka records.
+
+    ``seq`` is the position that ``to_kafka_records`` gave a message. For other senders it is made from the
+    offset, is unique in the topic and keeps each partition's order.
+    """
+    seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    if "headers" in records.columns:
+        header = F.get(F.filter("headers", lambda header: header["key"] == _SEQ_HEADER), 0)
+        seq = F.coalesce(header["value"].cast("string").try_cast("bigint"), seq)
+    return records.select(*named(seq=seq, sent_at=F.col("timestamp"), payload=F.col("value").cast("string")))
+
+
+def to_kafka_records(messages: DataFrame, after: int = 0) -> DataFrame:
+    """Kafka records from messages.
+
+    Tasks send side by side and may be retried. So each message carries its position in a header, which lets
+    a consumer restore the order and recognise what was sent twice.
+    """
+    number = F.col("message_no")
+    position = F.struct(*named(key=F.lit(_SEQ_HEADER), value=(number + after).cast("string").cast("binary")))
+    return messages.select(*named(key=number.cast("string"), value=F.col("payload"), headers=F.array(position)))

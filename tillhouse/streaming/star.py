@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,10 @@ class StreamDimension:
     def schema(self) -> T.StructType:
         return schema_of(**{self.id_column: BIGINT}, first_seq=BIGINT, last_seq=BIGINT, **sale_types(self.fields))
 
+    def table(self, spark: SparkSession, folder: str) -> KeyedTable:
+        """This dimension's table in a job's folder."""
+        return KeyedTable(spark, f"{folder}/{self.name}", self.schema, [self.id_column])
+
     def upserts(self, table: KeyedTable, sales: DataFrame) -> DataFrame:
         """The new state of every row that these sales touch.
 
@@ -106,9 +110,7 @@ class DimensionStream(InboxJob):
     ):
         fields = [name for dim in dimensions for name in dim.fields]
         super().__init__(messages, folder, [*fields, *more_fields], **more_columns)
-        self.tables = {
-            dim: KeyedTable(self.spark, f"{folder}/{dim.name}", dim.schema, [dim.id_column]) for dim in dimensions
-        }
+        self.tables = {dim: dim.table(self.spark, folder) for dim in dimensions}
         letter = schema_of(seq=BIGINT, payload=TEXT, reason=TEXT)
         self.dead_letters = AppendTable(self.spark, f"{folder}/dead_letters", letter)
 
