@@ -43,6 +43,13 @@ def test_records_come_back_exactly_wherever_the_splits_fall(spark, tmp_path, scr
     assert read_back(spark, tmp_path, scratch) == files
 
 
+def test_one_large_split_is_shared_out_without_changing_a_record(spark, tmp_path, scratch):
+    chance = random.Random(2)
+    records = [awkward_record(chance) for _ in range(4000)]
+    drop(tmp_path, "MOCK_DATA.csv", records)
+    assert read_back(spark, tmp_path, scratch) == {"MOCK_DATA.csv": records}
+
+
 def test_a_stray_or_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, scratch):
     records = ["a,b", '12" bowl,1', "2,plain", '3" cup,"two\nlines"', '4,"cut off', '5,"whole"', "6,plain"]
     drop(tmp_path, "MOCK_DATA.csv", records)

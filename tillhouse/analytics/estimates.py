@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, year_month
 from tillhouse.functions.measures import or_unknown, total
-from tillhouse.functions.sketches import distinct_sketch, merged_sketch
-from tillhouse.operators.frames import named
+from tillhouse.functions.sketches import distinct_sketch, merge_group, merged_estimate, merged_sketch
+from tillhouse.operators.frames import literal_rows, named
+from tillhouse.operators.sizes import cores, shuffle_tasks
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the number of values over this.
@@ -21,30 +22,36 @@ def customer_reach(sales: DataFrame, stores: DataFrame) -> DataFrame:
     The fact is sketched once per store; the wider levels merge those sketches.
     """
     per_store = (
-        sales.groupBy("store_id")
+        sales.select("store_id", "customer_id")
+        .groupBy("store_id", merge_group())
         .agg(*named(orders=F.count("*"), customers=distinct_sketch("customer_id")))
+        .groupBy("store_id")
+        .agg(*named(orders=F.sum("orders"), customers=merged_sketch("customers")))
         .join(stores.select("store_id", "country"), "store_id", "left")
         .withColumn("country", or_unknown("country"))
     )
+    level = F.lit(["store", "country", "all"])[F.grouping("country") + F.grouping("store_id")]
+    measures = named(level=level, total_orders=F.sum("orders"), unique_customers=merged_estimate("customers"))
+    levels = per_store.rollup("country", "store_id").agg(*measures)
 
-    def level(name: str, *columns: str) -> DataFrame:
-        estimate = F.theta_sketch_estimate(merged_sketch("customers"))
-        measures = named(level=F.lit(name), total_orders=total("orders"), unique_customers=estimate)
-        return per_store.groupBy(*columns).agg(*measures)
-
+    # A rollup of no sales has no overall row.
+    overall = literal_rows(sales.sparkSession, [("all",)], "level string")
     return (
-        level("store", "country", "store_id")
-        .unionByName(level("country", "country"), allowMissingColumns=True)
-        .unionByName(level("all"), allowMissingColumns=True)
-        .select("level", "country", "store_id", "total_orders", "unique_customers")
+        levels.unionByName(overall, allowMissingColumns=True)
+        .groupBy("level", "country", "store_id")
+        .agg(*named(total_orders=total("total_orders"), unique_customers=total("unique_customers")))
     )
 
 
 def monthly_order_quantiles(sales: DataFrame) -> DataFrame:
-    """Per month, the median and upper order values. Each is a price that really occurred."""
+    """Per month, the median and upper order values. Each is a price that really occurred.
+
+    One task merges a month's summaries, so their number is tied to the cluster's size and not the table's.
+    """
     quantiles = F.percentile_approx("total_price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     months = (
         sales.dropna(subset=["sale_date", "total_price"])
+        .coalesce(max(shuffle_tasks(sales.sparkSession), cores(sales.sparkSession)))
         .groupBy(month_number("sale_date").alias("month"))
         .agg(*named(priced_orders=F.count("*"), quantiles=quantiles))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LOG2_ENTRIES = 14
+_MERGE_GROUPS = 256
 
 
 def distinct_sketch(column: str) -> Column:
@@ -19,3 +20,13 @@ def distinct_sketch(column: str) -> Column:
 
 def merged_sketch(sketch: str) -> Column:
     return F.theta_union_agg(sketch, _LOG2_ENTRIES)
+
+
+def merged_estimate(sketch: str) -> Column:
+    """The number of distinct values in a group's sketches together."""
+    return F.theta_sketch_estimate(merged_sketch(sketch))
+
+
+def merge_group() -> Column:
+    """An extra grouping key that merges sketches in two steps, so that no task gets one from every split."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

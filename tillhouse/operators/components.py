@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-Every node merges into the lowest-ranked of itself and its neighbours, under a new pseudo-random ranking
-each time. That shrinks any graph, long chains included, by a constant share per step, so the steps are
-logarithmic in number and get cheaper as they go (Boegeholz, Brand and Todor, ICDE 2020). A hub's
-neighbours are only ever aggregated or joined, never gathered.
+Every node merges into the lowest-ranked of itself and its neighbours. Under a new pseudo-random ranking that
+shrinks any graph, long chains included, by a constant share, so the steps are logarithmic in number and get
+cheaper as they go (Boegeholz, Brand and Todor, ICDE 2020). A ranking is kept for a few steps: a hub takes on
+the lowest rank around it in the first, and so absorbs all its leaves in the second. Its neighbours are only
+ever aggregated or joined, never gathered.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from tillhouse.folders import Scratch
 from tillhouse.operators.frames import named
 from tillhouse.operators.joins import Lookup, look_up
 
+_STEPS_PER_RANKING = 4
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links ``a``-``b``, the ``component`` of every ``node`` that is linked to another.
@@ -23,7 +26,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges, merges = scratch.table(_simplify(links)), []
     while not edges.isEmpty():
-        merge = scratch.table(_choose_leaders(edges, seed=len(merges)))
+        merge = scratch.table(_choose_leaders(edges, seed=len(merges) // _STEPS_PER_RANKING))
         edges = scratch.table(_simplify(relabel(edges, merge, "a", "b")))
         merges.append(merge)
 

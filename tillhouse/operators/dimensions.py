@@ -67,7 +67,7 @@ def by_natural_key(rows: DataFrame, dim: Dimension) -> Lookup:
 def owned_pets(staged: DataFrame, owners: Lookup, scratch: Scratch) -> DataFrame:
     """The staged pets with their owners' ids. Owners are looked up once per pet and not per sale."""
     pet = [name for name in PETS.staged(PETS.attributes) if name != CUSTOMERS.id_column]
-    return look_up(scratch.table(staged.select(*owners.key, *pet).distinct()), owners)
+    return look_up(staged.select(*owners.key, *pet).distinct(), owners, scratch=scratch)
 
 
 def hash_keys(staged: DataFrame, dim: Dimension) -> DataFrame:

@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Scratch
 from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.sizes import is_broadcastable
+from tillhouse.operators.sizes import is_broadcastable, shuffle_tasks
 
 _SAMPLED_SHARE = 0.01
 _SLICES_PER_TASK = 8
@@ -36,13 +37,16 @@ class Lookup(NamedTuple):
     nulls_match: bool = False
 
 
-def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Join the rows to each table in turn.
+def look_up(rows: DataFrame, *lookups: Lookup, scratch: Scratch | None = None) -> DataFrame:
+    """Join the rows, which should hold only the columns needed, to each table in turn.
 
-    ``rows`` may be read twice, so it should be the needed columns of a stored table.
+    A sample reads the rows a second time. If they are costly to compute, give a ``scratch`` to store them in.
     """
     shuffled = {turn: lookup.key for turn, lookup in enumerate(lookups) if not is_broadcastable(lookup.table)}
-    hot_keys = _hot_keys(rows, shuffled) if shuffled and not is_broadcastable(rows) else {}
+    hot_keys = {}
+    if shuffled and not is_broadcastable(rows):
+        rows = scratch.table(rows) if scratch else rows
+        hot_keys = _hot_keys(rows, shuffled)
     if hot_keys:
         # A retried task must deal its rows as before, so nothing here is random. The task's number parts copies.
         rows = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
@@ -82,7 +86,7 @@ def _hot_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, Data
         return {}
 
     sampled_rows = commonest[0]["count"] / len(keys)
-    all_slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    all_slices = _SLICES_PER_TASK * shuffle_tasks(spark)
     slice_rows, hot = max(1, sampled_rows / all_slices), defaultdict(list)
     for turn, key_hash, count in commonest[1:]:
         if count > slice_rows:

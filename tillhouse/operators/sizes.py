@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark cuts no file into splits smaller than this, although parsing this much stored text takes seconds.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**18
+_LEAST_TASK_BYTES = 2**18
+_MOST_TASK_BYTES = 2**27
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,9 +20,21 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parsing_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks to parse text of this size in: one per core, unless they would be tiny or too large."""
+    return max(min(cores(spark), size // _LEAST_TASK_BYTES), size // _MOST_TASK_BYTES + 1)
+
+
 def spread_if_small(rows: DataFrame, by: str, stored_bytes: int | None = None) -> DataFrame:
     """Deal rows that are costly to parse over the cores, if they are too few to be read by all of them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows) if stored_bytes is None else stored_bytes
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, by) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    spark, size = rows.sparkSession, estimated_bytes(rows) if stored_bytes is None else stored_bytes
+    tasks = parsing_tasks(spark, size)
+    return rows.repartition(tasks, by) if tasks > 1 and size < cores(spark) * _SMALLEST_SPLIT_BYTES else rows

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.actions import concurrently
 from tillhouse.functions.keys import is_complete
-from tillhouse.functions.measures import float_mean, money_sum
-from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.functions.measures import float_mean, money_sum, total
+from tillhouse.functions.sketches import distinct_sketch, merge_group, merged_estimate
 from tillhouse.operators.frames import named
 from tillhouse.sinks.targets import Layout, Target
 
@@ -40,8 +40,9 @@ def overview(staged: DataFrame) -> DataFrame:
 
 def estimated_overview(staged: DataFrame) -> DataFrame:
     """The distinct counts of ``overview`` to about 1%, for a shuffle of five sketches per task."""
-    estimates = {name: F.theta_sketch_estimate(distinct_sketch(column)) for name, column in _ENTITIES.items()}
-    return staged.agg(*named(total_records=F.count("*"), **estimates))
+    sketches = {name: distinct_sketch(column) for name, column in _ENTITIES.items()}
+    grouped = staged.select(*_ENTITIES.values()).groupBy(merge_group()).agg(*named(rows=F.count("*"), **sketches))
+    return grouped.agg(*named(total_records=total("rows"), **{name: merged_estimate(name) for name in sketches}))
 
 
 def customers_by_country(staged: DataFrame) -> DataFrame:

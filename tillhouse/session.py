@@ -7,11 +7,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A job runs dozens of small plans, and a stream the same ones for every batch. So their compiled code is kept,
+# and PySpark is spared recording the call site of every column expression.
+_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Its web UI stays off unless the settings turn it on."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Start or join a session. The settings override the defaults."""
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -22,10 +22,16 @@ from tillhouse.folders import Scratch
 from tillhouse.functions import csv_text
 from tillhouse.model import CSV_RECORDS, SALES_FILE_MARKERS, SALES_FILE_SUFFIX
 from tillhouse.operators.frames import empty, named
+from tillhouse.operators.sizes import cores, estimated_bytes, parsing_tasks
 
 PARTS_PREFIX = "file_name="
 
-_SPLIT = ["path", "block"]
+_SPLIT = ["path", "block", "stretch"]
+# The range of ids that monotonically_increasing_id gives each task.
+_LINES_PER_TASK = 2**33
+_TYPICAL_LINE_BYTES = 500
+_STRETCHES_PER_CORE = 8
+_SHORTEST_STRETCH = 1000
 
 # Per line or split: does it end inside quotes, if it began outside them and if it began inside them?
 _OPEN = {False: "open_if_outside", True: "open_if_inside"}
@@ -53,7 +59,7 @@ def read_sales_files(spark: SparkSession, folder: str, scratch: Scratch) -> Data
 def read_records(spark: SparkSession, patterns: Sequence[str], scratch: Scratch) -> DataFrame:
     """``file_name``, ``record_no`` (the header is 0) and ``record_text`` of the files that match."""
     text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
-    lines = scratch.table(_count_starts(text))
+    lines = scratch.table(_count_starts(_deal_lines(text)))
     splits = scratch.table(_settle_splits(lines))
     numbered = lines.join(splits, _SPLIT).withColumn("record_no", F.col("records_before") + _as_entered(_STARTED) - 1)
 
@@ -62,7 +68,9 @@ def read_records(spark: SparkSession, patterns: Sequence[str], scratch: Scratch)
     joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split_no", "line", "value"))).value, "\n")
     spanning = numbered.where(~alone).groupBy(*record).agg(joined_lines.alias("value"))
     records = numbered.where(alone).select(*record, "value").unionByName(spanning)
-    return records.select(*record, F.rtrim("value", F.lit("\r")).alias("record_text"))
+    value = F.col("value")
+    without_line_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return records.select(*record, without_line_end.alias("record_text"))
 
 
 def file_name(uri: Column) -> Column:
@@ -77,22 +85,38 @@ def _unescape(step: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(step, F.lit("+"), F.lit("%2B"))), step)
 
 
-def _count_starts(text: DataFrame) -> DataFrame:
-    """Work out, within each split, the quoting and the number of records started at every line."""
-    value, continues = F.col("value"), ~F.col("closes").eqNullSafe(False)
+def _deal_lines(text: DataFrame) -> DataFrame:
+    """Give each line its position, and deal the splits out evenly for the windows that follow.
+
+    If Spark's splits are too few to keep every core busy, they are cut further, into stretches of lines.
+    """
+    size = estimated_bytes(text)
+    tasks = parsing_tasks(text.sparkSession, size)
+    length = max(_SHORTEST_STRETCH, size // _TYPICAL_LINE_BYTES // (_STRETCHES_PER_CORE * cores(text.sparkSession)))
     position = named(
         path=F.col("_metadata.file_path"),
         block=F.col("_metadata.file_block_start"),
         line=F.monotonically_increasing_id(),
     )
+    return (
+        text.select(*position, "value")
+        .withColumn("stretch", F.floor(F.col("line") % _LINES_PER_TASK / length).cast("int"))
+        .withColumn("task", F.spark_partition_id() + F.col("stretch"))
+        .repartitionById(tasks, "task")
+    )
+
+
+def _count_starts(dealt: DataFrame) -> DataFrame:
+    """Work out, within each split, the quoting and the number of records started at every line."""
+    value, continues = F.col("value"), ~F.col("closes").eqNullSafe(False)
     # A line that can't continue an open field starts afresh, so a cut-off record spoils only itself.
     still_open = F.when(continues, csv_text.ends_in_quotes(F.concat(F.lit('"'), value)))
     lines = (
-        text.select(*position, "value", csv_text.closes_quotes(value).alias("closes"))
+        dealt.withColumn("closes", csv_text.closes_quotes(value))
         .withColumn(_OPEN[False], csv_text.ends_in_quotes(value))
         .withColumn(_OPEN[True], still_open.otherwise(F.col(_OPEN[False])))
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    in_split = Window.partitionBy("task", *_SPLIT).orderBy("line")
     starts = {
         _STARTED[inside]: ~(F.lag(_OPEN[inside], default=inside).over(in_split) & continues) for inside in _OPEN
     }

@@ -135,6 +135,8 @@ class StarStream(DimensionStream):
         self.facts = AppendTable(self.spark, f"{folder}/fact_sales", fact)
 
     def apply(self, load: int, messages: DataFrame) -> None:
+        if numbered_part(load) in self.facts:
+            return
         super().apply(load, messages)
         # The rows that this load wrote cover all its keys, so the joins don't grow with the dimensions.
         ids = [
