@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from tillhouse.model import CSV_RECORDS, SALES_FILE_MARKERS, SALES_FILE_SUFFIX
 from tillhouse.operators.frames import empty, named
 from tillhouse.operators.sizes import cores, estimated_bytes, parsing_tasks
 
+SALES_FILE_PATTERN = "*{" + ",".join(SALES_FILE_MARKERS) + "}*" + SALES_FILE_SUFFIX
 PARTS_PREFIX = "file_name="
 
 _SPLIT = ["path", "block", "stretch"]
@@ -41,24 +41,16 @@ _STARTED = {False: "started_if_outside", True: "started_if_inside"}
 _ALONE = {False: "alone_if_outside", True: "alone_if_inside"}
 
 
-def sales_file_pattern(folder: str) -> str:
-    """The glob pattern that matches the sales files of a folder."""
-    return f"{folders.escape_glob(folder)}/*{{{','.join(SALES_FILE_MARKERS)}}}*{SALES_FILE_SUFFIX}"
-
-
 def read_sales_files(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """The records of all sales files in a folder; none if no name matches. See ``read_records``."""
-    try:
-        return read_records(spark, [sales_file_pattern(folder)], scratch)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND" and folders.exists(spark, folder):
-            return empty(spark, CSV_RECORDS.schema)
-        raise
+    # Spark is left to report a missing folder.
+    paths = folders.find(spark, folder, SALES_FILE_PATTERN) if folders.exists(spark, folder) else [folder]
+    return read_records(spark, paths, scratch) if paths else empty(spark, CSV_RECORDS.schema)
 
 
-def read_records(spark: SparkSession, patterns: Sequence[str], scratch: Scratch) -> DataFrame:
-    """``file_name``, ``record_no`` (the header is 0) and ``record_text`` of the files that match."""
-    text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
+def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
+    """``file_name``, ``record_no`` (the header is 0) and ``record_text`` of the files."""
+    text = spark.read.text([folders.escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
     lines = scratch.table(_count_starts(_deal_lines(text)))
     splits = scratch.table(_settle_splits(lines))
     numbered = lines.join(splits, _SPLIT).withColumn("record_no", F.col("records_before") + _as_entered(_STARTED) - 1)

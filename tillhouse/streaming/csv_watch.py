@@ -32,7 +32,7 @@ class DropFolderStream(StreamJob):
             staging.spark.readStream.format("binaryFile")
             .schema(_LISTING_COLUMNS)
             .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **ANY_FILE_AGE)
-            .load(drop_folder.sales_file_pattern(folder))
+            .load(f"{escape_glob(folder)}/{drop_folder.SALES_FILE_PATTERN}")
         )
         whole_file = F.regexp_replace("path", rf"(/{drop_folder.PARTS_PREFIX}[^/]*)/[^/]*\z", "$1")
         name = drop_folder.file_name(F.col("_metadata.file_path"))
@@ -48,7 +48,7 @@ class DropFolderStream(StreamJob):
     def _import(self, arrivals: DataFrame, batch_id: int) -> None:
         # The parts of one file may be announced over several batches; the first of them imports it all.
         unseen = arrivals.join(self.staging.appended(IMPORTED_FILES).read(), "file_name", "left_anti")
-        paths = sorted({escape_glob(arrival.path) for arrival in unseen.collect()})
+        paths = sorted({arrival.path for arrival in unseen.collect()})
         if paths:
             with Scratch(self.spark) as scratch:
                 records = drop_folder.read_records(self.spark, paths, scratch)
