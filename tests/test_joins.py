@@ -47,6 +47,20 @@ def test_a_third_of_the_rows_being_copies_does_not_fill_one_task(spark, nothing_
     assert largest_task(found) < 2 * ROWS / TASKS
 
 
+def test_a_key_that_a_third_of_the_table_shares_is_split_too(spark, nothing_is_small):
+    table = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) as key", "id as value")
+    found = look_up(spark.range(ROWS).toDF("key"), Lookup(table, ["key"], many_per_key=True))
+    assert largest_task(found) < 2 * ROWS / TASKS
+    assert values(found, "key", "value") == values(table)
+
+
+def test_a_key_may_be_hot_on_both_sides_and_of_different_widths(spark, nothing_is_small):
+    rows = spark.range(1200).selectExpr("cast(id % 2 * id as int) as key", "id")
+    table = spark.range(1000).selectExpr("if(id = 1, 1L << 40, id % 2 * id) as key", "id as value")
+    found = look_up(rows, Lookup(table, ["key"], many_per_key=True))
+    assert values(found, "id", "value") == values(rows.join(table, "key"), "id", "value")
+
+
 def test_small_tables_are_joined_without_a_sample(spark):
     spark.sparkContext.setJobGroup("small lookup", "")
     look_up(spark.range(10**9), Lookup(spark.range(10), ["id"]))

@@ -65,26 +65,26 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 def _settle(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
     """Lloyd's iteration. While a segment is empty, the worst-placed point of another founds it anew."""
-    weight, previous = F.col("weight"), None
+    weight = F.col("weight")
+    measures = named(
+        x=F.sum(F.col("x") * weight) / F.sum(weight),
+        y=F.sum(F.col("y") * weight) / F.sum(weight),
+        customers=F.sum(weight),
+        points=F.count("*"),
+    )
+    previous, previous_segment = None, F.lit(None)
     while True:
-        moved = _nearest(previous) != _nearest(centres) if previous else F.lit(True)
-        measures = named(
-            x=F.sum(F.col("x") * weight) / F.sum(weight),
-            y=F.sum(F.col("y") * weight) / F.sum(weight),
-            customers=F.sum(weight),
-            moved=total(F.when(moved, weight)),
-            points=F.count("*"),
-        )
-        groups = sorted(points.groupBy(_nearest(centres).alias("segment")).agg(*measures).collect())
+        segment = _nearest(centres)
+        moved = total(F.when(segment != previous_segment, weight)).alias("moved")
+        groups = sorted(points.groupBy(segment.alias("segment")).agg(*measures, moved).collect())
         if previous and sum(group.moved - _SETTLED_SHARE * group.customers for group in groups) <= 0:
             return previous
 
         means = [(group.x, group.y) for group in groups]
-        divisible = [group.segment for group in groups if group.points > 1]
-        if len(groups) < segments and divisible:
+        if len(groups) < segments and any(group.points > 1 for group in groups):
             previous, centres = None, [*means, _farthest_point(points, means)]
         else:
-            previous, centres = centres, means
+            previous, previous_segment, centres = centres, segment, means
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> Point:

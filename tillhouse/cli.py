@@ -67,7 +67,7 @@ _OPTIONS = {
     "dense_ids": {"help": "number rows from 1 without gaps, for 32-bit id columns", "action": "store_true"},
     "database": {"help": "jdbc: URL of a database to keep a copy of the star in"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 seconds'"},
-    "name": {"help": "the query to run", "choices": sorted(QUERIES)},
+    "name": {"help": "the query to run", "choices": sorted(QUERIES), "metavar": "QUERY"},
     "data": {"help": "folder of the input tables"},
     "output": {"help": "new folder for the result (default: show its first rows)"},
 }
@@ -203,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
             for parameter in list(inspect.signature(job).parameters.values())[1:]:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
                 command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[parameter.name])
+
+    query = commands.choices["query"]
+    summaries = [f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items()]
+    query.epilog, query.formatter_class = "\n".join(["queries:", *summaries]), argparse.RawDescriptionHelpFormatter
     return parser
 
 

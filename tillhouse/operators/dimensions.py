@@ -55,7 +55,7 @@ def insert_absent(stored: DataFrame, candidates: DataFrame, dim: Dimension) -> D
 def by_match_key(rows: DataFrame, dim: Dimension) -> Lookup:
     """Gives a staged sale the ids of all rows that have its match key. Null matches nothing."""
     key = dim.staged(dim.match_key)
-    return Lookup(rows.select(dim.id_column, *dim.match_key).toDF(dim.id_column, *key), key)
+    return Lookup(rows.select(dim.id_column, *dim.match_key).toDF(dim.id_column, *key), key, many_per_key=True)
 
 
 def by_natural_key(rows: DataFrame, dim: Dimension) -> Lookup:

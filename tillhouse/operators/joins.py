@@ -13,9 +13,10 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
@@ -29,32 +30,54 @@ _MAX_HOT_KEYS = 50_000
 
 
 class Lookup(NamedTuple):
-    """A table and the key columns it shares with the rows. ``how`` is inner, left, left_semi or left_anti."""
+    """A table and the key columns it shares with the rows. ``how`` is inner, left, left_semi or left_anti.
+
+    ``many_per_key`` says that the table of an inner join may have hot keys of its own.
+    """
 
     table: DataFrame
     key: Sequence[str]
     how: str = "inner"
     nulls_match: bool = False
+    many_per_key: bool = False
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, scratch: Scratch | None = None) -> DataFrame:
-    """Join the rows, which should hold only the columns needed, to each table in turn.
+    """Join the rows, which should hold only the columns needed, to all the tables.
 
     A sample reads the rows a second time. If they are costly to compute, give a ``scratch`` to store them in.
     """
-    shuffled = {turn: lookup.key for turn, lookup in enumerate(lookups) if not is_broadcastable(lookup.table)}
-    hot_keys = {}
-    if shuffled and not is_broadcastable(rows):
-        rows = scratch.table(rows) if scratch else rows
-        hot_keys = _hot_keys(rows, shuffled)
-    if hot_keys:
-        # A retried task must deal its rows as before, so nothing here is random. The task's number parts copies.
-        rows = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
-    for turn, lookup in enumerate(lookups):
-        rows = _salted_join(rows, lookup, hot_keys[turn]) if turn in hot_keys else _join(rows, lookup)
+    shuffled = {turn: lookup for turn, lookup in enumerate(lookups) if not is_broadcastable(lookup.table)}
+    if not shuffled or is_broadcastable(rows):
+        return reduce(_join, lookups, rows)
+
+    rows = scratch.table(rows) if scratch else rows
+    hashes = {turn: _key_hash(lookup.key, rows) for turn, lookup in shuffled.items()}
+    hot_in_rows = _hot_keys(rows, hashes)
+    # A retried task must deal its rows as before, so nothing here is random. The task's number parts copies.
+    rows = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
+
+    # A key's columns can go once it is resolved, so the joins that need no shuffle come first.
+    rows = reduce(_join, [lookup for turn, lookup in enumerate(lookups) if turn not in shuffled], rows)
+    for turn, lookup in sorted(shuffled.items(), key=lambda item: _shuffle_order(item[1])):
+        table, salts = lookup.table, []
+        if lookup.many_per_key and lookup.how == "inner":
+            if hot_in_table := _hot_keys(table, {turn: hashes[turn]}):
+                salts.append(_Salt("_table_slice", hashes[turn], hot_in_table[turn]))
+                table, rows = salts[-1].deal(table, F.xxhash64(*table.columns)), salts[-1].repeat(rows)
+        if turn in hot_in_rows:
+            salts.append(_Salt("_row_slice", hashes[turn], hot_in_rows[turn]))
+            rows, table = salts[-1].deal(rows, F.col("_lot")), salts[-1].repeat(table)
+        slices = [salt.column for salt in salts]
+        rows = _join(rows, lookup._replace(table=table, key=[*lookup.key, *slices])).drop(*slices)
     return rows.drop("_lot")
 
 
+def _shuffle_order(lookup: Lookup) -> int:
+    """The widest keys are resolved first, but joins that may multiply the rows come last."""
+    return len(lookup.key) if lookup.many_per_key else -len(lookup.key)
+
+
 def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     if not lookup.nulls_match:
         return rows.join(lookup.table, list(lookup.key), lookup.how)
@@ -63,22 +86,35 @@ def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(lookup.table.withColumnsRenamed(theirs), same, lookup.how).drop(*theirs.values())
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFrame:
-    def with_slices(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*lookup.key))
-        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_slices": 1})
+def _key_hash(key: Sequence[str], rows: DataFrame) -> Column:
+    """A hash that equal keys have on both sides, even where one side's column is of a wider type."""
+    return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+
+
+class _Salt(NamedTuple):
+    """An extra key column that numbers a hot key's slices, and is 0 for all other keys."""
+
+    column: str
+    key_hash: Column
+    hot_keys: DataFrame
+
+    def deal(self, side: DataFrame, lot: Column) -> DataFrame:
+        """Put each row in one slice of its key."""
+        return self._add(side, F.pmod(lot, "_slices").cast("int"))
+
+    def repeat(self, side: DataFrame) -> DataFrame:
+        """Put each row in every slice of its key."""
+        return self._add(side, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
-    dealt = with_slices(rows).withColumn("_slice", F.pmod("_lot", "_slices").cast("int")).drop("_slices")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    repeated = with_slices(lookup.table).withColumn("_slice", every_slice).drop("_slices")
-    salted = lookup._replace(table=repeated, key=["_key_hash", "_slice", *lookup.key])
-    return _join(dealt, salted).drop("_key_hash", "_slice")
+    def _add(self, side: DataFrame, value: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
+        return counted.fillna({"_slices": 1}).withColumn(self.column, value).drop("_key_hash", "_slices")
 
 
-def _hot_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, DataFrame]:
-    """For each of the keys that has hot values, their ``_key_hash`` and number of ``_slices``; all in one pass."""
+def _hot_keys(rows: DataFrame, keys: dict[int, Column]) -> dict[int, DataFrame]:
+    """For each hashed key that has hot values, their ``_key_hash`` and number of ``_slices``; all in one pass."""
     spark = rows.sparkSession
-    hashes = F.map_from_arrays(F.lit(list(keys)), F.array(*[F.xxhash64(*key) for key in keys.values()]))
+    hashes = F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))
     sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.explode(hashes).alias("turn", "key_hash"))
     counts = sample.groupingSets([[], ["turn", "key_hash"]], "turn", "key_hash").count()
     commonest = counts.orderBy(F.desc("count"), F.asc_nulls_first("turn")).take(1 + _MAX_HOT_KEYS)

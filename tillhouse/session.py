@@ -1,4 +1,4 @@
-"""Starting a Spark session, and settings that hold for a while. The jobs run on any session."""
+"""Starting a Spark session, and settings that hold for a while. The jobs also run on sessions made elsewhere."""
 
 from __future__ import annotations
 

@@ -44,7 +44,7 @@ class KeyIndex:
             stored = write(ids) if write else materialize(ids, work_folder(spark, f"{dim.entity}-index"))
             return Lookup(stored, key, "left")
 
-        self._lookups = concurrently(spark, [partial(index, dim) for dim in reversed(STREAM_KEYED)])
+        self._lookups = concurrently(spark, [partial(index, dim) for dim in STREAM_KEYED])
 
     def look_up(self, sales: DataFrame) -> DataFrame:
         """The dated sales with the ids found, and in ``missing`` the dimensions that lack their key."""

@@ -141,7 +141,7 @@ class StarStream(DimensionStream):
         # The rows that this load wrote cover all its keys, so the joins don't grow with the dimensions.
         ids = [
             Lookup(self.tables[dim].changed_by(load).select(dim.id_column, *dim.key), dim.key)
-            for dim in reversed(STREAM_DIMENSIONS)
+            for dim in STREAM_DIMENSIONS
         ]
         sales = well_formed(messages).where(is_loadable()).select("seq", *FACT_KEY_FIELDS, *MEASURES)
         self.facts.append(numbered_part(load), look_up(sales, *ids))
@@ -150,7 +150,7 @@ class StarStream(DimensionStream):
         """Each fact's ``seq`` and measures, with the named columns of the dimension rows it points to."""
         attributes = [
             Lookup(self.tables[dim].read().select(dim.id_column, *wanted), [dim.id_column])
-            for dim in reversed(STREAM_DIMENSIONS)
+            for dim in STREAM_DIMENSIONS
             if (wanted := [name for name in columns if name in dim.schema.names and name != dim.id_column])
         ]
         return look_up(self.facts.read(), *attributes).select("seq", *columns, *MEASURES)
