@@ -62,6 +62,13 @@ def test_a_failing_target_is_reported_and_stops_no_other(spark, small_data_dir,
         require_delivered(deliveries)
 
 
+def test_a_small_mart_is_one_file_however_many_shuffle_partitions_there_are(spark, data_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    targets = {name: HistoryTarget(spark, str(tmp_path / name)) for name in ("first", "second")}
+    refresh_marts(ParquetStore(spark, data_dir), targets, marts=[catalog.STORE_PLACES])
+    assert [len(list(tmp_path.glob(f"{name}/*/*/*.parquet"))) for name in targets] == [1, 1]
+
+
 def test_history_is_sorted_within_files_and_read_by_month(spark, data_dir, tmp_path):
     mart, target = catalog.PRODUCT_RATINGS, HistoryTarget(spark, str(tmp_path))
     for load_date in (LOAD_DATE, None):

@@ -82,6 +82,15 @@ def test_running_aggregates_absorb_a_batch_replayed_after_its_write(shuffled, da
     assert_matches_definition(job.read().drop("payload_digest"), definition, data_dir)
 
 
+@pytest.mark.parametrize(("few_groups", "partitions", "suffix"), [(True, 4, "delta"), (False, 8, "changelog")])
+def test_state_is_kept_as_suits_its_size_and_the_session_is_left_alone(spark, tmp_path, few_groups, partitions, suffix):
+    send(tmp_path / "topic", {1: payload()})
+    trends, settings = marts.monthly_trends(stream_of(spark, tmp_path)), spark.conf.getAll
+    RunningTotal(trends, str(tmp_path / "job"), ["year_month"], few_groups).catch_up()
+    assert len(list(tmp_path.glob(f"job/checkpoint/state/0/*/1.{suffix}"))) == partitions
+    assert spark.conf.getAll == settings
+
+
 def test_a_message_counts_once_through_a_crash_a_redelivery_and_a_lost_checkpoint(spark, tmp_path, monkeypatch):
     def new_job():
         return star.StarStream(stream_of(spark, tmp_path), str(tmp_path / "job"))

@@ -16,11 +16,15 @@ from tillhouse.folders import Scratch
 from tillhouse.marts import catalog
 from tillhouse.marts.catalog import Mart, Rollup
 from tillhouse.marts.customers import customer_totals
+from tillhouse.session import temporary_settings
 from tillhouse.sinks.targets import Layout, Target
 from tillhouse.sources.stores import Source
 
 log = logging.getLogger(__name__)
 
+# Without this a cached mart keeps all its shuffle partitions, and a hundred rows become a hundred files.
+_COALESCE_WHEN_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class Delivery(NamedTuple):
     """The outcome of writing one mart to one target."""
@@ -47,7 +51,8 @@ def fan_out(
     """Compute rows once and write them to each target in turn. A failure is reported and stops no other."""
     stamped = layout.stamp(rows, load_date)
     if len(targets) > 1:
-        stamped.persist()
+        with temporary_settings(rows.sparkSession, _COALESCE_WHEN_CACHED):
+            stamped.persist()
     try:
         return [_deliver(layout, stamped, name, target) for name, target in targets.items()]
     finally:

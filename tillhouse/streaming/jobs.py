@@ -19,7 +19,7 @@ from tillhouse import folders
 from tillhouse.actions import with_retries
 from tillhouse.model import BIGINT, TEXT, sale_types, schema_of
 from tillhouse.operators.messages import read_fields
-from tillhouse.session import default_settings
+from tillhouse.session import temporary_settings
 from tillhouse.sinks.tables import AppendTable, KeyedTable, numbered_part
 
 # State that grows with the number of keys lives on the executors' disks and is checkpointed as changes.
@@ -29,6 +29,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 class StreamJob(ABC):
@@ -68,16 +69,20 @@ class AppendJob(StreamJob):
 
 
 class _AggregateJob(StreamJob):
-    """A job whose stream is an aggregate. Unless it has ``few_groups``, its state is kept off the heap."""
+    """A job whose stream is an aggregate.
+
+    With ``few_groups``, such as months, its state takes only a few partitions however large the cluster is.
+    Otherwise the state is kept off the heap, unless the session has chosen a state store.
+    """
 
     def __init__(self, aggregate: DataFrame, folder: str, few_groups: bool = False):
         super().__init__(aggregate, folder)
-        self._settings = {} if few_groups else _STATE_ON_DISK
+        self.few_groups = few_groups
 
     def start(self, every: str | None = None) -> StreamingQuery:
         self._require_checkpoint_for(f"{self.folder}/table")
-        # A query copies the session's settings when it starts.
-        with default_settings(self.spark, self._settings):
+        on_disk = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with temporary_settings(self.spark, _SMALL_STATE if self.few_groups else on_disk):
             return super().start(every)
 
 
