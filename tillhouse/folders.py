@@ -63,6 +63,11 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def keep(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a result in a new work folder, so that it outlives the scratch tables it was made from."""
+    return materialize(rows, work_folder(rows.sparkSession, purpose))
+
+
 class Scratch:
     """Intermediate tables of one job, in a folder of their own that goes when the ``with`` block ends."""
 

@@ -9,6 +9,8 @@ ever aggregated or joined, never gathered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,21 @@ from tillhouse.operators.joins import Lookup, look_up
 _STEPS_PER_RANKING = 4
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """For links ``a``-``b``, the ``component`` of every ``node`` that is linked to another.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. The last steps do little work each, so ``finish`` may
+    take their place: it is given the links once no more than ``finish_at`` are left, and labels their nodes.
     """
     edges, merges = scratch.table(_simplify(links)), []
-    while not edges.isEmpty():
+    while edges.count() > finish_at:
         merge = scratch.table(_choose_leaders(edges, seed=len(merges) // _STEPS_PER_RANKING))
         edges = scratch.table(_simplify(relabel(edges, merge, "a", "b")))
         merges.append(merge)
+    if finish:
+        merges.append(scratch.table(finish(edges)))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
