@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tillhouse.operators.frames import with_costly_struct
+from tillhouse.llm.columns import clean_text, with_fields
 
 # The arrays made from a slice are some dozens of times its size, and should stay near the processor's caches.
 SLICE_BYTES = 2**19
@@ -23,11 +23,6 @@ _BUFFERED_HASHES = 2**22
 Fields = Mapping[str, np.ndarray | pa.Array | list]
 
 
-def clean_text(text: Column | str) -> Column:
-    """The text as the operators read it: null is empty, and a byte that isn't UTF-8 is U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut texts, or lists, into runs of about ``limit`` bytes or items. A row is never split."""
     is_list = pa.types.is_list(values.type)
@@ -38,9 +33,7 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def batch_function(
-    compute: Callable[[pa.Array], Fields | pa.Array],
-    returns: str,
-    cut: Callable[[pa.Array], Iterator[pa.Array]] | None = slices,
+    compute: Callable[[pa.Array], Fields | pa.Array | np.ndarray], returns: str, slice_bytes: int | None = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that gives ``compute`` Arrow arrays. For a struct, that returns its fields by name.
 
@@ -51,10 +44,10 @@ def batch_function(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in cut(batch) if cut else [batch]:
+            for part in slices(batch, slice_bytes) if slice_bytes else [batch]:
                 yield _to_arrow(compute(part), arrow_type)
 
-    return F.arrow_udf(run, spark_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(run, spark_type)
 
 
 def _to_arrow(values: Fields | pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
@@ -63,13 +56,6 @@ def _to_arrow(values: Fields | pa.Array | np.ndarray | list, kind: pa.DataType)
     return (pa.array(values, kind) if isinstance(values, list) else pa.array(values)).cast(kind)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Append the fields of a struct, computed once per row. They replace columns of the same names."""
-    names = rows.select(struct).schema[0].dataType.names
-    holder = "_" + max([*rows.columns, *names], key=len).replace("`", "_").replace(".", "_")
-    return with_costly_struct(rows.withColumn(holder, struct).drop(*names), F.col(holder)).drop(holder)
-
-
 def annotate(documents: DataFrame, compute: Callable[[pa.Array], Fields], returns: str) -> DataFrame:
     """Append the columns that ``compute`` derives from ``text``, without a shuffle."""
     return with_fields(documents, batch_function(compute, returns)(clean_text("text")))

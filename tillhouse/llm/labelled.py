@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
-from tillhouse.llm.batches import clean_text
+from tillhouse.llm.columns import clean_text
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, scratch: Scratch) -> DataFrame:

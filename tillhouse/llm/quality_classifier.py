@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
@@ -28,7 +28,8 @@ from tillhouse.llm.arrays import (
     scramble,
     to_lists,
 )
-from tillhouse.llm.batches import Fields, annotate, batch_function
+from tillhouse.llm.batches import Fields, batch_function
+from tillhouse.llm.columns import clean_text, with_fields
 from tillhouse.llm.labelled import training_sample
 from tillhouse.llm.texts import Spans, Texts
 
@@ -97,12 +98,17 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Every row is scored on its whole ``text`` and nothing else, so copies and repeated rows score alike. A null
     or empty text gets the score of the intercept. Columns of these two names are replaced; others pass through.
     """
+    return with_fields(documents, quality_of("text", model))
+
+
+def quality_of(text: Column | str, model: QualityModel) -> Column:
+    """The columns of ``score_quality`` as one struct."""
 
     def score(strings: pa.Array) -> Fields:
         scores = logistic(_SCORE_SLOPE * margins(model, strings))
         return {"score": scores, "predicted": scores >= 0.5}
 
-    return annotate(documents, score, "score double, predicted int")
+    return batch_function(score, "score double, predicted int")(clean_text(text))
 
 
 def margins(model: QualityModel, strings: pa.Array) -> np.ndarray:

@@ -99,12 +99,15 @@ class Gumbel(NamedTuple):
 
 
 def fit_gumbel(totals: np.ndarray, lengths: np.ndarray) -> Gumbel:
-    """The maximum-likelihood law for the best totals of some sequences, none of them empty."""
-    excess = (totals - totals.min()).astype(float)
+    """The maximum-likelihood law for the best totals of some sequences, none empty and one at least positive.
+
+    A best total of 0 only says that no segment was positive, and counts as censored.
+    """
+    excess, positive = (totals - totals.min()).astype(float), totals > 0
     low, high = _DECAY_RANGE
     for _ in range(_BISECTIONS):
         decay = (low * high) ** 0.5
         weights = lengths * np.exp(-decay * excess)
-        too_flat = 1 / decay > excess.mean() - np.average(excess, weights=weights)
+        too_flat = 1 / decay > excess[positive].mean() - np.average(excess, weights=weights)
         low, high = (decay, high) if too_flat else (low, decay)
-    return Gumbel(decay, float(decay * totals.min() - np.log(weights.mean())))
+    return Gumbel(decay, float(decay * totals.min() + np.log(positive.sum() / weights.sum())))

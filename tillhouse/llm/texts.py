@@ -22,8 +22,8 @@ _WORD_KINDS = bytes(_SPACE if bytes([byte]).isspace() else _LETTER for byte in r
 _TOKEN_KINDS = bytes(
     _SIGN if kind and byte < 128 and not chr(byte).isalnum() else kind for byte, kind in enumerate(_WORD_KINDS)
 )
-# The first and last characters of the blocks of punctuation and symbols: Latin-1, general, CJK, and emoji.
-_SIGN_BLOCKS = (("\u0080", "¿"), (" ", "⯿"), ("　", "〿"), ("\U0001f000", "\U0001ffff"))
+# The first and last code points of the blocks of punctuation and symbols: Latin-1, general, CJK, and emoji.
+_SIGN_BLOCKS = ((0x80, 0xBF), (0x2000, 0x2BFF), (0x3000, 0x303F), (0x1F000, 0x1FFFF))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -34,8 +34,12 @@ class Spans(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
 
+    def between(self, firsts: np.ndarray, lasts: np.ndarray) -> Spans:
+        """Longer spans, in order, that each run from one of these through a later one of the same text."""
+        return Spans(self.starts[firsts], self.ends[lasts], np.searchsorted(firsts, self.offsets))
 
-def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of Arrow strings, without a copy of the bytes."""
     strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
@@ -47,7 +51,7 @@ class Texts:
     """Texts in UTF-8, each followed by a line feed, so that no word or line runs on into the next text."""
 
     def __init__(self, strings: pa.Array):
-        data, self.offsets = utf8_of(pc.binary_join_element_wise(strings.cast(pa.string()), "", "\n"))
+        data, self.offsets = bytes_of(pc.binary_join_element_wise(strings.cast(pa.string()), "", "\n"))
         self._padded = data.tobytes() + b" " * 8
         self._eights = np.ndarray(len(data) + 1, "<u8", self._padded, strides=(1,))
         self.data = np.frombuffer(self._padded, np.uint8, len(data))
@@ -88,13 +92,12 @@ class Texts:
     def strings(self, starts: np.ndarray, ends: np.ndarray) -> list[str]:
         return [self._padded[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
 
-    def code_points(self, positions: np.ndarray) -> np.ndarray:
-        """Positions in the buffer as numbers of code points from the start of their text."""
-        if not positions.size:
-            return positions
+    def code_points(self, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of spans, in code points from the start of their texts."""
         trailing = np.flatnonzero(self.data & 0xC0 == 0x80)
-        origins = self.offsets[np.searchsorted(self.offsets, positions, "right") - 1]
-        return positions - origins - (np.searchsorted(trailing, positions) - np.searchsorted(trailing, origins))
+        starts, ends, origins = (at - np.searchsorted(trailing, at) for at in (spans.starts, spans.ends, self.offsets))
+        origins = np.repeat(origins[:-1], np.diff(spans.offsets))
+        return starts - origins, ends - origins
 
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self._eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
@@ -104,9 +107,9 @@ class Texts:
         leads = np.flatnonzero(self.data >= 0xC2)
         heads = self.data[leads].astype(np.int32) << 8 | self.data[leads + 1]
         for block in _SIGN_BLOCKS:
-            low, high = (int.from_bytes(character.encode()[:2], "big") for character in block)
+            low, high = (int.from_bytes(chr(code).encode()[:2], "big") for code in block)
             signs = leads[(low <= heads) & (heads <= high)]
-            kinds[signs[:, None] + np.arange(len(block[0].encode()))] = _SIGN
+            kinds[signs[:, None] + np.arange(len(chr(block[0]).encode()))] = _SIGN
         return kinds
 
     def _runs(self, kinds: np.ndarray) -> Spans:

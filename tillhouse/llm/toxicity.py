@@ -1,7 +1,7 @@
 """Toxic passages, found as maximum-scoring segments.
 
 Every term gets the log-odds of occurring in a toxic rather than a clean document, under Dirichlet priors (Monroe,
-Colaresi and Quinn, Political Analysis 2008). A term's prior leans the way of its stem, so that a rare inflection of
+Colaresi and Quinn, Political Analysis 2008). A term's prior leans the way of its stems, so that a rare inflection of
 an insult is still recognised. One linear scan finds all maximal-scoring passages of a text. The best passages of
 clean texts follow an extreme-value law, which says how surprising a passage is in a text of a given length. The
 surprises of a text's significant passages add up to its evidence, and a logistic curve turns that into its score.
@@ -15,12 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
-from tillhouse.llm.arrays import HashIndex, distinct_in_rows, logistic, scramble, to_lists
-from tillhouse.llm.batches import Fields, annotate, count_hashes
+from tillhouse.llm.arrays import HashIndex, distinct_in_rows, logistic, to_lists
+from tillhouse.llm.batches import Fields, annotate, batch_function, count_hashes
+from tillhouse.llm.columns import clean_text, with_fields
 from tillhouse.llm.labelled import training_sample
 from tillhouse.llm.segments import Gumbel, Segments, best_totals, fit_gumbel, segments_above
 from tillhouse.llm.texts import Spans, Texts
@@ -29,11 +30,11 @@ from tillhouse.operators.frames import union_all
 CLEAN, TOXIC = 0, 1
 # Scores are whole numbers of these units per nat, so that their sums don't depend on how texts are batched.
 _UNITS = 256
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
 # The weight of each prior, in documents.
 _PRIOR_WEIGHT = 8.0
 # What every term costs, in nats. It makes neutral text lose score, so that a passage ends where the abuse does.
-_TERM_COST = 1.0
+_TERM_COST = 1.75
 _NEWTON_STEPS = 50
 _RIDGE = 0.01
 
@@ -63,7 +64,7 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    significance: float = 0.01,
+    significance: float = 0.05,
     max_rows: int = 50_000,
     max_terms: int = 500_000,
 ) -> ToxicityModel:
@@ -89,7 +90,9 @@ def fit_toxicity_model(
             return {"total": best_totals(scores, terms.offsets), "length": np.diff(terms.offsets)}
 
         best = annotate(classes[CLEAN], best_passage, "total long, length long").where("length > 0")
-        model = ToxicityModel(lexicon, fit_gumbel(*_sorted_columns(best, "total", "length")), significance)
+        totals, lengths = _sorted_columns(best, "total", "length")
+        # One imagined passage of one nat keeps the law defined where no clean text has any.
+        model = ToxicityModel(lexicon, fit_gumbel(np.append(totals, _UNITS), np.append(lengths, 1)), significance)
         weighed = [annotate(rows, _evidence_within(model, own), "evidence double") for own, rows in enumerate(classes)]
         slope, intercept = fit_logistic(*_sorted_columns(union_all(weighed), "evidence", "label"))
     return model._replace(slope=slope, intercept=intercept)
@@ -103,11 +106,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     repeated rows score alike. A null or empty text has no passage and the lowest score. Columns of these three
     names are replaced; others pass through.
     """
+    return with_fields(documents, toxicity_of("text", model))
+
+
+def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
+    """The columns of ``score_toxicity`` as one struct."""
 
     def score(strings: pa.Array) -> Fields:
         texts, terms, scores = term_scores(model.lexicon, strings)
         found, evidence = weigh_passages(model, scores, terms.offsets)
-        start, end = texts.code_points(np.stack([terms.starts[found.starts], terms.ends[found.ends - 1]]))
+        start, end = texts.code_points(terms.between(found.starts, found.ends - 1))
         p_values = model.chance.p_values(found.totals, np.diff(terms.offsets)[found.rows])
         passages = pa.StructArray.from_arrays(
             [start, end, found.totals / _UNITS, p_values], ["start", "end", "log_odds", "p_value"]
@@ -119,7 +127,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             "passages": to_lists(passages, np.searchsorted(found.rows, np.arange(len(texts) + 1))),
         }
 
-    return annotate(documents, score, f"score double, predicted int, passages array<{_PASSAGE}>")
+    return batch_function(score, f"score double, predicted int, passages array<{_PASSAGE}>")(clean_text(text))
 
 
 def term_scores(lexicon: Lexicon, strings: pa.Array, leave_out: int | None = None) -> tuple[Texts, Spans, np.ndarray]:
@@ -136,11 +144,15 @@ def term_scores(lexicon: Lexicon, strings: pa.Array, leave_out: int | None = Non
 
 
 def weigh_passages(model: ToxicityModel, scores: np.ndarray, offsets: np.ndarray) -> tuple[Segments, np.ndarray]:
-    """The significant passages, and each text's evidence: the logarithm of 1 plus its passages' surprises."""
-    lengths = np.diff(offsets)
+    """The significant passages, and each text's evidence: the logarithm of 1 plus their surprises.
+
+    A text without one is ranked by its best passage.
+    """
+    lengths, best = np.diff(offsets), best_totals(scores, offsets)
     found = segments_above(scores, offsets, model.chance.thresholds(lengths, model.significance))
-    surprises = np.maximum(model.chance.surprise(found.totals, lengths[found.rows]), 0)
-    return found, np.log1p(np.bincount(found.rows, surprises, len(lengths)))
+    surprises = np.logaddexp(0, model.chance.surprise(found.totals, lengths[found.rows]))
+    at_least = np.where(best > 0, np.logaddexp(0, model.chance.surprise(best, lengths)), 0)
+    return found, np.log1p(np.maximum(np.bincount(found.rows, surprises, len(lengths)), at_least))
 
 
 def fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -155,11 +167,12 @@ def fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float
     return max(float(fitted[0]), 0.0), float(fitted[1])
 
 
-def _stems_and_terms(strings: pa.Array) -> tuple[Texts, Spans, tuple[np.ndarray, np.ndarray]]:
+def _stems_and_terms(strings: pa.Array) -> tuple[Texts, Spans, list[np.ndarray]]:
+    """Where the terms are, and the hashes of their ever longer beginnings and of the whole terms."""
     texts = Texts(pc.utf8_lower(strings))
     terms = texts.terms()
-    stems = terms._replace(ends=np.minimum(terms.ends, terms.starts + _STEM_BYTES))
-    return texts, terms, (scramble(texts.hashes(stems)), texts.hashes(terms))
+    stems = {size: terms._replace(ends=np.minimum(terms.ends, terms.starts + size)) for size in _STEM_BYTES}
+    return texts, terms, [*(texts.hashes(spans) + np.uint64(size) for size, spans in stems.items()), texts.hashes(terms)]
 
 
 def _once_per_text(strings: pa.Array) -> np.ndarray:
