@@ -4,13 +4,15 @@ import csv
 import io
 import json
 import random
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import HEADER, csv_record, drop, values
 from tillhouse.plans.csv_import import IMPORTED_FILES, IMPORTED_SALES, REJECTED_RECORDS, import_folder
 from tillhouse.plans.publishing import publish_folder
+from tillhouse.sinks.tables import AppendTable
 from tillhouse.sources.drop_folder import read_sales_files
 from tillhouse.sources.stores import ParquetStore
 from tillhouse.sources.topics import FolderTopic
@@ -18,9 +20,10 @@ from tillhouse.streaming.csv_watch import DropFolderStream
 
 
 def read_back(spark, folder, scratch):
-    files = {}
-    for name, number, text in sorted(read_sales_files(spark, str(folder), scratch).collect()):
+    files, data_numbers = {}, count(1)
+    for name, number, text, data_no in sorted(read_sales_files(spark, str(folder), scratch).collect()):
         assert number == len(files.setdefault(name, []))
+        assert data_no == (next(data_numbers) if number and text else None)
         files[name].append(text)
     return files
 
@@ -56,13 +59,26 @@ def test_a_stray_or_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, s
     assert read_back(spark, tmp_path, scratch) == {"MOCK_DATA.csv": records}
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_rest_of_the_file(spark, tmp_path, scratch, configure):
-    records = ["a,b", '1,"cut off', *[f"{number},plain" for number in range(500)]]
-    drop(tmp_path, "MOCK_DATA.csv", records)
-    configure({"spark.sql.files.maxPartitionBytes": 200})
-    found = read_back(spark, tmp_path, scratch)["MOCK_DATA.csv"]
-    assert "\n".join(found) == "\n".join(records)
-    assert max(map(len, found)) < 250
+@pytest.mark.parametrize("split_bytes", [9, 200, 10**6])
+def test_a_quote_that_never_closes_gathers_no_other_record(spark, tmp_path, scratch, configure, split_bytes):
+    plain = [*(f"{number},plain" for number in range(40)), "", '40,""']
+    records = ["a,b", '1,"cut off', *plain, '2,"sound\n\nfield"', '3,"cut off', '4,"cut off', *plain]
+    files = {"MOCK_DATA.csv": records, "mock_data.csv": ["", 'closes nothing",1']}
+    for name, own in files.items():
+        drop(tmp_path, name, own)
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    assert read_back(spark, tmp_path, scratch) == files
+
+
+@pytest.mark.parametrize("split_bytes", [10_000, 100_000, 2**27])
+def test_every_record_after_an_unclosed_quote_is_published(spark, tmp_path, configure, split_bytes):
+    records = [csv_record(id=1), '2,"cut off', *(csv_record(id=number) for number in range(3, 3001))]
+    drop(tmp_path / "drop", "MOCK_DATA.csv", [HEADER, *records])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    assert publish_folder(spark, str(tmp_path / "drop"), topic) == 3000
+    sent = pq.read_table(topic.path, columns=["message_no", "payload"]).sort_by("message_no").to_pylist()
+    assert [(row["message_no"], json.loads(row["payload"])["id"]) for row in sent] == [(n, n) for n in range(1, 3001)]
 
 
 def test_files_are_found_by_name_and_may_come_in_parts(spark, tmp_path, scratch):
@@ -80,7 +96,7 @@ def test_files_are_found_by_name_and_may_come_in_parts(spark, tmp_path, scratch)
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path, scratch):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no drop folder"):
         read_sales_files(spark, str(tmp_path / "mistyped"), scratch)
 
 
@@ -100,6 +116,26 @@ def test_import_takes_files_whole_and_a_delivery_once(spark, tmp_path):
     assert values(staging.read(REJECTED_RECORDS), "record_no", "column_name") == {(2, "sale_date"): 1}
 
 
+def test_each_import_takes_exactly_the_new_files_even_after_a_crash(spark, tmp_path, monkeypatch):
+    folder, staging, append = tmp_path / "drop", ParquetStore(spark, str(tmp_path / "staging")), AppendTable.append
+    names = ["MOCK_DATA.csv", "_MOCK_DATA 100%.csv", ".mock_data.csv"]
+
+    def fail_on_report(table, part, rows):
+        if IMPORTED_FILES.name in table.path:
+            raise OSError("no space")
+        append(table, part, rows)
+
+    drop(folder, names[0], [HEADER, csv_record()])
+    import_folder(str(folder), staging)
+    drop(folder, names[1], [HEADER, csv_record()])
+    with monkeypatch.context() as crash, pytest.raises(OSError):
+        crash.setattr(AppendTable, "append", fail_on_report)
+        import_folder(str(folder), staging)
+    drop(folder, names[2], [HEADER, csv_record()])
+    report = import_folder(str(folder), staging)
+    assert values(report, "file_name") == values(staging.read(IMPORTED_SALES), "file_name") == {(n,): 1 for n in names}
+
+
 def test_messages_are_numbered_by_file_name_and_position(spark, tmp_path):
     drop(tmp_path / "drop", "mock_data.csv", ["id", *map(str, range(31, 61))])
     drop(tmp_path / "drop", "MOCK_DATA (2).csv", ["id", "", *map(str, range(11, 31))])
@@ -125,11 +161,14 @@ def test_watching_imports_each_file_once_across_restarts(spark, tmp_path):
     DropFolderStream(str(folder), staging, files_per_batch=1).catch_up()
     drop(folder, "resent 100% mock_data.csv", [HEADER, csv_record(id=1)])
     drop(folder, "short mock_data.csv", [HEADER, csv_record(id=3), "4,short"])
+    DropFolderStream(str(folder), staging).catch_up()
+    drop(folder, "_mock_data.csv", [HEADER, csv_record(id=5)])
     for _ in range(2):
         DropFolderStream(str(folder), staging).catch_up()
     assert values(staging.read(IMPORTED_SALES), "file_name", "id") == {
         ("MOCK_DATA [1].csv", 1): 1,
         ("MOCK_DATA [1].csv", 2): 1,
         ("resent 100% mock_data.csv", 1): 1,
+        ("_mock_data.csv", 5): 1,
     }
-    assert values(staging.read(IMPORTED_FILES), "status") == {("loaded",): 2, ("rejected",): 1}
+    assert values(staging.read(IMPORTED_FILES), "status") == {("loaded",): 3, ("rejected",): 1}

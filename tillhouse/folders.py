@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
 
+_IN_NO_PATH = "\n//\n"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,7 +37,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, sorted."""
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    # One call fetches all the paths, however many they are.
+    joined = jvm.scala.Predef.genericWrapArray(paths).mkString(_IN_NO_PATH) if paths else ""
+    return sorted(filter(None, joined.split(_IN_NO_PATH)))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that doesn't exist yet."""
+    places = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, spark._jsc.hadoopConfiguration())
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -76,7 +88,10 @@ class Scratch:
         self._own_folder = work_folder(spark, "scratch")
 
     def table(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+        return materialize(rows, self.new_path())
+
+    def new_path(self) -> str:
+        return f"{self._own_folder}/{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self

@@ -122,6 +122,11 @@ def file_report(checked: DataFrame) -> DataFrame:
     )
 
 
+def preview_import(records: DataFrame) -> DataFrame:
+    """The ``file_report`` on any files. Those that an import ignores only have their records counted."""
+    return file_report(check_records(records.withColumn("record_text", F.when(in_sales_file(), F.col("record_text")))))
+
+
 def headers(records: DataFrame) -> DataFrame:
     """Per file, its ``header_no`` and ``positions``, a map from field name to position.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,10 @@ from tillhouse.folders import Scratch
 from tillhouse.functions.measures import MONEY
 from tillhouse.model import BIGINT, SALE_COLUMNS, STAGING, TEXT, Table, sale_types, schema_of
 from tillhouse.operators import csv_records
+from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import Lookup, look_up
-from tillhouse.sources.drop_folder import read_sales_files
+from tillhouse.sinks.tables import numbered_part
+from tillhouse.sources.drop_folder import find_sales_files, read_records
 from tillhouse.sources.stores import ParquetStore
 
 log = logging.getLogger(__name__)
@@ -36,14 +39,39 @@ IMPORTED_FILES = Table(
         revenue_loaded=MONEY,
     ),
 )
+DELIVERED_FILES = Table("delivered_files", schema_of(path=TEXT))
 
 
-def import_folder(drop_folder: str, staging: ParquetStore, delivery: str = "initial") -> DataFrame:
-    """Import the sales files of a folder and return the report on them. See ``import_records``."""
-    if delivery not in staging.appended(IMPORTED_FILES):
-        with Scratch(staging.spark) as scratch:
-            import_records(read_sales_files(staging.spark, drop_folder, scratch), staging, delivery, scratch)
-    return staging.appended(IMPORTED_FILES).read([delivery])
+def import_folder(drop_folder: str, staging: ParquetStore) -> DataFrame:
+    """Import a folder's new sales files, and return the report on all files so far. See ``import_files``."""
+    import_files(find_sales_files(staging.spark, drop_folder), staging)
+    return staging.appended(IMPORTED_FILES).read()
+
+
+def import_files(paths: Sequence[str], staging: ParquetStore) -> None:
+    """Import the files whose names no earlier import has seen, as the next delivery.
+
+    A delivery's paths are written down before they are read. So an import that was cut short is finished with
+    the same files, whatever has arrived since.
+    """
+    spark, delivered, reported = staging.spark, staging.appended(DELIVERED_FILES), staging.appended(IMPORTED_FILES)
+
+    def listed(some_paths: Sequence[str]) -> DataFrame:
+        return literal_rows(spark, [(path,) for path in some_paths], "path string")
+
+    def load(delivery: str, own_paths: Sequence[str]) -> None:
+        with Scratch(spark) as scratch:
+            import_records(read_records(spark, own_paths, scratch).drop("data_no"), staging, delivery, scratch)
+
+    if earlier := delivered.parts:
+        if earlier[-1] not in reported:
+            load(earlier[-1], [file.path for file in delivered.read(earlier[-1:]).collect()])
+        name = F.substring_index("path", "/", -1).alias("name")
+        unseen = listed(paths).select("path", name).join(delivered.read().select(name), "name", "left_anti")
+        paths = [file.path for file in unseen.collect()]
+    if paths or not earlier:
+        delivered.append(numbered_part(len(earlier)), listed(paths).coalesce(1))
+        load(numbered_part(len(earlier)), paths)
 
 
 def import_records(records: DataFrame, staging: ParquetStore, delivery: str, scratch: Scratch) -> None:

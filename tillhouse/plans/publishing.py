@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
 from tillhouse.operators.csv_records import headers, to_messages
-from tillhouse.operators.numbering import number_densely
+from tillhouse.operators.numbering import greatest_id
 from tillhouse.sources.drop_folder import read_sales_files
 from tillhouse.sources.topics import Topic
 
@@ -23,14 +23,12 @@ def publish_folder(spark: SparkSession, drop_folder: str, topic: Topic) -> int:
     last message win rely on that number, not on the order of arrival.
     """
     with Scratch(spark) as scratch:
-        records = scratch.table(read_sales_files(spark, drop_folder, scratch))
-        is_header = F.col("record_no") == 0
-        data = records.where(~is_header & (F.col("record_text") != ""))
-        numbered, count = number_densely(data, "message_no", scratch, order_by=("file_name", "record_no"))
+        records = read_sales_files(spark, drop_folder, scratch).withColumnRenamed("data_no", "message_no")
+        count = greatest_id(records, "message_no")
         if not count:
             log.warning("Nothing sent: no sales file with data records in %s.", drop_folder)
             return 0
-        messages = to_messages(numbered, scratch.table(headers(records.where(is_header))))
+        messages = to_messages(records, scratch.table(headers(records.where(F.col("record_no") == 0))))
         topic.publish(messages.select("message_no", "file_name", "payload", "number_fields", "empty_fields"))
     log.info("Sent %d messages from %s.", count, drop_folder)
     return count

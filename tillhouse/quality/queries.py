@@ -96,7 +96,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file, whether an import ignores, rejects or loads it, with its control totals."""
-    return csv_records.file_report(csv_records.check_records(_records(spark, data_dir)))
+    return csv_records.preview_import(_records(spark, data_dir))
 
 
 def reconcile_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:

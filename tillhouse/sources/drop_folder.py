@@ -4,14 +4,17 @@ Spark's CSV reader gives a whole file to one task as soon as quoted fields may h
 is read as text in ordinary splits. A split doesn't know whether it begins inside a quoted field, so it
 counts its records for both cases; a pass over one row per split then settles which case holds.
 
+A line continues an open field only if the next quote in the file closes that field soundly. So a record that is
+cut off spoils only itself, and where the splits fall never changes a record.
+
 A file may also arrive in parts, as a folder ``file_name=<name>`` like those that ``partitionBy`` writes.
-Its parts are read in name order as if they were one file. Names that start with ``_`` or ``.`` are
-uploads in progress and are not read.
+Its parts are read in name order as if they were one file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from tillhouse.folders import Scratch
 from tillhouse.functions import csv_text
 from tillhouse.model import CSV_RECORDS, SALES_FILE_MARKERS, SALES_FILE_SUFFIX
 from tillhouse.operators.frames import empty, named
-from tillhouse.operators.sizes import cores, estimated_bytes, parsing_tasks
+from tillhouse.operators.sizes import cores, estimated_bytes, is_broadcastable, parsing_tasks
 
 SALES_FILE_PATTERN = "*{" + ",".join(SALES_FILE_MARKERS) + "}*" + SALES_FILE_SUFFIX
 PARTS_PREFIX = "file_name="
@@ -32,40 +35,70 @@ _LINES_PER_TASK = 2**33
 _TYPICAL_LINE_BYTES = 500
 _STRETCHES_PER_CORE = 8
 _SHORTEST_STRETCH = 1000
+# A split takes about 100 bytes in the table of splits. This many stand for over 100 TB.
+_BROADCAST_SPLITS = 1_000_000
 
 # Per line or split: does it end inside quotes, if it began outside them and if it began inside them?
 _OPEN = {False: "open_if_outside", True: "open_if_inside"}
-# Per line: the records that have started in its split up to it, for the same two cases.
+# Per line: the records that have started in its split up to it, and the empty ones among them, in those two cases.
 _STARTED = {False: "started_if_outside", True: "started_if_inside"}
+_BLANK = {False: "blank_if_outside", True: "blank_if_inside"}
 # Per line: is it a whole record, in those two cases?
 _ALONE = {False: "alone_if_outside", True: "alone_if_inside"}
 
 
+def find_sales_files(spark: SparkSession, folder: str) -> list[str]:
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no drop folder at {folder}.")
+    return folders.find(spark, folder, SALES_FILE_PATTERN)
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
 def read_sales_files(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """The records of all sales files in a folder; none if no name matches. See ``read_records``."""
-    # Spark is left to report a missing folder.
-    paths = folders.find(spark, folder, SALES_FILE_PATTERN) if folders.exists(spark, folder) else [folder]
-    return read_records(spark, paths, scratch) if paths else empty(spark, CSV_RECORDS.schema)
+    return read_records(spark, find_sales_files(spark, folder), scratch)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
-    """``file_name``, ``record_no`` (the header is 0) and ``record_text`` of the files."""
-    text = spark.read.text([folders.escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    lines = scratch.table(_count_starts(_deal_lines(text)))
+    """``file_name``, ``record_no`` (the header is 0), ``record_text`` and ``data_no`` of the files.
+
+    ``data_no`` counts the non-empty data records from 1, by file name and position, and is null for the others.
+    The text is shuffled once and stored once.
+    """
+    if not paths:
+        return empty(spark, CSV_RECORDS.schema).withColumn("data_no", F.lit(None).cast("bigint"))
+    readable = [folders.escape_glob(_visible_copy(path, scratch) if is_hidden(path) else path) for path in paths]
+    lines = scratch.table(_count_starts(_deal_lines(spark.read.text(readable, lineSep="\n", recursiveFileLookup=True))))
     splits = scratch.table(_settle_splits(lines))
-    numbered = lines.join(splits, _SPLIT).withColumn("record_no", F.col("records_before") + _as_entered(_STARTED) - 1)
+    if not is_broadcastable(splits) and splits.count() <= _BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    started, blank = _so_far(_STARTED, "tail_lines"), _so_far(_BLANK, "tail_blanks")
+    numbers = {"record_no": F.col("records_before") + started - 1, "data_no": F.col("data_before") + started - blank}
+    numbered = lines.join(splits, _SPLIT).withColumns(numbers)
 
     # Only the lines of records that span several are shuffled again.
-    record, alone = ["file_name", "record_no"], _as_entered(_ALONE)
+    record, alone = ["file_name", *numbers], _as_entered(_ALONE) | (F.col("cut_off") & (F.col("tail_lines") > 0))
     joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split_no", "line", "value"))).value, "\n")
     spanning = numbered.where(~alone).groupBy(*record).agg(joined_lines.alias("value"))
     records = numbered.where(alone).select(*record, "value").unionByName(spanning)
     value = F.col("value")
     without_line_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return records.select(*record, without_line_end.alias("record_text"))
+    data_no = F.when((F.col("record_no") > 0) & ~_is_blank(value), F.col("data_no"))
+    return records.select("file_name", "record_no", *named(record_text=without_line_end, data_no=data_no))
+
 
+def _visible_copy(path: str, scratch: Scratch) -> str:
+    """No reader of Spark opens a hidden file, so it is copied, as the only part of a folder that bears its name."""
+    folder = f"{scratch.new_path()}/{PARTS_PREFIX}{quote(path.rpartition('/')[2])}"
+    folders.copy(scratch.spark, path, f"{folder}/part")
+    return folder
 
-def file_name(uri: Column) -> Column:
+
+def _file_name(uri: Column) -> Column:
     """The name of the file that a URI points to, or that it is a part of."""
     steps = F.split(uri, "/")
     own, parent = _unescape(F.element_at(steps, -1)), _unescape(F.element_at(steps, -2))
@@ -99,41 +132,50 @@ def _deal_lines(text: DataFrame) -> DataFrame:
 
 
 def _count_starts(dealt: DataFrame) -> DataFrame:
-    """Work out, within each split, the quoting and the number of records started at every line."""
-    value, continues = F.col("value"), ~F.col("closes").eqNullSafe(False)
-    # A line that can't continue an open field starts afresh, so a cut-off record spoils only itself.
+    """Work out, within each split, the quoting and the number of records started at every line.
+
+    The lines after a split's last quote are its tail. They are taken to continue an open field, and are also
+    counted on their own, in case a later split shows that the field is never closed.
+    """
+    value, in_split = F.col("value"), Window.partitionBy("task", *_SPLIT).orderBy("line")
+    continues, in_tail = ~F.col("closed_ahead").eqNullSafe(False), F.isnull("closed_ahead")
     still_open = F.when(continues, csv_text.ends_in_quotes(F.concat(F.lit('"'), value)))
     lines = (
         dealt.withColumn("closes", csv_text.closes_quotes(value))
+        .withColumn("closed_ahead", F.coalesce("closes", F.expr("lead(closes) IGNORE NULLS").over(in_split)))
         .withColumn(_OPEN[False], csv_text.ends_in_quotes(value))
         .withColumn(_OPEN[True], still_open.otherwise(F.col(_OPEN[False])))
     )
-    in_split = Window.partitionBy("task", *_SPLIT).orderBy("line")
-    starts = {
-        _STARTED[inside]: ~(F.lag(_OPEN[inside], default=inside).over(in_split) & continues) for inside in _OPEN
-    }
-    counts = {name: F.count_if(name).over(_running(in_split)) for name in starts}
+    marks = {"tail_lines": in_tail, "tail_blanks": in_tail & _is_blank(value)}
+    for inside in _OPEN:
+        starts = ~(F.lag(_OPEN[inside], default=inside).over(in_split) & continues)
+        marks |= {_STARTED[inside]: starts, _BLANK[inside]: starts & _is_blank(value)}
     alone = {_ALONE[inside]: F.col(_STARTED[inside]) & ~F.col(_OPEN[inside]) for inside in _OPEN}
-    return _chain_quoting(lines, in_split).withColumns(starts).withColumns(alone).withColumns(counts)
+    counts = {name: F.count_if(name).over(_running(in_split)) for name in marks}
+    marked = _chain_quoting(lines, in_split).withColumns(marks).withColumn("is_blank", _is_blank(value))
+    return marked.withColumns(alone).withColumns(counts).drop("closes", "task")
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it begins inside quotes, and how many records of its file precede it."""
-    at_last_line = [F.max_by(name, "line").alias(name) for name in (*_OPEN.values(), *_STARTED.values())]
-    first_quote = F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("line")))
-    splits = lines.groupBy(*_SPLIT).agg(*at_last_line, first_quote.alias("closes"))
+    """One row per split: whether it begins inside quotes, whether its last field is ``cut_off``, and what precedes it."""
+    figures = (*_OPEN.values(), *_STARTED.values(), *_BLANK.values(), "tail_lines", "tail_blanks")
+    at_last_line = [F.max_by(name, "line").alias(name) for name in figures]
+    at_first_line = [F.min_by(name, "line").alias(name) for name in ("closed_ahead", "is_blank")]
+    splits = lines.groupBy(*_SPLIT).agg(*at_last_line, *at_first_line).withColumn("file_name", _file_name(F.col("path")))
 
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_SPLIT)
-    from_the_end = Window.partitionBy("file_name").orderBy(F.desc("split_no"))
-    # A quote that is never closed ends with its split, instead of making one record of the rest of the file.
-    gets_closed = F.last("closes", ignorenulls=True).over(_running(from_the_end)).eqNullSafe(True)
+    tail_is_closed = F.expr("lead(closed_ahead) IGNORE NULLS").over(in_file).eqNullSafe(True)
+    filled = F.col("records") - _so_far(_BLANK, "tail_blanks")
+    header = ((F.col("split_no") == 1) & ~F.col("is_blank")).cast("int")
     return (
-        _chain_quoting(splits.withColumn("file_name", file_name(F.col("path"))), in_file)
+        _chain_quoting(splits, in_file)
         .withColumn("split_no", F.row_number().over(in_file))
-        .withColumn("begins_inside", F.lag(_OPEN[False], default=False).over(in_file) & gets_closed)
-        .withColumn("records", _as_entered(_STARTED))
+        .withColumn("begins_inside", F.lag(_OPEN[False], default=False).over(in_file))
+        .withColumn("cut_off", F.col(_OPEN[False]) & ~tail_is_closed)
+        .withColumn("records", _so_far(_STARTED, "tail_lines"))
         .withColumn("records_before", F.sum("records").over(_running(in_file)) - F.col("records"))
-        .select(*_SPLIT, "file_name", "split_no", "begins_inside", "records_before")
+        .withColumn("data_before", F.sum(filled - header).over(_running(Window.orderBy("file_name", "split_no"))) - filled)
+        .select(*_SPLIT, "file_name", "split_no", "begins_inside", "cut_off", "records_before", "data_before")
     )
 
 
@@ -157,5 +199,14 @@ def _as_entered(cases: dict[bool, str]) -> Column:
     return F.when(F.col("begins_inside"), F.col(cases[True])).otherwise(F.col(cases[False]))
 
 
+def _so_far(counts: dict[bool, str], in_tail: str) -> Column:
+    """A count of records up to a line. After a field that is cut off, every line of the tail is one."""
+    return _as_entered(counts) + F.when(F.col("cut_off"), F.col(in_tail)).otherwise(0)
+
+
+def _is_blank(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
 def _running(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

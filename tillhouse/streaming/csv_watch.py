@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.actions import with_retries
-from tillhouse.folders import Scratch, escape_glob
-from tillhouse.plans.csv_import import IMPORTED_FILES, import_records
-from tillhouse.sinks.tables import numbered_part
+from tillhouse.folders import escape_glob, find
+from tillhouse.plans.csv_import import import_files
 from tillhouse.sources import drop_folder
 from tillhouse.sources.stores import ParquetStore
 from tillhouse.sources.topics import ANY_FILE_AGE
@@ -24,7 +23,8 @@ class DropFolderStream(StreamJob):
     """Appends each valid sales file to staging exactly once, across restarts. Files must arrive whole.
 
     The stream carries only the paths of new files, ``files_per_batch`` at most. The batch import then reads
-    them, so a large file is still split over tasks and still accepted or refused as a whole.
+    them, so a large file is still split over tasks and still accepted or refused as a whole. Spark doesn't
+    announce names that start with ``_`` or ``.``; these are looked for at every start and with every batch.
     """
 
     def __init__(self, folder: str, staging: ParquetStore, files_per_batch: int = 1000):
@@ -35,21 +35,14 @@ class DropFolderStream(StreamJob):
             .load(f"{escape_glob(folder)}/{drop_folder.SALES_FILE_PATTERN}")
         )
         whole_file = F.regexp_replace("path", rf"(/{drop_folder.PARTS_PREFIX}[^/]*)/[^/]*\z", "$1")
-        name = drop_folder.file_name(F.col("_metadata.file_path"))
-        super().__init__(listing.select(whole_file.alias("path"), name.alias("file_name")), staging.folder)
-        self.staging = staging
+        super().__init__(listing.select(whole_file.alias("path")), staging.folder)
+        self.drop_folder, self.staging = folder, staging
 
     def _writer(self) -> DataStreamWriter:
-        self._require_checkpoint_for(self.staging.appended(IMPORTED_FILES).path)
-        return self.stream.writeStream.foreachBatch(
-            lambda arrivals, batch_id: with_retries(partial(self._import, arrivals, batch_id))
-        )
+        self._import([])
+        return self.stream.writeStream.foreachBatch(lambda batch, _: self._import(row.path for row in batch.collect()))
 
-    def _import(self, arrivals: DataFrame, batch_id: int) -> None:
-        # The parts of one file may be announced over several batches; the first of them imports it all.
-        unseen = arrivals.join(self.staging.appended(IMPORTED_FILES).read(), "file_name", "left_anti")
-        paths = sorted({arrival.path for arrival in unseen.collect()})
-        if paths:
-            with Scratch(self.spark) as scratch:
-                records = drop_folder.read_records(self.spark, paths, scratch)
-                import_records(records, self.staging, f"batch-{numbered_part(batch_id)}", scratch)
+    def _import(self, announced: Iterable[str]) -> None:
+        hidden = filter(drop_folder.is_hidden, find(self.spark, self.drop_folder, drop_folder.SALES_FILE_PATTERN))
+        if paths := sorted({*announced, *hidden}):
+            with_retries(partial(import_files, paths, self.staging))
