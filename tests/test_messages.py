@@ -4,13 +4,14 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import frame, payload, values
 from tillhouse.model import MESSAGES
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.messages import dead_letters, faulty_fields, parse_sales, read_fields
 from tillhouse.quality.audits import coercions, stale_suppliers
-from tillhouse.sources.topics import from_kafka_records, to_kafka_records
+from tillhouse.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
 
 
 def messages(spark, payloads):
@@ -100,7 +101,7 @@ def test_kafka_records_get_unique_positions_in_partition_order(spark):
     assert sent.key == "7"
     rows = [(partition, offset, datetime(2024, 1, 1), sent.value.encode()) for partition in (0, 1) for offset in (0, 1)]
     records = literal_rows(spark, rows, "partition int, offset long, timestamp timestamp, value binary")
-    received = from_kafka_records(records).collect()
+    received = from_kafka_records(records, "offset").collect()
     assert len({row.seq for row in received}) == 4 and received[0].seq < received[1].seq
     assert {row.payload for row in received} == {'{"é": 1}'}
 
@@ -108,5 +109,23 @@ def test_kafka_records_get_unique_positions_in_partition_order(spark):
 def test_published_order_survives_kafka_and_a_retried_send(spark):
     published = literal_rows(spark, [(2, "later"), (1, "earlier"), (2, "later")], "message_no long, payload string")
     as_stored = "*", "0 as partition", "monotonically_increasing_id() as offset", "current_timestamp() as timestamp"
-    received = from_kafka_records(to_kafka_records(published, after=10**18).selectExpr(*as_stored))
+    received = from_kafka_records(to_kafka_records(published, after=10**18).selectExpr(*as_stored), "published")
     assert values(received, "seq", "payload") == {(10**18 + 1, "earlier"): 1, (10**18 + 2, "later"): 2}
+
+
+def test_a_topic_with_two_kinds_of_sender_is_ordered_by_offset_or_refused(spark):
+    own = to_kafka_records(literal_rows(spark, [(1, "earlier")], "message_no long, payload string"), after=10**18)
+    foreign = literal_rows(spark, [("later", 1)], "value string, offset long")
+    records = own.selectExpr("*", "0 AS offset").unionByName(foreign, allowMissingColumns=True)
+    records = records.selectExpr("*", "0 AS partition", "current_timestamp() AS timestamp")
+    assert [row.payload for row in sorted(from_kafka_records(records, "offset").collect())] == ["earlier", "later"]
+    with pytest.raises(PySparkException, match="offset 1 has no published position"):
+        from_kafka_records(records, "published").collect()
+
+
+def test_a_kafka_topic_reads_from_the_start_and_writes_durably_unless_told_otherwise(spark):
+    topic = KafkaTopic(spark, "broker.example:9092", "sales", {"kafka.retries": "9", "minPartitions": "500"})
+    connection = {"kafka.bootstrap.servers": "broker.example:9092", **topic.options}
+    reading = {"subscribe": "sales", "startingOffsets": "earliest", "includeHeaders": "true"}
+    assert topic.reader_options() == connection | reading
+    assert topic.writer_options() == connection | {"topic": "sales", "kafka.acks": "all"}

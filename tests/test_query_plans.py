@@ -53,6 +53,10 @@ def test_filters_reach_the_scan(plan_of, name, condition):
     assert re.search(condition, plan_of(name))
 
 
+def test_quantiles_leave_the_scan_its_own_parallelism(plan_of):
+    assert "Coalesce" not in plan_of("order_value_quantiles")
+
+
 @pytest.mark.parametrize(("name", "parser"), [("load_report", "from_csv("), ("stale_product_suppliers", '"seal"')])
 def test_a_row_is_parsed_once_however_many_filters_follow(plan_of, name, parser):
     assert plan_of(name).count(parser) == 1

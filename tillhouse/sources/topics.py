@@ -14,11 +14,11 @@ from tillhouse import folders
 from tillhouse.model import MESSAGES
 from tillhouse.operators.frames import named
 from tillhouse.operators.numbering import greatest_id
-from tillhouse.operators.sizes import spread_if_small
 
 # Spark skips files a week older than the newest it has seen; a late delivery must not be skipped.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+KAFKA_ORDERS = ("published", "offset")
 _MAX_KAFKA_PARTITIONS = 2**16
 _SEQ_HEADER = "tillhouse-seq"
 
@@ -47,8 +47,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream takes a single file only when it is named by a pattern, which the braces make of the path.
         parent, slash, name = folders.escape_glob(self.path.rstrip("/")).rpartition("/")
-        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
-        return spread_if_small(messages, "seq", folders.stored_bytes(self.spark, self.path))
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages after those already there. Their other columns are stored along."""
@@ -63,43 +62,54 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector on the class path."""
+    """A Kafka topic; needs Spark's Kafka connector on the class path. For ``order``, see ``from_kafka_records``."""
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    order: str = "published"
 
     def stream(self) -> DataFrame:
-        settings = {
+        records = self.spark.readStream.format("kafka").options(**self.reader_options()).load()
+        return from_kafka_records(records, self.order)
+
+    def publish(self, messages: DataFrame) -> None:
+        """Positions go on from the clock's nanoseconds, and so follow those of any run that has ended."""
+        to_kafka_records(messages, after=time.time_ns()).write.format("kafka").options(**self.writer_options()).save()
+
+    def reader_options(self) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "includeHeaders": True,
+            "includeHeaders": "true",
             # However few partitions the topic has, every core gets a range of offsets to parse.
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
-            **self._connection(),
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**settings).load())
-
-    def publish(self, messages: DataFrame) -> None:
-        """Positions go on from the clock's nanoseconds, and so follow those of any run that has ended."""
-        settings = {"topic": self.name, "kafka.acks": "all", "kafka.retries": "3", **self._connection()}
-        to_kafka_records(messages, after=time.time_ns()).write.format("kafka").options(**settings).save()
 
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+    def writer_options(self) -> dict[str, str]:
+        delivery = {"kafka.acks": "all", "kafka.retries": "3"}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **delivery, **self.options}
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records.
+def from_kafka_records(records: DataFrame, order: str) -> DataFrame:
+    """Messages from Kafka records. A topic has one order, as the two kinds of position can't be compared.
 
-    ``seq`` is the position that ``to_kafka_records`` gave a message. For other senders it is made from the
-    offset, is unique in the topic and keeps each partition's order.
+    In ``"published"`` order, ``seq`` is the position that ``to_kafka_records`` gave a message, and a record from
+    another sender stops the job. In ``"offset"`` order, it is made from the offset, whoever the sender: unique in
+    the topic, and rising within each partition.
     """
-    seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
-    if "headers" in records.columns:
+    if order == "offset":
+        seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    elif order == "published":
         header = F.get(F.filter("headers", lambda header: header["key"] == _SEQ_HEADER), 0)
-        seq = F.coalesce(header["value"].cast("string").try_cast("bigint"), seq)
+        refusal = "Partition %d, offset %d has no published position. Read this topic in offset order."
+        position = header["value"].cast("string").try_cast("bigint")
+        seq = F.coalesce(position, F.raise_error(F.format_string(refusal, "partition", "offset")))
+    else:
+        raise ValueError(f"The order of a topic is one of {KAFKA_ORDERS}, not {order!r}.")
     return records.select(*named(seq=seq, sent_at=F.col("timestamp"), payload=F.col("value").cast("string")))
 
 
