@@ -1,5 +1,7 @@
 """Streaming jobs over several batches, out of order, and through stops. Bad payloads are made up for the tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,13 +10,13 @@ from tests.support import assert_matches_definition, frame, payload, sale, send,
 from tillhouse.model import CUSTOMERS, STAGING, STREAM_KEYED
 from tillhouse.operators.messages import parse_sales
 from tillhouse.plans.incremental import extend_dimensions
-from tillhouse.sinks.tables import AppendTable
+from tillhouse.sinks.tables import AppendTable, KeyedTable
 from tillhouse.sources.stores import ParquetStore
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import marts, star
 from tillhouse.streaming.handover import TableHandover
 from tillhouse.streaming.jobs import AppendJob, RunningRanking, RunningTotal
-from tillhouse.streaming.lookups import PendingFactStream
+from tillhouse.streaming.lookups import KeyIndex, PendingFactStream
 
 
 @pytest.fixture
@@ -43,12 +45,6 @@ def test_the_star_does_not_depend_on_batches_or_their_order(shuffled, data_dir,
     assert_matches_definition(facts, "stream_star_schema", data_dir, [*others.split(), "sale_day_of_week"])
 
 
-def test_the_store_mart_counts_a_customer_once_across_batches(shuffled, data_dir, tmp_path):
-    job = marts.StoreMartStream(shuffled, str(tmp_path / "job"))
-    job.catch_up()
-    assert_matches_definition(job.read(), "stream_store_mart", data_dir)
-
-
 def test_a_handover_does_not_depend_on_batches(spark, shuffled, data_dir, tmp_path):
     job = TableHandover(shuffled, str(tmp_path / "job"), CUSTOMERS)
     job.seed(ParquetStore(spark, data_dir).read(CUSTOMERS))
@@ -56,11 +52,16 @@ def test_a_handover_does_not_depend_on_batches(spark, shuffled, data_dir, tmp_pa
     assert_matches_definition(job.read(), "stream_customer_merge", data_dir)
 
 
+def best_sellers(stream, folder, count=10):
+    return RunningRanking(marts.product_totals(stream), folder, star.PRODUCT.key, "total_quantity", count)
+
+
 RUNNING = {
     "stream_monthly_trends": lambda stream, folder: RunningTotal(marts.monthly_trends(stream), folder, ["year_month"]),
     "stream_progress": lambda stream, folder: RunningTotal(marts.daily_progress(stream), folder, ["sent_day"]),
     "stream_drop_resends": lambda stream, at: RunningTotal(marts.distinct_sales(stream), at, ["payload_digest"]),
-    "stream_top_products": lambda stream, folder: RunningRanking(marts.best_sellers(stream), folder),
+    "stream_top_products": best_sellers,
+    "stream_store_mart": lambda stream, folder: RunningTotal(marts.store_totals(stream), folder, star.STORE.key),
 }
 
 
@@ -124,6 +125,66 @@ def test_a_message_counts_once_through_a_crash_a_redelivery_and_a_lost_checkpoin
     assert values(job.dead_letters.read(), "seq", "payload") == {(22, "garbled"): 1}
 
 
+@pytest.fixture
+def whole_reads(monkeypatch):
+    """The keyed tables that are read whole from now on."""
+    tables, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table: tables.append(table) or read(table))
+    return tables
+
+
+@pytest.mark.parametrize("customers", [100, 1000])
+def test_a_batch_costs_what_it_changes_however_large_the_dimension(spark, tmp_path, whole_reads, customers):
+    for seqs in (range(customers), range(10_000, 10_005)):
+        send(tmp_path / "topic", {seq: f'{{"customer_email": "{seq % 10_000}"}}' for seq in seqs})
+        job = star.DimensionStream(stream_of(spark, tmp_path), str(tmp_path / "job"), [star.CUSTOMER])
+        query = job.start()
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, whole_reads) == (customers, 5, [])
+    assert values(job.tables[star.CUSTOMER].changed_by(1), "customer_id") == {(seq,): 1 for seq in range(5)}
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "dead_letters", "dim_customer"}
+
+
+def test_a_new_checkpoint_starts_from_the_tables_when_old_messages_are_gone(spark, tmp_path):
+    for seq, supplier in enumerate(["first", "second"]):
+        send(tmp_path / supplier, {seq: payload(supplier_name=supplier, product_color=supplier)})
+        job = star.DimensionStream(FolderTopic(spark, str(tmp_path / supplier)).stream(), str(tmp_path), [star.PRODUCT])
+        job.checkpoint += supplier
+        job.catch_up()
+    products = job.tables[star.PRODUCT].read()
+    assert values(products, "product_id", "supplier_name", "product_color") == {(0, "first", "second"): 1}
+
+
+def test_all_products_are_ranked_again_only_when_a_leader_falls(spark, tmp_path, whole_reads):
+    batches = [({"a": 5, "b": 4, "c": 3}, "ab", 0), ({"a": 1, "d": 9}, "ad", 0), ({"d": -9}, "ab", 1)]
+    for number, (units, leaders, reads) in enumerate(batches):
+        sales = [payload(product_name=name, sale_quantity=quantity) for name, quantity in units.items()]
+        send(tmp_path / "topic", dict(enumerate(sales, 10 * number)))
+        job = best_sellers(stream_of(spark, tmp_path), str(tmp_path / "job"), count=2)
+        job.catch_up()
+        assert (sorted(row.product_name for row in job.read().collect()), len(whole_reads)) == (list(leaders), reads)
+
+
+def test_a_small_batch_cuts_each_key_index_down_before_any_shuffle(spark, data_dir, scratch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    sales = scratch.table(frame(spark, STAGING, [sale()] * 5).withColumnRenamed("id", "seq"))
+    looked_up = KeyIndex(ParquetStore(spark, data_dir), scratch.table).look_up(sales)
+    plan = looked_up._jdf.queryExecution().executedPlan().toString()
+    cut_where_read = r"BroadcastHashJoin .*LeftSemi.*\n(?:.*Filter .*\n)?.*FileScan parquet \[\S*,(\w+_id)#"
+    assert sorted(re.findall(cut_where_read, plan)) == sorted(dim.id_column for dim in STREAM_KEYED)
+
+
+def test_a_stream_opened_on_a_small_topic_still_reads_a_large_batch_in_all_its_splits(spark, tmp_path):
+    send(tmp_path / "topic", {seq: f"{seq**9:x}" * 2 for seq in range(25_000)})
+    stream, tasks = stream_of(spark, tmp_path), []
+    for file in range(1, 12):
+        send(tmp_path / "topic", {-file: payload()})
+    writer = stream.writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert tasks == [spark.read.parquet(str(tmp_path / "topic")).rdd.getNumPartitions()]
+
+
 def test_strict_dimensions_take_only_complete_messages(spark, tmp_path):
     refused = payload(customer_last_name="refused", product_reviews=2.0)
     send(tmp_path / "topic", {1: payload(customer_last_name="accepted"), 2: refused, 3: "garbled"})

@@ -43,7 +43,6 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
         expected |= changes
         assert values(table.read()) == dict.fromkeys(expected.items(), 1)
     assert len(list(tmp_path.glob("snapshots/*"))) == 2
-    assert values(table.read(matching=pairs(spark, [("a", 0)]).select("key"))) == {("a", expected["a"]): 1}
     with pytest.raises(ValueError, match="older than the table"):
         table.put(3, pairs(spark, []))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_text
 from tillhouse.functions.keys import is_complete
 from tillhouse.model import FIELDS, SALE_COLUMNS, STREAM_KEY_FIELDS
-from tillhouse.operators.frames import with_costly_struct
+from tillhouse.operators.frames import with_costly_columns, with_costly_struct
 
 # The fields that a message may lack and still pass the strict check.
 OPTIONAL_FIELDS = (
@@ -47,6 +47,14 @@ def _readers(names: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
     return json_text.read_object(F.col("payload"), fields), values
 
 
+def refuse(read: DataFrame, reason: str, fields: Column) -> DataFrame:
+    """Give a ``fault`` to the well-formed messages too, if their array of offending ``fields`` names any."""
+    refusal = F.when(F.size(fields) > 0, F.concat(F.lit(f"{reason}: "), F.array_join(fields, ", ")))
+    # Pushed below the fields, a filter on so many of them would keep the optimizer busy for hours.
+    judged = with_costly_columns(read, _fault=F.coalesce("fault", refusal))
+    return judged.drop("fault").withColumnRenamed("_fault", "fault")
+
+
 def well_formed(read: DataFrame) -> DataFrame:
     """The sales among the output of ``read_fields``."""
     return read.where(F.col("fault").isNull()).drop("fault")

@@ -1,12 +1,13 @@
 """Parquet tables for jobs that may be retried, replayed or stopped at any point.
 
-Plain Parquet has neither transactions nor updates. These two classes get by without: every write goes to
+Plain Parquet has neither transactions nor updates. These classes get by without: every write goes to
 a new folder and counts only once Spark has marked that folder complete. Nothing is ever overwritten,
 renamed or deleted, so they are as safe on an object store as on HDFS. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -43,13 +44,13 @@ class AppendTable:
     def __contains__(self, part: str) -> bool:
         return part in self._folders
 
-    def append(self, part: str, rows: DataFrame) -> None:
+    def append(self, part: str, rows: DataFrame, *partition_by: str) -> None:
         """Store the rows under this name, unless a part of that name is already there."""
         if not re.fullmatch(r"[\w.-]+", part, re.ASCII):
             raise ValueError(f"A part is named with letters, digits, '_', '.' and '-', not {part!r}.")
         if part not in self:
             folder = f"{self.path}/part={part}/attempt={uuid.uuid4().hex}"
-            rows.to(self.schema).write.options(**_MARK_SUCCESS).parquet(folder)
+            rows.to(self.schema).write.options(**_MARK_SUCCESS).parquet(folder, partitionBy=partition_by or None)
             self._folders[part] = folder
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
@@ -63,6 +64,41 @@ def numbered_part(number: int) -> str:
     return f"{number:010d}"
 
 
+class SeqRange(NamedTuple):
+    """The least and the greatest ``seq`` of a batch."""
+
+    low: int
+    high: int
+
+
+class MessageTable(AppendTable):
+    """A table with at most one row per message, whether Spark replays a batch or the topic delivers it again.
+
+    A part is named ``<number>_<least seq>_<greatest seq>``. Only the parts whose range meets a batch's are searched
+    for its messages, which for a topic read in order is none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        super().__init__(spark, path, schema)
+        self._greatest = max((self._range_of(part).high for part in self._folders), default=-math.inf)
+
+    def add(self, rows: DataFrame, seqs: SeqRange) -> None:
+        """Store the rows whose ``seq`` the table lacks."""
+        self.append(f"{numbered_part(len(self._folders))}_{seqs.low}_{seqs.high}", self.unseen(rows, seqs))
+        self._greatest = max(self._greatest, seqs.high)
+
+    def unseen(self, rows: DataFrame, seqs: SeqRange) -> DataFrame:
+        if seqs.low > self._greatest:
+            return rows
+        ranges = {part: self._range_of(part) for part in self._folders}
+        overlapping = [part for part, (low, high) in ranges.items() if low <= seqs.high and seqs.low <= high]
+        return rows.join(self.read(overlapping).where(F.col("seq").between(*seqs)).select("seq"), "seq", "left_anti")
+
+    @staticmethod
+    def _range_of(part: str) -> SeqRange:
+        return SeqRange(*map(int, part.split("_")[1:]))
+
+
 class _Layer(NamedTuple):
     """The rows of one version (level 0), or a snapshot of several layers of the level below."""
 
@@ -87,45 +123,45 @@ class KeyedTable:
         stored = schema.toNullable().add(_VERSION, T.LongType())
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
+        self._layers: list[_Layer] = []
+        versions = [_Layer(int(part), 0) for part in self._changes.parts]
+        for layer in sorted(versions + [_Layer(*map(int, part.split("-"))) for part in self._snapshots.parts]):
+            self._lay(layer)
 
     def __contains__(self, version: int) -> bool:
         return numbered_part(version) in self._changes
 
     @property
     def next_version(self) -> int:
-        return max(map(int, self._changes.parts), default=-1) + 1
+        return self._layers[-1].last_version + 1 if self._layers else 0
 
     def put(self, version: int, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Putting a stored version again changes nothing."""
-        if version not in self and version < self.next_version:
-            raise ValueError(f"Version {version} is older than the table, which expects {self.next_version}.")
-        self._changes.append(numbered_part(version), rows.withColumn(_VERSION, F.lit(version)))
-        while True:
-            layers = self._layers()
-            peers = [layer for layer in layers if layer.level == layers[-1].level]
-            if len(peers) < self.fold_every:
-                return
-            self._snapshots.append(_Layer(peers[-1].last_version, peers[-1].level + 1).part, self._combine(peers))
+        if version not in self:
+            if version < self.next_version:
+                raise ValueError(f"Version {version} is older than the table, which expects {self.next_version}.")
+            self._changes.append(numbered_part(version), rows.withColumn(_VERSION, F.lit(version)))
+            self._lay(_Layer(version, 0))
+        while len(peers := [each for each in self._layers if each.level == self._layers[-1].level]) >= self.fold_every:
+            snapshot = _Layer(peers[-1].last_version, peers[-1].level + 1)
+            self._snapshots.append(snapshot.part, self._combine(peers))
+            self._lay(snapshot)
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows as one version wrote them."""
         return self._changes.read([numbered_part(version)]).drop(_VERSION)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those equal to some row of ``matching`` in all of its columns.
-
-        Those columns must never change for a key.
-        """
-        return self._combine(self._layers(), matching).drop(_VERSION)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(self._layers).drop(_VERSION)
 
-    def _combine(self, layers: Sequence[_Layer], matching: DataFrame | None = None) -> DataFrame:
+    def _combine(self, layers: Sequence[_Layer]) -> DataFrame:
         """Each key's latest row. The oldest layer holds the bulk, so it is only filtered and never regrouped."""
 
         def scan(chosen: Sequence[_Layer]) -> DataFrame:
             rows = self._changes.read(layer.part for layer in chosen if not layer.level)
-            if folded := [layer.part for layer in chosen if layer.level]:
-                rows = rows.union(self._snapshots.read(folded))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            folded = [layer.part for layer in chosen if layer.level]
+            return rows.union(self._snapshots.read(folded)) if folded else rows
 
         base = scan(layers[:1])
         if len(layers) < 2:
@@ -136,11 +172,6 @@ class KeyedTable:
         untouched = base.select("*", key).join(newer.select("_key"), "_key", "left_anti").drop("_key")
         return untouched.unionByName(latest)
 
-    def _layers(self) -> list[_Layer]:
-        """The layers that no snapshot has taken in, oldest first."""
-        stored = [_Layer(int(part), 0) for part in self._changes.parts]
-        stored += [_Layer(*map(int, part.split("-"))) for part in self._snapshots.parts]
-        current: list[_Layer] = []
-        for layer in sorted(stored):
-            current = [*(older for older in current if older.level >= layer.level), layer]
-        return current
+    def _lay(self, layer: _Layer) -> None:
+        """Put a layer on top of the current ones, in place of those that it has taken in."""
+        self._layers = [*(older for older in self._layers if older.level >= layer.level), layer]

@@ -1,8 +1,7 @@
-"""What the streaming jobs have in common, and the three ways they keep their tables.
+"""What the streaming jobs have in common, and the ways they keep their tables.
 
-``AppendJob`` writes each message's rows once. ``RunningTotal`` aggregates in Spark's state store.
-``InboxJob`` is for jobs that must consult the tables they write. None uses a watermark: a late sale counts
-like any other.
+``AppendJob`` writes each message's rows once. The others keep what they must remember in Spark's state store, so
+a batch reads and writes only the keys it has. None uses a watermark: a late sale counts like any other.
 """
 
 from __future__ import annotations
@@ -17,10 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse import folders
 from tillhouse.actions import with_retries
-from tillhouse.model import BIGINT, TEXT, sale_types, schema_of
-from tillhouse.operators.messages import read_fields
 from tillhouse.session import temporary_settings
-from tillhouse.sinks.tables import AppendTable, KeyedTable, numbered_part
+from tillhouse.sinks.tables import AppendTable, KeyedTable, SeqRange, numbered_part
 
 # State that grows with the number of keys lives on the executors' disks and is checkpointed as changes.
 _STATE_ON_DISK = {
@@ -68,8 +65,8 @@ class AppendJob(StreamJob):
         return self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/table")
 
 
-class _AggregateJob(StreamJob):
-    """A job whose stream is an aggregate.
+class AggregateJob(StreamJob):
+    """A job that aggregates in the state store.
 
     With ``few_groups``, such as months, its state takes only a few partitions however large the cluster is.
     Otherwise the state is kept off the heap, unless the session has chosen a state store.
@@ -80,13 +77,12 @@ class _AggregateJob(StreamJob):
         self.few_groups = few_groups
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        self._require_checkpoint_for(f"{self.folder}/table")
         on_disk = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         with temporary_settings(self.spark, _SMALL_STATE if self.few_groups else on_disk):
             return super().start(every)
 
 
-class RunningTotal(_AggregateJob):
+class RunningTotal(AggregateJob):
     """Keeps a streaming aggregate in a keyed table. Each batch writes only the groups it changed."""
 
     def __init__(self, aggregate: DataFrame, folder: str, key: Sequence[str], few_groups: bool = False):
@@ -94,6 +90,7 @@ class RunningTotal(_AggregateJob):
         self.table = KeyedTable(self.spark, f"{folder}/table", aggregate.schema, key)
 
     def _writer(self) -> DataStreamWriter:
+        self._require_checkpoint_for(f"{self.folder}/table")
         return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
@@ -105,20 +102,30 @@ class RunningTotal(_AggregateJob):
         return self.table.read()
 
 
-class RunningRanking(_AggregateJob):
-    """Keeps the leaders of a streaming aggregate. Each batch writes the ranking as it then stands."""
+class RunningRanking(RunningTotal):
+    """Also writes, after each batch, the ``count`` groups that are greatest in the column ``by``. Ties go by key.
 
-    def __init__(self, ranking: DataFrame, folder: str):
-        super().__init__(ranking, folder)
-        self.history = AppendTable(self.spark, f"{folder}/table", ranking.schema)
+    A group that a batch leaves alone can overtake only a leader that falls. So unless one does, the leaders are
+    ranked against the changed groups and not against all.
+    """
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("complete").foreachBatch(self._store)
+    def __init__(self, aggregate: DataFrame, folder: str, key: Sequence[str], by: str, count: int = 10):
+        super().__init__(aggregate, folder, key)
+        self.by, self.count = by, count
+        self.history = AppendTable(self.spark, f"{folder}/rankings", aggregate.schema.toNullable())
 
-    def _store(self, ranking: DataFrame, batch_id: int) -> None:
-        if numbered_part(batch_id) in self.history:
-            _advance_state(ranking)
-        with_retries(partial(self.history.append, numbered_part(batch_id), ranking))
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        super()._store(changed, batch_id)
+        with_retries(partial(self._rank, batch_id))
+
+    def _rank(self, batch_id: int) -> None:
+        key, leaders, changed = self.table.key, self.read(), self.table.changed_by(batch_id)
+        moved = changed.join(leaders.select(*key, F.col(self.by).alias("_before")), key)
+        if moved.where(F.col(self.by) < F.col("_before")).isEmpty():
+            contenders = leaders.join(moved, key, "left_anti").unionByName(changed)
+        else:
+            contenders = self.table.read()
+        self.history.append(numbered_part(batch_id), contenders.orderBy(F.desc(self.by), *key).limit(self.count))
 
     def read(self) -> DataFrame:
         return self.history.read(self.history.parts[-1:])
@@ -129,62 +136,7 @@ def _advance_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-class InboxJob(StreamJob):
-    """Lands new messages, parsed, in an ``inbox`` table and applies them from there as numbered loads.
-
-    Messages are parsed once however many tables they feed, and each step reads only its own columns. The
-    inbox also knows every ``seq`` it has had. So a message counts once whether Spark replays its batch,
-    the topic delivers it again, or the checkpoint is lost and the whole topic is read anew.
-    """
-
-    def __init__(self, messages: DataFrame, folder: str, fields: Sequence[str], **more_columns):
-        super().__init__(messages, folder)
-        self.fields = list(dict.fromkeys(fields))
-        schema = schema_of(seq=BIGINT, fault=TEXT, payload=TEXT, **sale_types(self.fields), **more_columns)
-        self.inbox = AppendTable(self.spark, f"{folder}/inbox", schema)
-
-    @abstractmethod
-    def apply(self, load: int, messages: DataFrame) -> None:
-        """Bring the tables up to date with one load. Must be safe to repeat."""
-
-    def parse(self, batch: DataFrame) -> DataFrame:
-        """The inbox rows of a batch. Only malformed messages keep their payload."""
-        malformed = F.col("fault").isNotNull()
-        return read_fields(batch, self.fields).withColumn("payload", F.when(malformed, F.col("payload")))
-
-    def process(self, batch: DataFrame) -> None:
-        """Take in a batch of raw messages."""
-        if with_retries(partial(self._land, batch)):
-            self._apply_last_load()
-
-    def _writer(self) -> DataStreamWriter:
-        # Loads are applied one after the other, so a stop can have left only the last one unfinished.
-        if self.inbox.parts:
-            self._apply_last_load()
-        raw = self.stream.select("seq", "payload")
-        return raw.writeStream.foreachBatch(lambda batch, _: self.process(batch))
-
-    def _land(self, batch: DataFrame) -> bool:
-        """Store the batch's unseen messages as the next load, if there are any.
-
-        A load is named ``<number>_<least seq>_<greatest seq>``. Only loads whose range meets the batch's
-        are searched for repeats, which for a topic read in order is none.
-        """
-        low, high, repeats = batch.agg(F.min("seq"), F.max("seq"), F.count("*") - F.count_distinct("seq")).first()
-        if low is None:
-            return False
-        if repeats:
-            batch = batch.dropDuplicates(["seq"])
-        ranges = {part: [int(bound) for bound in part.split("_")[1:]] for part in self.inbox.parts}
-        overlapping = [part for part, (first, last) in ranges.items() if first <= high and low <= last]
-        if overlapping:
-            seen = self.inbox.read(overlapping).where(F.col("seq").between(low, high))
-            batch = batch.join(seen, "seq", "left_anti")
-            if batch.isEmpty():
-                return False
-        self.inbox.append(f"{numbered_part(len(ranges))}_{low}_{high}", self.parse(batch))
-        return True
-
-    def _apply_last_load(self) -> None:
-        loads = self.inbox.parts
-        with_retries(partial(self.apply, len(loads) - 1, self.inbox.read(loads[-1:])))
+def once_each(messages: DataFrame) -> tuple[DataFrame, SeqRange | None]:
+    """A batch without the messages that it holds twice, and the range of their positions unless it is empty."""
+    low, high, repeats = messages.agg(F.min("seq"), F.max("seq"), F.count("*") - F.count_distinct("seq")).first()
+    return messages.dropDuplicates(["seq"]) if repeats else messages, None if low is None else SeqRange(low, high)

@@ -7,16 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.actions import concurrently
-from tillhouse.folders import Scratch, materialize, work_folder
+from tillhouse.actions import concurrently, with_retries
+from tillhouse.folders import Scratch, keep
 from tillhouse.functions.keys import is_complete
 from tillhouse.model import BIGINT, STREAM_KEYED, TEXT, Dimension, sale_types, schema_of
 from tillhouse.operators.joins import Lookup, look_up
-from tillhouse.operators.messages import FACT_KEY_FIELDS, well_formed
-from tillhouse.sinks.tables import AppendTable, numbered_part
+from tillhouse.operators.messages import FACT_KEY_FIELDS, parse_sales
+from tillhouse.sinks.tables import MessageTable, SeqRange
 from tillhouse.sources.stores import Source
-from tillhouse.streaming.jobs import InboxJob
+from tillhouse.streaming.jobs import StreamJob, once_each
 from tillhouse.streaming.star import MEASURES
 
 _FIELDS = (*FACT_KEY_FIELDS, *MEASURES)
@@ -24,7 +25,7 @@ _FACT = schema_of(
     seq=BIGINT, **{dim.id_column: BIGINT for dim in STREAM_KEYED}, **sale_types(("sale_date", *MEASURES))
 )
 _HELD = schema_of(seq=BIGINT, missing=TEXT, **sale_types(_FIELDS))
-_RETRY = "retry-"
+_BROADCAST_SALES = 1_000_000
 
 
 class KeyIndex:
@@ -41,32 +42,48 @@ class KeyIndex:
             key = dim.staged(dim.stream_key)
             ids = warehouse.read(dim).where(is_complete(dim.stream_key)).groupBy(*dim.stream_key).max(dim.id_column)
             ids = ids.toDF(*key, dim.id_column)
-            stored = write(ids) if write else materialize(ids, work_folder(spark, f"{dim.entity}-index"))
+            stored = write(ids) if write else keep(ids, f"{dim.entity}-index")
             return Lookup(stored, key, "left")
 
         self._lookups = concurrently(spark, [partial(index, dim) for dim in STREAM_KEYED])
 
     def look_up(self, sales: DataFrame) -> DataFrame:
-        """The dated sales with the ids found, and in ``missing`` the dimensions that lack their key."""
-        sales = look_up(sales.where(F.col("sale_date").isNotNull()).select("seq", *_FIELDS), *self._lookups)
+        """Stored sales with the ids found, and in ``missing`` the dimensions that lack their key.
+
+        A left join would shuffle a large index however few the sales are. So, unless they are too many to
+        broadcast, each index is first cut down to their keys where it is read.
+        """
+        lookups = self._lookups
+        if sales.count() <= _BROADCAST_SALES:
+            keys = [F.broadcast(sales.select(*index.key).distinct()) for index in lookups]
+            lookups = [each._replace(table=each.table.join(own, each.key, "semi")) for each, own in zip(lookups, keys)]
         lacking = [F.when(F.isnull(dim.id_column), dim.entity) for dim in STREAM_KEYED]
-        return sales.withColumn("missing", F.concat_ws(",", *lacking))
+        return look_up(sales.select("seq", *_FIELDS), *lookups).withColumn("missing", F.concat_ws(",", *lacking))
 
 
 def _resolved(looked_up: DataFrame) -> DataFrame:
     return looked_up.where(F.col("missing") == "").select(*_FACT.names)
 
 
-class FactLookupStream(InboxJob):
+class FactLookupStream(StreamJob):
     """Appends a fact for every dated sale whose customer, seller, product and store the warehouse knows."""
 
     def __init__(self, messages: DataFrame, folder: str, warehouse: Source):
-        super().__init__(messages, folder, _FIELDS)
+        super().__init__(parse_sales(messages, _FIELDS).where(F.col("sale_date").isNotNull()), folder)
         self.warehouse, self._index = warehouse, KeyIndex(warehouse)
-        self.facts = AppendTable(self.spark, f"{folder}/fact_sales", _FACT)
+        self.facts = MessageTable(self.spark, f"{folder}/fact_sales", _FACT)
 
-    def apply(self, load: int, messages: DataFrame) -> None:
-        self.facts.append(numbered_part(load), _resolved(self._index.look_up(well_formed(messages))))
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(lambda batch, _: with_retries(partial(self._process, batch)))
+
+    def _process(self, batch: DataFrame) -> None:
+        with Scratch(self.spark) as scratch:
+            sales, seqs = once_each(scratch.table(batch))
+            if seqs:
+                self._store(self._index.look_up(sales), seqs, scratch)
+
+    def _store(self, looked_up: DataFrame, seqs: SeqRange, scratch: Scratch) -> None:
+        self.facts.add(_resolved(looked_up), seqs)
 
 
 class PendingFactStream(FactLookupStream):
@@ -74,16 +91,12 @@ class PendingFactStream(FactLookupStream):
 
     def __init__(self, messages: DataFrame, folder: str, warehouse: Source):
         super().__init__(messages, folder, warehouse)
-        self.held = AppendTable(self.spark, f"{folder}/held_sales", _HELD)
+        self.held = MessageTable(self.spark, f"{folder}/held_sales", _HELD)
 
-    def apply(self, load: int, messages: DataFrame) -> None:
-        part = numbered_part(load)
-        if part in self.facts and part in self.held:
-            return
-        with Scratch(self.spark) as scratch:
-            looked_up = scratch.table(self._index.look_up(well_formed(messages)))
-            self.facts.append(part, _resolved(looked_up))
-            self.held.append(part, looked_up.where(F.col("missing") != ""))
+    def _store(self, looked_up: DataFrame, seqs: SeqRange, scratch: Scratch) -> None:
+        looked_up = scratch.table(looked_up)
+        self.held.add(looked_up.where(F.col("missing") != ""), seqs)
+        super()._store(looked_up, seqs, scratch)
 
     def retry(self) -> None:
         """Release the pending sales that the warehouse can resolve by now.
@@ -91,16 +104,14 @@ class PendingFactStream(FactLookupStream):
         A sale is released by appearing among the facts. That takes one write, so it can't be half done.
         """
         with Scratch(self.spark) as scratch:
-            looked_up = KeyIndex(self.warehouse, scratch.table).look_up(self.pending())
-            self.facts.append(_RETRY + numbered_part(len(self._retries())), _resolved(looked_up))
+            sales, seqs = once_each(scratch.table(self.pending()))
+            if seqs:
+                self.facts.add(_resolved(KeyIndex(self.warehouse, scratch.table).look_up(sales)), seqs)
 
     def ever_held(self) -> DataFrame:
         """Every sale that had to wait, what it first lacked, and whether it has been ``released``."""
-        released = self.facts.read(self._retries()).select("seq", F.lit(True).alias("released"))
+        released = self.facts.read().select("seq", F.lit(True).alias("released"))
         return self.held.read().join(released, "seq", "left").fillna({"released": False})
 
     def pending(self) -> DataFrame:
         return self.ever_held().where(~F.col("released")).drop("released")
-
-    def _retries(self) -> list[str]:
-        return [part for part in self.facts.parts if part.startswith(_RETRY)]

@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.keys import is_complete
-from tillhouse.functions.measures import MONEY, money_sum, money_total, or_unknown, ratio, total
+from tillhouse.functions.measures import money_mean, money_sum, money_total, or_unknown, total
 from tillhouse.marts.catalog import MONTHLY_TRENDS
 from tillhouse.marts.trends import month_totals
-from tillhouse.model import BIGINT, TEXT, sale_types, schema_of
 from tillhouse.operators.frames import named
 from tillhouse.operators.messages import FACT_KEY_FIELDS, is_loadable, parse_sales, read_fields, well_formed
-from tillhouse.operators.upsert import as_changes, collapse
-from tillhouse.sinks.tables import KeyedTable
-from tillhouse.streaming.jobs import InboxJob
 from tillhouse.streaming.star import MEASURES, PRODUCT, STORE
 
 
@@ -25,9 +21,9 @@ def monthly_trends(messages: DataFrame) -> DataFrame:
     return month_totals(sales, "sale_total_price").to(MONTHLY_TRENDS.schema)
 
 
-def best_sellers(messages: DataFrame, count: int = 10) -> DataFrame:
-    """The products with the most units. All products stay in the state, since refunds can demote any."""
-    totals = (
+def product_totals(messages: DataFrame) -> DataFrame:
+    """Every product's units, revenue and sales. A ranking needs them all, since refunds can demote any leader."""
+    return (
         parse_sales(messages, [*PRODUCT.key, "product_category", *MEASURES])
         .where(is_complete(PRODUCT.key))
         .groupBy(*PRODUCT.key)
@@ -40,7 +36,6 @@ def best_sellers(messages: DataFrame, count: int = 10) -> DataFrame:
             )
         )
     )
-    return totals.orderBy(F.desc("total_quantity"), *PRODUCT.key).limit(count)
 
 
 def daily_progress(messages: DataFrame) -> DataFrame:
@@ -72,55 +67,22 @@ def distinct_sales(messages: DataFrame) -> DataFrame:
     )
 
 
-class StoreMartStream(InboxJob):
+def store_totals(messages: DataFrame) -> DataFrame:
     """The store mart with exact distinct customers.
 
-    A store's customers are rows of a table and not a set in the store's state, so the web shop may have
-    any number of them. Each load adds the visitors it sees for the first time to the store's count.
+    Each pair of a store and a customer is a key of its own in the state, so the web shop may have any number of
+    them. A pair reaches its store's count only the first time it is seen.
     """
-
-    _VISITOR = (*STORE.key, "customer_email")
-    _COUNTS = ("total_orders", "unique_customers", "total_quantity_sold", "priced_orders")
-
-    def __init__(self, messages: DataFrame, folder: str):
-        super().__init__(messages, folder, [*self._VISITOR, "store_city", "store_country", *MEASURES])
-        mart = schema_of(
-            **sale_types(STORE.key),
-            city=TEXT,
-            country=TEXT,
-            total_revenue=MONEY,
-            **dict.fromkeys(self._COUNTS, BIGINT),
-            avg_order_value=MONEY,
-            last_seq=BIGINT,
-        )
-        visitor = schema_of(**sale_types(self._VISITOR))
-        self.table = KeyedTable(self.spark, f"{folder}/table", mart, STORE.key)
-        self.visitors = KeyedTable(self.spark, f"{folder}/visitors", visitor, self._VISITOR)
-
-    def apply(self, load: int, messages: DataFrame) -> None:
-        sales = well_formed(messages).where(is_complete(STORE.key))
-        visitors = sales.select(*self._VISITOR).dropna().distinct()
-        known = self.visitors.read(matching=visitors)
-        self.visitors.put(load, visitors.join(known, list(self._VISITOR), "left_anti"))
-
-        orders = named(
-            city=or_unknown("store_city"),
-            country=or_unknown("store_country"),
-            total_revenue=F.col("sale_total_price"),
-            total_orders=F.lit(1),
-            unique_customers=F.lit(0),
-            total_quantity_sold=F.col("sale_quantity"),
-            priced_orders=F.isnotnull("sale_total_price").cast("int"),
-        )
-        newcomers = self.visitors.changed_by(load).select(*STORE.key, F.lit(1).alias("unique_customers"))
-        changes = (
-            self.table.read(matching=sales.select(*STORE.key).distinct())
-            .unionByName(as_changes(sales, *STORE.key, *orders), allowMissingColumns=True)
-            .unionByName(newcomers, allowMissingColumns=True)
-        )
-        sums = {name: F.sum(name) for name in self._COUNTS}
-        stores = collapse(changes, STORE.key, total_revenue=money_sum("total_revenue"), **sums)
-        self.table.put(load, stores.withColumn("avg_order_value", ratio("total_revenue", "priced_orders", 2)))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("priced_orders", "last_seq")
+    orders = parse_sales(messages, [*STORE.key, "store_city", "store_country", *MEASURES])
+    newcomers = parse_sales(messages, [*STORE.key, "customer_email"]).drop("seq").dropna().dropDuplicates()
+    measures = named(
+        city=or_unknown(F.max_by("store_city", "seq")),
+        country=or_unknown(F.max_by("store_country", "seq")),
+        total_revenue=money_sum("sale_total_price"),
+        total_orders=F.count("seq"),
+        unique_customers=F.count("customer_email"),
+        total_quantity_sold=F.sum("sale_quantity"),
+        avg_order_value=money_mean("sale_total_price", 2),
+    )
+    events = orders.where(is_complete(STORE.key)).unionByName(newcomers, allowMissingColumns=True)
+    return events.groupBy(*STORE.key).agg(*measures)

@@ -8,21 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.folders import Scratch, materialize, work_folder
+from tillhouse.folders import Scratch, materialize, stored_bytes, work_folder
 from tillhouse.model import CUSTOMERS, MESSAGES, SELLERS, STAGING, STREAM_KEYED
 from tillhouse.operators.messages import dead_letters, parse_sales, read_fields
+from tillhouse.operators.sizes import spread_if_small
 from tillhouse.plans.incremental import extend_dimensions
 from tillhouse.sources.database import Database, database_or_default
 from tillhouse.sources.stores import ParquetStore
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import marts, star
+from tillhouse.streaming.database_star import DatabaseStarStream, declare_star
 from tillhouse.streaming.handover import DatabaseHandover, TableHandover
 from tillhouse.streaming.jobs import AppendJob, RunningRanking, RunningTotal
 from tillhouse.streaming.lookups import FactLookupStream, PendingFactStream
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderTopic(spark, f"{data_dir}/{MESSAGES.name}.parquet").stream()
+    """The table as a stream. These queries stop at its end, so its size now is all that they will read."""
+    path = f"{data_dir}/{MESSAGES.name}.parquet"
+    return spread_if_small(FolderTopic(spark, path).stream(), "seq", stored_bytes(spark, path))
 
 
 def stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +141,20 @@ def database_upsert(spark: SparkSession, data_dir: str, database: Database | Non
         return materialize(job.read(), f"{folder}/read_back")
 
 
+def database_stream_star(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Declare a star in a database, stream the messages into it, and list its facts as the database has them."""
+    folder = work_folder(spark, "database-star")
+    people = ("customer_email", "customer_postal_code", "customer_pet_name", "seller_email", "seller_last_name")
+    goods = ("product_name", "product_brand", "product_price", "product_size", "supplier_name")
+    places = ("store_name", "store_location", "store_state", "store_phone")
+    with database_or_default(spark, database) as database:
+        declare_star(database)
+        job = DatabaseStarStream(_messages(spark, data_dir), folder, database)
+        job.catch_up()
+        facts = job.describe_facts(*people, *goods, *places, "sale_date", "sale_day_of_week")
+        return materialize(facts, f"{folder}/read_back")
+
+
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's revenue, orders and mean order size current, however late a sale arrives."""
     trends = marts.monthly_trends(_messages(spark, data_dir))
@@ -147,14 +165,15 @@ def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranking of the ten products that sold the most units current."""
-    job = RunningRanking(marts.best_sellers(_messages(spark, data_dir)), work_folder(spark, "top-products"))
+    totals = marts.product_totals(_messages(spark, data_dir))
+    job = RunningRanking(totals, work_folder(spark, "top-products"), star.PRODUCT.key, by="total_quantity")
     job.catch_up()
     return job.read()
 
 
 def stream_store_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's takings, exact distinct customers and latest place current."""
-    job = marts.StoreMartStream(_messages(spark, data_dir), work_folder(spark, "store-mart"))
+    job = RunningTotal(marts.store_totals(_messages(spark, data_dir)), work_folder(spark, "store-mart"), star.STORE.key)
     job.catch_up()
     return job.read()
 

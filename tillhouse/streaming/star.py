@@ -1,17 +1,25 @@
-"""The streaming star: five upserted dimensions and an appended fact."""
+"""The streaming star: five upserted dimensions and an appended fact.
+
+Each key's first and last values are a streaming aggregate in Spark's state store. A batch gets from it the rows
+that its messages touch, and writes those; it never reads a dimension table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.actions import concurrently
+from tillhouse import folders
+from tillhouse.actions import concurrently, with_retries
+from tillhouse.folders import Scratch
 from tillhouse.functions.dates import calendar_columns
+from tillhouse.functions.keys import is_complete
 from tillhouse.functions.measures import money_sum
 from tillhouse.model import BIGINT, INT, SALE_COLUMNS, TEXT, sale_types, schema_of
 from tillhouse.operators.frames import named
@@ -22,11 +30,12 @@ from tillhouse.operators.messages import (
     faulty_fields,
     is_loadable,
     read_fields,
+    refuse,
     well_formed,
 )
 from tillhouse.operators.upsert import as_changes, collapse
-from tillhouse.sinks.tables import AppendTable, KeyedTable, numbered_part
-from tillhouse.streaming.jobs import InboxJob
+from tillhouse.sinks.tables import KeyedTable, MessageTable, SeqRange, numbered_part
+from tillhouse.streaming.jobs import AggregateJob, once_each
 
 
 @dataclass(frozen=True)
@@ -54,16 +63,17 @@ class StreamDimension:
         """This dimension's table in a job's folder."""
         return KeyedTable(spark, f"{folder}/{self.name}", self.schema, [self.id_column])
 
-    def upserts(self, table: KeyedTable, sales: DataFrame) -> DataFrame:
-        """The new state of every row that these sales touch.
+    @property
+    def field_groups(self) -> dict[str, Sequence[str]]:
+        """The structs that hold the fields in the state, by their column names."""
+        groups = {"last": [name for name in self.fields if name not in self.first_wins], "first": self.first_wins}
+        return {f"{which}_{self.entity}": names for which, names in groups.items() if names}
 
-        A new row takes the ``seq`` of the message that brings it as its id. That is unique without a
-        counter or a hash, and stays when an earlier message turns up later.
-        """
-        stored = table.read(matching=sales.select(*self.key).distinct())
-        changes = stored.unionByName(as_changes(sales, *self.fields), allowMissingColumns=True)
-        row_id = F.coalesce(F.max(self.id_column), F.min("first_seq"))
-        return collapse(changes, self.key, self.first_wins, **{self.id_column: row_id})
+    def rows_in(self, state: DataFrame) -> DataFrame:
+        """This dimension's rows among rows of the state."""
+        own = state.where(F.col("entity") == self.entity)
+        fields = [f"{group}.*" for group in self.field_groups]
+        return own.select(F.col("origin.id").alias(self.id_column), "first_seq", "last_seq", *fields)
 
 
 class CalendarDimension(StreamDimension):
@@ -74,8 +84,8 @@ class CalendarDimension(StreamDimension):
         parts = schema_of(sale_year=INT, sale_month=INT, sale_day=INT, sale_quarter=INT, sale_day_of_week=TEXT)
         return T.StructType(super().schema.fields + parts.fields)
 
-    def upserts(self, table: KeyedTable, sales: DataFrame) -> DataFrame:
-        return super().upserts(table, sales).withColumns(calendar_columns("sale_date"))
+    def rows_in(self, state: DataFrame) -> DataFrame:
+        return super().rows_in(state).withColumns(calendar_columns("sale_date"))
 
 
 def _fields(*prefixes: str) -> tuple[str, ...]:
@@ -97,54 +107,102 @@ STREAM_DIMENSIONS = (CUSTOMER, SELLER, PRODUCT, STORE, TIME)
 MEASURES = ("sale_quantity", "sale_total_price")
 
 
-class DimensionStream(InboxJob):
-    """Upserts dimensions from messages, and keeps the messages it can't use in ``dead_letters``."""
+def _origin(time: Column, row_id: str) -> Column:
+    """When a row was first seen and under which id. The least origin of a key stays.
 
-    def __init__(
-        self,
-        messages: DataFrame,
-        folder: str,
-        dimensions: Sequence[StreamDimension] = STREAM_DIMENSIONS,
-        more_fields: Sequence[str] = (),
-        **more_columns,
-    ):
-        fields = [name for dim in dimensions for name in dim.fields]
-        super().__init__(messages, folder, [*fields, *more_fields], **more_columns)
-        self.tables = {dim: dim.table(self.spark, folder) for dim in dimensions}
-        letter = schema_of(seq=BIGINT, payload=TEXT, reason=TEXT)
-        self.dead_letters = AppendTable(self.spark, f"{folder}/dead_letters", letter)
+    So a new row takes the least ``seq`` of the batch that brings it. That is unique without a counter or a hash,
+    and stays when an earlier message turns up later.
+    """
+    return F.struct(*named(time=time, id=F.col(row_id))).alias("origin")
 
-    def apply(self, load: int, messages: DataFrame) -> None:
-        sales = well_formed(messages)
 
-        def upsert(dim: StreamDimension) -> None:
-            self.tables[dim].put(load, dim.upserts(self.tables[dim], sales))
+class DimensionStream(AggregateJob):
+    """Upserts dimensions from messages, and keeps the messages it can't use in ``dead_letters``.
 
-        upserts = [partial(upsert, dim) for dim, table in self.tables.items() if load not in table]
-        set_aside = partial(self.dead_letters.append, numbered_part(load), dead_letters(messages))
-        concurrently(self.spark, [*upserts, set_aside])
+    A message counts once whether Spark replays its batch, the topic delivers it again, or the checkpoint is
+    lost and the whole topic is read anew.
+    """
+
+    # The fields that ``apply`` needs of each message.
+    message_fields: Sequence[str] = ()
+
+    def __init__(self, messages: DataFrame, folder: str, dimensions: Sequence[StreamDimension] = STREAM_DIMENSIONS):
+        super().__init__(messages.select("seq", "payload"), folder)
+        self.tables = {dim: dim.table(self.spark, folder) for dim in dimensions}
+        letter = schema_of(seq=BIGINT, payload=TEXT, reason=TEXT)
+        self.dead_letters = MessageTable(self.spark, f"{folder}/dead_letters", letter)
+
+    def parse(self, fields: Sequence[str]) -> DataFrame:
+        """The stream with these fields, and with a ``fault`` for each message that must change nothing."""
+        return read_fields(self.stream, fields).select("seq", "payload", "fault", *fields)
+
+    def apply(self, changed: DataFrame, messages: DataFrame, seqs: SeqRange) -> None:
+        """Write a batch: the rows of the state that it touched, and its messages. Must be safe to repeat."""
+        upserts = [partial(table.put, table.next_version, dim.rows_in(changed)) for dim, table in self.tables.items()]
+        concurrently(self.spark, [*upserts, partial(self.dead_letters.add, dead_letters(messages), seqs)])
+
+    def process(self, batch: DataFrame) -> None:
+        with Scratch(self.spark) as scratch:
+            stored = with_retries(partial(scratch.table, batch))
+            messages, seqs = once_each(stored.where(F.isnull("entity")))
+            if seqs:
+                with_retries(partial(self.apply, stored, messages, seqs))
+
+    def _writer(self) -> DataStreamWriter:
+        fields = [name for dim in self.tables for name in dim.fields]
+        entity = F.explode(F.lit([dim.entity for dim in self.tables])).alias("entity")
+        sales = as_changes(well_formed(self.parse(fields)), *fields, _origin(F.current_timestamp(), "seq"), entity)
+        changes = reduce(DataFrame.unionByName, self._rows_before_checkpoint(), self._as_state(sales))
+        first_wins = [f"first_{dim.entity}" for dim in self.tables if dim.first_wins]
+        changed = collapse(changes, ["entity", "key"], first_wins, origin=F.min("origin"))
+
+        # The messages pass by the state, which would otherwise keep every one of them for good.
+        messages = self.parse(self.message_fields).withColumn("payload", F.when(F.isnotnull("fault"), F.col("payload")))
+        both = changed.unionByName(messages, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.process(batch))
+
+    def _as_state(self, changes: DataFrame) -> DataFrame:
+        """Changes in the one form that all dimensions share. Each has the fields of its ``entity`` alone."""
+        keys, groups = [], {}
+        for dim in self.tables:
+            is_own = F.col("entity") == dim.entity
+            keys.append(F.when(is_own & is_complete(dim.key), F.array(*dim.key).cast("array<string>")))
+            groups |= {group: F.when(is_own, F.struct(*names)) for group, names in dim.field_groups.items()}
+        return changes.select("entity", "first_seq", "last_seq", "origin", *named(key=F.coalesce(*keys), **groups))
+
+    def _rows_before_checkpoint(self) -> list[DataFrame]:
+        """A stream of the rows that the tables had when this checkpoint began, if any, to start its state from."""
+        is_new = not folders.exists(self.spark, f"{self.checkpoint}/metadata")
+        if is_new and any(table.next_version for table in self.tables.values()):
+            long_ago = F.timestamp_seconds(F.lit(0))
+            stored = [
+                table.read().select("*", _origin(long_ago, dim.id_column), F.lit(dim.entity).alias("entity"))
+                for dim, table in self.tables.items()
+            ]
+            rows = self._as_state(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored))
+            attempt = numbered_part(len(folders.find(self.spark, self.checkpoint, "start/*")))
+            rows.write.parquet(f"{self.checkpoint}/start/{attempt}")
+        paths = map(folders.escape_glob, folders.find(self.spark, self.checkpoint, "start/*")[-1:])
+        return [self.spark.readStream.schema(self.spark.read.parquet(path).schema).parquet(path) for path in paths]
 
 
 class StarStream(DimensionStream):
-    """The whole star. A load's facts follow its dimension rows, so no sale is lost waiting for them."""
+    """The whole star. A batch's facts follow its dimension rows, so no sale is lost waiting for them."""
+
+    message_fields = (*FACT_KEY_FIELDS, *MEASURES)
 
     def __init__(self, messages: DataFrame, folder: str):
-        super().__init__(messages, folder, more_fields=MEASURES)
+        super().__init__(messages, folder)
         ids = {dim.id_column: BIGINT for dim in STREAM_DIMENSIONS}
         fact = schema_of(seq=BIGINT, **ids, **sale_types(MEASURES))
-        self.facts = AppendTable(self.spark, f"{folder}/fact_sales", fact)
-
-    def apply(self, load: int, messages: DataFrame) -> None:
-        if numbered_part(load) in self.facts:
-            return
-        super().apply(load, messages)
-        # The rows that this load wrote cover all its keys, so the joins don't grow with the dimensions.
-        ids = [
-            Lookup(self.tables[dim].changed_by(load).select(dim.id_column, *dim.key), dim.key)
-            for dim in STREAM_DIMENSIONS
-        ]
-        sales = well_formed(messages).where(is_loadable()).select("seq", *FACT_KEY_FIELDS, *MEASURES)
-        self.facts.append(numbered_part(load), look_up(sales, *ids))
+        self.facts = MessageTable(self.spark, f"{folder}/fact_sales", fact)
+
+    def apply(self, changed: DataFrame, messages: DataFrame, seqs: SeqRange) -> None:
+        super().apply(changed, messages, seqs)
+        # The changed rows cover all keys of the batch, so the joins don't grow with the dimensions.
+        ids = [Lookup(dim.rows_in(changed).select(dim.id_column, *dim.key), dim.key) for dim in STREAM_DIMENSIONS]
+        sales = well_formed(messages).where(is_loadable()).select("seq", *self.message_fields)
+        self.facts.add(look_up(sales, *ids), seqs)
 
     def describe_facts(self, *columns: str) -> DataFrame:
         """Each fact's ``seq`` and measures, with the named columns of the dimension rows it points to."""
@@ -171,20 +229,21 @@ class StrictDimensionStream(DimensionStream):
     """The dimensions alone, from complete messages only. Refused messages join the dead letters."""
 
     def __init__(self, messages: DataFrame, folder: str):
-        super().__init__(messages, folder, faulty_fields=T.ArrayType(TEXT))
+        super().__init__(messages, folder)
+        checked = schema_of(seq=BIGINT, faulty_fields=T.ArrayType(TEXT))
+        self.checked = MessageTable(self.spark, f"{folder}/checked_messages", checked)
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        faulty = F.col("faulty_fields")
-        refusal = F.when(F.size(faulty) > 0, F.concat(F.lit("faulty fields: "), F.array_join(faulty, ", ")))
-        return (
-            read_fields(batch)
-            .withColumn("faulty_fields", F.when(F.col("fault").isNull(), faulty_fields()))
-            .withColumn("fault", F.coalesce("fault", refusal))
-            .withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload")))
-        )
+    def parse(self, fields: Sequence[str]) -> DataFrame:
+        judged = read_fields(self.stream).withColumn("faulty_fields", F.when(F.isnull("fault"), faulty_fields()))
+        refused = refuse(judged, "faulty fields", F.col("faulty_fields"))
+        return refused.select("seq", "payload", "fault", "faulty_fields", *fields)
+
+    def apply(self, changed: DataFrame, messages: DataFrame, seqs: SeqRange) -> None:
+        super().apply(changed, messages, seqs)
+        self.checked.add(messages.where(F.isnotnull("faulty_fields")), seqs)
 
     def verdicts(self) -> DataFrame:
         """For every well-formed message so far, whether it was accepted and what was wrong with it."""
         faulty = F.col("faulty_fields")
         verdict = named(accepted=F.size(faulty) == 0, fault_count=F.size(faulty), first_fault=F.get(faulty, 0))
-        return self.inbox.read().where(faulty.isNotNull()).select("seq", *verdict)
+        return self.checked.read().select("seq", *verdict)
