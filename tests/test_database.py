@@ -1,18 +1,24 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, payload, sale, send, values
-from tillhouse.model import SALES, SELLERS, STAGING, Table
+from tests.support import frame, payload, sale, send, values, write_table
+from tillhouse.cli import main
+from tillhouse.model import BIGINT, DIMENSIONS, SALES, SELLERS, STAGING, STORES, TEXT, schema_of
 from tillhouse.operators.facts import describe_facts
 from tillhouse.plans.star_load import load_star
+from tillhouse.sources import statements
 from tillhouse.sources.database import Database, embedded_database
+from tillhouse.sources.statements import Declaration
 from tillhouse.sources.topics import FolderTopic
-from tillhouse.streaming.database_star import DatabaseStarStream
+from tillhouse.streaming.database_star import DatabaseStarStream, database_table, declare_star
 from tillhouse.streaming.handover import DatabaseHandover
+from tillhouse.streaming.star import CUSTOMER, PRODUCT
 
 
 @pytest.fixture
@@ -62,20 +68,84 @@ def test_dense_ids_fit_an_existing_table_with_its_own_name_and_32_bit_ids(spark,
     assert values(facts, "sale_id") == values(facts, "store_id") == {(number,): 1 for number in range(1, 21)}
 
 
-def test_a_streaming_star_is_mirrored_in_a_database_across_restarts(spark, database, tmp_path):
-    deliveries = [
-        {5: payload(supplier_name="second", product_color="red"), 6: "{}"},
-        {1: payload(supplier_name="first", customer_email="new"), 9: payload(product_color=None)},
-    ]
-    for delivery in deliveries:
+def test_the_number_of_connections_can_be_set(spark, database):
+    database.create(SALES, frame(spark, SALES, [{"sale_id": number} for number in range(100)]))
+    assert replace(database, options={"numPartitions": "20"}).read(SALES).rdd.getNumPartitions() == 20
+
+
+def test_a_load_moves_in_slices_and_is_finished_by_a_rerun(spark, database, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.database._LEAST_SLICE_ROWS", 10)
+    rows, execute, moves = frame(spark, SALES, [{"quantity": n % 30} for n in range(40)]), Database.execute, count(1)
+
+    def fail_third_move(self, *sql):
+        if sql[0].startswith("INSERT") and next(moves) == 3:
+            raise OSError("connection lost")
+        execute(self, *sql)
+
+    monkeypatch.setattr(Database, "execute", fail_third_move)
+    with pytest.raises(OSError):
+        database.append(SALES.name, rows, load="monday")
+    assert 0 < database.read(SALES).count() < 40
+    for _ in range(2):
+        replace(database, options={"numPartitions": "2"}).append(SALES.name, rows, load="monday")
+    assert values(database.read(SALES)) == values(rows) and next(moves) == 6
+
+
+def test_a_delivery_is_added_to_a_database_star_once(spark, database, tmp_path):
+    for table in (*DIMENSIONS, SALES):
+        database.declare(Declaration(table.name, table.schema, table.id_column, first_id=100))
+    write_table(tmp_path, STAGING, [sale(), sale(), sale(store_city=None)])
+    for delivery in ("march", "march", "april"):
+        main(["load-delivery", "--source", str(tmp_path), "--star", database.url, "--delivery", delivery])
+    assert values(describe_facts(database, ["store_city"]), "store_city") == {("store_city",): 4, (None,): 2}
+    assert values(database.read(STORES), "store_id") == {(100,): 1, (101,): 1}
+
+
+def test_a_declared_star_takes_each_message_once_across_restarts(spark, database, tmp_path):
+    def stored(dim, *columns):
+        return values(database.read(database_table(dim)), *columns)
+
+    declare_star(database)
+    first = {5: payload(supplier_name="second", product_color="red"), 6: "{}", 7: payload(product_size="🐈" * 21)}
+    second = {1: payload(supplier_name="first", customer_email="new"), 9: payload(product_color=None, product_size="🐈" * 20)}
+    product_ids = []
+    for delivery in (first, first | second):
         send(tmp_path / "topic", delivery)
         job = DatabaseStarStream(FolderTopic(spark, str(tmp_path / "topic")).stream(), str(tmp_path / "job"), database)
         job.catch_up()
-    for dim, table in job.tables.items():
-        assert values(database.read(Table(dim.name, dim.schema))) == values(table.read())
-    facts = job.facts.read()
-    assert values(database.read(Table("fact_sales", facts.schema))) == values(facts)
-    assert values(facts, "seq") == {(1,): 1, (5,): 1, (9,): 1}
+        product_ids.append(stored(PRODUCT, "product_id", "product_name"))
+    assert product_ids[0] == product_ids[1] and len(product_ids[1]) == 2
+    assert stored(CUSTOMER, "customer_email") == {(None,): 1, ("new",): 1, (sale()["customer_email"],): 1}
+    facts = job.describe_facts("supplier_name", "product_color", "product_size")
+    assert values(facts, "supplier_name", "product_color", "product_size") == {("first", None, "🐈" * 20): 3}
+    assert values(job.dead_letters.read(), "seq", "reason") == {(7, "overlong text: product_size"): 1}
+
+
+def test_the_stream_upserts_into_a_filled_table_that_the_caller_owns(spark, database, tmp_path):
+    columns = ", ".join(f'"{name}" VARCHAR(100)' for name in SELLERS.attributes)
+    database.execute(
+        f'CREATE TABLE staff (id INT GENERATED ALWAYS AS IDENTITY, {columns}, "last_seq" BIGINT, UNIQUE ("email"))',
+        """INSERT INTO staff ("email", "last_name") VALUES ('ann', 'old'), ('bob', 'kept'), (NULL, 'no email')""",
+    )
+    emails = ["ann", "Ann", "", "'"]
+    send(tmp_path / "topic", {seq: payload(seller_email=to, seller_last_name=None) for seq, to in enumerate(emails)})
+    owned = replace(database, table_names={"dim_seller": "staff"})
+    job = DatabaseHandover(FolderTopic(spark, str(tmp_path / "topic")).stream(), str(tmp_path / "job"), SELLERS, owned)
+    job.catch_up()
+    expected = [*((email, None, seq) for seq, email in enumerate(emails)), ("bob", "kept", None), (None, "no email", None)]
+    assert values(job.read(), "email", "last_name", "last_seq") == dict.fromkeys(expected, 1)
+    assert len(values(job.read(), F.spark_partition_id())) > 2
+
+
+def test_postgresql_upserts_on_conflict():
+    schema = schema_of(email=TEXT, last_seq=BIGINT)
+    statement = partial(statements.upsert, "jdbc:postgresql://db.example/shop", "staff", schema, ["email"])
+    insert = 'INSERT INTO staff AS t ("email", "last_seq") SELECT "email", "last_seq" FROM stage ON CONFLICT ("email")'
+    assert statement([], None, "stage") == [f"{insert} DO NOTHING"]
+    assert statement(["last_seq"], "last_seq", "stage") == [
+        f'{insert} DO UPDATE SET "last_seq" = EXCLUDED."last_seq" '
+        'WHERE (t."last_seq" IS NULL OR t."last_seq" < EXCLUDED."last_seq")'
+    ]
 
 
 def test_upserts_compare_emails_exactly_and_tolerate_disorder_and_failures(spark, database, tmp_path, monkeypatch):
@@ -93,10 +163,10 @@ def test_upserts_compare_emails_exactly_and_tolerate_disorder_and_failures(spark
 
     upsert, failures = Database.upsert, [OSError("connection lost")] * 5
 
-    def unreliable_upsert(*arguments):
-        if failures:
+    def unreliable_upsert(*arguments, update=True):
+        if failures and update:
             raise failures.pop()
-        upsert(*arguments)
+        upsert(*arguments, update=update)
 
     monkeypatch.setattr(Database, "upsert", unreliable_upsert)
     for folder in ("first run", "without its checkpoint"):

@@ -17,16 +17,15 @@ Result = TypeVar("Result")
 
 WRITE_RETRIES = 5
 FIRST_PAUSE_SECONDS = 0.2
-_CONCURRENT_ACTIONS = 8
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Run independent actions at once, so that small tables don't leave the cluster idle.
 
     Results come in the order given. A failure is raised after all actions have ended. The threads inherit
     the caller's job group, so stopping a stream also cancels its writes.
     """
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
@@ -21,6 +22,11 @@ def attributes_of(staged: DataFrame, dim: Dimension, attributes: Iterable[str] |
     return staged.select(*dim.staged(names)).toDF(*names)
 
 
+def with_staged_names(rows: DataFrame, dim: Dimension) -> DataFrame:
+    """A dimension's id and attributes, these named as in a staged sale."""
+    return rows.select(dim.id_column, *dim.attributes).toDF(dim.id_column, *dim.staged(dim.attributes))
+
+
 def variants(staged: DataFrame, dim: Dimension) -> DataFrame:
     """The distinct combinations of a dimension's attributes, each with the ``count`` of its rows."""
     return attributes_of(staged, dim).groupBy(*dim.attributes).count()
@@ -44,11 +50,17 @@ def number_dimension(rows: DataFrame, dim: Dimension, above: int = 0) -> DataFra
     return with_new_ids(rows.sortWithinPartitions(*dim.attributes), dim.id_column, above)
 
 
+def absent_rows(stored: DataFrame, candidates: DataFrame, dim: Dimension, nulls_equal: bool = False) -> DataFrame:
+    """A row for each natural key that the stored rows lack. See ``one_per_key`` for ``nulls_equal``."""
+    equal = Column.eqNullSafe if nulls_equal else operator.eq
+    same_key = [equal(F.col(f"offered.{name}"), F.col(f"stored.{name}")) for name in dim.natural_key]
+    stored_keys = stored.select(*dim.natural_key).distinct().alias("stored")
+    return one_per_key(candidates, dim, nulls_equal).alias("offered").join(stored_keys, same_key, "left_anti")
+
+
 def insert_absent(stored: DataFrame, candidates: DataFrame, dim: Dimension) -> DataFrame:
     """The stored rows plus a row for each natural key they lack, told apart by ``is_new``."""
-    key = list(dim.natural_key)
-    absent = one_per_key(candidates, dim).join(stored.select(*key).distinct(), key, "left_anti")
-    added = number_dimension(absent, dim, above=greatest_id(stored, dim.id_column))
+    added = number_dimension(absent_rows(stored, candidates, dim), dim, above=greatest_id(stored, dim.id_column))
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 

@@ -92,12 +92,19 @@ class KeyedTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """Tables of a relational or columnar database, appended to over JDBC."""
+    """Tables of a relational or columnar database, appended to over JDBC.
+
+    With ``insert_only``, the tables must exist and fill in the load date themselves; nothing but inserts is sent.
+    """
 
     database: Database
+    insert_only: bool = False
 
     def write(self, layout: Layout, rows: DataFrame) -> None:
-        self.database.append(layout.name, rows)
+        if self.insert_only:
+            self.database.insert(layout.name, rows.drop(layout.date_column))
+        else:
+            self.database.append(layout.name, rows)
 
     def read(self, layout: Layout) -> DataFrame:
         schema = layout.stored_schema

@@ -1,51 +1,68 @@
-"""Relational databases over JDBC: parallel reads, all-or-nothing appends, and upserts.
+"""Relational databases over JDBC: parallel reads, appends and upserts.
 
-The statements are standard SQL with double-quoted column names; upserts need ``MERGE``.
+No statement moves a whole table. Rows go in slices of bounded size, several at a time, each through a stage table
+and a transaction of its own.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import accumulate
+from threading import Lock
+from typing import NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from tillhouse.actions import with_retries
-from tillhouse.folders import Scratch
-from tillhouse.functions.keys import hash_key
-from tillhouse.model import Table
+from tillhouse.actions import concurrently, with_retries
+from tillhouse.folders import Scratch, escape_glob
+from tillhouse.model import INT, TEXT, Table, schema_of
+from tillhouse.operators.frames import union_all
 from tillhouse.session import is_local
+from tillhouse.sources import statements
+from tillhouse.sources.statements import Declaration
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
-# Databases differ on whether case and trailing spaces make text unequal; on a digest they all agree.
-_KEY_DIGEST = "key_digest"
-_DERBY_DROPPED = "08006"
+# The slices of named loads that have arrived. Each is entered by the transaction that moves it.
+_RECEIPTS = Declaration(
+    "tillhouse_receipts",
+    schema_of(load=TEXT, slice=INT, slices=INT),
+    unique=("load", "slice"),
+    widths={"load": 64},
+)
+_LEAST_SLICE_ROWS = 5_000
+_MOST_SLICE_ROWS = 1_000_000
+# SQL states: the class of rolled-back transactions, and Derby's word that a database was closed.
+_ROLLED_BACK = "40"
+_DERBY_CLOSED = "08006"
+_DECLARING = Lock()
 
+Result = TypeVar("Result")
 
-class StagingMismatch(Exception):
-    """A staging table doesn't hold as many rows as were sent to it."""
 
+class NothingMoved(Exception):
+    """A slice can be sent again: its stage table had the wrong number of rows, or it lost a conflict over locks."""
 
-def _quoted(columns: Iterable[str], alias: str = "") -> str:
-    return ", ".join(f'{alias}"{column}"' for column in columns)
 
-
-def _comparable(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, str]:
-    """The rows and the one column that tells their keys apart: a numeric id as it is, else a digest."""
-    if len(key) == 1 and isinstance(rows.schema[key[0]].dataType, T.IntegralType):
-        return rows, key[0]
-    return rows.withColumn(_KEY_DIGEST, hash_key(key)), _KEY_DIGEST
+class _Slice(NamedTuple):
+    number: int
+    out_of: int
+    rows: DataFrame
+    size: int
 
 
 @dataclass(frozen=True)
 class Database:
-    """A connection. ``options`` are Spark's JDBC options; ``connections`` caps parallel readers and writers.
+    """A connection. ``options`` are Spark's JDBC options, of which ``numPartitions`` caps readers and writers.
 
     ``table_names`` gives the database's own name for any table that it calls otherwise.
     """
@@ -53,108 +70,191 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
     table_names: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def connections(self) -> int:
+        return int({option.lower(): value for option, value in self.options.items()}.get("numpartitions", 8))
+
     def read(self, table: Table) -> DataFrame:
-        """The whole table. If it has an id column, several connections each read a range of it."""
-        name, ranges = self._name(table.name), {}
-        if table.id_column:
-            column = f'"{table.id_column}"'
-            low, high = self._select(f"MIN({column}) AS lo, MAX({column}) AS hi", name)
-            if low != high:
-                ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+        """The whole table. If it has an id column, number or text, several connections each read a range of it."""
+        name, column = self._name(table.name), table.id_column
+        if column and table.schema[column].dataType == TEXT:
+            ranges = statements.text_ranges(column, self._text_bounds(name, column))
+            return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self._settings()).to(table.schema)
+        low, high = self._select(f'SELECT MIN("{column}"), MAX("{column}") FROM {name}')[0] if column else (0, 0)
+        ranges = {} if low == high else {"partitionColumn": f'"{column}"', "lowerBound": low, "upperBound": high}
         return self._load(dbtable=name, numPartitions=self.connections, **ranges).to(table.schema)
 
+    def declare(self, table: Declaration) -> None:
+        """Create a table with its keys, unless there is one of that name."""
+        parents = {column: self._name(parent) for column, parent in table.references.items()}
+        with _DECLARING:
+            try:
+                self._select(f"SELECT 1 FROM {self._name(table.name)} WHERE 1 = 0")
+            except Py4JJavaError:
+                self.execute(statements.create(self.url, replace(table, name=self._name(table.name), references=parents)))
+
     def create(self, table: Table, rows: DataFrame) -> None:
         """Fill a table that is missing or empty."""
-        name = self._name(table.name)
-        if self._prepare(name, rows):
-            raise ValueError(f"Table {name} already holds rows.")
-        self._insert(name, rows)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add all of the rows or none, creating the table from their types if it is missing."""
-        self._save(rows.limit(0), self._name(name))
-        self._insert(self._name(name), rows)
-
-    def start_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Set up a table for ``upsert``, unique on the key's exact text. One that holds rows is left alone."""
-        name, (keyed, identity) = self._name(name), _comparable(rows, key)
-        if not self._prepare(name, keyed):
-            self._execute(f'CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {name} ("{identity}")')
-            self._insert(name, keyed)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: str) -> None:
-        """Insert rows, one per key, or let them replace stored rows whose ``version`` is lower or null.
-
-        The version test makes upserts safe to repeat and to apply in any order.
+        self._save(rows.limit(0), self._name(table.name))
+        if self._count(self._name(table.name)):
+            raise ValueError(f"Table {self._name(table.name)} already holds rows.")
+        self.append(table.name, rows)
+
+    def append(self, name: str, rows: DataFrame, load: str | None = None) -> None:
+        """Add each row once, however often tasks are retried. A missing table is created from the rows' types.
+
+        With the name of a ``load``, the slices that an earlier call has brought in are passed over. So a load that
+        was cut short can be finished, and one that was finished adds nothing.
         """
-        name, (keyed, identity) = self._name(name), _comparable(rows, key)
-        updates = ", ".join(f'"{column}" = s."{column}"' for column in rows.columns if column not in key)
-        self._through_stage(
-            keyed,
-            lambda stage: f'MERGE INTO {name} t USING {stage} s ON t."{identity}" = s."{identity}" '
-            f'WHEN MATCHED AND (t."{version}" IS NULL OR t."{version}" < s."{version}") THEN UPDATE SET {updates} '
-            f"WHEN NOT MATCHED THEN INSERT ({_quoted(keyed.columns)}) VALUES ({_quoted(keyed.columns, 's.')})",
-        )
+        name, arrived = self._name(name), []
+        self._save(rows.limit(0), name)
+        load_id = load and hashlib.sha256(f"{name} {load}".encode()).hexdigest()
+        if load:
+            self.declare(_RECEIPTS)
+            arrived = self._select(f"""SELECT "slice", "slices" FROM {_RECEIPTS.name} WHERE "load" = '{load_id}'""")
+        done, slices = {number for number, _ in arrived}, arrived[0][1] if arrived else None
 
-    def _name(self, name: str) -> str:
-        return self.table_names.get(name, name)
+        def move(stage: str, piece: _Slice) -> None:
+            receipt = f"""INSERT INTO {_RECEIPTS.name} ("load", "slice", "slices") """
+            receipt += f"VALUES ('{load_id}', {piece.number}, {piece.out_of})"
+            self.execute(statements.insert(name, stage, rows.columns), *[receipt] * bool(load))
+
+        if len(done) != slices:
+            self._through_stages(rows, move, slices, skip=done)
+
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, with no right but that of inserting.
+
+        Each task commits its own rows, so an executor lost just after its commit leaves them there twice.
+        """
+        # DataFrameWriter would first query the table, and then try to create it. This is the step that follows.
+        jvm = self.spark._jvm
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        settings = self._settings(dbtable=self._name(name), numPartitions=self.connections)
+        options = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(settings))
+        jdbc.JdbcUtils.saveTable(rows._jdf, jvm.scala.Option.empty(), False, options)
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], version: str | None = None, update: bool = True
+    ) -> None:
+        """Insert rows, one per key, or ``update`` those of an existing table that is unique on that key.
+
+        With a ``version`` column, only stored rows whose version is lower or null are updated. That makes upserts
+        safe to apply in any order; they are always safe to repeat.
+        """
+        updated = [column for column in rows.columns if update and column not in key]
+
+        def merge(stage: str, _: _Slice) -> None:
+            for statement in statements.upsert(self.url, self._name(name), rows.schema, key, updated, version, stage):
+                self.execute(statement)
+
+        self._through_stages(rows, merge)
+
+    def look_up(self, name: str, keys: DataFrame, id_column: str, scratch: Scratch) -> DataFrame:
+        """Distinct keys with the ids of their rows. The database joins them, so the table is never read whole."""
 
-    def _insert(self, name: str, rows: DataFrame) -> None:
-        columns = _quoted(rows.columns)
-        self._through_stage(rows, lambda stage: f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage}")
+        def fetch(stage: str, _: _Slice) -> DataFrame:
+            return scratch.table(self._load(query=statements.look_up(self._name(name), stage, keys.schema, id_column)))
 
-    def _through_stage(self, rows: DataFrame, statement: Callable[[str], str]) -> None:
-        """Load rows in parallel into a table of their own, move them on with one statement, and drop it.
+        return union_all(self._through_stages(keys, fetch))
 
-        Each task commits separately, so an executor lost just after its commit leaves rows that the task's
-        retry writes again. A count catches that, and the rows are then staged anew.
+    def execute(self, *sql: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(len(sql) == 1)
+            try:
+                for statement in sql:
+                    connection.createStatement().executeUpdate(statement)
+                connection.setAutoCommit(True)
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(_ROLLED_BACK):
+                    raise NothingMoved(error.java_exception.getMessage()) from error
+                raise
+            finally:
+                if not connection.isClosed() and not connection.getAutoCommit():
+                    connection.rollback()
+
+    def _through_stages(
+        self,
+        rows: DataFrame,
+        use: Callable[[str, _Slice], Result],
+        slices: int | None = None,
+        skip: set[int] = frozenset(),
+    ) -> list[Result]:
+        """Cut the rows into slices by their content, load each into a table of its own, use that and drop it.
+
+        An executor lost just after its commit leaves rows that its task's retry writes again. A count catches
+        that, and the slice is then staged anew.
         """
 
-        def attempt(settled: DataFrame) -> None:
+        def stage_and_use(piece: _Slice) -> Result:
             stage = f"stage_{uuid.uuid4().hex}"
-            self._save(settled.limit(0), stage, mode="errorifexists")
+            self._save(piece.rows.limit(0), stage, mode="errorifexists")
             try:
-                self._save(settled, stage)
-                if (sent := settled.count()) != (arrived := self._count(stage)):
-                    raise StagingMismatch(f"{sent} rows were sent to the database but {arrived} arrived.")
-                self._execute(statement(stage))
+                self._save(piece.rows, stage)
+                if (arrived := self._count(stage)) != piece.size:
+                    raise NothingMoved(f"{piece.size} rows were sent to the database but {arrived} arrived.")
+                return use(stage, piece)
             finally:
-                self._execute(f"DROP TABLE {stage}")
+                self.execute(f"DROP TABLE {stage}")
 
         with Scratch(self.spark) as scratch:
-            with_retries(partial(attempt, scratch.table(rows)), after=StagingMismatch)
+            pieces = [piece for piece in self._cut(scratch.table(rows), slices, scratch) if piece.number not in skip]
+            moves = [partial(with_retries, partial(stage_and_use, piece), after=NothingMoved) for piece in pieces]
+            return concurrently(self.spark, moves, self.connections)
+
+    def _cut(self, rows: DataFrame, slices: int | None, scratch: Scratch) -> list[_Slice]:
+        size = rows.count()
+        slices = slices or max(math.ceil(size / _MOST_SLICE_ROWS), min(size // _LEAST_SLICE_ROWS, self.connections), 1)
+        if slices == 1:
+            return [_Slice(0, 1, rows, size)]
+        dealt, path = rows.withColumn("slice_no", F.pmod(F.xxhash64(*rows.columns), F.lit(slices))), scratch.new_path()
+        dealt.hint("rebalance", "slice_no").write.partitionBy("slice_no").parquet(path)
+        dealt = self.spark.read.schema(dealt.schema).parquet(escape_glob(path))
+        sizes = dict(dealt.groupBy("slice_no").count().collect())
+        parts = (dealt.where(F.col("slice_no") == number).drop("slice_no") for number in range(slices))
+        return [_Slice(number, slices, part, sizes.get(number, 0)) for number, part in enumerate(parts)]
+
+    def _text_bounds(self, name: str, column: str) -> list[str]:
+        """Pairs of letters or digits that cut a text column into about equal ranges, one for each connection."""
+        counts = self._load(query=statements.count_by_beginning(name, column)).toDF("beginning", "rows")
+        usable = counts.where(F.col("beginning").rlike(r"\A[0-9A-Za-z]+\z")).orderBy("beginning").collect()
+        reached = list(accumulate(rows for _, rows in usable))
+        shares = [reached[-1] * number / self.connections for number in range(1, self.connections) if usable]
+        return sorted({usable[bisect_left(reached, share)].beginning for share in shares})
 
-    def _prepare(self, name: str, rows: DataFrame) -> int:
-        """Create the table if it is missing, and count its rows."""
-        self._save(rows.limit(0), name)
-        return self._count(name)
+    def _name(self, name: str) -> str:
+        return self.table_names.get(name, name)
 
     def _count(self, name: str) -> int:
-        return self._select("COUNT(*) AS n", name)[0]
+        return self._select(f"SELECT COUNT(*) FROM {name}")[0][0]
 
-    def _select(self, aggregates: str, name: str) -> tuple:
-        return self._load(query=f"SELECT {aggregates} FROM {name}").collect()[0]
+    def _select(self, query: str) -> list[tuple[int, ...]]:
+        """A few rows of integers, with null as 0."""
+        with self._connect() as connection:
+            found, rows = connection.createStatement().executeQuery(query), []
+            while found.next():
+                rows.append(tuple(found.getLong(at + 1) for at in range(found.getMetaData().getColumnCount())))
+            return rows
 
-    def _load(self, **options) -> DataFrame:
+    def _settings(self, **options) -> dict[str, str]:
         settings = {"url": self.url, "fetchsize": 10_000, **self.options, **options}
-        return self.spark.read.format("jdbc").options(**settings).load()
+        return {option: str(value) for option, value in settings.items()}
+
+    def _load(self, **options) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._settings(**options)).load()
 
     def _save(self, rows: DataFrame, name: str, mode: str = "append") -> None:
-        settings = {"url": self.url, "dbtable": name, "numPartitions": self.connections, **self.options}
-        if _KEY_DIGEST in rows.columns:
-            settings["createTableColumnTypes"] = f"{_KEY_DIGEST} VARCHAR(64)"
-        rows.write.format("jdbc").options(**settings).mode(mode).save()
+        rows.write.format("jdbc").options(**self._settings(dbtable=name, numPartitions=1)).mode(mode).save()
 
-    def _execute(self, statement: str) -> None:
+    def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for option, value in self.options.items():
             properties.setProperty(option, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
 @contextmanager
@@ -168,17 +268,25 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tillhouse_{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield Database(spark, url)
-    finally:
+
+    def close(how: str) -> None:
         try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};{how}=true")
         except Py4JJavaError as outcome:
-            # Derby reports a successful drop as an exception.
-            if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
+            # Derby reports success as an exception.
+            if outcome.java_exception.getSQLState() != _DERBY_CLOSED:
                 raise
 
+    # From its next start on it acts like a server: accounts need rights, and writers don't vie for every id.
+    properties = {"derby.database.sqlAuthorization": "true", "derby.language.sequence.preallocator": _MOST_SLICE_ROWS}
+    calls = [f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')" for name, value in properties.items()]
+    Database(spark, f"{url};create=true").execute(*calls)
+    close("shutdown")
+    try:
+        yield Database(spark, url)
+    finally:
+        close("drop")
+
 
 @contextmanager
 def database_or_default(spark: SparkSession, database: Database | None) -> Iterator[Database]:
