@@ -1,8 +1,8 @@
 """Run a Tillhouse job.
 
 A source or star is a folder or a jdbc: URL. A target is NAME=PLACE, where PLACE is a folder, keyed:FOLDER,
-a jdbc: URL or cassandra://KEYSPACE. A topic is a folder or kafka://SERVERS/NAME. @FILE reads arguments from a
-file, one per line, which keeps passwords off the command line.
+a jdbc: URL, insert:URL or cassandra://KEYSPACE. A topic is a folder or kafka://SERVERS/NAME. @FILE reads arguments
+from a file, one per line, which keeps passwords off the command line.
 """
 
 from __future__ import annotations
@@ -22,9 +22,14 @@ from tillhouse.marts.catalog import MARTS, PUBLISHED
 from tillhouse.marts.delivery import refresh_marts, require_delivered
 from tillhouse.model import SALES, STAGING
 from tillhouse.plans import queries as load_queries
+from tillhouse.plans.backfill import backfill
 from tillhouse.plans.csv_import import import_folder
+from tillhouse.plans.database_load import extend_database_star
+from tillhouse.plans.export import export_sales
+from tillhouse.plans.history import write_histories
 from tillhouse.plans.incremental import load_delivery
 from tillhouse.plans.publishing import publish_folder
+from tillhouse.plans.repair import repair_warehouse
 from tillhouse.plans.star_load import load_star, load_star_and_marts, load_star_from_files
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.control_totals import reconcile_revenue
@@ -33,10 +38,10 @@ from tillhouse.session import build_session
 from tillhouse.sinks.targets import ConnectorTarget, DatabaseTarget, HistoryTarget, KeyedTarget, Target
 from tillhouse.sources.database import Database
 from tillhouse.sources.stores import ParquetStore, Store
-from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
+from tillhouse.sources.topics import KAFKA_ORDERS, FolderTopic, KafkaTopic, Topic
 from tillhouse.streaming import queries as stream_queries
 from tillhouse.streaming.csv_watch import DropFolderStream
-from tillhouse.streaming.database_star import DatabaseStarStream
+from tillhouse.streaming.database_star import DatabaseStarStream, declare_star
 from tillhouse.streaming.star import StarStream, StrictDimensionStream
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -65,7 +70,9 @@ _OPTIONS = {
     "mart": {"help": "deliver only this mart; may be repeated", "action": "append", "choices": sorted(MARTS)},
     "load_date": {"help": "date to stamp on the rows (default: today)", "type": date.fromisoformat},
     "dense_ids": {"help": "number rows from 1 without gaps, for 32-bit id columns", "action": "store_true"},
-    "database": {"help": "jdbc: URL of a database to keep a copy of the star in"},
+    "database": {"help": "jdbc: URL of the database that has the star"},
+    "into": {"help": "where the new tables go"},
+    "messages": {"help": "folder of a topic"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 seconds'"},
     "name": {"help": "the query to run", "choices": sorted(QUERIES), "metavar": "QUERY"},
     "data": {"help": "folder of the input tables"},
@@ -81,6 +88,7 @@ class Places:
     jdbc_options: dict[str, str]
     table_names: dict[str, str]
     kafka_options: dict[str, str]
+    kafka_order: str
 
     def folder(self, path: str) -> ParquetStore:
         return ParquetStore(self.spark, path)
@@ -98,6 +106,8 @@ class Places:
         scheme, _, rest = place.partition(":")
         if scheme == "jdbc":
             return DatabaseTarget(self.database(place))
+        if scheme == "insert":
+            return DatabaseTarget(self.database(rest), insert_only=True)
         if scheme == "keyed":
             return KeyedTarget(self.spark, rest)
         if scheme == "cassandra":
@@ -108,7 +118,7 @@ class Places:
     def topic(self, place: str) -> Topic:
         if place.startswith("kafka://"):
             servers, _, name = place.removeprefix("kafka://").partition("/")
-            return KafkaTopic(self.spark, servers, name, self.kafka_options)
+            return KafkaTopic(self.spark, servers, name, self.kafka_options, self.kafka_order)
         return FolderTopic(self.spark, place)
 
 
@@ -118,9 +128,9 @@ class Jobs:
     def __init__(self, places: Places):
         self._spark, self._at = places.spark, places
 
-    def import_csv(self, drop, staging, delivery="initial"):
-        """Import the sales files of a folder, each wholly or not at all."""
-        report = import_folder(drop, self._at.folder(staging), delivery)
+    def import_csv(self, drop, staging):
+        """Import the new sales files of a folder, each wholly or not at all."""
+        report = import_folder(drop, self._at.folder(staging))
         report.groupBy("status").agg({"*": "count", "rows_loaded": "sum", "bad_records": "sum"}).show()
 
     def watch_csv(self, drop, staging, every=None):
@@ -141,8 +151,32 @@ class Jobs:
         load_star(self._at.store(source).read(STAGING), self._at.store(star), dense_ids=dense_ids)
 
     def load_delivery(self, source, star, delivery):
-        """Add a staging table to an existing star in a folder, one fact per sale."""
-        load_delivery(self._at.store(source).read(STAGING), self._at.folder(star), delivery).show()
+        """Add a staging table to an existing star, one fact per sale."""
+        staged, place = self._at.store(source).read(STAGING), self._at.store(star)
+        if isinstance(place, Database):
+            extend_database_star(staged, place, delivery, one_fact_each=True)
+        else:
+            load_delivery(staged, place, delivery).show()
+
+    def extend_star(self, source, database, delivery):
+        """Add a staging table to a star in a database, matching sales as load-star does."""
+        extend_database_star(self._at.store(source).read(STAGING), self._at.database(database), delivery)
+
+    def repair_star(self, star, into):
+        """Write a copy of a star without duplicate dimension rows and orphans."""
+        repair_warehouse(self._at.store(star), self._at.store(into))
+
+    def export_sales(self, star, into):
+        """Publish a star as one wide table of sales, partitioned by month."""
+        export_sales(self._at.store(star), into)
+
+    def backfill(self, star, into):
+        """Copy a batch star into the layout of the streaming star."""
+        backfill(self._at.store(star), self._at.store(into))
+
+    def write_histories(self, messages, into):
+        """Rebuild every version of the customers, sellers, products and stores from stored messages."""
+        write_histories(FolderTopic(self._spark, messages).read(), self._at.store(into))
 
     def refresh_marts(self, star, target, mart=None, load_date=None):
         """Build the marts from a star and deliver them to every target."""
@@ -166,8 +200,12 @@ class Jobs:
         """Publish the records of a folder's sales files as JSON messages."""
         publish_folder(self._spark, drop, self._at.topic(topic))
 
+    def declare_star(self, database):
+        """Create the tables of the streaming star in a database."""
+        declare_star(self._at.database(database))
+
     def stream_star(self, topic, star, database=None, every=None):
-        """Keep a star in a folder, and optionally in a database too, current from a topic."""
+        """Keep a star current from a topic: in a folder, or in a database with its working tables in the folder."""
         messages = self._at.topic(topic).stream()
         if database:
             job = DatabaseStarStream(messages, star, self._at.database(database))
@@ -192,9 +230,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description=__doc__, fromfile_prefix_chars="@")
     pairs = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--conf", help="a Spark setting", **pairs)
-    parser.add_argument("--jdbc-option", help="an option for JDBC connections, such as user", **pairs)
+    parser.add_argument("--jdbc-option", help="an option for JDBC connections, such as user or numPartitions", **pairs)
     parser.add_argument("--table", help="a database's own name for a table, like wh_sales=fact_sales", **pairs)
     parser.add_argument("--kafka-option", help="an option for Kafka, such as maxOffsetsPerTrigger", **pairs)
+    parser.add_argument("--kafka-order", help="what orders a Kafka topic", choices=KAFKA_ORDERS, default="published")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in vars(Jobs).items():
         if not name.startswith("_"):
@@ -216,5 +255,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     job = options.pop("job")
     spark = build_session(f"tillhouse {job.__name__}", dict(options.pop("conf")))
-    places = Places(spark, *[dict(options.pop(name)) for name in ("jdbc_option", "table", "kafka_option")])
+    pairs = [dict(options.pop(name)) for name in ("jdbc_option", "table", "kafka_option")]
+    places = Places(spark, *pairs, options.pop("kafka_order"))
     job(Jobs(places), **options)

@@ -15,12 +15,14 @@ from tillhouse.marts.delivery import require_delivered
 from tillhouse.model import (
     CUSTOMERS,
     FACT_DIMENSIONS,
+    MESSAGES,
     PETS,
     PRODUCTS,
     SALES,
     SELLERS,
     STAGING,
     STORES,
+    STREAM_KEYED,
     SUPPLIERS,
     Dimension,
 )
@@ -28,7 +30,11 @@ from tillhouse.operators.dimensions import by_match_key, hash_keys, insert_absen
 from tillhouse.operators.facts import describe_facts, resolve_facts
 from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.numbering import greatest_id, number_densely
+from tillhouse.plans.backfill import backfill, describe_backfill
+from tillhouse.plans.export import export_sales, read_export
+from tillhouse.plans.history import HISTORIES, VERSION_COLUMNS, write_histories
 from tillhouse.plans.incremental import load_delivery
+from tillhouse.plans.repair import REPAIRS, repair_warehouse
 from tillhouse.plans.star_load import load_star, load_star_and_marts
 from tillhouse.sinks.targets import HistoryTarget
 from tillhouse.sources.database import Database, database_or_default
@@ -122,6 +128,38 @@ def assign_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(hash_keys(staged, dim) for dim in FACT_DIMENSIONS)
 
 
+def star_to_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the warehouse as one wide table of sales, partitioned by month, and read it back."""
+    folder = work_folder(spark, "flat-sales")
+    export_sales(ParquetStore(spark, data_dir), folder)
+    return read_export(spark, folder)
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the warehouse without duplicates and orphans, and list the rows removed or changed."""
+    repaired = ParquetStore(spark, work_folder(spark, "repaired"))
+    repair_warehouse(ParquetStore(spark, data_dir), repaired)
+    return repaired.read(REPAIRS)
+
+
+def backfill_stream_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the warehouse into the streaming star's layout, and list the facts with what they point to."""
+    star = ParquetStore(spark, work_folder(spark, "backfill"))
+    backfill(ParquetStore(spark, data_dir), star)
+    attributes = ("customer_pet_name", "product_price", "supplier_name", "sale_date", "sale_day_of_week")
+    return describe_backfill(star, *[dim.id_column for dim in STREAM_KEYED], *attributes)
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every version of the customers, sellers, products and stores from the messages, and list them."""
+    store = ParquetStore(spark, work_folder(spark, "histories"))
+    write_histories(ParquetStore(spark, data_dir).read(MESSAGES), store)
+    return union_all(
+        store.read(table).select(F.lit(dim.entity).alias("dimension"), *VERSION_COLUMNS)
+        for dim, table in HISTORIES.items()
+    )
+
+
 def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Copy the fact to a database, read it back in parallel, and return control totals per store."""
     control_totals = named(
