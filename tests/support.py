@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -91,17 +92,23 @@ def _views(data_dir):
     return connection
 
 
+def _kind(dtype):
+    """A type as both engines can name it: integers without their width, decimals with only their scale."""
+    name = re.sub(r"^\w*int(eger)?$", "integer", str(dtype).lower().replace("varchar", "string"))
+    return re.sub(r"\(\d+,", "(", name)
+
+
 def run_sql(statement, data_dir):
     result = _views(str(data_dir)).sql(statement)
-    return list(result.columns), result.fetchall()
+    return list(zip(result.columns, map(_kind, result.types))), result.fetchall()
 
 
 def assert_matches_sql(rows, statement, data_dir, ignoring=()):
-    """Same columns and rows as the statement gives, with doubles equal to about nine digits."""
+    """Same columns, types and rows as the statement gives, with doubles equal to about nine digits."""
     if ignoring:
         statement = f"SELECT * EXCLUDE ({', '.join(ignoring)}) FROM ({statement})"
     columns, expected = run_sql(statement, data_dir)
-    assert rows.columns == columns
+    assert [(name, _kind(dtype)) for name, dtype in rows.dtypes] == columns
     if "double" not in dict(rows.dtypes).values():
         actual, expected = values(rows), Counter(expected)
         assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])

@@ -1,12 +1,13 @@
 """Every query against the SQL that states its result."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 import tillhouse
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_definition, write_table
+from tests.support import assert_matches_definition, values, write_table
 from tillhouse.cli import QUERIES
 from tillhouse.model import DIMENSIONS, SALES, STAGING
 
@@ -60,20 +61,42 @@ def test_dead_letters_are_the_malformed_messages(spark, data_dir):
     assert all(letter.reason for letter in letters.collect())
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_the_star_in_a_database_holds_the_facts_its_sql_states(spark, request, tables):
+    facts = QUERIES["database_stream_star"](spark, request.getfixturevalue(tables))
+    assert_matches_definition(facts.drop("sale_id"), "database_star_facts", request.getfixturevalue(tables))
+    assert facts.dtypes[0] == ("sale_id", "int") and len(values(facts, "sale_id")) == facts.count()
+
+
 @pytest.mark.parametrize(
     ("name", "column", "descending"),
     [
-        ("customer_country_distribution", "total_spent_by_country", True),
-        ("store_geo_distribution", "total_revenue_by_location", True),
-        ("supplier_country_distribution", "total_revenue_by_country", True),
         ("monthly_trends_mart", "year_month", False),
         ("yearly_trends_mart", "year", False),
         ("profile_customers", "customer_count", True),
         ("profile_products", "product_count", True),
-        ("profile_sales", "total_revenue", True),
         ("profile_suppliers", "supplier_count", True),
     ],
 )
 def test_report_comes_in_order(spark, small_data_dir, name, column, descending):
-    found = [row[column] for row in QUERIES[name](spark, small_data_dir).collect() if row[column] is not None]
+    found = [row[column] for row in QUERIES[name](spark, small_data_dir).collect()]
     assert found == sorted(found, reverse=descending)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("customer_country_distribution", "total_spent_by_country", [7, 2, -1, None]),
+        ("store_geo_distribution", "total_revenue_by_location", [7, 2, -1, None]),
+        ("supplier_country_distribution", "total_revenue_by_country", [7, 2, -1, None]),
+        ("profile_sales", "total_revenue", [None, 7, 2, -1]),
+    ],
+)
+def test_revenue_reports_fall_and_have_their_place_for_null(spark, tmp_path, name, column, expected):
+    prices = list(enumerate([Decimal(2), None, Decimal(-1), Decimal(7)]))
+    write_table(tmp_path, STAGING, [{"store_country": str(at), "sale_total_price": price} for at, price in prices])
+    ids = [table.id_column for table in (SALES, *DIMENSIONS)]
+    write_table(tmp_path, SALES, [dict.fromkeys(ids, at) | {"total_price": price} for at, price in prices])
+    for dim in DIMENSIONS:
+        write_table(tmp_path, dim, [{dim.id_column: at, "country": str(at)} for at, _ in prices])
+    assert [row[column] for row in QUERIES[name](spark, str(tmp_path)).collect()] == expected
