@@ -44,11 +44,13 @@ def test_differences_in_wording_decide(text, license, confirmed, differences):
 
 def test_notices_next_to_each_other_are_all_found():
     _, notices = scan(f"All rights reserved. Licensed under CC BY-NC 4.0. {MIT} Released under the MIT License. " * 40)
-    assert [notice["license"] for notice in notices] == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0", "MIT", "MIT"] * 40
+    in_turn = ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0", "MIT", "MIT"]
+    assert [notice["license"] for notice in notices] == in_turn * 40
 
 
 def test_talk_of_licences_is_no_notice():
-    assert scan("You may obtain a copy of the fishing license under the terms of the act. All rights matter.") == ([], [])
+    talk = "You may obtain a copy of the fishing license under the terms of the act. All rights matter."
+    assert scan(talk) == ([], [])
 
 
 def test_callers_bring_their_own_templates_and_the_first_wins_a_tie():

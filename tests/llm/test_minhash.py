@@ -58,7 +58,8 @@ def test_signatures_follow_the_definition_of_densification():
 
 @pytest.mark.parametrize("size", [9, 900])
 def test_signatures_agree_as_often_as_sets_overlap(size):
-    texts = [numbered(start + shift, start + shift + size) for start in range(0, 10**5, 1000) for shift in (0, size // 9)]
+    starts = [start + shift for start in range(0, 10**5, 1000) for shift in (0, size // 9)]
+    texts = [numbered(start, start + size) for start in starts]
     signed = signatures(*shingle_sets(pa.array(texts), 1), probe_orders(192))
     assert np.mean(signed[::2] == signed[1::2]) == pytest.approx(0.8, abs=0.015)
 

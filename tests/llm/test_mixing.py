@@ -24,7 +24,8 @@ def plan(spark, rows, weights=WEIGHTS, **options):
 @pytest.fixture(scope="module")
 def corpus(spark):
     sources = [source for source, count in SOURCES.items() for _ in range(count)]
-    return literal_rows(spark, [(at, source, prose(at, 7 + 6 * (at % 2))) for at, source in enumerate(sources)], COLUMNS)
+    rows = [(at, source, prose(at, 7 + 6 * (at % 2))) for at, source in enumerate(sources)]
+    return literal_rows(spark, rows, COLUMNS)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_slots_are_full_blocks_of_one_source_without_gaps(mix):
     slots = defaultdict(list)
     for piece in sorted(mix.pieces.collect()):
         assert piece.position == len(slots[piece.slot])
-        slots[piece.slot] += [(piece.source, piece.doc_id, piece.epoch, piece.first_word + at) for at in range(piece.words)]
+        words = range(piece.first_word, piece.first_word + piece.words)
+        slots[piece.slot] += [(piece.source, piece.doc_id, piece.epoch, word) for word in words]
     assert list(slots) == list(range(63 + 25 + 7))
     assert sorted(map(len, slots.values())) == [8, 16, *[32] * 93]
     assert all(len({word[0] for word in words}) == 1 for words in slots.values())

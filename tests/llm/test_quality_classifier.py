@@ -26,7 +26,8 @@ def labelled(seeds):
 @pytest.fixture(scope="module")
 def training(spark):
     texts, labels = labelled(range(200))
-    return with_clashes(documents(spark, texts), "label", "quality"), literal_rows(spark, list(enumerate(labels)), LABELS)
+    rows = with_clashes(documents(spark, texts), "label", "quality")
+    return rows, literal_rows(spark, list(enumerate(labels)), LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,8 @@ def test_the_model_does_not_depend_on_partitions_or_repeated_rows(training, mode
 
 
 def test_the_bound_on_ngrams_shrinks_the_sample(training, model):
-    assert 0 < np.count_nonzero(fit_quality_model(*training, max_ngrams=5000).ratios) < np.count_nonzero(model.ratios) / 3
+    bounded = fit_quality_model(*training, max_ngrams=5000)
+    assert 0 < np.count_nonzero(bounded.ratios) < np.count_nonzero(model.ratios) / 3
 
 
 def test_without_labelled_texts_every_score_is_a_half(spark):

@@ -27,7 +27,7 @@ def codec():
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.text() | st.text("the ing▁\n.=-", max_size=90) | st.text("ano", min_size=30, max_size=90), min_size=1))
+@given(st.lists(st.text() | st.text("the ing▁\n.=-", max_size=90) | st.text("ano", min_size=30), min_size=1))
 def test_ids_and_decoded_texts_equal_the_library(codec, library, texts):
     result = codec.round_trip(pa.array(texts))
     assert result["ids"].to_pylist() == library.encode(texts)

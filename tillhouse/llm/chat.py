@@ -78,7 +78,7 @@ class ChatTemplate:
 
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing in between."""
-        texts = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        texts = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.end - span.start))
         return F.array_join(F.transform(texts, lambda text: self.unescape(text)), "")
 
 
@@ -115,7 +115,7 @@ def format_conversations(
     loss_spans = F.transform(trained, lambda turn: F.struct(*named(start=turn["start"], end=turn["end"])))
     round_trip = template.parse(F.col("formatted")) == F.col("turns.source")
     return parts.select(
-        "conv_id", "part", "n_turns", "formatted", loss_spans.alias("loss_spans"), "n_escaped", round_trip.alias("round_trip")
+        "conv_id", "part", "n_turns", "n_escaped", "formatted", *named(loss_spans=loss_spans, round_trip=round_trip)
     )
 
 
@@ -127,7 +127,7 @@ def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     needs each conversation in one row.
     """
     formatted, line_feed = F.col("formatted"), F.lit("\n")
-    lines = F.transform(template.parse(formatted), lambda turn: F.concat(turn["role"], line_feed, turn["text"], line_feed))
+    lines = F.transform(template.parse(formatted), lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
     read = named(lines=lines, masked=template.masked_text(formatted, F.col("loss_spans")))
     whole = parts.select("conv_id", F.struct("part", *read).alias("read"), F.length(formatted).alias("chars"))
     whole = whole.groupBy("conv_id").agg(*named(read=F.sort_array(F.collect_list("read")), chars=F.sum("chars")))

@@ -33,6 +33,7 @@ _STRIP_ROWS = 256
 _RECOMPUTED_NUMBERS = 2**20
 _SPACE = ["label", "dimensions"]
 _FINGERPRINT = ["vector_high", "vector_low"]
+_FOUND_COLUMNS = "vector_high long, vector_low long, near long, a long, b long"
 
 
 class Quantised(NamedTuple):
@@ -63,7 +64,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, block_v
         per_vector = named(node=F.min("vec_id"), copies=F.count("*"), embedding=F.first("embedding"))
         vectors = scratch.table(rows.dropna(subset=_FINGERPRINT).groupBy(*_FINGERPRINT, *_SPACE).agg(*per_vector))
         tiles = _deal_into_tiles(vectors, block_vectors, scratch).groupBy(*_SPACE, "low_block", "high_block")
-        found = scratch.table(tiles.applyInArrow(search, "vector_high long, vector_low long, near long, a long, b long"))
+        found = scratch.table(tiles.applyInArrow(search, _FOUND_COLUMNS))
 
         near = found.groupBy(*_FINGERPRINT).agg(F.sum("near").alias("near"))
         n_links = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
@@ -117,7 +118,7 @@ def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     """The rows with a 128-bit hash of label and vector, which is null if they can't link."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda part: F.abs(part) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists(vector, lambda part: part != 0)
+    usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists(vector, lambda part: part != 0)
     halves = [F.when(usable, F.xxhash64(F.lit(name), "label", vector)).alias(name) for name in _FINGERPRINT]
     return embeddings.select(F.col("vec_id").cast("long"), vector, "label", F.size(vector).alias("dimensions"), *halves)
 

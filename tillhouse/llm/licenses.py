@@ -136,7 +136,7 @@ class Scanner:
         return zip(rows[firsts].tolist(), starts.tolist(), ends.tolist())
 
     def _search_long(self, block: Words) -> Iterator[Notice]:
-        """Search a block of any length in overlapping windows, each of which holds the notices that start early in it."""
+        """Search a block of any length in overlapping windows. Each holds the notices that start early in it."""
         start, stride = 0, self._longest_notice
         while start < len(block):
             early = [found for found in self._search(block[start : start + 2 * stride]) if found.start < stride]
@@ -194,7 +194,8 @@ def _align(license: str, wording: Words, block: Words, saved_bytes: int) -> Noti
     changed = sum(max(map(len, change)) for change in changes)
     tolerated = changed <= max(_ALWAYS_TOLERATED_WORDS, _MOST_CHANGE * len(wording))
     harmless = all(
-        DECISIVE_WORDS.isdisjoint(expected + found) and not any(map(str.isdigit, expected)) for expected, found in changes
+        DECISIVE_WORDS.isdisjoint(expected + found) and not any(map(str.isdigit, expected))
+        for expected, found in changes
     )
     differences = [(" ".join(expected), " ".join(found)) for expected, found in changes]
     return Notice(start, end, license, saved_bytes, tolerated and harmless, differences, matched - changed)

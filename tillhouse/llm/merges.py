@@ -78,7 +78,7 @@ class MergeEncoder:
         """An array of ids, and where each chunk's ids start in it and how many they are."""
         symbols, starts, counts = self._character_ids.take(characters, mode="clip"), offsets[:-1], np.diff(offsets)
         is_odd = (counts > _SHORT_CHUNK) | (symbols[starts] == _NO_PIECE)
-        odd = [self._encode_one(characters[start : start + count]) for start, count in zip(starts[is_odd], counts[is_odd])]
+        odd = [self._encode_one(characters[start:end]) for start, end in zip(starts[is_odd], offsets[1:][is_odd])]
         counts = self._merge_side_by_side(symbols, starts, np.where(is_odd, 0, counts))
         counts[is_odd] = [len(ids) for ids in odd]
         starts[is_odd] = len(symbols) + offsets_of(counts[is_odd])[:-1]

@@ -24,6 +24,7 @@ from tillhouse.llm.columns import spare_name
 from tillhouse.operators.frames import named
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_PIECE_COLUMNS = ("slot", "position", "doc_id", "source", "epoch", "first_word", "words", "size", "content")
 
 
 class Mix(NamedTuple):
@@ -31,7 +32,8 @@ class Mix(NamedTuple):
 
     ``documents`` has a row for every input row: ``doc_id``, ``size``, ``source_size``, its source's ``target``, the
     words ``taken`` from it, and ``source``. ``pieces`` says what fills each ``slot``: from ``position`` on, a number
-    of ``words`` of a document, starting at its ``first_word``, in one ``epoch`` of its ``source``.
+    of ``words`` of a document, starting at its ``first_word``, in one ``epoch`` of its ``source``. The hash
+    ``content`` tells apart documents that share an id.
     """
 
     documents: DataFrame
@@ -67,7 +69,7 @@ def mix_sources(
         copies = scratch.table(_shuffled_copies(rows, sources, seed, scratch))
         blocks = _cut_into_blocks(copies.where("taken > 0"), block_words)
         scheduled = blocks.join(schedule(sources, scratch), ["key", "block"])
-        pieces = scheduled.select("slot", "position", "doc_id", "source", "epoch", "first_word", "words", "size", "content")
+        pieces = scheduled.select(*_PIECE_COLUMNS)
 
         per_row = scheduled.groupBy("row").agg(F.sum("words").alias("taken"))
         report = copies.where("epoch = 0").drop("taken").join(per_row, "row", "left").fillna({"taken": 0})

@@ -26,7 +26,7 @@ from tillhouse.llm.texts import Texts
 from tillhouse.llm.window_network import Shape, WindowNetwork, windows
 from tillhouse.operators.frames import named
 
-# Parameters are mixed as whole multiples of this, so that the order of the sum doesn't matter.
+# What is summed across tasks is summed in whole multiples of this, so that the order doesn't matter.
 _QUANTUM = 2.0**-20
 
 
@@ -96,7 +96,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
         }
 
     with Scratch(documents.sparkSession) as scratch:
-        scored = annotate(documents.select("doc_id", "text"), score, "n_tokens long, as_if_once double, rare array<long>")
+        texts = documents.select("doc_id", "text")
+        scored = annotate(texts, score, "n_tokens long, as_if_once double, rare array<long>")
         rows = scratch.table(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
         seen = rows.select("row", F.explode("rare").alias("hash")).join(rare_counts, "hash")
         gains = seen.groupBy("row").agg(F.sum(F.round(F.log("count") / _QUANTUM).cast("long")).alias("gain"))

@@ -51,7 +51,8 @@ class PieceCodec:
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. An id that is null or outside the vocabulary counts as the unknown piece."""
         ids, offsets = from_lists(lists)
-        ids = np.where((ids >= 0) & (ids < self._library.get_piece_size()), ids, self._library.unk_id()).astype(np.int32)
+        is_known = (ids >= 0) & (ids < self._library.get_piece_size())
+        ids = np.where(is_known, ids, self._library.unk_id()).astype(np.int32)
         return pa.array([self._library.decode(ids[start:end]) for start, end in pairwise(offsets)])
 
     def round_trip(self, strings: pa.Array) -> Fields:

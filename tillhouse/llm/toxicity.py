@@ -172,7 +172,8 @@ def _stems_and_terms(strings: pa.Array) -> tuple[Texts, Spans, list[np.ndarray]]
     texts = Texts(pc.utf8_lower(strings))
     terms = texts.terms()
     stems = {size: terms._replace(ends=np.minimum(terms.ends, terms.starts + size)) for size in _STEM_BYTES}
-    return texts, terms, [*(texts.hashes(spans) + np.uint64(size) for size, spans in stems.items()), texts.hashes(terms)]
+    hashes = [texts.hashes(spans) + np.uint64(size) for size, spans in stems.items()]
+    return texts, terms, [*hashes, texts.hashes(terms)]
 
 
 def _once_per_text(strings: pa.Array) -> np.ndarray:
