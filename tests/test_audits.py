@@ -39,6 +39,7 @@ def test_facts_that_differ_only_in_their_id_are_repeats(spark):
 def test_a_key_conflicts_only_if_it_is_complete_and_has_several_variants(spark):
     phones = [sale(store_phone=phone) for phone in ("1", "1", "2", None)]
     others = [sale(store_name="other"), sale(store_city=None), sale(store_city=None, store_phone="3")]
-    found = {row.dimension: row[1:] for row in constraints.key_conflicts(frame(spark, STAGING, phones + others)).collect()}
+    conflicts = constraints.key_conflicts(frame(spark, STAGING, phones + others))
+    found = {row.dimension: row[1:] for row in conflicts.collect()}
     assert found.pop("store") == (2, 1, 2, 4)
     assert found == dict.fromkeys(["customer", "seller", "product", "supplier"], (1, 0, 0, 0))

@@ -107,7 +107,10 @@ def test_a_declared_star_takes_each_message_once_across_restarts(spark, database
 
     declare_star(database)
     first = {5: payload(supplier_name="second", product_color="red"), 6: "{}", 7: payload(product_size="🐈" * 21)}
-    second = {1: payload(supplier_name="first", customer_email="new"), 9: payload(product_color=None, product_size="🐈" * 20)}
+    second = {
+        1: payload(supplier_name="first", customer_email="new"),
+        9: payload(product_color=None, product_size="🐈" * 20),
+    }
     product_ids = []
     for delivery in (first, first | second):
         send(tmp_path / "topic", delivery)
@@ -132,7 +135,8 @@ def test_the_stream_upserts_into_a_filled_table_that_the_caller_owns(spark, data
     owned = replace(database, table_names={"dim_seller": "staff"})
     job = DatabaseHandover(FolderTopic(spark, str(tmp_path / "topic")).stream(), str(tmp_path / "job"), SELLERS, owned)
     job.catch_up()
-    expected = [*((email, None, seq) for seq, email in enumerate(emails)), ("bob", "kept", None), (None, "no email", None)]
+    expected = [("bob", "kept", None), (None, "no email", None)]
+    expected += [(email, None, seq) for seq, email in enumerate(emails)]
     assert values(job.read(), "email", "last_name", "last_seq") == dict.fromkeys(expected, 1)
     assert len(values(job.read(), F.spark_partition_id())) > 2
 

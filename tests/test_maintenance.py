@@ -36,7 +36,8 @@ def test_a_backfill_makes_each_sale_a_fact_or_says_why_not(spark, warehouse, tmp
     sales, set_aside = warehouse.read(SALES), star.read(SET_ASIDE)
     assert values(star.read(FACTS), "sale_id") + values(set_aside, "sale_id") == values(sales, "sale_id")
     assert all(row.reason.startswith("no date") == (row.sale_date is None) for row in set_aside.collect())
-    assert values(star.read(DIMENSION_TABLES["time"]), "sale_date") == values(sales.select("sale_date").dropna().distinct())
+    days = sales.select("sale_date").dropna().distinct()
+    assert values(star.read(DIMENSION_TABLES["time"]), "sale_date") == values(days)
 
 
 def test_an_export_is_partitioned_by_month_and_replaces_the_one_before(spark, warehouse, tmp_path):

@@ -54,7 +54,8 @@ def backfill(warehouse: Source, star: Store) -> None:
         kept_ids = concurrently(spark, [partial(_kept_ids, warehouse.read(dim), dim, scratch) for dim in STREAM_KEYED])
         kept = dict(zip(STREAM_KEYED, kept_ids))
         rows = {
-            dim.entity: with_staged_names(kept[dim].where(F.col("kept_id") == F.col(dim.id_column)), dim) for dim in kept
+            dim.entity: with_staged_names(own.where(F.col("kept_id") == F.col(dim.id_column)), dim)
+            for dim, own in kept.items()
         }
 
         pets = _pick(with_staged_names(warehouse.read(PETS), PETS), kept[CUSTOMERS], CUSTOMERS, F.max)
@@ -70,7 +71,8 @@ def backfill(warehouse: Source, star: Store) -> None:
         judged = scratch.table(_judge(sales, kept))
         ids = {dim.id_column: F.col(f"{dim.entity}.kept_id") for dim in kept} | {"time_id": F.unix_date("sale_date")}
         measures = {"sale_quantity": F.col("quantity"), "sale_total_price": F.col("total_price")}
-        outcomes = {FACTS: judged.where("reason = ''").withColumns(ids | measures), SET_ASIDE: judged.where("reason != ''")}
+        is_fact = F.col("reason") == ""
+        outcomes = {FACTS: judged.where(is_fact).withColumns(ids | measures), SET_ASIDE: judged.where(~is_fact)}
         concurrently(spark, [partial(star.create, table, own.to(table.schema)) for table, own in outcomes.items()])
 
 

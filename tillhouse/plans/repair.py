@@ -45,7 +45,7 @@ def repair_warehouse(warehouse: Source, repaired: Store) -> None:
         contents = {table: rows.where("action IS NULL OR action = 'repointed'") for table, rows in settled.items()}
         contents |= {own: settled[table].where("action = 'quarantined'") for table, own in QUARANTINES.items()}
         contents[REPAIRS] = union_all(_log(rows, table) for table, rows in settled.items())
-        concurrently(spark, [partial(repaired.create, table, rows.to(table.schema)) for table, rows in contents.items()])
+        concurrently(spark, [partial(repaired.create, table, own.to(table.schema)) for table, own in contents.items()])
     require_sound_keys(repaired)
 
 

@@ -23,7 +23,8 @@ WITH sightings AS (
 SELECT dimension, first_seq, version_no::BIGINT AS version_no, min(seq) AS valid_from_seq,
        lead(min(seq)) OVER (PARTITION BY dimension, first_seq ORDER BY version_no) AS valid_to_seq,
        first(if(earlier IS NULL, NULL,
-                array_to_string([name FOR name IN json_keys(now) IF (now ->> name) IS DISTINCT FROM (earlier ->> name)], ','))
+                array_to_string(
+                    [name FOR name IN json_keys(now) IF (now ->> name) IS DISTINCT FROM (earlier ->> name)], ','))
              ORDER BY seq) AS changed,
        count(*) AS messages, coalesce(sum(sale_total_price), 0) AS revenue
 FROM numbered

@@ -93,7 +93,8 @@ class Database:
             try:
                 self._select(f"SELECT 1 FROM {self._name(table.name)} WHERE 1 = 0")
             except Py4JJavaError:
-                self.execute(statements.create(self.url, replace(table, name=self._name(table.name), references=parents)))
+                renamed = replace(table, name=self._name(table.name), references=parents)
+                self.execute(statements.create(self.url, renamed))
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Fill a table that is missing or empty."""

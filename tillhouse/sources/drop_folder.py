@@ -157,13 +157,14 @@ def _count_starts(dealt: DataFrame) -> DataFrame:
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it begins inside quotes, whether its last field is ``cut_off``, and what precedes it."""
+    """One row per split: whether it begins inside quotes or ends in a field ``cut_off``, and what precedes it."""
     figures = (*_OPEN.values(), *_STARTED.values(), *_BLANK.values(), "tail_lines", "tail_blanks")
     at_last_line = [F.max_by(name, "line").alias(name) for name in figures]
     at_first_line = [F.min_by(name, "line").alias(name) for name in ("closed_ahead", "is_blank")]
-    splits = lines.groupBy(*_SPLIT).agg(*at_last_line, *at_first_line).withColumn("file_name", _file_name(F.col("path")))
+    splits = lines.groupBy(*_SPLIT).agg(*at_last_line, *at_first_line, _file_name(F.col("path")).alias("file_name"))
 
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_SPLIT)
+    in_folder = Window.orderBy("file_name", "split_no")
     tail_is_closed = F.expr("lead(closed_ahead) IGNORE NULLS").over(in_file).eqNullSafe(True)
     filled = F.col("records") - _so_far(_BLANK, "tail_blanks")
     header = ((F.col("split_no") == 1) & ~F.col("is_blank")).cast("int")
@@ -174,7 +175,7 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
         .withColumn("cut_off", F.col(_OPEN[False]) & ~tail_is_closed)
         .withColumn("records", _so_far(_STARTED, "tail_lines"))
         .withColumn("records_before", F.sum("records").over(_running(in_file)) - F.col("records"))
-        .withColumn("data_before", F.sum(filled - header).over(_running(Window.orderBy("file_name", "split_no"))) - filled)
+        .withColumn("data_before", F.sum(filled - header).over(_running(in_folder)) - filled)
         .select(*_SPLIT, "file_name", "split_no", "begins_inside", "cut_off", "records_before", "data_before")
     )
 
