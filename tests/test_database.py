@@ -13,7 +13,7 @@ from tillhouse.model import BIGINT, DIMENSIONS, SALES, SELLERS, STAGING, STORES,
 from tillhouse.operators.facts import describe_facts
 from tillhouse.plans.star_load import load_star
 from tillhouse.sources import statements
-from tillhouse.sources.database import Database, embedded_database
+from tillhouse.sources.database import Database, NothingMoved, embedded_database
 from tillhouse.sources.statements import Declaration
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.database_star import DatabaseStarStream, database_table, declare_star
@@ -91,6 +91,19 @@ def test_a_load_moves_in_slices_and_is_finished_by_a_rerun(spark, database, monk
     assert values(database.read(SALES)) == values(rows) and next(moves) == 6
 
 
+def test_a_slice_is_sent_again_only_if_its_own_move_was_rolled_back(spark, database, monkeypatch):
+    rows, execute, moves = frame(spark, SALES, [{"sale_id": 1}]), Database.execute, count(1)
+
+    def lose_conflicts(self, *sql):
+        if sql[0].startswith("DROP") or next(moves) == 1:
+            raise NothingMoved("deadlock")
+        execute(self, *sql)
+
+    monkeypatch.setattr(Database, "execute", lose_conflicts)
+    database.append(SALES.name, rows)
+    assert values(database.read(SALES)) == values(rows)
+
+
 def test_a_delivery_is_added_to_a_database_star_once(spark, database, tmp_path):
     for table in (*DIMENSIONS, SALES):
         database.declare(Declaration(table.name, table.schema, table.id_column, first_id=100))

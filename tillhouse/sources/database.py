@@ -7,6 +7,7 @@ and a transaction of its own.
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 import uuid
 from bisect import bisect_left
@@ -30,6 +31,8 @@ from tillhouse.session import is_local
 from tillhouse.sources import statements
 from tillhouse.sources.statements import Declaration
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
 # The slices of named loads that have arrived. Each is entered by the transaction that moves it.
@@ -199,13 +202,20 @@ class Database:
                     raise NothingMoved(f"{piece.size} rows were sent to the database but {arrived} arrived.")
                 return use(stage, piece)
             finally:
-                self.execute(f"DROP TABLE {stage}")
+                self._drop_stage(stage)
 
         with Scratch(self.spark) as scratch:
             pieces = [piece for piece in self._cut(scratch.table(rows), slices, scratch) if piece.number not in skip]
             moves = [partial(with_retries, partial(stage_and_use, piece), after=NothingMoved) for piece in pieces]
             return concurrently(self.spark, moves, self.connections)
 
+    def _drop_stage(self, stage: str) -> None:
+        """The slice may have been moved by now, so a conflict here must not have it sent again."""
+        try:
+            with_retries(partial(self.execute, f"DROP TABLE {stage}"), after=NothingMoved)
+        except NothingMoved as conflict:
+            log.warning("Stage table %s is left behind: %s", stage, conflict)
+
     def _cut(self, rows: DataFrame, slices: int | None, scratch: Scratch) -> list[_Slice]:
         size = rows.count()
         slices = slices or max(math.ceil(size / _MOST_SLICE_ROWS), min(size // _LEAST_SLICE_ROWS, self.connections), 1)
