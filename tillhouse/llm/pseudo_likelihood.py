@@ -77,10 +77,12 @@ def fit_masked_model(
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """For every row its ``doc_id``, ``n_tokens``, ``log_likelihood`` in nats and ``pseudo_perplexity``.
 
-    The perplexity is per token; lower means more like the corpus. Whole texts count, however long, and each
-    row is scored alone, whatever its id: copies and repeated rows score alike. A null or empty text has no
-    tokens, a log-likelihood of 0 and a null perplexity. A token that the model never saw counts as seen once.
-    Other columns are not read.
+    The perplexity is per token. It is high for text unlike the corpus and low for formulaic text, such as runs of
+    symbols, so a filter should look at both ends.
+
+    Whole texts count, however long, and each row is scored alone, whatever its id: copies and repeated rows score
+    alike. A null or empty text has no tokens, a log-likelihood of 0 and a null perplexity. A token that the model
+    never saw counts as seen once. Other columns are not read.
     """
     vocabulary, shape, parameters, rare_counts = model
 

@@ -23,6 +23,8 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.texts import Texts
 
+_PROBES_AT_ONCE = 8
+
 
 def shingle_sets(strings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of ``size`` words of each text, A to Z lower-cased. Fewer words than that are one run."""
@@ -57,10 +59,11 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, probes: np.ndarray) ->
     empty, tried = np.flatnonzero(~filled & np.repeat(np.diff(offsets) > 0, bins)), 0
     while len(empty):
         rows, empty_bins = np.divmod(empty, bins)
-        donors = rows[:, None] * bins + probes[empty_bins, tried : 2 * tried + 1]
+        reach = tried + min(tried + 1, _PROBES_AT_ONCE)
+        donors = rows[:, None] * bins + probes[empty_bins, tried:reach]
         donors = donors[np.arange(len(empty)), filled[donors].argmax(axis=1)]
         values[empty] = values[donors]
-        empty, tried = empty[~filled[donors]], 2 * tried + 1
+        empty, tried = empty[~filled[donors]], reach
     return values.reshape(-1, bins)
 
 
