@@ -187,11 +187,14 @@ def _further_stars(suspects: DataFrame, shingles: DataFrame, settings: MinHash,
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
     volumes = suspects.groupBy("bucket", "group").agg(F.sum("size").alias("volume"))
+    centres = F.sum("volume") - F.max("volume")
+    # Few centres are cheap to repeat, so their bucket is cut into more and smaller tiles, which spread evenly.
+    per_column = F.least(F.greatest(4 * centres, F.lit(settings.tile_shingles / 8)), F.lit(settings.tile_shingles))
     grids = volumes.groupBy("bucket").agg(
         *named(
             main_group=F.max_by("group", "volume"),
-            height=F.ceil((F.sum("volume") - F.max("volume")) / settings.tile_shingles),
-            width=F.ceil(F.sum("volume") / settings.tile_shingles),
+            height=F.ceil(centres / settings.tile_shingles),
+            width=F.ceil(F.sum("volume") / per_column),
         )
     )
     placed = look_up(suspects, Lookup(scratch.table(grids.where("height > 0")), ["bucket"])).join(shingles, "node")
