@@ -24,7 +24,7 @@ from tillhouse.llm.columns import spare_name
 from tillhouse.operators.frames import named
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_PIECE_COLUMNS = ("slot", "position", "doc_id", "source", "epoch", "first_word", "words", "size", "content")
+_PIECE_COLUMNS = ("slot", "position", "doc_id", "source", "epoch", "first_word", "words", "size", "content", "row")
 
 
 class Mix(NamedTuple):
@@ -68,13 +68,12 @@ def mix_sources(
 
         copies = scratch.table(_shuffled_copies(rows, sources, seed, scratch))
         blocks = _cut_into_blocks(copies.where("taken > 0"), block_words)
-        scheduled = blocks.join(schedule(sources, scratch), ["key", "block"])
-        pieces = scheduled.select(*_PIECE_COLUMNS)
+        pieces = keep(blocks.join(schedule(sources, scratch), ["key", "block"]).select(*_PIECE_COLUMNS), "mix-pieces")
 
-        per_row = scheduled.groupBy("row").agg(F.sum("words").alias("taken"))
+        per_row = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
         report = copies.where("epoch = 0").drop("taken").join(per_row, "row", "left").fillna({"taken": 0})
         report = report.select("doc_id", "size", "source_size", "target", "taken", "source")
-        return Mix(keep(report, "mix-documents"), keep(pieces, "mix-pieces"))
+        return Mix(keep(report, "mix-documents"), pieces.drop("row"))
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
