@@ -49,7 +49,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, scratch):
     assert [set(ids) for ids in kept[:2]] == [{*POOR, *CLEAN, *COPIES}, {*CLEAN, *COPIES}]
     assert kept[2] == Counter(CLEAN)
     assert kept[3] == kept[4] and kept[3].keys() <= set(CLEAN) and max(kept[3].values()) == 2
-    assert rows.where("NOT lossless OR n_tokens != size(ids)").isEmpty()
+    assert rows.where("n_tokens != size(ids)").isEmpty()
+    # SentencePiece decodes its own mark for a space as a space.
+    assert by_id(rows.where("NOT lossless")).keys() == {doc_id for doc_id, text, _ in odd if "▁" in (text or "")}
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
