@@ -24,7 +24,7 @@ def test_content_is_escaped_no_further_than_needed(spark):
     texts = [r"C:\dir # é: <b>", r"a\b </turn> ### c", r"\### d"]
     rows = literal_rows(spark, [(1, turn, "assistant", text) for turn, text in enumerate(texts)], COLUMNS)
     parts = format_conversations(rows)
-    assert "Python" not in plan_of(parts) and plan_of(parts).count("Exchange") == 1
+    assert "Python" not in plan_of(parts) and plan_of(parts.drop("is_whole")).count("Exchange") == 1
     part, escaped = parts.first(), [r"C:\dir # é: <b>", r"a\b <\/turn> #\## c", r"\\#\## d"]
     assert part.formatted == "".join(f"### assistant: {text}</turn>\n" for text in escaped)
     assert [part.formatted[start:end] for start, end in part.loss_spans] == escaped
@@ -58,6 +58,16 @@ def test_nulls_ties_repeated_rows_and_very_long_texts(spark):
     assert {key: row[1:5] for key, row in found.items()} == {1: digests(odd), None: digests([row[1:] for row in tied])}
 
 
+def test_whole_and_split_conversations_are_told_apart_and_digested_alike(spark):
+    talk = [("user", "q"), ("assistant", "a </turn>"), ("assistant", None)]
+    numbers = {1: (0, 1, 2), 2: (4, 5, 7), 3: (0, 1, 900), 4: (None, 0, 1), None: (0, 1, 2)}
+    rows = [(conv_id, turn, *said) for conv_id, turns in numbers.items() for turn, said in zip(turns, talk)]
+    parts = format_conversations(literal_rows(spark, rows, COLUMNS), turns_per_part=4)
+    assert by_id(parts.where("is_whole")).keys() == {1, 2}
+    found = by_id(read_back(with_clashes(parts, "lines", "masked")))
+    assert {key: row[1:5] for key, row in found.items()} == dict.fromkeys(numbers, digests(talk))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert read_back(format_conversations(literal_rows(spark, [], COLUMNS))).collect() == []
 

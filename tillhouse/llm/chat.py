@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import clean_text
-from tillhouse.operators.frames import named, with_costly_struct
+from tillhouse.operators.frames import named, with_costly_columns, with_costly_struct
 
 PLAIN, CONTROL_STRINGS, BACKSLASHES = ESCAPE_LEVELS = range(3)
 
@@ -91,15 +91,16 @@ def format_conversations(
     its parts in order are its whole text. Each has ``n_turns``, the ``formatted`` text, the ``loss_spans`` of the
     trained roles' texts in code points from 0, ``n_escaped`` turns, and ``round_trip``: whether parsing the whole
     part gave back its turns, which it always does unless the template's control strings run into each other.
+    A part ``is_whole`` if it is all of its conversation, so that only the others need to be put together.
 
     A null role or text is empty, and a text is never cut. Rows without a turn number come first, rows with the same
     number are ordered by role and text, and repeated rows are all rendered. Rows without a ``conv_id`` are one
-    conversation. Other columns are not read.
+    conversation. Neither kind of row is ever in a part that is marked as whole. Other columns are not read.
     """
     source = F.struct(*named(role=clean_text("role"), text=clean_text("text")))
     part = F.floor(F.col("turn") / turns_per_part)
-    turns = conversations.select("conv_id", "turn", *named(part=part, source=source)).repartition("conv_id", "part")
-    turns = with_costly_struct(turns, template.escape_until_identical(F.col("source")))
+    placed = conversations.select("conv_id", "turn", *named(part=part, source=source))
+    turns = with_costly_struct(placed.repartition("conv_id", "part"), template.escape_until_identical(F.col("source")))
     turns = turns.withColumn("rendered", template.render(F.struct("role", "text")))
 
     so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "source").rowsBetween(Window.unboundedPreceding, 0)
@@ -109,41 +110,58 @@ def format_conversations(
     parts = turns.groupBy("conv_id", "part").agg(
         *named(n_turns=F.count("*"), n_escaped=F.count_if(F.col("level") > PLAIN), turns=in_order)
     )
+    # The parts are already partitioned by this key, and a hash join spares sorting their texts again.
+    parts = parts.join(_only_parts(placed).hint("shuffle_hash"), ["conv_id", "part"], "left").fillna(False, "is_whole")
 
     parts = parts.withColumn("formatted", F.array_join("turns.rendered", ""))
     trained = F.filter("turns", lambda turn: turn["source"]["role"].isin(*template.trained_roles))
     loss_spans = F.transform(trained, lambda turn: F.struct(*named(start=turn["start"], end=turn["end"])))
     round_trip = template.parse(F.col("formatted")) == F.col("turns.source")
-    return parts.select(
-        "conv_id", "part", "n_turns", "n_escaped", "formatted", *named(loss_spans=loss_spans, round_trip=round_trip)
-    )
+    derived = named(loss_spans=loss_spans, round_trip=round_trip)
+    return parts.select("conv_id", "part", "is_whole", "n_turns", "n_escaped", "formatted", *derived)
 
 
 def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit formatted conversations from their text and loss mask alone, one row per ``conv_id``.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns`` that the parser finds.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. As SHA-256 can't be taken in parts, this
-    needs each conversation in one row.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. A whole conversation is digested where
+    it lies. SHA-256 can't be taken in parts, so the text of a split one is first gathered into one row.
     """
-    formatted, line_feed = F.col("formatted"), F.lit("\n")
+    formatted, line_feed, is_whole = F.col("formatted"), F.lit("\n"), F.col("is_whole")
     lines = F.transform(template.parse(formatted), lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
-    read = named(lines=lines, masked=template.masked_text(formatted, F.col("loss_spans")))
-    whole = parts.select("conv_id", F.struct("part", *read).alias("read"), F.length(formatted).alias("chars"))
-    whole = whole.groupBy("conv_id").agg(*named(read=F.sort_array(F.collect_list("read")), chars=F.sum("chars")))
-    turns, masked = F.flatten("read.lines"), F.array_join("read.masked", "")
-    return whole.select(
-        "conv_id",
+    parts = parts.select("conv_id", "part", "is_whole", "formatted", "loss_spans")
+    parsed = with_costly_columns(parts, lines=lines, masked=template.masked_text(formatted, F.col("loss_spans")))
+    gathered = parsed.groupBy("conv_id").agg(
         *named(
-            n_turns=F.size(turns).cast("long"),
-            turns_sha256=F.sha2(F.array_join(turns, ""), 256),
+            digested=F.first(F.when(is_whole, _digests(F.col("lines"), F.col("masked")))),
+            split=F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", "lines", "masked")))),
+            formatted_chars=F.sum(F.length(formatted)),
+        )
+    )
+    digests = F.coalesce("digested", _digests(F.flatten("split.lines"), F.array_join("split.masked", "")))
+    audit = gathered.withColumn("digests", digests).select("conv_id", "digests.*", "formatted_chars")
+    return audit.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+
+
+def _digests(lines: Column, masked: Column) -> Column:
+    """The audit of one conversation, with its checksums as bytes, which are half as much to shuffle."""
+    return F.struct(
+        *named(
+            n_turns=F.size(lines).cast("long"),
+            turns_sha256=F.unhex(F.sha2(F.array_join(lines, ""), 256)),
             loss_chars=F.length(masked).cast("long"),
-            loss_sha256=F.sha2(masked, 256),
-            formatted_chars=F.col("chars"),
-        ),
+            loss_sha256=F.unhex(F.sha2(masked, 256)),
+        )
     )
 
 
+def _only_parts(turns: DataFrame) -> DataFrame:
+    """The ``conv_id`` and ``part`` of the conversations whose turns are all in one numbered part. No text is read."""
+    in_one = (F.min("part") == F.max("part")) & F.every(F.isnotnull("part"))
+    return turns.groupBy("conv_id").agg(*named(part=F.min("part"), is_whole=in_one)).where("is_whole")
+
+
 def _quoted(literal: str) -> str:
     """A Java regular expression for exactly this text."""
     return rf"\Q{literal}\E"
