@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, prose_words, with_clashes
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.segments import best_totals, fit_gumbel, segments_above
-from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
+from tillhouse.llm.toxicity import TOXIC, fit_toxicity_model, score_toxicity, term_scores
 from tillhouse.operators.frames import literal_rows
 
 # Insults made up for these tests.
@@ -80,6 +81,26 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert [text[passage.start : passage.end] for passage in row.passages] == ["Zorkwit, FNURD", "blaggarts quaxhead"]
 
 
+def lexicon_of(spark, toxic_texts):
+    texts = [*toxic_texts, *map(prose, range(5))]
+    labels = [(doc_id, int(doc_id < len(toxic_texts))) for doc_id in range(len(texts))]
+    return fit_toxicity_model(documents(spark, texts), literal_rows(spark, labels, "doc_id long, toxic int")).lexicon
+
+
+def test_a_few_inflections_speak_for_their_stem_but_repeats_do_not(spark):
+    endless = " ".join(f"snivlor{ending}" for ending in range(50))
+    lexicon = lexicon_of(spark, [f"{endless} zorkwit zorkwits zorkwitted blaggart blaggart blaggart quaxhead"])
+    many, three, repeated, once = term_scores(lexicon, pa.array(["snivlors zorkwitty blaggartly quaxheaded"]))[2]
+    assert many == three > repeated == once
+
+
+def test_a_text_that_is_left_out_scores_as_if_it_had_not_been_counted(spark):
+    own, other = f"zorkwit zorkwits zorkwit fnurd {prose(7)}", f"zorkwits blaggart {prose(8)}"
+    counted, strings = lexicon_of(spark, [own, other]), pa.array([own, "", own])
+    uncounted = lexicon_of(spark, [other])._replace(shares=counted.shares)
+    assert term_scores(counted, strings, leave_out=TOXIC)[2].tolist() == term_scores(uncounted, strings)[2].tolist()
+
+
 def test_odd_and_repeated_rows_are_scored_alike_and_clean(spark, model):
     rows = with_clashes(documents(spark, ODD_TEXTS), "score", "passages")
     found = score_toxicity(rows.union(rows), model).collect()

@@ -2,9 +2,12 @@
 
 Every term gets the log-odds of occurring in a toxic rather than a clean document, under Dirichlet priors (Monroe,
 Colaresi and Quinn, Political Analysis 2008). A term's prior leans the way of its stems, so that a rare inflection of
-an insult is still recognised. One linear scan finds all maximal-scoring passages of a text. The best passages of
-clean texts follow an extreme-value law, which says how surprising a passage is in a text of a given length. The
-surprises of a text's significant passages add up to its evidence, and a logistic curve turns that into its score.
+an insult is still recognised. A text counts a term once, and a stem once for each of up to three different terms that
+begin with it: several inflections are several pieces of evidence, but one word said over and over is not.
+
+One linear scan finds all maximal-scoring passages of a text. The best passages of clean texts follow an extreme-value
+law, which says how surprising a passage is in a text of a given length. The surprises of a text's significant
+passages add up to its evidence, and a logistic curve turns that into its score.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch
-from tillhouse.llm.arrays import HashIndex, distinct_in_rows, logistic, to_lists
+from tillhouse.llm.arrays import GOLDEN, HashIndex, logistic, owners_of, to_lists
 from tillhouse.llm.batches import Fields, annotate, batch_function, count_hashes
 from tillhouse.llm.columns import clean_text, with_fields
 from tillhouse.llm.labelled import training_sample
@@ -31,7 +34,9 @@ CLEAN, TOXIC = 0, 1
 # Scores are whole numbers of these units per nat, so that their sums don't depend on how texts are batched.
 _UNITS = 256
 _STEM_BYTES = (4, 6)
-# The weight of each prior, in documents.
+# The most that a text adds to a count. Otherwise one long toxic text would taint all the stems of its language.
+_MOST_PER_TEXT = 3
+# The weight of each prior, in counts.
 _PRIOR_WEIGHT = 8.0
 # What every term costs, in nats. It makes neutral text lose score, so that a passage ends where the abuse does.
 _TERM_COST = 1.75
@@ -42,7 +47,7 @@ _PASSAGE = "struct<start: long, end: long, log_odds: double, p_value: double>"
 
 
 class Lexicon(NamedTuple):
-    """In how many clean and toxic documents each term and stem occurs, and the two classes' shares of all counts.
+    """The counts of each term and stem in clean and in toxic documents, and the two classes' shares of all counts.
 
     The last column of ``counts`` is zero and stands for everything unseen.
     """
@@ -134,10 +139,11 @@ def term_scores(lexicon: Lexicon, strings: pa.Array, leave_out: int | None = Non
     """The terms of some texts and their scores. ``leave_out`` is the class in which these texts were counted."""
     texts, terms, hashes = _stems_and_terms(strings)
     prior = lexicon.shares[:, None]
+    counted = None if leave_out is None else _first_uses(hashes[-1], terms.offsets)
     for level in hashes:
         counts = lexicon.counts.take(lexicon.index.find(level), axis=1)
         if leave_out is not None:
-            counts[leave_out] = np.maximum(counts[leave_out] - 1, 0)
+            counts[leave_out] = np.maximum(counts[leave_out] - _own_counts(level, counted, terms.offsets), 0)
         prior = (counts + _PRIOR_WEIGHT * prior) / (counts[CLEAN] + counts[TOXIC] + _PRIOR_WEIGHT)
     log_odds = np.log(prior[TOXIC] / prior[CLEAN] * (lexicon.shares[CLEAN] / lexicon.shares[TOXIC]))
     return texts, terms, np.rint((log_odds - _TERM_COST) * _UNITS).astype(np.int64)
@@ -176,13 +182,34 @@ def _stems_and_terms(strings: pa.Array) -> tuple[Texts, Spans, list[np.ndarray]]
     return texts, terms, [*hashes, texts.hashes(terms)]
 
 
-def _once_per_text(strings: pa.Array) -> np.ndarray:
+def _within_texts(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one text."""
+    return hashes + owners_of(offsets).view(np.uint64) * GOLDEN
+
+
+def _first_uses(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places where a text has a hash for the first time."""
+    return np.unique(_within_texts(hashes, offsets), return_index=True)[1]
+
+
+def _own_counts(hashes: np.ndarray, counted: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place, what the ``counted`` places of its text add to the count of its hash."""
+    distinct, codes = np.unique(_within_texts(hashes, offsets), return_inverse=True)
+    return np.minimum(np.bincount(codes[counted], minlength=len(distinct)), _MOST_PER_TEXT)[codes]
+
+
+def _counted_hashes(strings: pa.Array) -> np.ndarray:
+    """Each term and stem of each text, as often as it counts."""
     _, terms, hashes = _stems_and_terms(strings)
-    return np.concatenate([distinct_in_rows(level, terms.offsets)[0] for level in hashes])
+    counted, levels = _first_uses(hashes[-1], terms.offsets), []
+    for level in hashes:
+        firsts = _first_uses(level, terms.offsets)
+        levels.append(np.repeat(level[firsts], _own_counts(level, counted, terms.offsets)[firsts]))
+    return np.concatenate(levels)
 
 
 def _count_terms(classes: list[DataFrame], max_terms: int) -> Lexicon:
-    counted = [count_hashes(rows, _once_per_text).withColumn("label", F.lit(own)) for own, rows in enumerate(classes)]
+    counted = [count_hashes(rows, _counted_hashes).withColumn("label", F.lit(own)) for own, rows in enumerate(classes)]
     totals = union_all(counted).groupBy("hash").agg(
         F.sum("count").alias("both"), F.sum(F.col("count") * F.col("label")).alias("toxic")
     )
