@@ -21,8 +21,8 @@ from tillhouse.llm.batches import Fields, batch_function, clean_text, with_field
 from tillhouse.llm.merges import MergeEncoder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The larger a slice, the more of its words are repeats that need no encoding.
-_SLICE_BYTES = 3 * 2**20
+# The larger a slice, the more of its words are repeats that need no encoding. But it takes 40 times its size in memory.
+_SLICE_BYTES = 3 * 2**19
 
 
 class PieceCodec:
