@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import HEADER, csv_record, drop, values
+from tillhouse.folders import Scratch, find
 from tillhouse.plans.csv_import import IMPORTED_FILES, IMPORTED_SALES, REJECTED_RECORDS, import_folder
 from tillhouse.plans.publishing import publish_folder
 from tillhouse.sinks.tables import AppendTable
@@ -100,6 +101,18 @@ def test_a_missing_folder_is_an_error(spark, tmp_path, scratch):
         read_sales_files(spark, str(tmp_path / "mistyped"), scratch)
 
 
+def test_hidden_files_are_read_in_splits_where_they_lie(spark, tmp_path, configure):
+    names = ["MOCK_DATA.csv", "_MOCK_DATA.csv", "_mock_data.csv", ".MOCK_DATA [é] ${user.name}, 1+1 #100%.csv"]
+    files = {name: [f'{number},"{name}\nsecond line"' for number in range(40)] for name in names}
+    for name, records in files.items():
+        drop(tmp_path / "a drop", name, records)
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    with Scratch(spark) as scratch:
+        assert read_back(spark, tmp_path / "a drop", scratch) == files
+        stored = find(spark, scratch.new_path().rpartition("/")[0], "*/[^_.]*")
+        assert stored and all(path.endswith(".parquet") for path in stored)
+
+
 def test_import_takes_files_whole_and_a_delivery_once(spark, tmp_path):
     good = csv_record(supplier_address='"1 Road\nGate ""B"""', store_state='""', product_color="")
     drop(tmp_path / "drop", "MOCK_DATA.csv", [HEADER, good, good])

@@ -44,10 +44,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(filter(None, joined.split(_IN_NO_PATH)))
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to a path that doesn't exist yet."""
-    places = *_locate(spark, source), *_locate(spark, target)
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, spark._jsc.hadoopConfiguration())
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and with its special characters escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -13,6 +13,7 @@ Its parts are read in name order as if they were one file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -71,8 +72,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) ->
     """
     if not paths:
         return empty(spark, CSV_RECORDS.schema).withColumn("data_no", F.lit(None).cast("bigint"))
-    readable = [folders.escape_glob(_visible_copy(path, scratch) if is_hidden(path) else path) for path in paths]
-    lines = scratch.table(_count_starts(_deal_lines(spark.read.text(readable, lineSep="\n", recursiveFileLookup=True))))
+    lines = scratch.table(_count_starts(_deal_lines(_read_lines(spark, paths))))
     splits = scratch.table(_settle_splits(lines))
     if not is_broadcastable(splits) and splits.count() <= _BROADCAST_SPLITS:
         splits = F.broadcast(splits)
@@ -91,11 +91,20 @@ def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) ->
     return records.select("file_name", "record_no", *named(record_text=without_line_end, data_no=data_no))
 
 
-def _visible_copy(path: str, scratch: Scratch) -> str:
-    """No reader of Spark opens a hidden file, so it is copied, as the only part of a folder that bears its name."""
-    folder = f"{scratch.new_path()}/{PARTS_PREFIX}{quote(path.rpartition('/')[2])}"
-    folders.copy(scratch.spark, path, f"{folder}/part")
-    return folder
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files, read where they lie.
+
+    No reader of Spark opens a hidden name. So Hadoop's view file system shows such a file as the only part of a
+    folder that bears its name. The view exists in this reader's options alone.
+    """
+    view, links = f"drop-{uuid.uuid4().hex}", {}
+    readable = [path for path in paths if not is_hidden(path)]
+    for path in filter(is_hidden, paths):
+        part = f"/{len(links)}/{PARTS_PREFIX}{quote(path.rpartition('/')[2])}/part"
+        links[f"fs.viewfs.mounttable.{view}.link.{part}"] = folders.uri_of(spark, path)
+        readable.append(f"viewfs://{view}{part}")
+    reader = spark.read.options(**links)
+    return reader.text([folders.escape_glob(path) for path in readable], lineSep="\n", recursiveFileLookup=True)
 
 
 def _file_name(uri: Column) -> Column:
