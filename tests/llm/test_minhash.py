@@ -7,7 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, prose_words, smallest_reachable, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    prose_words,
+    smallest_reachable,
+    with_clashes,
+    words_of,
+)
 from tests.support import values
 from tillhouse.llm.clusters import with_cluster_ids
 from tillhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
@@ -88,6 +97,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert values(kept, "doc_id") == {(-3,): 1, (5,): 1, (None,): 2, (8,): 1, (9,): 1}
 
 
+def test_texts_with_unique_ids_are_filtered_without_a_sort(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(1), None, f"{prose(1)} end", prose(2)]))
+    assert "Sort" not in plan_of(kept)
+    assert values(kept, "doc_id") == {(0,): 1, (1,): 1, (3,): 1}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

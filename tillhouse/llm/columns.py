@@ -1,4 +1,4 @@
-"""How the operators read a text column, and how they add columns beside a caller's."""
+"""How the operators read a text or an id column, and how they add columns beside a caller's."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ def clean_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def has_repeats(rows: DataFrame, column: str) -> bool:
+    """Whether two rows have the same value in a column, null included. No other column is read."""
+    return not rows.select(F.col(column).alias("value")).groupBy("value").count().where("count > 1").isEmpty()
+
+
 def spare_name(taken: Iterable[str]) -> str:
     """A column name that is none of these."""
     return "_" * (1 + max(map(len, taken)))

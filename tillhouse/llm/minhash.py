@@ -26,7 +26,7 @@ from tillhouse.folders import Scratch, keep
 from tillhouse.llm.arrays import from_lists, reduce_rows, scramble, to_lists
 from tillhouse.llm.batches import Fields, annotate, batch_function
 from tillhouse.llm.clusters import TASK_LINKS, clusters, with_cluster_ids
-from tillhouse.llm.columns import clean_text, spare_name
+from tillhouse.llm.columns import clean_text, has_repeats, spare_name
 from tillhouse.llm.shingles import band_keys, is_similar, link_by_stars, probe_orders, shingle_sets, signatures
 from tillhouse.operators.components import relabel
 from tillhouse.operators.frames import named, union_all
@@ -82,13 +82,21 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns. Of rows that share an id, one stays."""
-    kept = near_duplicates(documents, settings).where("kept").select("doc_id").distinct()
+    """The documents that ``near_duplicates`` keeps, with all their columns. Of rows that share an id, one stays.
+
+    Unless ids repeat, the texts are never sorted: they stream past a hash table of each partition's kept ids.
+    """
+    verdicts = near_duplicates(documents, settings).dropna(subset="doc_id")
+    kept = verdicts.where("kept").select("doc_id").distinct()
+    firsts = _one_per_id(documents) if has_repeats(verdicts, "doc_id") else documents
+    survivors = firsts.join(kept.hint("shuffle_hash"), firsts["doc_id"] == kept["doc_id"], "left_semi")
+    return survivors.union(documents.where(F.col("doc_id").isNull()))
+
+
+def _one_per_id(documents: DataFrame) -> DataFrame:
     rank = spare_name(documents.columns)
     ranked = documents.withColumn(rank, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
-    firsts = ranked.where(F.col(rank) == 1).drop(rank)
-    survivors = firsts.join(kept, firsts["doc_id"] == kept["doc_id"], "left_semi")
-    return survivors.union(documents.where(F.col("doc_id").isNull()))
+    return ranked.where(F.col(rank) == 1).drop(rank)
 
 
 def _sign(documents: DataFrame, settings: MinHash) -> DataFrame:
