@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, words_of
+from tests.llm.corpus import ODD_TEXTS, plan_of, prose, with_clashes, words_of
 from tests.support import values
 from tillhouse.llm.mixing import cycled_weights, mix_sources, mixed_documents, schedule
 from tillhouse.operators.frames import literal_rows
@@ -80,6 +80,15 @@ def test_whole_documents_follow_the_schedule(corpus, mix):
     assert abs(sum(len(words_of(row.text)) for row in found) - 3000) <= 7
 
 
+def test_texts_are_sorted_once_in_even_partitions(corpus, mix, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mixed, words = mixed_documents(corpus, mix), Counter()
+    assert plan_of(mixed).count("Sort") == 1 and "rangepartitioning" not in plan_of(mixed)
+    for task, text in mixed.selectExpr("spark_partition_id()", "text").collect():
+        words[task] += len(words_of(text))
+    assert list(words.values()) == pytest.approx([3000 / 8] * 8, rel=0.25)
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(at, None, text) for at, text in enumerate(ODD_TEXTS)]
     rows += [(50, "a", "x y"), (50, "a", "x y"), (None, "a", "z"), (51, "unweighted", prose(1, 100_000)), (52, "", "")]

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.folders import Scratch, keep
-from tillhouse.llm.columns import spare_name
+from tillhouse.llm.columns import has_repeats, spare_name
 from tillhouse.operators.frames import named
+from tillhouse.operators.sizes import shuffle_tasks
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PIECE_COLUMNS = ("slot", "position", "doc_id", "source", "epoch", "first_word", "words", "size", "content", "row")
@@ -80,13 +81,22 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The documents of a mix, whole and with all their columns, in its order and as often as it takes them.
 
     A document stands where its middle word does, so the one at which a source stops counts if most of it is taken.
+    Slots hold equally many words, so equal ranges of them make even partitions without a pass to sample the texts.
+    Unless ids repeat, the texts are sorted only once, within those partitions.
     """
     place, key = spare_name(documents.columns), spare_name(documents.columns) + "_key"
     middle = F.floor(F.col("size") / 2) - F.col("first_word")
     turns = mix.pieces.where((middle >= 0) & (middle < F.col("words")))
     turns = turns.select(F.struct("doc_id", "content").alias(key), F.struct("slot", "position").alias(place))
     keyed = documents.withColumn(key, F.struct(F.col("doc_id").alias("doc_id"), _content().alias("content")))
-    return keyed.dropDuplicates([key]).join(turns, key).orderBy(place).drop(key, place)
+    if has_repeats(mix.documents, "doc_id"):
+        placed = keyed.dropDuplicates([key]).join(turns, key)
+    else:
+        placed = keyed.join(turns.hint("shuffle_hash"), key)
+
+    slots, tasks = (mix.pieces.agg(F.max("slot")).first()[0] or 0) + 1, shuffle_tasks(documents.sparkSession)
+    task = F.expr(f"CAST({place}.slot * {tasks} DIV {slots} AS INT)")
+    return placed.repartitionById(tasks, task).sortWithinPartitions(place).drop(key, place)
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
