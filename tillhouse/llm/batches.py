@@ -1,4 +1,8 @@
-"""Running numpy code over a column of texts, a bounded slice at a time."""
+"""Running numpy code over a column of texts, a bounded slice at a time.
+
+Spark holds each batch that it sends to Python several times over, outside the heap. So, unless the session has chosen
+a size of its own, ``spark.sql.execution.arrow.maxBytesPerBatch`` is lowered to a few slices.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,6 +21,8 @@ from tillhouse.llm.columns import clean_text, with_fields
 
 # The arrays made from a slice are some dozens of times its size, and should stay near the processor's caches.
 SLICE_BYTES = 2**19
+BATCH_BYTES = 12 * SLICE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 128
 _BUFFERED_HASHES = 2**22
 
@@ -39,6 +45,7 @@ def batch_function(
 
     Spark runs nested calls of such functions in one Python worker, so what passes between them stays there.
     """
+    _bound_batches(SparkSession.active())
     spark_type = T.DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -50,6 +57,11 @@ def batch_function(
     return F.arrow_udf(run, spark_type)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """The setting stays, because it is read only when the caller runs the plan."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def _to_arrow(values: Fields | pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     if isinstance(values, Mapping):
         return pa.StructArray.from_arrays([_to_arrow(values[f.name], f.type) for f in kind], fields=list(kind))
@@ -79,5 +91,6 @@ def count_hashes(documents: DataFrame, hashes_of: Callable[[pa.Array], np.ndarra
         if buffered:
             yield tally(buffered)
 
+    _bound_batches(documents.sparkSession)
     partial = documents.select(clean_text("text").alias("text")).mapInArrow(count, "hash long, count long")
     return partial.groupBy("hash").agg(F.sum("count").alias("count"))
