@@ -1,9 +1,11 @@
 """Builders for test input, and comparisons of results."""
 
+import io
 import json
 import math
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date
 from decimal import Decimal
 from functools import cache
@@ -84,6 +86,14 @@ def values(rows, *columns):
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def shuffled_columns(rows):
+    """For each shuffle in the plan of the rows, the names of the columns that it carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @cache
 def _views(data_dir):
     connection = duckdb.connect()

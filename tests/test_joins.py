@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, values
+from tests.support import assert_matches_definition, shuffled_columns, values
 from tillhouse.cli import QUERIES
 from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.layout import layout_by
 from tillhouse.operators.sizes import spread_if_small
 
 TASKS = 16
@@ -61,6 +62,42 @@ def test_a_key_may_be_hot_on_both_sides_and_of_different_widths(spark, nothing_i
     assert values(found, "id", "value") == values(rows.join(table, "key"), "id", "value")
 
 
+def test_wide_attributes_are_added_after_the_rows_last_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    rows = spark.range(8000).selectExpr("id", "id % 5 as a", "id as b", "id as c")
+    small = Lookup(spark.range(5).selectExpr("id as a", "string(id) as label"), ["a"], "left")
+    wide = Lookup(spark.range(8000).selectExpr("id as b", "string(id) as text"), ["b"], "left")
+    narrow = Lookup(spark.range(8000).selectExpr("id as c", "-id as number"), ["c"], "left")
+    found = look_up(rows, small, wide, narrow)
+    assert not any({"label", "text"} & columns for columns in shuffled_columns(found) if "id" in columns)
+    assert values(found, "id", "label", "text", "number") == {(n, str(n % 5), str(n), -n): 1 for n in range(8000)}
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_layout_does_not_change_a_join(spark, nothing_is_small, how, nulls_match):
+    rows = spark.range(0, 600, 1, 2).selectExpr("id div 2 as id", "nullif(id div 2 % 7, 0) as key")
+    table = spark.range(0, 8, 1, 1).selectExpr("nullif(id % 5, 0) as key", "id as value")
+    layout = layout_by(rows, F.expr("nullif(id % 2, 0)"), 200)
+    found = look_up(rows, Lookup(table, ["key"], how, nulls_match), layout=layout)
+    plain = rows.join(table.toDF("other", "value"), F.expr("key <=> other" if nulls_match else "key = other"), how)
+    assert sorted(found.columns) == sorted(plain.drop("other").columns)
+    assert values(found) == values(plain, *found.columns)
+
+
+def test_a_layout_splits_a_large_group_although_all_its_rows_share_a_key(spark, nothing_is_small):
+    rows = spark.range(ROWS).selectExpr("id", "id div 1000000 as key")
+    layout = layout_by(rows, F.col("key"), ROWS // TASKS)
+    found = look_up(rows, Lookup(spark.range(9).selectExpr("id as key", "-id as value"), ["key"]), layout=layout)
+    assert largest_task(found) < 1.1 * ROWS / TASKS
+
+
+def test_a_layout_keeps_the_rows_of_groups_that_it_did_not_count(spark):
+    rows = spark.range(30)
+    layout = layout_by(rows.where("id < 10"), F.expr("id div 10"), 5)
+    assert values(layout.place(layout.number(rows)), "id") == values(rows)
+
+
 def test_small_tables_are_joined_without_a_sample(spark):
     spark.sparkContext.setJobGroup("small lookup", "")
     look_up(spark.range(10**9), Lookup(spark.range(10), ["id"]))

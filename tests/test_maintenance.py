@@ -1,15 +1,18 @@
 """What repairing, exporting and backfilling write, beyond the reports that their SQL states."""
 
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import values
-from tillhouse.model import SALES
+from tests.support import shuffled_columns, values, write_table
+from tillhouse.model import FACT_DIMENSIONS, SALES
 from tillhouse.plans.backfill import DIMENSION_TABLES, FACTS, SET_ASIDE, backfill
-from tillhouse.plans.export import export_sales, read_export
+from tillhouse.plans.export import FLAT_SALES, export_sales, read_export
 from tillhouse.plans.repair import QUARANTINES, REPAIRS, repair_warehouse
+from tillhouse.sinks.tables import AppendTable
 from tillhouse.sources.stores import ParquetStore
 
 
@@ -46,3 +49,30 @@ def test_an_export_is_partitioned_by_month_and_replaces_the_one_before(spark, wa
     exported = read_export(spark, str(tmp_path))
     assert values(exported, *SALES.schema.names) == values(warehouse.read(SALES))
     assert "year_month=2024-02" in {Path(file).parent.name for file in exported.inputFiles()}
+
+
+def test_an_export_shuffles_each_sale_once_and_without_its_attributes(warehouse, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffles = []
+    monkeypatch.setattr(AppendTable, "append", lambda _table, _part, rows, *_: shuffles.extend(shuffled_columns(rows)))
+    export_sales(warehouse, str(tmp_path))
+    carried = [columns & set(FLAT_SALES.names) for columns in shuffles if "sale_id" in columns]
+    assert carried == [set(SALES.schema.names)]
+
+
+@pytest.mark.parametrize(
+    ("days", "files"),
+    [
+        ([date(2024, 1, 31)] * 250 + [date(2024, 2, 1)] * 100, {"2024-01": 3, "2024-02": 1}),
+        ([None] * 101, {"__HIVE_DEFAULT_PARTITION__": 2}),
+        ([], {}),
+    ],
+)
+def test_an_export_gives_a_month_as_many_files_as_it_needs(spark, tmp_path, days, files):
+    write_table(tmp_path, SALES, [{"sale_id": number, "sale_date": day} for number, day in enumerate(days)])
+    for dim in FACT_DIMENSIONS:
+        write_table(tmp_path, dim, [])
+    export_sales(ParquetStore(spark, str(tmp_path)), str(tmp_path / "export"), file_rows=100)
+    exported = read_export(spark, str(tmp_path / "export"))
+    assert values(exported, "sale_id", "sale_date") == Counter(enumerate(days))
+    assert Counter(Path(file).parent.name.removeprefix("year_month=") for file in exported.inputFiles()) == files
