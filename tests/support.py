@@ -94,6 +94,20 @@ def shuffled_columns(rows):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @cache
 def _views(data_dir):
     connection = duckdb.connect()

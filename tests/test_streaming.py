@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_definition, frame, payload, sale, send, values, write_table
+from tests.support import assert_matches_definition, frame, payload, rows_read, sale, send, values, write_table
 from tillhouse.model import CUSTOMERS, STAGING, STREAM_KEYED
 from tillhouse.operators.messages import parse_sales
 from tillhouse.plans.incremental import extend_dimensions
@@ -146,6 +146,30 @@ def test_a_batch_costs_what_it_changes_however_large_the_dimension(spark, tmp_pa
     assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "dead_letters", "dim_customer"}
 
 
+def test_each_table_reads_only_its_own_rows_of_a_batch(spark, tmp_path):
+    keys, count = ("customer_email", "seller_email", "product_name", "store_name"), 200
+    sales = {seq: payload(**dict.fromkeys(keys, f"key {seq}")) for seq in range(count)}
+    send(tmp_path / "topic", sales | {-1: "garbled"})
+    job, settings = star.StarStream(stream_of(spark, tmp_path), str(tmp_path / "job")), spark.conf.getAll
+    # The topic, the sales and each of the four large dimensions are read twice.
+    assert 2 * count < rows_read(spark, job.catch_up) < 13 * count
+    assert (job.facts.read().count(), job.dead_letters.read().count()) == (count, 1)
+    assert spark.conf.getAll == settings
+
+
+def test_batches_that_are_empty_all_malformed_or_without_keys(spark, tmp_path):
+    keyless = {3: "{}", 4: payload(customer_email=None), 5: payload(customer_email="")}
+    for files in ([{}], [{1: None, 2: ""}] * 2, [keyless] * 2):
+        for messages in files:
+            send(tmp_path / "topic", messages)
+        job = star.StarStream(stream_of(spark, tmp_path), str(tmp_path / "job"))
+        job.catch_up()
+    assert values(job.dead_letters.read(), "seq", "reason") == {(1, "no payload"): 1, (2, "empty payload"): 1}
+    customers = values(job.tables[star.CUSTOMER].read(), "customer_id", "customer_email")
+    assert customers == {(3, None): 1, (4, None): 1, (5, ""): 1}
+    assert values(job.facts.read(), "seq", "customer_id", "seller_id") == {(5, 5, 4): 1}
+
+
 def test_a_new_checkpoint_starts_from_the_tables_when_old_messages_are_gone(spark, tmp_path):
     for seq, supplier in enumerate(["first", "second"]):
         send(tmp_path / supplier, {seq: payload(supplier_name=supplier, product_color=supplier)})

Let each star table read only its own rows of a batch

Symptom: csv_to_stream_star read all changed dimension rows of a batch ten times, once for every dimension write and id lookup.
Evidence: On the large input those ten scans read 699,080 rows for 69,908 changed ones, because all dimensions shared the same scratch files.
Fix: StarStream stores the batch partitioned by dimension, with sales and dead letters apart. Tasks write these files side by side in smaller row groups, so no sort is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 997 s, shuffle 1.49 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.72 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 231 -> 231 MB; at 6 GB of input CPU 3546 -> 3026 s, shuffle 12.79 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 27.75 -> 16.19 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1095 -> 1057 s, shuffle 1.49 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.72 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 231 -> 231 MB.

@@ -12,6 +12,12 @@ from tillhouse.session import is_local
 
 _IN_NO_PATH = "\n//\n"
 
+# With this setting a task keeps a file open per partition, where it would otherwise sort all its rows first.
+_OPEN_FILES = 8
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
+# Together these files buffer no more than a single one does by default.
+_ROW_GROUP_BYTES = 2**27 // _OPEN_FILES
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -90,6 +96,15 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, self.new_path())
 
+    def partitioned_table(self, rows: DataFrame, *by: str) -> DataFrame:
+        """A table in which a filter on these columns reads only the rows it keeps.
+
+        Meant for a handful of partitions, written under ``UNSORTED_WRITES``.
+        """
+        path = self.new_path()
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
     def new_path(self) -> str:
         return f"{self._own_folder}/{uuid.uuid4().hex}"
 

@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse import folders
 from tillhouse.actions import concurrently, with_retries
@@ -34,6 +34,7 @@ from tillhouse.operators.messages import (
     well_formed,
 )
 from tillhouse.operators.upsert import as_changes, collapse
+from tillhouse.session import temporary_settings
 from tillhouse.sinks.tables import KeyedTable, MessageTable, SeqRange, numbered_part
 from tillhouse.streaming.jobs import AggregateJob, once_each
 
@@ -143,11 +144,14 @@ class DimensionStream(AggregateJob):
 
     def process(self, batch: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
-            stored = with_retries(partial(scratch.table, batch))
+            stored = with_retries(partial(self._store, batch, scratch))
             messages, seqs = once_each(stored.where(F.isnull("entity")))
             if seqs:
                 with_retries(partial(self.apply, stored, messages, seqs))
 
+    def _store(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        return scratch.table(batch)
+
     def _writer(self) -> DataStreamWriter:
         fields = [name for dim in self.tables for name in dim.fields]
         entity = F.explode(F.lit([dim.entity for dim in self.tables])).alias("entity")
@@ -197,6 +201,15 @@ class StarStream(DimensionStream):
         fact = schema_of(seq=BIGINT, **ids, **sale_types(MEASURES))
         self.facts = MessageTable(self.spark, f"{folder}/fact_sales", fact)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        with temporary_settings(self.spark, folders.UNSORTED_WRITES):
+            return super().start(every)
+
+    def _store(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each dimension's rows, the sales and the dead letters get files of their own, which other readers skip."""
+        marked = batch.withColumn("has_fault", F.isnotnull("fault"))
+        return scratch.partitioned_table(marked, "entity", "has_fault").drop("has_fault")
+
     def apply(self, changed: DataFrame, messages: DataFrame, seqs: SeqRange) -> None:
         super().apply(changed, messages, seqs)
         # The changed rows cover all keys of the batch, so the joins don't grow with the dimensions.
