@@ -170,6 +170,20 @@ def test_batches_that_are_empty_all_malformed_or_without_keys(spark, tmp_path):
     assert values(job.facts.read(), "seq", "customer_id", "seller_id") == {(5, 5, 4): 1}
 
 
+def test_a_repeated_batch_is_looked_up_again_only_if_it_has_a_new_sale(spark, tmp_path, monkeypatch):
+    lookups, look_up = [], star.look_up
+    monkeypatch.setattr(star, "look_up", lambda *tables: lookups.append(tables) or look_up(*tables))
+    first = {1: payload(), 3: payload(customer_email=None), 4: None, 5: payload()}
+    for messages, expected in ((first, 1), (first, 1), (first | {2: payload()}, 2)):
+        send(tmp_path / "topic", messages)
+        job = star.StarStream(stream_of(spark, tmp_path), str(tmp_path / "job"))
+        job.catch_up()
+        assert len(lookups) == expected
+    assert values(job.facts.read(), "seq", "customer_id") == {(1, 1): 1, (2, 1): 1, (5, 1): 1}
+    assert values(job.tables[star.CUSTOMER].read(), "customer_id") == {(1,): 1, (3,): 1}
+    assert values(job.dead_letters.read(), "seq") == {(4,): 1}
+
+
 def test_a_new_checkpoint_starts_from_the_tables_when_old_messages_are_gone(spark, tmp_path):
     for seq, supplier in enumerate(["first", "second"]):
         send(tmp_path / supplier, {seq: payload(supplier_name=supplier, product_color=supplier)})

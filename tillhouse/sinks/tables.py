@@ -87,6 +87,13 @@ class MessageTable(AppendTable):
         self.append(f"{numbered_part(len(self._folders))}_{seqs.low}_{seqs.high}", self.unseen(rows, seqs))
         self._greatest = max(self._greatest, seqs.high)
 
+    def is_redelivery(self, rows: DataFrame, seqs: SeqRange) -> bool:
+        """Whether a batch begins and ends as stored ones do and has no new row. Only such a batch is read to tell."""
+        if seqs.high > self._greatest:
+            return False
+        lows, highs = zip(*map(self._range_of, self._folders))
+        return seqs.low in lows and seqs.high in highs and self.unseen(rows.select("seq"), seqs).isEmpty()
+
     def unseen(self, rows: DataFrame, seqs: SeqRange) -> DataFrame:
         if seqs.low > self._greatest:
             return rows

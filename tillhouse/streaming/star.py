@@ -212,9 +212,11 @@ class StarStream(DimensionStream):
 
     def apply(self, changed: DataFrame, messages: DataFrame, seqs: SeqRange) -> None:
         super().apply(changed, messages, seqs)
+        sales = well_formed(messages).where(is_loadable()).select("seq", *self.message_fields)
+        if self.facts.is_redelivery(sales, seqs):
+            return
         # The changed rows cover all keys of the batch, so the joins don't grow with the dimensions.
         ids = [Lookup(dim.rows_in(changed).select(dim.id_column, *dim.key), dim.key) for dim in STREAM_DIMENSIONS]
-        sales = well_formed(messages).where(is_loadable()).select("seq", *self.message_fields)
         self.facts.add(look_up(sales, *ids), seqs)
 
     def describe_facts(self, *columns: str) -> DataFrame:
