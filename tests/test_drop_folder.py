@@ -9,7 +9,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import HEADER, csv_record, drop, values
+from tests.support import HEADER, csv_record, drop, rows_read, values
 from tillhouse.folders import Scratch, find
 from tillhouse.plans.csv_import import IMPORTED_FILES, IMPORTED_SALES, REJECTED_RECORDS, import_folder
 from tillhouse.plans.publishing import publish_folder
@@ -160,6 +160,47 @@ def test_messages_are_numbered_by_file_name_and_position(spark, tmp_path):
     assert [(row.message_no, json.loads(row.payload)["id"]) for row in messages] == [(n, n) for n in range(1, 61)] * 2
 
 
+def test_publishing_reads_the_stored_lines_once(spark, tmp_path):
+    records = [f'{number},"one line"' if number % 2 else f'{number},"two\nlines"' for number in range(600)]
+    drop(tmp_path / "drop", "MOCK_DATA.csv", ["id,note", *records])
+    topic, lines, settings = FolderTopic(spark, str(tmp_path / "topic")), 901, spark.conf.getAll
+    assert 2 * lines <= rows_read(spark, lambda: publish_folder(spark, str(tmp_path / "drop"), topic)) < 2.1 * lines
+    assert values(topic.read(), "message_no") == {(number,): 1 for number in range(1, 601)}
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("split_bytes", [37, 1000])
+def test_an_outline_changes_no_record(spark, tmp_path, scratch, configure, split_bytes):
+    chance = random.Random(split_bytes)
+    drop(tmp_path, "MOCK_DATA.csv", [awkward_record(chance) for _ in range(100)])
+    drop(tmp_path, "garbled mock_data.csv", ["".join(chance.choices('a,"\n\r', [4, 3, 2, 4, 1], k=2000))])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    plain = sorted(read_sales_files(spark, str(tmp_path), scratch).collect())
+    outlined = sorted(read_sales_files(spark, str(tmp_path), scratch, outlined=True).collect())
+    last_no = max(record.data_no or 0 for record in plain)
+    assert outlined == [(*record, record.record_no == 0, last_no) for record in plain]
+
+
+@pytest.mark.parametrize("split_bytes", [5, 10**6])
+def test_odd_headers_blank_lines_and_repeats_are_published_and_counted(spark, tmp_path, configure, split_bytes):
+    folder, topic = tmp_path / "drop", FolderTopic(spark, str(tmp_path / "topic"))
+    drop(folder, "1 mock_data.csv", ['id,"a\nlong\n\nname"', "1,x", "", "1,x", "2", "", ""])
+    drop(folder, "2 mock_data.csv", ["", "nameless"])
+    drop(folder, "3 mock_data.csv", ["id"])
+    drop(folder, "4 mock_data.csv", [])
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    assert publish_folder(spark, str(folder), topic) == 4
+    sent, name = [json.loads(row.payload) for row in topic.read().orderBy("seq").collect()], "a\nlong\n\nname"
+    assert sent == [{"id": 1, name: "x"}, {"id": 1, name: "x"}, {"id": 2, name: None}, {"": "nameless"}]
+
+
+@pytest.mark.parametrize("records", [[], ["id", "", ""]])
+def test_nothing_is_published_from_a_file_without_data(spark, tmp_path, records):
+    drop(tmp_path / "drop", "MOCK_DATA.csv", records)
+    assert publish_folder(spark, str(tmp_path / "drop"), FolderTopic(spark, str(tmp_path / "topic"))) == 0
+    assert not (tmp_path / "topic").exists()
+
+
 def test_nothing_is_published_if_no_file_matches(spark, tmp_path, caplog):
     drop(tmp_path / "drop", "other.csv", ["id", "1"])
     assert publish_folder(spark, str(tmp_path / "drop"), FolderTopic(spark, str(tmp_path / "topic"))) == 0

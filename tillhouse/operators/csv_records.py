Assemble the CSV records only once when publishing

Symptom: csv_to_messages scanned the stored lines seven times: once to settle the splits, and twice each for the count, the headers and the messages.
Evidence: On the large input each scan read all 148,014 lines, and the count alone shuffled 13 MB of text.
Fix: Publishing stores the lines partitioned into whole records, pieces and split edges. Splits, headers and the count come from the edges, so only the messages read the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 528 -> 491 s, shuffle 1.06 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 1.94 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1650 -> 1548 s, shuffle 7.06 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 22.59 -> 11.71 GB, longest task 17 -> 32 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 532 -> 472 s, shuffle 1.06 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 1.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -127,8 +127,8 @@ def preview_import(records: DataFrame) -> DataFrame:
     return file_report(check_records(records.withColumn("record_text", F.when(in_sales_file(), F.col("record_text")))))
 
 
-def headers(records: DataFrame) -> DataFrame:
-    """Per file, its ``header_no`` and ``positions``, a map from field name to position.
+def headers(records: DataFrame, **aggregates: Column) -> DataFrame:
+    """Per file, its ``header_no`` and ``positions``, a map from field name to position, and any other aggregates.
 
     Of two equal names the later one counts.
     """
@@ -142,8 +142,8 @@ def headers(records: DataFrame) -> DataFrame:
     names = F.transform(csv_text.cells(F.col("header")), lambda name: F.coalesce(name, F.lit("")))
     return (
         records.groupBy("file_name")
-        .agg(*named(header_no=F.min("record_no"), header=F.min_by("record_text", "record_no")))
-        .select("file_name", "header_no", let(names, last_positions).alias("positions"))
+        .agg(*named(header_no=F.min("record_no"), header=F.min_by("record_text", "record_no"), **aggregates))
+        .select("file_name", "header_no", let(names, last_positions).alias("positions"), *aggregates)
     )
 
 

@@ -23,12 +23,13 @@ def publish_folder(spark: SparkSession, drop_folder: str, topic: Topic) -> int:
     last message win rely on that number, not on the order of arrival.
     """
     with Scratch(spark) as scratch:
-        records = read_sales_files(spark, drop_folder, scratch).withColumnRenamed("data_no", "message_no")
-        count = greatest_id(records, "message_no")
+        records = read_sales_files(spark, drop_folder, scratch, outlined=True)
+        files = scratch.table(headers(records.where("is_header"), last_no=F.max("data_count")))
+        count = greatest_id(files, "last_no")
         if not count:
             log.warning("Nothing sent: no sales file with data records in %s.", drop_folder)
             return 0
-        messages = to_messages(records, scratch.table(headers(records.where(F.col("record_no") == 0))))
+        messages = to_messages(records.withColumnRenamed("data_no", "message_no"), files)
         topic.publish(messages.select("message_no", "file_name", "payload", "number_fields", "empty_fields"))
     log.info("Sent %d messages from %s.", count, drop_folder)
     return count

@@ -26,6 +26,7 @@ from tillhouse.functions import csv_text
 from tillhouse.model import CSV_RECORDS, SALES_FILE_MARKERS, SALES_FILE_SUFFIX
 from tillhouse.operators.frames import empty, named
 from tillhouse.operators.sizes import cores, estimated_bytes, is_broadcastable, parsing_tasks
+from tillhouse.session import temporary_settings
 
 SALES_FILE_PATTERN = "*{" + ",".join(SALES_FILE_MARKERS) + "}*" + SALES_FILE_SUFFIX
 PARTS_PREFIX = "file_name="
@@ -46,6 +47,8 @@ _STARTED = {False: "started_if_outside", True: "started_if_inside"}
 _BLANK = {False: "blank_if_outside", True: "blank_if_inside"}
 # Per line: is it a whole record, in those two cases?
 _ALONE = {False: "alone_if_outside", True: "alone_if_inside"}
+# The kinds of lines; see ``_kind``.
+_WHOLE, _PIECE, _EDGE = "whole", "piece", "edge"
 
 
 def find_sales_files(spark: SparkSession, folder: str) -> list[str]:
@@ -59,36 +62,50 @@ def is_hidden(path: str) -> bool:
     return path.rpartition("/")[2].startswith(("_", "."))
 
 
-def read_sales_files(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+def read_sales_files(spark: SparkSession, folder: str, scratch: Scratch, outlined: bool = False) -> DataFrame:
     """The records of all sales files in a folder; none if no name matches. See ``read_records``."""
-    return read_records(spark, find_sales_files(spark, folder), scratch)
+    return read_records(spark, find_sales_files(spark, folder), scratch, outlined)
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
+def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch, outlined: bool = False) -> DataFrame:
     """``file_name``, ``record_no`` (the header is 0), ``record_text`` and ``data_no`` of the files.
 
     ``data_no`` counts the non-empty data records from 1, by file name and position, and is null for the others.
     The text is shuffled once and stored once.
+
+    ``outlined`` adds ``is_header`` and ``data_count``, the number of non-empty data records in all files. The lines
+    are then stored by kind, so that a filter on ``is_header`` reads only the edges of the splits.
     """
+    outline = ["is_header", "data_count"] if outlined else []
     if not paths:
-        return empty(spark, CSV_RECORDS.schema).withColumn("data_no", F.lit(None).cast("bigint"))
-    lines = scratch.table(_count_starts(_deal_lines(_read_lines(spark, paths))))
-    splits = scratch.table(_settle_splits(lines))
+        numbers = dict.fromkeys(["data_no", "data_count"], F.lit(None).cast("bigint"))
+        nothing = empty(spark, CSV_RECORDS.schema).withColumns({**numbers, "is_header": F.lit(False)})
+        return nothing.select(*CSV_RECORDS.schema.names, "data_no", *outline)
+    counted, kind = _count_starts(_deal_lines(_read_lines(spark, paths))), F.col("kind")
+    lines = _store_by_kind(counted, scratch) if outlined else scratch.table(counted)
+    splits = scratch.table(_settle_splits(lines.where(kind == _EDGE)))
     if not is_broadcastable(splits) and splits.count() <= _BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     started, blank = _so_far(_STARTED, "tail_lines"), _so_far(_BLANK, "tail_blanks")
     numbers = {"record_no": F.col("records_before") + started - 1, "data_no": F.col("data_before") + started - blank}
-    numbered = lines.join(splits, _SPLIT).withColumns(numbers)
+    is_header = (kind == _EDGE) & (F.col("record_no") == 0)
+    numbered = lines.join(splits, _SPLIT).withColumns(numbers).withColumn("is_header", is_header)
 
     # Only the lines of records that span several are shuffled again.
-    record, alone = ["file_name", *numbers], _as_entered(_ALONE) | (F.col("cut_off") & (F.col("tail_lines") > 0))
+    record = ["file_name", *numbers, *outline]
+    alone = _as_entered(_ALONE) | (F.col("cut_off") & (F.col("tail_lines") > 0))
     joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split_no", "line", "value"))).value, "\n")
-    spanning = numbered.where(~alone).groupBy(*record).agg(joined_lines.alias("value"))
-    records = numbered.where(alone).select(*record, "value").unionByName(spanning)
+    spanning = numbered.where((kind != _WHOLE) & ~alone).groupBy(*record).agg(joined_lines.alias("value"))
+    records = numbered.where((kind != _PIECE) & alone).select(*record, "value").unionByName(spanning)
     value = F.col("value")
     without_line_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     data_no = F.when((F.col("record_no") > 0) & ~_is_blank(value), F.col("data_no"))
-    return records.select("file_name", "record_no", *named(record_text=without_line_end, data_no=data_no))
+    return records.select("file_name", "record_no", *named(record_text=without_line_end, data_no=data_no), *outline)
+
+
+def _store_by_kind(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    with temporary_settings(lines.sparkSession, folders.UNSORTED_WRITES):
+        return scratch.partitioned_table(lines, "kind")
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -161,8 +178,23 @@ def _count_starts(dealt: DataFrame) -> DataFrame:
         marks |= {_STARTED[inside]: starts, _BLANK[inside]: starts & _is_blank(value)}
     alone = {_ALONE[inside]: F.col(_STARTED[inside]) & ~F.col(_OPEN[inside]) for inside in _OPEN}
     counts = {name: F.count_if(name).over(_running(in_split)) for name in marks}
-    marked = _chain_quoting(lines, in_split).withColumns(marks).withColumn("is_blank", _is_blank(value))
-    return marked.withColumns(alone).withColumns(counts).drop("closes", "task")
+    flags = {"is_blank": _is_blank(value), "is_last": F.isnull(F.lead("line").over(in_split))}
+    marked = _chain_quoting(lines, in_split).withColumns(marks | flags)
+    return marked.withColumns(alone).withColumns(counts).withColumn("kind", _kind()).drop("closes", "task", "is_last")
+
+
+def _kind() -> Column:
+    """What a line is however its split begins and ends: a whole record, or a piece of one.
+
+    A line for which that depends on other splits is an edge. So are the split's first record and its last line.
+    """
+    if_outside, if_inside = map(F.col, _ALONE.values())
+    return (
+        F.when((F.least(*_STARTED.values()) <= 1) | F.col("is_last"), _EDGE)
+        .when(if_outside & if_inside, _WHOLE)
+        .when(~if_outside & ~if_inside & (F.col("tail_lines") == 0), _PIECE)
+        .otherwise(_EDGE)
+    )
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
@@ -177,6 +209,9 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
     tail_is_closed = F.expr("lead(closed_ahead) IGNORE NULLS").over(in_file).eqNullSafe(True)
     filled = F.col("records") - _so_far(_BLANK, "tail_blanks")
     header = ((F.col("split_no") == 1) & ~F.col("is_blank")).cast("int")
+    data = F.sum(filled - header)
+    all_splits = in_folder.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"data_before": data.over(_running(in_folder)) - filled, "data_count": data.over(all_splits)}
     return (
         _chain_quoting(splits, in_file)
         .withColumn("split_no", F.row_number().over(in_file))
@@ -184,8 +219,8 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
         .withColumn("cut_off", F.col(_OPEN[False]) & ~tail_is_closed)
         .withColumn("records", _so_far(_STARTED, "tail_lines"))
         .withColumn("records_before", F.sum("records").over(_running(in_file)) - F.col("records"))
-        .withColumn("data_before", F.sum(filled - header).over(_running(in_folder)) - filled)
-        .select(*_SPLIT, "file_name", "split_no", "begins_inside", "cut_off", "records_before", "data_before")
+        .withColumns(totals)
+        .select(*_SPLIT, "file_name", "split_no", "begins_inside", "cut_off", "records_before", *totals)
     )
 
 
